@@ -1,0 +1,37 @@
+"""Running a streaming job over a dataset's recorded topic."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridelake.sources.dataset import load_table
+from ridelake.sources.replay import replay_topic
+from ridelake.sources.scratch import scratch_folder
+from ridelake.sources.topic import FileTopic
+from ridelake.sources.versioned import VersionedTable
+from ridelake.streaming.sinks import read_appended
+
+
+class Replay:
+    """A new folder for one job's ``table`` and ``checkpoint``, and the topic that feeds it.
+
+    Iterating gives the topic after each instalment of the recording has arrived.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, label: str, instalments: int = 2):
+        self.folder = scratch_folder(spark, label)
+        self.table = f"{self.folder}/table"
+        self.checkpoint = f"{self.folder}/checkpoint"
+        self._messages = load_table(spark, data_dir, "ride_messages")
+        self._instalments = instalments
+
+    def __iter__(self) -> Iterator[FileTopic]:
+        return replay_topic(self._messages, f"{self.folder}/topic", self._instalments)
+
+    def appended(self) -> DataFrame:
+        """The rows of a job that appends to its table."""
+        return read_appended(self._messages.sparkSession, self.table)
+
+    def current(self) -> DataFrame:
+        """The rows of a job that keeps its table current."""
+        return VersionedTable(self._messages.sparkSession, self.table).read()
