@@ -62,9 +62,14 @@ def summed_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in TOTALS]
 
 
+def revenue_of_totals() -> Column:
+    """The revenue in one row of ``TOTALS``."""
+    return F.col("fare_cents") / 100 + F.col("fare_rest")
+
+
 def measures_of_totals() -> list[Column]:
     """``MEASURES`` worked out from one row of ``TOTALS``."""
-    revenue = F.col("fare_cents") / 100 + F.col("fare_rest")
+    revenue = revenue_of_totals()
     return [
         F.col("rides").alias("total_rides"),
         revenue.alias("total_revenue"),

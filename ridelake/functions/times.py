@@ -20,10 +20,14 @@ def exact_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
 
 
+def date_text(text: ColumnOrName = "pickup_datetime") -> Column:
+    """The part of the text that decides its ``ride_date``."""
+    return F.substring(F.ltrim(text), 1, 10)
+
+
 def ride_date(text: ColumnOrName = "pickup_datetime") -> Column:
     """The real ``yyyy-MM-dd`` date that starts the text after leading spaces, else null."""
-    dated = as_column(text).rlike(rf"^ *+{_DATE}")
-    return F.when(dated, F.substring(F.ltrim(text), 1, 10).try_cast("date"))
+    return F.when(as_column(text).rlike(rf"^ *+{_DATE}"), date_text(text).try_cast("date"))
 
 
 def pickup_time(text: ColumnOrName = "pickup_datetime") -> Column:

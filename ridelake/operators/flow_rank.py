@@ -1,8 +1,8 @@
 """Where a taxi ends up in the long run: PageRank over the flows between cells.
 
-Spark reduces the rides to one row per route. The score vector has one entry per cell, at most
-201 x 201, and is kept on the coordinating process. The routes can be far more, so their number is
-checked: a few are iterated over locally, and many stay in Spark, which does each step as a join.
+The rides are reduced to one row per route, and each step of the walk is a join of the routes with
+the scores. The service area has at most 201 x 201 cells, which bounds the vector of scores that is
+broadcast for a step and gathered after it.
 """
 
 import math
@@ -17,35 +17,36 @@ from ridelake.functions.geo import route_columns, valid_trip
 from ridelake.relational import cached
 from ridelake.sources.scratch import materialize
 
-# Takes what each cell sends along one departing ride, and gives what each cell receives.
-Step = Callable[[np.ndarray], np.ndarray]
+_REMEMBERED_STEPS = 30
 
 
-def cell_flow_rank(
-    rides: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_local_routes: int = 4_000_000,
-) -> DataFrame:
+def cell_flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each cell's departures, arrivals and long-run share of a wandering taxi's steps.
 
     With probability ``damping`` the taxi follows one of its cell's departing rides. Otherwise,
-    and always from a cell without departures, it moves to any cell.
+    and always from a cell without departures, it moves to any cell. The errors of all scores add
+    up to at most ``tolerance``.
     """
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie strictly between 0 and 1, got {damping}")
     spark = rides.sparkSession
     routes, route_count = materialize(
         rides.where(valid_trip()).groupBy(*route_columns()).agg(F.count("*").alias("rides")),
         "routes",
     )
+    if not route_count:
+        return _traffic_by_cell(routes).withColumn("score", F.lit(0.0))
     cells = _traffic_by_cell(routes).toArrow()
     numbered = spark.createDataFrame(cells.append_column("number", [np.arange(len(cells))]))
-    links = _numbered_routes(routes, numbered)
-    departures = cells["departures"].to_numpy()
-    if route_count <= max_local_routes:
-        scores = _settle(departures, _local_step(links), damping, tolerance)
-    else:
-        with cached(links):
-            scores = _settle(departures, _spark_step(links), damping, tolerance)
+    departures = np.maximum(cells["departures"].to_numpy(), 1)
+
+    with cached(_numbered_routes(routes, numbered)) as links:
+
+        def step(scores: np.ndarray) -> np.ndarray:
+            carried = damping * _received(links, scores / departures)
+            return carried + (1 - carried.sum()) / len(cells)
+
+        scores = _fixed_point(step, np.full(len(cells), 1 / len(cells)), damping, tolerance)
     return spark.createDataFrame(cells.append_column("score", [scores]))
 
 
@@ -67,34 +68,34 @@ def _numbered_routes(routes: DataFrame, cells: DataFrame) -> DataFrame:
     return routes.select("origin", "destination", "rides")
 
 
-def _settle(departures: np.ndarray, step: Step, damping: float, tolerance: float) -> np.ndarray:
-    """Power iteration. Each step shrinks the error by ``damping``, which bounds their number."""
-    cell_count = len(departures)
-    if not cell_count:
-        return np.zeros(0)
-    scores = np.full(cell_count, 1 / cell_count)
-    for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-        carried = damping * step(scores / np.maximum(departures, 1))
-        scores, before = carried + (1 - carried.sum()) / cell_count, scores
-        if np.abs(scores - before).sum() <= tolerance * (1 - damping):
-            break
-    return scores
-
-
-def _local_step(links: DataFrame) -> Step:
-    origin, destination, rides = (column.to_numpy() for column in links.toArrow().columns)
-    return lambda sent: np.bincount(destination, sent[origin] * rides, minlength=len(sent))
-
-
-def _spark_step(links: DataFrame) -> Step:
-    def step(sent: np.ndarray) -> np.ndarray:
-        vector = pa.table({"origin": np.arange(len(sent)), "sent": sent})
-        received = (
-            links.join(F.broadcast(links.sparkSession.createDataFrame(vector)), "origin")
-            .groupBy("destination")
-            .agg(F.sum(F.col("sent") * F.col("rides")))
-            .toArrow()
-        )
-        return np.bincount(*(column.to_numpy() for column in received.columns), minlength=len(sent))
-
-    return step
+def _received(links: DataFrame, sent: np.ndarray) -> np.ndarray:
+    """What each cell receives when every ride carries what its origin has ``sent``."""
+    vector = pa.table({"origin": np.arange(len(sent)), "sent": sent})
+    received = (
+        links.join(F.broadcast(links.sparkSession.createDataFrame(vector)), "origin")
+        .groupBy("destination")
+        .agg(F.sum(F.col("sent") * F.col("rides")))
+        .toArrow()
+    )
+    return np.bincount(*(column.to_numpy() for column in received.columns), minlength=len(sent))
+
+
+def _fixed_point(
+    step: Callable[[np.ndarray], np.ndarray], guess: np.ndarray, shrink: float, tolerance: float
+) -> np.ndarray:
+    """The vector that ``step`` leaves unchanged, given that a step shrinks errors by ``shrink``.
+
+    Plain repetition could need over a hundred passes over the routes. Anderson mixing starts each
+    step from the blend of earlier results whose changes cancel best, and needs about twenty.
+    """
+    results, changes = [], []
+    for _ in range(2 * math.ceil(math.log(tolerance * (1 - shrink) / 2, shrink))):
+        result = step(guess)
+        change = result - guess
+        if np.abs(change).sum() <= tolerance * (1 - shrink):
+            return result
+        results = [*results[-_REMEMBERED_STEPS:], result]
+        changes = [*changes[-_REMEMBERED_STEPS:], change]
+        blend = np.linalg.lstsq(np.diff(changes, axis=0).T, change, rcond=1e-14)[0]
+        guess = result - blend @ np.diff(results, axis=0)
+    raise ArithmeticError(f"the scores did not settle to within {tolerance}")

@@ -14,8 +14,6 @@ from ridelake.operators.quality import plausible_fare
 from ridelake.relational import with_previous
 from ridelake.schema import NUMBER_FIELDS, RIDE_FIELDS, TEXT_FIELDS
 
-_SLOTS_PER_BLOCK = 100_000
-
 
 def profile_rides(rides: DataFrame) -> DataFrame:
     """One row per ride field: nulls, non-finite and exact distinct values, extremes and spread."""
@@ -80,9 +78,8 @@ def coverage_gaps(rides: DataFrame, longer_than: int = 2 * HOUR_SECONDS) -> Data
         .groupBy(time_slot("pickup_time", longer_than).alias("slot"))
         .agg(F.min("pickup_time").alias("first"), F.max("pickup_time").alias("last"))
     )
-    block = F.floor(F.col("slot") / _SLOTS_PER_BLOCK)
     return (
-        with_previous(slots, keys=[], order=["slot"], block=block, columns=["last"])
+        with_previous(slots, keys=[], order=["slot"], columns=["last"])
         .select(F.col("previous.last").alias("gap_start"), F.col("first").alias("gap_end"))
         .withColumn("gap_seconds", F.unix_seconds("gap_end") - F.unix_seconds("gap_start"))
         .where(F.col("gap_seconds") > longer_than)

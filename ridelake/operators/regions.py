@@ -1,19 +1,11 @@
 """Busy regions of any shape: touching squares of dense pickups."""
 
-from collections.abc import Collection
-from itertools import product
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import cell_columns, valid_point
-from ridelake.relational import broadcast_if_small, local_frame
 from ridelake.sources.scratch import materialize
 
-Square = tuple[int, int]
-
-_MAX_DENSE_SQUARES = 1_000_000
-
 
 def dense_pickup_regions(
     rides: DataFrame, square_microdegrees: int = 2_000, min_pickups: int = 3, one_in: int = 10_000
@@ -21,44 +13,84 @@ def dense_pickup_regions(
     """Each dense square with its region, named after the region's least square, and its totals.
 
     A square is dense with ``min_pickups`` and one in ``one_in`` of all pickups. There can thus be
-    at most ``one_in`` of them, however many rides there are. Spark does the counting, and only
-    the positions of those few squares are linked up locally, so a long, winding region costs
-    no chain of shuffles.
+    at most ``one_in`` of them however many rides there are, which bounds every window below.
     """
-    if not 0 < one_in <= _MAX_DENSE_SQUARES:
-        raise ValueError(f"one_in must lie between 1 and {_MAX_DENSE_SQUARES}, got {one_in}")
-    squares, _ = materialize(
+    seen, pickups = Observation(), F.col("pickups")
+    squares, occupied = materialize(
         rides.where(valid_point("pickup"))
         .groupBy(*cell_columns("pickup", "square", square_microdegrees))
-        .agg(F.count("*").alias("pickups")),
+        .agg(F.count("*").alias("pickups"))
+        .observe(seen, F.sum(pickups).alias("pickups")),
         "squares",
     )
-    pickups = F.col("pickups")
-    everyone = squares.agg(F.sum(pickups)).first()[0] or 0
-    dense = squares.where((pickups >= min_pickups) & (pickups * one_in >= everyone))
+    everyone = seen.get["pickups"] if occupied else 0
+    dense = _with_strips(squares.where((pickups >= min_pickups) & (pickups * one_in >= everyone)))
 
-    regions = _label_regions({(row.square_x, row.square_y) for row in dense.collect()})
-    labels = local_frame(
-        rides.sparkSession,
-        (square + region for square, region in regions.items()),
-        "square_x int, square_y int, region_x int, region_y int",
-    )
+    components = connected_components(_touching_strips(dense))
+    least = F.coalesce("parent", "strip")
     region = Window.partitionBy("region_x", "region_y")
     return (
-        squares.join(broadcast_if_small(labels, len(regions)), ["square_x", "square_y"])
+        dense.join(components, F.col("strip") == F.col("node"), "left")
+        .select(*squares.columns, least["x"].alias("region_x"), least["y"].alias("region_y"))
         .withColumn("region_squares", F.count("*").over(region))
         .withColumn("region_pickups", F.sum(pickups).over(region))
     )
 
 
-def _label_regions(squares: Collection[Square]) -> dict[Square, Square]:
-    """Flood each region from its least square, across edges and corners."""
-    regions: dict[Square, Square] = {}
-    for least in sorted(squares):
-        frontier = [least]
-        while frontier:
-            x, y = square = frontier.pop()
-            if square in squares and square not in regions:
-                regions[square] = least
-                frontier.extend(product((x - 1, x, x + 1), (y - 1, y, y + 1)))
-    return regions
+def connected_components(links: DataFrame) -> DataFrame:
+    """Rewire ``(node, parent)`` links until every node points at the least one of its component.
+
+    That one has no row itself. This is the large-star, small-star method of Kiveris et al.,
+    "Connected components in MapReduce and beyond" (2014): the links never become more, and a chain
+    takes a number of passes that grows with the logarithm of its length.
+    """
+    node, parent, least = F.col("node"), F.col("parent"), F.col("least")
+    neighbours = Window.partitionBy("node")
+    while True:
+        large_star = (
+            links.select(node, parent)
+            .union(links.select(parent, node))
+            .withColumn("least", F.least(F.min(parent).over(neighbours), node))
+            .where(parent > node)
+            .select(parent.alias("node"), least.alias("parent"), (least != node).alias("moved"))
+        )
+        small_star = large_star.withColumn("least", F.min(parent).over(neighbours)).select(
+            F.when(parent == least, node).otherwise(parent).alias("node"),
+            least.alias("parent"),
+            (F.col("moved") | (parent != least)).alias("moved"),
+        )
+        seen = Observation()
+        links, size = materialize(
+            small_star.groupBy(node, parent)
+            .agg(F.bool_or("moved").alias("moved"))
+            .observe(seen, F.count_if("moved").alias("moved"))
+            .drop("moved"),
+            "links",
+        )
+        if not size or not seen.get["moved"]:
+            return links
+
+
+def _square(x: Column, y: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"))
+
+
+def _with_strips(squares: DataFrame) -> DataFrame:
+    """Add ``strip``, the lowest square of the unbroken north-south run that a square is in."""
+    x, y = F.col("square_x"), F.col("square_y")
+    northwards = Window.partitionBy(x).orderBy(y)
+    starts_run = ~F.lag(y).over(northwards).eqNullSafe(y - 1)
+    return squares.withColumn("start", F.when(starts_run, y)).withColumn(
+        "strip", _square(x, F.max("start").over(northwards))
+    )
+
+
+def _touching_strips(squares: DataFrame) -> DataFrame:
+    """Links from each strip to those that touch it in the east, by an edge or a corner."""
+    x, y = F.col("square_x"), F.col("square_y")
+    eastern = F.explode(F.array(*(_square(x + 1, y + step) for step in (-1, 0, 1))))
+    return (
+        squares.select(eastern.alias("square"), F.col("strip").alias("parent"))
+        .join(squares.select(_square(x, y).alias("square"), F.col("strip").alias("node")), "square")
+        .drop("square")
+    )

@@ -17,12 +17,14 @@ from ridelake.functions.geo import CELL_MICRODEGREES, cell, cell_columns, valid_
 from ridelake.functions.measures import (
     measures_of_totals,
     money_sum,
+    revenue_of_totals,
     ride_measures,
     ride_totals,
     summed_totals,
 )
 from ridelake.functions.values import is_finite
 from ridelake.operators.filters import dated
+from ridelake.schema import PROCESS_DAY
 
 # For each way of naming weeks: the column it adds and how a date gives its value.
 WEEK_KEYS = {
@@ -31,8 +33,10 @@ WEEK_KEYS = {
 }
 GRAINS = ("hour", "day")
 
+WeekMode = Literal["iso", "calendar_year"]
 
-def week_key(rides: DataFrame, mode: Literal["iso", "calendar_year"] = "iso") -> DataFrame:
+
+def week_key(rides: DataFrame, mode: WeekMode = "iso") -> DataFrame:
     """Add the ride's week: ``iso_week`` like ``2025-01``, or ``week_of_year`` like ``2024-1``."""
     if mode not in WEEK_KEYS:
         raise ValueError(f"mode must be one of {tuple(WEEK_KEYS)}, got {mode!r}")
@@ -59,12 +63,12 @@ def revenue_ranking(
 
 
 def ranked_weekly_revenue(
-    rides: DataFrame, mode: Literal["iso", "calendar_year"] = "iso", within: Sequence[str] = ()
+    rides: DataFrame, mode: WeekMode = "iso", within: Sequence[str] = ()
 ) -> DataFrame:
     """Weekly revenue with its rank, overall or separately for each value of ``within``."""
-    keyed = week_key(rides, mode)
+    totals = weekly_totals(rides, mode, within)
     week, _ = WEEK_KEYS[mode]
-    return revenue_ranking(weekly_revenue(keyed, [*within, week]), week, within)
+    return revenue_ranking(totals.select(*within, week, *measures_of_totals()), week, within)
 
 
 def rides_by_time(rides: DataFrame, grain: Literal["hour", "day"] = "hour") -> DataFrame:
@@ -88,12 +92,16 @@ def rides_by_location(rides: DataFrame, cell_degrees: float = CELL_MICRODEGREES
 
 def daily_totals(rides: DataFrame) -> DataFrame:
     """Additive totals per ``ride_date``, for the rides that have one."""
-    return dated(rides).groupBy("ride_date").agg(*ride_totals())
+    return dated(_totals_by_date_text(rides)).groupBy("ride_date").agg(*summed_totals())
 
 
-def weekly_totals(rides: DataFrame) -> DataFrame:
-    """Additive totals per ``iso_week``, the null week included."""
-    return week_key(rides).groupBy("iso_week").agg(*ride_totals())
+def weekly_totals(
+    rides: DataFrame, mode: WeekMode = "iso", within: Sequence[str] = ()
+) -> DataFrame:
+    """Additive totals per week and value of ``within``. Rides without a date share a week."""
+    days = week_key(_totals_by_date_text(rides, within), mode)
+    week, _ = WEEK_KEYS[mode]
+    return days.groupBy(*within, week).agg(*summed_totals())
 
 
 def revenue_rollup(rides: DataFrame) -> DataFrame:
@@ -119,9 +127,9 @@ def weekly_revenue_trend(rides: DataFrame) -> DataFrame:
     counts as 0 and does not shift the comparison, as it would with ``lag``.
     """
     weekly = (
-        dated(rides)
+        dated(_totals_by_date_text(rides))
         .groupBy(times.week_start("ride_date").alias("earned_in"))
-        .agg(F.zeroifnull(money_sum()).alias("earned"))
+        .agg(F.zeroifnull(money_sum(revenue_of_totals())).alias("earned"))
     )
 
     def earned(*weeks_ago: int) -> Column:
@@ -148,16 +156,16 @@ def weekly_revenue_trend(rides: DataFrame) -> DataFrame:
 def weekly_restatements(silver: DataFrame, reported_through: date) -> DataFrame:
     """The weeks that gained rides after a report: what it said, what was added and how late."""
     added = times.process_date() > reported_through
-    fare = F.col("fare_amount")
+    rides, revenue = F.col("rides"), revenue_of_totals()
     delay = F.datediff(times.process_date(), "ride_date")
     return (
-        dated(silver)
+        dated(_totals_by_date_text(silver, PROCESS_DAY))
         .groupBy(times.iso_week("ride_date").alias("iso_week"))
         .agg(
-            F.count_if(~added).alias("reported_rides"),
-            F.count_if(added).alias("added_rides"),
-            F.zeroifnull(money_sum(F.when(~added, fare))).alias("reported_revenue"),
-            F.zeroifnull(money_sum(F.when(added, fare))).alias("added_revenue"),
+            F.zeroifnull(F.sum(F.when(~added, rides))).alias("reported_rides"),
+            F.zeroifnull(F.sum(F.when(added, rides))).alias("added_rides"),
+            F.zeroifnull(money_sum(F.when(~added, revenue))).alias("reported_revenue"),
+            F.zeroifnull(money_sum(F.when(added, revenue))).alias("added_revenue"),
             F.max(F.when(added, delay)).alias("max_delay_days"),
         )
         .where(F.col("added_rides") > 0)
@@ -177,3 +185,8 @@ def top_cells_by_week(rides: DataFrame, places: int = 5) -> DataFrame:
         .where(F.col("revenue_rank") <= places)
         .select("week_start", "revenue_rank", "cell_x", "cell_y", "rides", "revenue")
     )
+
+
+def _totals_by_date_text(rides: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Totals with ``pickup_datetime`` cut to its date, which is then parsed per day, not per ride."""
+    return rides.groupBy(*within, times.date_text().alias("pickup_datetime")).agg(*ride_totals())

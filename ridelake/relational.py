@@ -67,23 +67,20 @@ def greatest_per_key(frame: DataFrame, key: str, order: Sequence[str], *also: Co
 
 
 def with_previous(
-    frame: DataFrame,
-    keys: Sequence[ColumnOrName],
-    order: Sequence[str],
-    block: Column,
-    columns: Sequence[str],
+    frame: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's preceding row; null for its first.
 
-    A plain ``lag`` would send a whole key to one task. Here ``block`` cuts the order into ranges,
-    each lagged by itself, and only the first and last rows of the blocks meet to link them.
+    A plain ``lag`` would send a whole key to one task. Here the sorted rows are cut into blocks of
+    equal size, each lagged by itself, and only the blocks' first and last rows meet to link them.
     """
     value = F.struct(*columns)
     inside = Window.partitionBy(*keys, "block").orderBy(*order)
     interior = F.lag(F.lit(True)).over(inside) & F.lead(F.lit(True)).over(inside)
     across = Window.partitionBy(*keys, "interior_block").orderBy(*order)
     return (
-        frame.withColumn("block", block)
+        frame.repartitionByRange(*keys, *order)
+        .withColumn("block", F.spark_partition_id())
         .withColumns(
             {
                 "previous": F.lag(value).over(inside),

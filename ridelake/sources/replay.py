@@ -4,8 +4,10 @@ Each function is a generator that delivers one instalment and then yields. A cal
 its job at every yield gets a real stop and a restart from the checkpoint between instalments.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,17 @@ from pyspark.sql import functions as F
 from ridelake.sources.bronze import restore_csv_files
 from ridelake.sources.topic import FileTopic
 
+# A file of fewer rows is not worth a task, and with more per core the scan has enough tasks itself.
+_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_CORE = 5_000, 100_000
+
+
+class _Span(NamedTuple):
+    """A range of whole numbers, ends included, and about how many rows fall in it."""
+
+    first: int
+    last: int
+    rows: int
+
 
 def replay_topic(messages: DataFrame, path: str, instalments: int = 2) -> Iterator[FileTopic]:
     """Append recorded messages to a file topic in order of arrival, keeping their offsets."""
@@ -36,23 +49,25 @@ def replay_csv_files(lines: DataFrame, path: str, instalments: int = 2) -> Itera
     """Restore archived CSV files into a folder, some whole files at a time."""
     file = F.hash("file_name")
     for span in _spans(lines.select(file), instalments):
-        restore_csv_files(lines.where(file.between(*span)), path)
+        restore_csv_files(lines.where(file.between(span.first, span.last)), path)
         yield path
 
 
-def _spans(positions: DataFrame, count: int) -> list[tuple[int, int]]:
-    """Equal ranges, ends included, that cover the whole numbers in a one-column frame."""
-    low, high = positions.toDF("position").agg(F.min("position"), F.max("position")).first()
+def _spans(positions: DataFrame, count: int) -> list[_Span]:
+    """Equal ranges that cover the whole numbers in a one-column frame."""
+    extent = positions.toDF("position").agg(F.min("position"), F.max("position"), F.count("*"))
+    low, high, rows = extent.first()
     low, high = low or 0, (high or 0) + 1
     edges = [low + (high - low) * step // count for step in range(count + 1)]
-    return [(start, following - 1) for start, following in pairwise(edges)]
+    return [_Span(start, following - 1, rows // count) for start, following in pairwise(edges)]
 
 
-def _append_span(recording: DataFrame, clock: str, micros: tuple[int, int], path: str) -> None:
-    first, last = (F.timestamp_micros(F.lit(edge)) for edge in micros)
+def _append_span(recording: DataFrame, clock: str, micros: _Span, path: str) -> None:
+    first, last = (F.timestamp_micros(F.lit(edge)) for edge in (micros.first, micros.last))
     rows = recording.where(F.col(clock).between(first, last))
     # A short recording would land in so few files that most of the consumer's cores stood idle.
     cores = recording.sparkSession.sparkContext.defaultParallelism
-    if recording.rdd.getNumPartitions() <= cores:
-        rows = rows.repartition(cores, *recording.columns)
+    if _MIN_ROWS_PER_FILE < micros.rows < cores * _MAX_ROWS_PER_CORE:
+        files = min(cores, math.ceil(micros.rows / _MIN_ROWS_PER_FILE))
+        rows = rows.repartition(files, *recording.columns)
     rows.write.mode("append").parquet(path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import HOUR_SECONDS, seconds_between, time_slot
+from ridelake.functions.times import HOUR_SECONDS, seconds_between
 from ridelake.functions.values import has_text, is_finite
 from ridelake.relational import cached, fits_broadcast, greatest_per_key, with_previous
 from ridelake.schema import ARRIVAL_ORDER, MESSAGE_ID
@@ -12,8 +12,6 @@ from ridelake.sources.versioned import VersionedTable
 
 MEMORY_SECONDS = 72 * HOUR_SECONDS
 
-_BLOCK_SECONDS = 600
-
 
 def keyed_fares(messages: DataFrame) -> DataFrame:
     """The decoded messages that have a key and a finite fare, cut down to what is compared."""
@@ -32,7 +30,6 @@ def fare_changes(
         history,
         keys=[F.xxhash64("key"), "key"],
         order=ARRIVAL_ORDER,
-        block=time_slot("arrived_at", _BLOCK_SECONDS),
         columns=["arrived_at", "fare_amount"],
     )
     recent = seconds_between("previous.arrived_at", "arrived_at") <= memory_seconds
