@@ -1 +1,5 @@
-"""Column expressions: what a ride date, a grid cell or a readable number is."""
+"""Column expressions: what a ride date, a grid cell or a readable number is.
+
+Building an expression takes many calls into the JVM. Columns are immutable and belong to no
+session, so the large ones that most jobs use are built once and shared.
+"""

@@ -1,5 +1,6 @@
 """Boxes, grid cells and distances. An ``end`` of a ride is ``"pickup"`` or ``"dropoff"``."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -48,6 +49,7 @@ class Box(NamedTuple):
 SERVICE_AREA = Box(-75.0, -73.0, 40.0, 42.0)
 
 
+@cache
 def valid_point(end: str) -> Column:
     """Whether that end of the ride lies in the service area."""
     return SERVICE_AREA.holds(point(end))
@@ -63,6 +65,7 @@ def microdegrees(degrees: ColumnOrName) -> Column:
     return F.rint(as_column(degrees) * 1e6).try_cast("int")
 
 
+@cache
 def cell(end: str, size: int = CELL_MICRODEGREES) -> tuple[Column, Column]:
     """The grid cell (x, y) of that end.
 
@@ -104,6 +107,7 @@ def great_circle_km(start: Point, finish: Point) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(north**2 + narrowing * east**2))
 
 
+@cache
 def trip_km() -> Column:
     """The great-circle distance from pickup to dropoff."""
     return great_circle_km(point("pickup"), point("dropoff"))

@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructType
 
-from ridelake.functions.values import ColumnOrName, as_column
+from ridelake.functions.values import ColumnOrName, as_column, surely
 from ridelake.schema import struct_of
 
 _STRICT = {
@@ -15,27 +15,56 @@ _STRICT = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
+_PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
-def json_object(payload: ColumnOrName, shape: DataType) -> Column:
-    """Parse a payload that is exactly one UTF-8 JSON object; anything else gives null.
 
-    The result holds the object as ``value``, and ``mistyped`` tells whether a field was set to null
-    for not fitting ``shape``. ``from_json`` alone would ignore whatever follows the first value,
-    so the payload is parsed inside a frame that only closes properly around a single one.
+def leading_object(payload: ColumnOrName, schema: StructType) -> Column:
+    """The fields of the JSON object that the payload starts with, whatever follows it.
+
+    A mistyped field is null. The extra field ``flaw`` is set for that and for a syntax error alike.
+    """
+    flagged = StructType([*schema, *struct_of(flaw=StringType())])
+    return F.from_json(as_column(payload).cast("string"), flagged, _STRICT)
+
+
+def is_whole_payload(parsed: ColumnOrName, payload: ColumnOrName) -> Column:
+    """A cheap proof that the ``leading_object`` is flawless and all there is. It may miss some."""
+    parsed, text = as_column(parsed), as_column(payload).cast("string")
+    flawless = parsed.isNotNull() & parsed["flaw"].isNull()
+    first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
+    return surely(flawless & (first_brace == F.octet_length(text)) & F.is_valid_utf8(text))
+
+
+def json_object(payload: ColumnOrName, texts: StructType | MapType) -> Column:
+    """The members, as ``texts``, of a payload that is exactly one UTF-8 JSON object; else null.
+
+    ``from_json`` alone would ignore whatever follows the first value, so the payload is parsed
+    inside a frame that only closes properly around a single one.
     """
     text = F.try_validate_utf8(as_column(payload).cast("string"))
     framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame = struct_of(values=ArrayType(shape), closed=BooleanType(), flaw=StringType())
+    frame = struct_of(values=ArrayType(texts), closed=BooleanType(), flaw=StringType())
 
     def content(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
-        single = parsed["closed"] & (F.size(parsed["values"]) == 1) & value.isNotNull()
-        mistyped = parsed["flaw"].isNotNull()
-        return F.when(single, F.struct(value.alias("value"), mistyped.alias("mistyped")))
+        single = parsed["flaw"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
+        return F.when(single, F.get(parsed["values"], 0))
 
     return _evaluated_once(F.from_json(framed, frame, _STRICT), content)
 
 
+def is_as_declared(payload: ColumnOrName, schema: StructType) -> Column:
+    """Whether the payload is a full row of these text and number fields, as ``to_json`` writes it.
+
+    That takes a fraction of the time of parsing. Other spellings of the same row are missed.
+    """
+    members = ",".join(
+        rf'"\Q{field.name}\E":{_PLAIN_STRING if field.dataType == StringType() else _NUMBER}'
+        for field in schema
+    )
+    return surely(as_column(payload).cast("string").rlike(rf"^\{{{members}\}}\z"))
+
+
 def json_members(payload: ColumnOrName) -> Column:
     """The ``(field_name, json_type)`` of each top-level member, in order; null if no object.
 
@@ -43,7 +72,7 @@ def json_members(payload: ColumnOrName) -> Column:
     is harmless between tokens, and makes strings the only values that start with a space.
     """
     marked = F.replace(as_column(payload).cast("string"), F.lit('"'), F.lit('" '))
-    members = json_object(marked, MapType(StringType(), StringType()))["value"]
+    members = json_object(marked, MapType(StringType(), StringType()))
 
     def describe(member: Column) -> Column:
         name = F.replace(F.substr(member["key"], F.lit(2)), F.lit('" '), F.lit('"'))

@@ -1,5 +1,7 @@
 """The revenue measures that reports share, and the additive totals behind them."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,28 +35,30 @@ def money_mean(amount: ColumnOrName = "fare_amount") -> Column:
     return F.try_divide(money_sum(amount), F.count(finite(amount)))
 
 
-def ride_measures() -> list[Column]:
+@cache
+def ride_measures() -> tuple[Column, ...]:
     """Aggregates for ``MEASURES``. Every row is a ride; only finite values are averaged."""
-    return [
+    return (
         F.count("*").alias("total_rides"),
         money_sum().alias("total_revenue"),
         money_mean().alias("avg_ticket"),
         F.avg(finite("passenger_count")).alias("avg_passenger"),
-    ]
+    )
 
 
-def ride_totals() -> list[Column]:
+@cache
+def ride_totals() -> tuple[Column, ...]:
     """Aggregates for ``TOTALS``, which unlike averages can be added up across groups and loads."""
     cents, rest = _cents_and_rest("fare_amount")
     passengers = finite("passenger_count")
-    return [
+    return (
         F.count("*").alias("rides"),
         F.sum(cents).alias("fare_cents"),
         F.sum(rest).alias("fare_rest"),
         F.count(rest).alias("fares"),
         F.sum(passengers).alias("passengers"),
         F.count(passengers).alias("passenger_counts"),
-    ]
+    )
 
 
 def summed_totals() -> list[Column]:

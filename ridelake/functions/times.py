@@ -1,5 +1,7 @@
 """Ride dates, pickup times and calendar keys. All are UTC, whatever the session's time zone."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ DAY_SECONDS = 86_400
 
 _YEAR = r"(?!0000)\d{4}"
 _DATE = rf"{_YEAR}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d:\d\d"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+# Where hours, minutes and seconds start in a pickup time, and how many seconds each is worth.
+_CLOCK_FIELDS = ((12, HOUR_SECONDS), (15, 60), (18, 1))
 
 
 def exact_date(text: ColumnOrName) -> Column:
@@ -30,10 +34,17 @@ def ride_date(text: ColumnOrName = "pickup_datetime") -> Column:
     return F.when(as_column(text).rlike(rf"^ *+{_DATE}"), date_text(text).try_cast("date"))
 
 
-def pickup_time(text: ColumnOrName = "pickup_datetime") -> Column:
-    """The instant if the text is exactly a real ``yyyy-MM-dd HH:mm:ss UTC``, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"^{_DATE} {_CLOCK} UTC\z"), text.try_cast("timestamp"))
+@cache
+def pickup_time(column: str = "pickup_datetime") -> Column:
+    """The instant if the text is exactly a real ``yyyy-MM-dd HH:mm:ss UTC``, else null.
+
+    Adding up the fields is several times faster than a cast, which looks up the zone for each row.
+    """
+    text = F.col(column)
+    seconds = F.unix_date(text.try_cast("date")).cast("long") * DAY_SECONDS
+    for start, worth in _CLOCK_FIELDS:
+        seconds += F.substring(text, start, 2).try_cast("int") * worth
+    return F.when(text.rlike(rf"^{_DATE} {_CLOCK} UTC\z"), F.timestamp_seconds(seconds))
 
 
 def pickup_time_in_any_form(text: ColumnOrName = "pickup_datetime") -> Column:

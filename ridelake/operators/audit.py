@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.csv_text import csv_fields, csv_value
-from ridelake.functions.json_text import json_members, last_of_each_name
+from ridelake.functions.json_text import is_as_declared, json_members, last_of_each_name
 from ridelake.functions.values import has_text
 from ridelake.relational import broadcast_if_small, with_columns_once
 from ridelake.schema import NUMBER_FIELDS, RIDE_FIELDS, RIDE_SCHEMA, TEXT_FIELDS
@@ -41,19 +41,31 @@ def publish_audit(messages: DataFrame) -> DataFrame:
 def payload_schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level field and JSON type that producers send: how often, when, and if expected.
 
-    Messages are counted by their whole list of members first, as nearly all share a few.
+    Messages are counted by their whole list of members first, as nearly all share a few. Those that
+    are written exactly as declared are not even parsed.
     """
-    shapes = messages.groupBy(json_members("payload").alias("members")).agg(
-        F.count("*").alias("messages"),
-        F.min("arrived_at").alias("first_seen"),
-        F.max("arrived_at").alias("last_seen"),
+    declared_types = {name: "string" if name in TEXT_FIELDS else "number" for name in RIDE_FIELDS}
+    declared = F.arrays_zip(
+        F.lit(list(declared_types)).alias("field_name"),
+        F.lit(list(declared_types.values())).alias("json_type"),
     )
+    shapes = (
+        messages.withColumn("usual", is_as_declared("payload", RIDE_SCHEMA))
+        .withColumn("members", F.when(~F.col("usual"), json_members("payload")))
+        .groupBy("usual", "members")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+    )
+    members = F.when(F.col("usual"), declared).otherwise(last_of_each_name(F.col("members")))
     name, kind = F.col("field_name"), F.col("json_type")
     expected = (name.isin(*TEXT_FIELDS) & kind.isin("string", "null")) | (
         name.isin(*NUMBER_FIELDS) & kind.isin("number", "null")
     )
     return (
-        shapes.select("*", F.inline(last_of_each_name(F.col("members"))))
+        shapes.select("*", F.inline(members))
         .groupBy("field_name", "json_type")
         .agg(
             F.sum("messages").alias("messages"),

@@ -1,10 +1,18 @@
 """Turning rides into JSON events and back. Everything here works on batches and on streams."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ridelake.functions.json_text import json_members, json_object, last_of_each_name
+from ridelake.functions.json_text import (
+    is_whole_payload,
+    json_members,
+    json_object,
+    last_of_each_name,
+    leading_object,
+)
 from ridelake.functions.times import pickup_time
 from ridelake.functions.values import NON_FINITE_WORDS, readable_number
 from ridelake.relational import with_columns_once
@@ -42,17 +50,17 @@ def event_decode(
     only its own field null. A number in quotes is mistyped unless it is NaN or an infinity, which
     JSON cannot write otherwise, or ``lenient`` is set.
     """
-    if lenient:
-        parsed = events.withColumn("parsed", json_object("payload", as_text(schema)))
-        fields = {field.name: _from_text(field) for field in schema}
-    else:
-        # Only the few payloads with a mistyped field are parsed a second time, as text.
-        retry = F.when(F.col("parsed.mistyped"), json_object("payload", as_text(schema)))
-        parsed = events.withColumn("parsed", json_object("payload", schema))
-        parsed = parsed.withColumn("retry", retry)
-        fields = {field.name: _from_typed(field) for field in schema}
-    decoded = with_columns_once(parsed, **fields, well_formed=F.col("parsed").isNotNull())
-    return decoded.drop("parsed", "retry")
+    texts = as_text(schema)
+    # Only the few payloads that are not plainly sound are parsed a second time, with full checks.
+    parsed = (
+        events.withColumn("parsed", leading_object("payload", texts if lenient else schema))
+        .withColumn("plain", is_whole_payload("parsed", "payload"))
+        .withColumn("checked", F.when(~F.col("plain"), json_object("payload", texts)))
+        .withColumn("well_formed", F.col("plain") | F.isnotnull("checked"))
+    )
+    fields = {field.name: _decoded(field, lenient) for field in schema}
+    decoded = with_columns_once(parsed, **fields, well_formed=F.col("well_formed"))
+    return decoded.drop("parsed", "plain", "checked")
 
 
 def decode_with_faults(messages: DataFrame) -> DataFrame:
@@ -76,21 +84,18 @@ def decode_both_feeds(messages: DataFrame, events: DataFrame) -> DataFrame:
     return decoded.select("feed", "seen_at", *RIDE_FIELDS)
 
 
-def _from_text(field: StructField) -> Column:
-    text = F.col("parsed.value")[field.name]
-    if field.dataType == DoubleType():
-        return readable_number(text)
-    return text.try_cast(field.dataType)
-
-
-def _from_typed(field: StructField) -> Column:
-    value = F.col("parsed.value")[field.name]
+@cache
+def _decoded(field: StructField, lenient: bool) -> Column:
+    value = F.when(F.col("well_formed"), F.col("parsed")[field.name])
     if field.dataType != DoubleType():
-        return value
-    text = F.col("retry.value")[field.name]
+        return value.try_cast(field.dataType)
+    if lenient:
+        return readable_number(value)
+    text = F.col("checked")[field.name]
     return F.coalesce(value, F.when(text.isin(*NON_FINITE_WORDS), text.try_cast("double")))
 
 
+@cache
 def _has_wrong_type() -> Column:
     """Whether a ride field holds the wrong JSON type. Types are looked up only for suspect rows."""
     lost = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in NUMBER_FIELDS)))
