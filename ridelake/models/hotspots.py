@@ -1,8 +1,9 @@
 """Grouping pickups around a few centres: k-means on the flat map of the city.
 
-Lloyd's algorithm can take a hundred steps, too many to scan the rides for each. It first runs on
-the centroids of a grid, whose size the service area bounds, and then on all pickups in Spark until
-the centres stand still, which from such a start takes a pass or two.
+Lloyd's algorithm can take a hundred steps, too many to scan the rides for each. It therefore runs
+from coarse to fine, each level starting where the last one stopped: on the centroids of 500 m
+squares for a first guess, then in Spark on those of 50 m squares, and last on the pickups, which
+from such a start usually takes a single pass.
 """
 
 import logging
@@ -12,28 +13,28 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.geo import (
-    CELL_MICRODEGREES,
-    KM_PER_DEGREE,
-    cell_columns,
-    point,
-    valid_point,
-)
+from ridelake.functions.geo import CELL_MICRODEGREES, KM_PER_DEGREE, cell_columns, valid_point
 from ridelake.relational import local_frame
+from ridelake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Half a cell wide, so there are at most 401 x 401 squares.
-_SQUARES_PER_CELL = 2
+_PLACE = ["pickup_longitude", "pickup_latitude"]
+# Sides of squares in microdegrees. The service area holds at most 401 x 401 coarse ones.
+_COARSE, _FINE = CELL_MICRODEGREES // 2, CELL_MICRODEGREES // 20
 _MAX_STEPS = 300
 _SCHEMA = (
     "hotspot int, centre_longitude double, centre_latitude double, pickups bigint, mean_km double"
 )
 
 
-class _Members(NamedTuple):
-    """For each centre, a summary of the pickups that are nearest to it."""
+class _Clusters(NamedTuple):
+    """For each centre, a summary of the pickups that are nearest to it.
+
+    ``gain`` is by how much the centres' total squared distance is below that of the seeds.
+    """
 
+    centres: np.ndarray
     pickups: np.ndarray
     means: np.ndarray
     mean_km: np.ndarray
@@ -43,47 +44,40 @@ class _Members(NamedTuple):
 def pickup_hotspots(rides: DataFrame, hotspots: int = 12, tolerance_km: float = 0.04) -> DataFrame:
     """The centres, numbered from west to east, with their pickups and those pickups' mean distance.
 
-    The search starts from the middles of the busiest cells, and never ends up worse than them.
+    Each centre lies within ``tolerance_km`` of the mean of its pickups. The search starts from the
+    middles of the busiest cells, and never ends up worse than them.
     """
-    pickups = rides.where(valid_point("pickup")).select(*point("pickup"))
-    seeds, centres = _start(pickups, hotspots)
-    if not len(seeds):
+    pickups = rides.where(valid_point("pickup")).select(*_PLACE, F.lit(1).alias("pickups"))
+    fine, occupied = materialize(_centroids(pickups, _FINE), "pickup-squares")
+    if not occupied:
         return local_frame(rides.sparkSession, [], _SCHEMA)
-    following = centres
-    for _ in range(_MAX_STEPS):
-        centres = following[np.lexsort(following.T[::-1])]
-        members = _assign(pickups, centres, seeds)
-        if members.gain < -1e-9:
-            following = seeds
-        elif not members.pickups.all():
-            following = centres.copy()
-            following[members.pickups.argmin()] = _farthest(pickups, centres)
-        elif np.hypot(*((members.means - centres) * KM_PER_DEGREE).T).max() > tolerance_km:
-            following = members.means
-        else:
-            break
-    else:
-        log.warning("the centres were still moving after %d passes", _MAX_STEPS)
-    rows = zip(range(1, len(centres) + 1), *centres.T, members.pickups, members.mean_km)
+    seeds, guess = _first_guess(_centroids(fine, _COARSE), hotspots)
+    nearly = _settle(fine, guess, seeds, 0.9 * tolerance_km)
+    found = _settle(pickups, nearly.centres, seeds, tolerance_km)
+    rows = zip(range(1, len(seeds) + 1), *found.centres.T, found.pickups, found.mean_km)
     return local_frame(rides.sparkSession, rows, _SCHEMA)
 
 
-def _start(pickups: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The middles of the busiest cells, and where Lloyd's algorithm takes them on the grid."""
-    squares = (
-        pickups.groupBy(*cell_columns("pickup", "square", CELL_MICRODEGREES // _SQUARES_PER_CELL))
-        .agg(F.count("*").alias("pickups"), *(F.avg(name).alias(name) for name in pickups.columns))
-        .toArrow()
-        .to_pandas()
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("pickups")) / F.sum("pickups")
+
+
+def _centroids(places: DataFrame, side: int) -> DataFrame:
+    return places.groupBy(*cell_columns("pickup", "square", side)).agg(
+        *(_weighted_mean(F.col(name)).alias(name) for name in _PLACE),
+        F.sum("pickups").alias("pickups"),
     )
-    if squares.empty:
-        return np.empty((0, 2)), np.empty((0, 2))
-    cells = [squares[name] // _SQUARES_PER_CELL for name in ("square_x", "square_y")]
+
+
+def _first_guess(coarse: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The middles of the busiest cells, and where Lloyd's algorithm takes them on the squares."""
+    squares = coarse.toArrow().to_pandas()
+    cells = [squares[name] // (CELL_MICRODEGREES // _COARSE) for name in ("square_x", "square_y")]
     by_cell = squares.groupby(cells)["pickups"].sum()
     busiest = by_cell.sort_values(ascending=False, kind="stable").index[:count]
     seeds = (np.array(busiest.tolist()) + 0.5) * CELL_MICRODEGREES / 1e6
 
-    places = squares[pickups.columns].to_numpy() * KM_PER_DEGREE
+    places = squares[_PLACE].to_numpy() * KM_PER_DEGREE
     weights, centres = squares["pickups"].to_numpy(float), seeds * KM_PER_DEGREE
     for _ in range(_MAX_STEPS):
         nearest = ((centres**2).sum(axis=1) - 2 * places @ centres.T).argmin(axis=1)
@@ -95,33 +89,55 @@ def _start(pickups: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     return seeds, centres / KM_PER_DEGREE
 
 
+def _settle(
+    places: DataFrame, centres: np.ndarray, seeds: np.ndarray, tolerance_km: float
+) -> _Clusters:
+    """Lloyd's algorithm, one pass a step, until all centres have pickups and stand still."""
+    for _ in range(_MAX_STEPS):
+        found = _assign(places, centres[np.lexsort(centres.T[::-1])], seeds)
+        if found.gain < -1e-9:
+            centres = seeds
+        elif not found.pickups.all():
+            centres = found.centres.copy()
+            centres[found.pickups.argmin()] = _farthest(places, found.centres)
+        elif np.hypot(*((found.means - found.centres) * KM_PER_DEGREE).T).max() > tolerance_km:
+            centres = found.means
+        else:
+            return found
+    log.warning("the centres were still moving after %d passes", _MAX_STEPS)
+    return found
+
+
 def _squared_km(centres: np.ndarray) -> Column:
-    """The pickup's squared distance to each centre, as an array."""
-    east, north = (degrees * scale for degrees, scale in zip(point("pickup"), KM_PER_DEGREE))
-    places = (centres * KM_PER_DEGREE).tolist()
-    return F.array(*((east - x) ** 2 + (north - y) ** 2 for x, y in places))
+    """The place's squared distance to each centre, as an array."""
+    east, north = (f"{name} * {scale}D" for name, scale in zip(_PLACE, KM_PER_DEGREE))
+    squares = (
+        f"pow({east} - ({x}D), 2) + pow({north} - ({y}D), 2)"
+        for x, y in (centres * KM_PER_DEGREE).tolist()
+    )
+    return F.expr(f"array({', '.join(squares)})")
 
 
-def _assign(pickups: DataFrame, centres: np.ndarray, seeds: np.ndarray) -> _Members:
-    """One pass over the pickups. ``gain`` is by how much the centres beat the seeds."""
+def _assign(places: DataFrame, centres: np.ndarray, seeds: np.ndarray) -> _Clusters:
     summary = (
-        pickups.withColumn("squares", _squared_km(centres))
+        places.withColumn("squares", _squared_km(centres))
         .withColumn("least", F.array_min("squares"))
         .groupBy(F.array_position("squares", F.col("least")) - 1)
         .agg(
-            F.count("*"),
-            *map(F.avg, pickups.columns),
-            F.avg(F.sqrt("least")),
-            F.sum(F.array_min(_squared_km(seeds)) - F.col("least")),
+            F.sum("pickups"),
+            *(_weighted_mean(F.col(name)) for name in _PLACE),
+            _weighted_mean(F.sqrt("least")),
+            F.sum((F.array_min(_squared_km(seeds)) - F.col("least")) * F.col("pickups")),
         )
     )
     table = np.zeros((len(centres), 5))
     for centre, *values in summary.collect():
         table[centre] = values
-    return _Members(table[:, 0].astype(int), table[:, 1:3], table[:, 3], table[:, 4].sum())
+    pickups, means, mean_km, gains = table[:, 0], table[:, 1:3], table[:, 3], table[:, 4]
+    return _Clusters(centres, pickups.astype(int), means, mean_km, gains.sum())
 
 
-def _farthest(pickups: DataFrame, centres: np.ndarray) -> tuple[float, float]:
-    """The pickup that the centres serve worst: the place for a centre that has lost its members."""
+def _farthest(places: DataFrame, centres: np.ndarray) -> tuple[float, float]:
+    """The place that the centres serve worst, where a centre that has lost its pickups goes."""
     gap = F.array_min(_squared_km(centres))
-    return tuple(pickups.orderBy(gap.desc(), *pickups.columns).first())
+    return tuple(places.select(*_PLACE).orderBy(gap.desc(), *_PLACE).first())
