@@ -68,6 +68,8 @@ COMMANDS: dict[str, Callable] = {
     "ingest-with-dead-letters": ingestion.ingest_with_dead_letters,
     "reingest": ingestion.reingest_rides,
     "route": ingestion.route_to_consumers,
+    "archive": ingestion.archive_topic,
+    "ingest-labelled": ingestion.ingest_labelled_feed,
     "backfill": ingestion.stream_backfill,
     "publish-then-ingest": flows.publish_then_ingest,
     "bronze-to-gold": flows.bronze_to_gold,

@@ -1,4 +1,4 @@
-"""Consumers: streams from the topic, or from stored CSV files, into silver.
+"""Consumers: streams from the topic, the labelled feed or stored CSV files into the lake.
 
 Each job continues from its checkpoint and lands every message once. It stops when it has caught up,
 unless ``every`` gives a trigger interval such as ``"1 minute"``.
@@ -24,9 +24,10 @@ from ridelake.operators.filters import (
     processing_date_stamp,
 )
 from ridelake.relational import cached
-from ridelake.schema import MESSAGE_ID, PROCESS_DAY, RIDE_FIELDS
+from ridelake.schema import MESSAGE_ID, PROCESS_DAY, RIDE_EVENT, RIDE_FIELDS
 from ridelake.sources import storage
 from ridelake.sources.bronze import csv_stream_typed
+from ridelake.sources.feed import stream_feed
 from ridelake.sources.lake import batch_append_sink
 from ridelake.sources.topic import Topic
 from ridelake.streaming.runner import BatchReport, await_streams
@@ -162,6 +163,28 @@ def route_to_consumers(
     return checked
 
 
+def archive_topic(
+    spark: SparkSession, topic: Topic, archive: str, checkpoint: str, every: str | None = None
+) -> list[BatchReport]:
+    """Copy the topic's messages byte for byte into a folder, before the broker expires them.
+
+    The folder can be read as a ``FileTopic``, so any consumer can run over the history again.
+    """
+    messages = topic.stream(spark)
+    return await_streams(stream_parquet_sink(messages, archive, checkpoint, every=every))
+
+
+def ingest_labelled_feed(
+    spark: SparkSession, feed: str, silver: str, checkpoint: str, every: str | None = None
+) -> list[BatchReport]:
+    """Append the well-formed rides of the all-string feed to silver, under their day of receipt."""
+    events = stream_feed(spark, feed).where(F.col("event_type") == RIDE_EVENT)
+    decoded = event_decode(events, lenient=True).where("well_formed")
+    stamped = processing_date_stamp(decoded, utc_date("received_at"))
+    rides = stamped.select(*RIDE_FIELDS, *PROCESS_DAY)
+    return await_streams(stream_parquet_sink(rides, silver, checkpoint, PROCESS_DAY, every))
+
+
 def stream_backfill(
     spark: SparkSession,
     bronze: str,

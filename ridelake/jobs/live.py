@@ -26,7 +26,7 @@ from ridelake.sources.versioned import VersionedTable
 from ridelake.streaming import cleaning, windows
 from ridelake.streaming.corrections import CorrectionTracker, fare_changes, keyed_fares
 from ridelake.streaming.matching import CLOCK_SCHEMA, match_feeds
-from ridelake.streaming.runner import BatchReport, await_streams
+from ridelake.streaming.runner import BatchReport, await_streams, small_state
 from ridelake.streaming.sinks import (
     claim_output,
     stream_batch_sink,
@@ -42,7 +42,9 @@ def live_revenue(
 ) -> list[BatchReport]:
     """Append each hour of pickup time to gold once, when no more of its rides can be in time."""
     hours = windows.live_revenue(event_stream_scan(spark, topic))
-    reports = await_streams(stream_parquet_sink(hours, gold, checkpoint, every=every))
+    with small_state(spark):
+        query = stream_parquet_sink(hours, gold, checkpoint, every=every)
+    reports = await_streams(query)
     set_aside = sum(report.observed.get("set_aside", 0) for report in reports)
     log.info("%d messages were untimed, early or late, and were set aside", set_aside)
     return reports
@@ -53,7 +55,9 @@ def live_weekly_revenue(
 ) -> list[BatchReport]:
     """Keep revenue per ISO week current. State is one row a week, so no ride is ever too late."""
     weeks = weekly_revenue(week_key(event_stream_scan(spark, topic)), ["iso_week"])
-    return await_streams(stream_upsert_sink(weeks, gold, checkpoint, ["iso_week"], every=every))
+    with small_state(spark):
+        query = stream_upsert_sink(weeks, gold, checkpoint, ["iso_week"], every=every)
+    return await_streams(query)
 
 
 def live_cell_demand(
@@ -80,9 +84,11 @@ def live_top_areas(
     ranked_areas = areas.where(F.col("area_kind") == area_kind)
     pickups = windows.live_area_pickups(event_stream_scan(spark, topic), ranked_areas)
     keys, day = ["window_start", "area_id", "area_name"], utc_date("window_start")
-    return await_streams(
-        stream_upsert_sink(pickups, board, checkpoint, keys, day, windows.leaderboard, every)
-    )
+    with small_state(spark):
+        query = stream_upsert_sink(
+            pickups, board, checkpoint, keys, day, finish=windows.leaderboard, every=every
+        )
+    return await_streams(query)
 
 
 def live_busy_spells(
@@ -99,9 +105,9 @@ def live_arrival_lag(
     """Keep the feed's volume and punctuality per hour of arrival current."""
     health = windows.live_arrival_lag(event_stream_scan(spark, topic))
     day = utc_date("window_start")
-    return await_streams(
-        stream_upsert_sink(health, table, checkpoint, ["window_start"], day, every=every)
-    )
+    with small_state(spark):
+        query = stream_upsert_sink(health, table, checkpoint, ["window_start"], day, every=every)
+    return await_streams(query)
 
 
 def clean_ride_stream(

@@ -14,16 +14,19 @@ from ridelake.plans import (
     publishing,
     quality,
     reports,
+    steps,
 )
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (steps, publishing, ingestion, quality, exploration, gold, reports, live, learning)
+
 
 def all_plans() -> dict[str, Plan]:
     """The public functions of the plan modules, by name."""
     return {
         name: plan
-        for module in (publishing, ingestion, quality, exploration, gold, reports, live, learning)
+        for module in _MODULES
         for name, plan in inspect.getmembers(module, inspect.isfunction)
         if plan.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -11,6 +11,11 @@ def equivalent_sql(name: str) -> str:
     return with_shared_sql((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
 
 
+def names_with_sql() -> list[str]:
+    """The plans that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
 def with_shared_sql(statement: str) -> str:
     """The statement with each ``{{name}}`` replaced by the text of ``sql/shared/<name>.sql``."""
     return re.sub(r"\{\{(\w+)\}\}", lambda found: equivalent_sql(f"shared/{found[1]}"), statement)

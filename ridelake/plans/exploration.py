@@ -10,11 +10,6 @@ from ridelake.sources.dataset import load_silver
 from ridelake.sources.scratch import scratch_folder
 
 
-def date_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows of rides in 2024, the last day included in full."""
-    return filters.date_range_filter(load_silver(spark, data_dir), "2024-01-01", "2024-12-31")
-
-
 def location_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that start or end in the city centre, and which of their ends do."""
     rides = load_silver(spark, data_dir).select(*RIDE_FIELDS)

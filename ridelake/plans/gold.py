@@ -8,17 +8,16 @@ from ridelake.functions.times import process_date
 from ridelake.jobs import incremental, layout, reporting
 from ridelake.operators import star
 from ridelake.operators.events import event_decode
-from ridelake.schema import PROCESS_DAY
+from ridelake.plans.inputs import silver_by_day
+from ridelake.plans.settings import REPORT_DAY
 from ridelake.sources.dataset import load_ride_topic, load_silver
-from ridelake.sources.lake import write_table
 from ridelake.sources.scratch import scratch_folder
 
 
 def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked weekly revenue of the rides that were processed on 2025-02-03."""
-    lake = scratch_folder(spark, "revenue-report")
-    write_table(load_silver(spark, data_dir), f"{lake}/silver", PROCESS_DAY)
-    return reporting.revenue_report(spark, f"{lake}/silver", f"{lake}/gold", date(2025, 2, 3))
+    silver, gold = silver_by_day(spark, data_dir), scratch_folder(spark, "revenue-report")
+    return reporting.revenue_report(spark, silver, gold, REPORT_DAY, allow_missing=True)
 
 
 def revenue_report_all_days(spark: SparkSession, data_dir: str) -> DataFrame:

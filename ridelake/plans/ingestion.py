@@ -6,21 +6,16 @@ from pyspark.sql import functions as F
 from ridelake.functions.measures import money_sum
 from ridelake.functions.times import ride_date
 from ridelake.jobs import ingestion, keyed
-from ridelake.operators import audit, events
-from ridelake.plans.replaying import Replay
+from ridelake.operators import audit, events, lateness
+from ridelake.plans.inputs import Replay
 from ridelake.plans.settings import CITY_CENTRE, REPLAY_DAY
-from ridelake.schema import MESSAGE_ID, RIDE_EVENT, RIDE_FIELDS
+from ridelake.schema import RIDE_EVENT
 from ridelake.sources.dataset import load_ride_topic, load_silver, load_table
 from ridelake.sources.silver import read_silver
 
 _RANGE = ("2025-03-07", "2025-03-18")
 
 
-def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the ride topic with its decoded fields; all null if it is malformed."""
-    return events.event_decode(load_ride_topic(spark, data_dir)).select(*MESSAGE_ID, *RIDE_FIELDS)
-
-
 def ingest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into silver with a range compared as text, and show silver."""
     run = Replay(spark, data_dir, "ingest")
@@ -106,6 +101,11 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.payload_schema_drift(load_ride_topic(spark, data_dir))
 
 
+def delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides and revenue that a live report would miss for each delay that it could wait."""
+    return lateness.delay_tradeoff(events.event_decode(load_ride_topic(spark, data_dir)))
+
+
 def decode_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric and the all-string producer's rides as one typed table."""
     feed = load_table(spark, data_dir, "labelled_events").where(F.col("event_type") == RIDE_EVENT)

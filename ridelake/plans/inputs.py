@@ -1,10 +1,13 @@
-"""Running a streaming job over a dataset's recorded topic."""
+"""A dataset's tables in the form that jobs read: CSV files, a partitioned lake and a live topic."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.sources.dataset import load_table
+from ridelake.schema import PROCESS_DAY
+from ridelake.sources.bronze import restore_csv_files
+from ridelake.sources.dataset import load_silver, load_table
+from ridelake.sources.lake import write_table
 from ridelake.sources.replay import replay_topic
 from ridelake.sources.scratch import scratch_folder
 from ridelake.sources.topic import FileTopic
@@ -12,6 +15,20 @@ from ridelake.sources.versioned import VersionedTable
 from ridelake.streaming.sinks import read_appended
 
 
+def bronze_files(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the archived lines as CSV files."""
+    folder = scratch_folder(spark, "bronze")
+    restore_csv_files(load_table(spark, data_dir, "bronze_lines"), folder)
+    return folder
+
+
+def silver_by_day(spark: SparkSession, data_dir: str) -> str:
+    """A new table with the silver rides, partitioned by processing day."""
+    table = scratch_folder(spark, "silver")
+    write_table(load_silver(spark, data_dir), table, PROCESS_DAY)
+    return table
+
+
 class Replay:
     """A new folder for one job's ``table`` and ``checkpoint``, and the topic that feeds it.
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.jobs import learning, live
-from ridelake.plans.replaying import Replay
+from ridelake.plans.inputs import Replay
 from ridelake.schema import PROCESS_DAY
 from ridelake.sources.dataset import load_silver, load_table
 from ridelake.sources.replay import replay_topic_and_feed

@@ -9,9 +9,9 @@ from ridelake.functions.measures import ride_measures
 from ridelake.functions.times import process_date
 from ridelake.jobs import flows, ingestion, publishing
 from ridelake.operators.events import event_decode
+from ridelake.plans.inputs import bronze_files
 from ridelake.plans.settings import REPLAY_DAY
 from ridelake.schema import RIDE_FIELDS, RIDE_SCHEMA, as_text
-from ridelake.sources import bronze
 from ridelake.sources.dataset import load_table
 from ridelake.sources.feed import read_feed
 from ridelake.sources.lake import read_parquet
@@ -22,21 +22,10 @@ from ridelake.sources.topic import FileTopic
 from ridelake.streaming.sinks import read_appended
 
 
-def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze files read with the ride schema: one typed ride per line."""
-    return bronze.csv_scan_typed(spark, _bronze_files(spark, data_dir))
-
-
-def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze files read by their headers, with every ride field as the text it is."""
-    records = bronze.csv_scan_raw(spark, _bronze_files(spark, data_dir))
-    return records.select(*(F.col("record")[name].alias(name) for name in RIDE_FIELDS))
-
-
 def publish_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every bronze ride, and show each message in the log with its fields and values."""
     topic = FileTopic(scratch_folder(spark, "topic"))
-    publishing.publish_rides(spark, _bronze_files(spark, data_dir), topic)
+    publishing.publish_rides(spark, bronze_files(spark, data_dir), topic)
     names = F.array_join(F.json_object_keys(F.col("payload").cast("string")), ",")
     return event_decode(topic.read(spark)).select(
         "topic", "msg_key", names.alias("json_fields"), *RIDE_FIELDS
@@ -46,7 +35,7 @@ def publish_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_labelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every bronze line as an all-string event, and show the feed's events."""
     feed = scratch_folder(spark, "feed")
-    publishing.publish_labelled_events(spark, _bronze_files(spark, data_dir), feed)
+    publishing.publish_labelled_events(spark, bronze_files(spark, data_dir), feed)
     events = event_decode(read_feed(spark, feed), as_text(RIDE_SCHEMA))
     return events.select("event_type", *RIDE_FIELDS)
 
@@ -61,7 +50,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_then_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run producer and consumer on two days with overlapping ranges, and sum up what landed."""
-    lake, files = scratch_folder(spark, "two-runs"), _bronze_files(spark, data_dir)
+    lake, files = scratch_folder(spark, "two-runs"), bronze_files(spark, data_dir)
     topic, silver, checkpoint = FileTopic(f"{lake}/topic"), f"{lake}/silver", f"{lake}/checkpoint"
     for start, end, day in (
         ("2023-01-01", "2024-07-01", REPLAY_DAY),
@@ -81,7 +70,7 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_folder(spark, "bronze-to-gold")
     return flows.bronze_to_gold(
         spark,
-        _bronze_files(spark, data_dir),
+        bronze_files(spark, data_dir),
         FileTopic(f"{lake}/topic"),
         silver=f"{lake}/silver",
         gold=f"{lake}/gold",
@@ -102,9 +91,3 @@ def stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
             spark, files, f"{lake}/silver", f"{lake}/checkpoint", per_batch, REPLAY_DAY
         )
     return read_appended(spark, f"{lake}/silver")
-
-
-def _bronze_files(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "bronze")
-    bronze.restore_csv_files(load_table(spark, data_dir, "bronze_lines"), folder)
-    return folder

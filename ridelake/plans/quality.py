@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.jobs import cleaning
-from ridelake.operators import audit, duplicates, quality
+from ridelake.operators import audit, duplicates, lateness, quality
 from ridelake.sources.dataset import load_silver, load_table
 from ridelake.sources.lake import read_parquet
 from ridelake.sources.scratch import scratch_folder
@@ -43,6 +43,11 @@ def double_charged_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.double_charged_rides(load_silver(spark, data_dir))
 
 
+def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of rides that has landed a given number of days after the ride."""
+    return lateness.landing_completeness(load_silver(spark, data_dir))
+
+
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that were lost or multiplied between the bronze files and silver."""
     lines = load_table(spark, data_dir, "bronze_lines")

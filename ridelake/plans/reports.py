@@ -8,11 +8,6 @@ from ridelake.operators import areas, demand, fares, flow_rank, regions, revenue
 from ridelake.sources.dataset import load_silver, load_table
 
 
-def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rides ranked by week under the daily report's key: calendar year and ISO week."""
-    return revenue.ranked_weekly_revenue(load_silver(spark, data_dir), "calendar_year")
-
-
 def weekly_revenue_iso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole ISO weeks ranked by revenue, without merging the two ends of a year."""
     return revenue.ranked_weekly_revenue(load_silver(spark, data_dir), "iso")

@@ -6,5 +6,7 @@ from ridelake.functions.geo import Box
 
 # Replayed rides are stamped with a fixed day, so that a run can be repeated.
 REPLAY_DAY = date(2025, 3, 20)
+# The processing day that plans about a single day look at.
+REPORT_DAY = date(2025, 2, 3)
 
 CITY_CENTRE = Box(-74.02, -73.93, 40.70, 40.80)

@@ -1,0 +1,7 @@
+SELECT process_year, process_month, process_day, week_of_year, {{measures}},
+    row_number() OVER (
+        PARTITION BY process_year, process_month, process_day ORDER BY {{by_revenue}}, week_of_year
+    )::INT AS revenue_rank
+FROM {{silver}}
+WHERE is_valid OR process_date <> DATE '2025-02-03'
+GROUP BY process_year, process_month, process_day, week_of_year

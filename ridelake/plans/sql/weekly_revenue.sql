@@ -1,4 +1 @@
-SELECT week_of_year, {{measures}},
-    row_number() OVER (ORDER BY {{by_revenue}}, week_of_year)::INT AS revenue_rank
-FROM {{silver}}
-GROUP BY week_of_year
+SELECT week_of_year, {{measures}} FROM {{silver}} GROUP BY week_of_year

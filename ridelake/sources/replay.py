@@ -34,6 +34,13 @@ def replay_topic(messages: DataFrame, path: str, instalments: int = 2) -> Iterat
         yield FileTopic(path)
 
 
+def replay_feed(events: DataFrame, path: str, instalments: int = 2) -> Iterator[str]:
+    """Append recorded events to a feed folder in order of receipt."""
+    for span in _spans(events.select(F.unix_micros("received_at")), instalments):
+        _append_span(events, "received_at", span, path)
+        yield path
+
+
 def replay_topic_and_feed(
     messages: DataFrame, events: DataFrame, topic_path: str, feed_path: str, instalments: int = 2
 ) -> Iterator[FileTopic]:

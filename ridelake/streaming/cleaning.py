@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import HOUR_SECONDS
+from ridelake.operators.lateness import with_lag
 from ridelake.operators.quality import ride_rules, typed_measurements, validate_rides
 from ridelake.schema import ARRIVAL_ORDER, NUMBER_FIELDS
-from ridelake.streaming.windows import with_lag
 
 ACCEPT_SECONDS = 72 * HOUR_SECONDS
 

@@ -1,7 +1,9 @@
 """Running streams from their checkpoints, and reporting on each micro-batch."""
 
 import logging
+import math
 from collections import deque
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,11 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ridelake.session import using_settings
+from ridelake.sources import storage
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 5
 _REPORTS_KEPT = 10_000
+_CORES_PER_SMALL_STATE = 32
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 @dataclass(frozen=True)
@@ -47,15 +54,19 @@ def stream_resume(
     worked off what is there.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # Sessions are merged before the shuffle, so a hot key does not send all its rows to one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        # Every state partition commits files in every batch, and Spark never merges them.
-        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    with using_settings(spark, settings):
+    with using_settings(spark, _stream_defaults(spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """The block in which to start an aggregate that keeps only a few rows per hour or week.
+
+    Reading and partial sums still use every core, but few state partitions have to commit files.
+    """
+    partitions = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_SMALL_STATE)
+    return using_settings(spark, {"spark.sql.shuffle.partitions": partitions})
+
+
 def await_streams(*queries: StreamingQuery) -> list[BatchReport]:
     """Wait for the streams to end, logging each micro-batch. If one fails, all are stopped."""
     reports: deque[BatchReport] = deque(maxlen=_REPORTS_KEPT)
@@ -76,3 +87,17 @@ def await_streams(*queries: StreamingQuery) -> list[BatchReport]:
         for query in running:
             query.stop()
     return list(reports)
+
+
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, object]:
+    """The settings that suit these streams, less those that the session has chosen itself."""
+    defaults = {
+        # Sessions are merged before the shuffle, so a hot key does not send its rows to one task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
+        # Every state partition commits files in every batch, and Spark never merges them.
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+    }
+    if storage.is_mounted(spark, checkpoint):
+        # There the default manager starts several processes for each file that it commits.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

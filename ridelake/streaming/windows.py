@@ -10,20 +10,14 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import cell_columns, valid_point
 from ridelake.functions.measures import MEASURES, money_sum, ride_measures
-from ridelake.functions.times import HOUR_SECONDS, pickup_time, seconds_between
+from ridelake.functions.times import HOUR_SECONDS
 from ridelake.functions.values import surely
 from ridelake.operators.areas import join_boxes
-from ridelake.relational import with_columns_once
+from ridelake.operators.lateness import with_lag
 
 MAX_DELAY_SECONDS = 2 * HOUR_SECONDS
 
 
-def with_lag(messages: DataFrame) -> DataFrame:
-    """Add ``pickup_time`` and ``lag``, the seconds from it to the message's arrival."""
-    timed = with_columns_once(messages, pickup_time=pickup_time())
-    return timed.withColumn("lag", seconds_between("pickup_time", "arrived_at"))
-
-
 def counted_messages(
     messages: DataFrame, max_delay: int, usable: Column | None = None
 ) -> DataFrame:
