@@ -4,9 +4,11 @@ import math
 from datetime import datetime
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ridelake.plans.equivalent_sql import with_shared_sql
 from ridelake.sources.dataset import TABLES
 
 
@@ -18,6 +20,17 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(data_dir: str, statement: str) -> pd.DataFrame:
+    """DuckDB's answer to a statement that may use the shared fragments of SQL."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_shared_sql(statement)).df()
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    """One column's values, in the order of ``rows_of``."""
+    return [value for (value,) in rows_of(result.select(column))]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, with instants as plain UTC times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
