@@ -24,24 +24,25 @@ _BINS_PER_DOUBLING = 3
 def learn_normal_rides(rides: DataFrame) -> DataFrame:
     """The model: the ``rarity`` of each bin of each aspect, from one counting pass over the rides.
 
-    A fare is binned given the ride's distance. The calendar, the map and the range of a double
-    bound the number of bins.
+    A fare's likelihood is taken among rides of about the same distance, and then ranked among all
+    rides. The calendar, the map and the range of a double bound the bins that a window sees.
     """
     pairs = [
         F.struct(F.col(f"{name}_given").alias("given"), F.col(f"{name}_bin").alias("bin"))
         for name in ASPECTS
     ]
-    peers = Window.partitionBy("aspect", "given")
+    everyone, peers = Window.partitionBy("aspect"), Window.partitionBy("aspect", "given")
     known = F.col("bin") != _UNKNOWN
-    as_rare = F.sum(F.when(known, F.col("count"))).over(peers.orderBy("count"))
-    rarity = F.when(known, as_rare).otherwise(F.col("count")) / F.sum("count").over(peers)
+    as_unlikely = F.sum(F.when(known, F.col("rides"))).over(everyone.orderBy("likelihood"))
+    rarity = F.when(known, as_unlikely / F.sum("rides").over(everyone))
     return (
         _with_bins(rides)
         .select(F.posexplode(F.array(*pairs)).alias("position", "pair"))
         .groupBy("position", "pair.given", "pair.bin")
-        .count()
+        .agg(F.count("*").alias("rides"))
         .withColumn("aspect", F.get(F.lit(list(ASPECTS)), "position"))
-        .select("aspect", "given", "bin", F.col("count").alias("rides"), rarity.alias("rarity"))
+        .withColumn("likelihood", F.col("rides") / F.sum("rides").over(peers))
+        .select("aspect", "given", "bin", "rides", F.coalesce(rarity, "likelihood").alias("rarity"))
     )
 
 
