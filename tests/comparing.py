@@ -38,7 +38,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns), key=_sort_key)
 
 
-def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
     """The result has exactly the expected rows, up to the last digits of its floats."""
     actual, expected = rows_of(result), sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected):
@@ -47,11 +47,11 @@ def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The result has the columns and rows that DuckDB gives for the statement."""
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_rows(result, rows_of(expected))
 
 

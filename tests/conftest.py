@@ -10,7 +10,8 @@ from tests.building import Stage, write_dataset
 from tests.odd_rows import ODD_TABLES
 
 SETTINGS = {
-    "spark.master": "local[4]",
+    "spark.master": "local[*]",
+    "spark.default.parallelism": "4",
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "3",
     # Not UTC, so that a result that depends on the session's zone is caught.

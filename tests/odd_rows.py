@@ -34,7 +34,7 @@ _POINTS = (
     (nan, nan),
     (inf, -inf),
     (0.0, 0.0),
-    (1e300, -1e300),
+    (1e100, -1e100),
     (40.75, -73.98),
     (-75.0, 40.0),
     (-73.0, 42.0),

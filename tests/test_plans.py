@@ -1,5 +1,9 @@
 """Every plan against its SQL, on sample data with odd rows added."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from ridelake.plans.catalogue import all_plans
@@ -28,6 +32,42 @@ WITHOUT_SQL = (
     "robust_tariff_fit",
 )
 ROWS_WITHOUT_INPUT = {"fare_linear_model": 5, "fare_model_tuning": 7}
+# Plans with SQL that have grand totals, or that decide their steps by what they find.
+SENSITIVE_TO_EMPTY_TABLES = (
+    "bronze_to_gold",
+    "daily_gold_refresh",
+    "delay_tradeoff",
+    "hour_of_week_demand",
+    "profile_rides",
+    "revenue_rollup",
+    "ride_correlations",
+    "similar_ride_fares",
+    "star_revenue_cube",
+)
+
+# The other tests keep stream state in RocksDB, as the command line does. This is Spark's default.
+HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, awkward_dataset, empty_dataset) -> Iterator[dict[pytest.Item, Future]]:
+    """The plans of all selected tests, run side by side, since on tiny tables they mostly wait."""
+
+    def run(test: pytest.Item) -> pa.Table:
+        session = spark.newSession()
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", HEAP_STATE)
+        dataset = awkward_dataset if test.function is test_plan_matches_its_sql else empty_dataset
+        return PLANS[test.callspec.params["name"]](session, dataset).toArrow()
+
+    selected = [test for test in request.session.items if "runs" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {test: pool.submit(run, test) for test in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, runs) -> pa.Table:
+    return runs[request.node].result()
 
 
 def test_every_plan_has_one_kind_of_check():
@@ -35,12 +75,13 @@ def test_every_plan_has_one_kind_of_check():
 
 
 @pytest.mark.parametrize("name", names_with_sql())
-def test_plan_matches_its_sql(spark, awkward_dataset, name):
-    assert_matches_sql(PLANS[name](spark, awkward_dataset), equivalent_sql(name), awkward_dataset)
+def test_plan_matches_its_sql(result, awkward_dataset, name):
+    assert_matches_sql(result, equivalent_sql(name), awkward_dataset)
 
 
-@pytest.mark.parametrize(
-    "name", [*WITHOUT_SQL, "bronze_to_gold", "daily_gold_refresh", "similar_ride_fares"]
-)
-def test_plan_copes_with_empty_tables(spark, empty_dataset, name):
-    assert PLANS[name](spark, empty_dataset).count() == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("name", WITHOUT_SQL + SENSITIVE_TO_EMPTY_TABLES)
+def test_plan_copes_with_empty_tables(result, empty_dataset, name):
+    if name in WITHOUT_SQL:
+        assert len(result) == ROWS_WITHOUT_INPUT.get(name, 0)
+    else:
+        assert_matches_sql(result, equivalent_sql(name), empty_dataset)
