@@ -1,7 +1,6 @@
 """Jobs that change how silver is laid out, and not one of its rows."""
 
 import logging
-import math
 import uuid
 from collections import defaultdict
 from datetime import date
@@ -19,7 +18,13 @@ from ridelake.operators.filters import parse_date_range
 from ridelake.relational import broadcast_if_small, local_frame
 from ridelake.schema import PROCESS_DAY, RIDE_FIELDS, SILVER_SCHEMA, struct_of
 from ridelake.sources.lake import read_parquet, store
-from ridelake.sources.silver import compacted_root, compaction_manifest, read_silver, relative_file
+from ridelake.sources.silver import (
+    compacted_root,
+    compaction_manifest,
+    day_of_file,
+    read_silver,
+    relative_file,
+)
 
 log = logging.getLogger(__name__)
 
@@ -28,61 +33,42 @@ _BY_RIDE_DATE_SCHEMA = StructType(
 )
 
 
-class DayFiles(NamedTuple):
-    """The data files that hold one processing day."""
+class _Target(NamedTuple):
+    """What a processing day must consist of after compaction."""
 
-    paths: list[str]
-    size: int
+    files: int
     rows: int
 
 
-def files_by_day(rides: DataFrame) -> dict[date, DayFiles]:
-    """Take stock of the files behind rides that were read with their ``_metadata`` as ``file``."""
-    counted = rides.groupBy(process_date().alias("day"), "file.file_path", "file.file_size").count()
-    days = defaultdict(list)
-    for row in counted.collect():
-        days[row.day].append(row)
-    return {
-        day: DayFiles(
-            [file.file_path for file in files],
-            sum(file.file_size for file in files),
-            sum(file["count"] for file in files),
-        )
-        for day, files in days.items()
-    }
-
-
 def compact_silver(
     spark: SparkSession, silver: str, file_bytes: int = 128 * 2**20
 ) -> dict[date, tuple[int, int]]:
-    """Rewrite each fragmented day into files of about ``file_bytes``; compact days are skipped.
+    """Rewrite each fragmented day into files of about ``file_bytes``; compact days are not read.
 
     The new files take over in one step, and only after their rows have been counted. Files that a
     consumer adds meanwhile stay in the table. Returns each day's file counts before and after.
     """
-    if not read_silver(spark, silver).take(1):
+    if not read_silver(spark, silver).inputFiles():
         return {}
     manifest = compaction_manifest(spark, silver)
     entries = manifest.read()
     rides = read_silver(spark, silver, schema=None, with_file=True)
-    before = files_by_day(rides)
-    needed = {day: math.ceil(files.size / file_bytes) for day, files in before.items()}
-    due = {day: count for day, count in needed.items() if _is_fragmented(before[day], count)}
-    after = dict(before)
+    before = after = _files_by_day(rides)
+    due = _fragmented_days(rides, before, file_bytes)
     if due:
         run = f"r{uuid.uuid4().hex}"
-        folder = f"{compacted_root(silver)}/run={run}"
-        _rewrite(rides, due, folder)
-        after |= files_by_day(read_parquet(spark, folder).withColumn("file", F.col("_metadata")))
+        written = _rewrite(rides, due, f"{compacted_root(silver)}/run={run}")
+        stored = dict(written.groupBy(process_date()).count().collect())
+        if stored != {day: target.rows for day, target in due.items()}:
+            raise IntegrityError(f"the compacted files do not hold the rows of {silver}")
         for day in due:
-            if after[day] is before[day] or after[day].rows != before[day].rows:
-                raise IntegrityError(f"the compacted files of {day} do not hold the day's rows")
-            landed = [relative_file(path) for path in before[day].paths if not _is_compacted(path)]
+            landed = [relative_file(path) for path in before[day] if not _is_compacted(path)]
             earlier = entries.get(day.isoformat(), {}).get("replaces", [])
             entries[day.isoformat()] = {"run": run, "replaces": earlier + landed}
         manifest.publish(entries)
+        after = before | _files_by_day(written)
     log.info("compacted %d of %d days", len(due), len(before))
-    return {day: (len(before[day].paths), len(after[day].paths)) for day in before}
+    return {day: (len(before[day]), len(after[day])) for day in before}
 
 
 def compaction_report(
@@ -136,30 +122,48 @@ def _is_compacted(path: str) -> bool:
     return compacted_root("") in path
 
 
-def _is_fragmented(files: DayFiles, needed: int) -> bool:
-    """Rows shrink when compacted, so a day that has had no new files since is left as it is."""
-    return len(files.paths) > needed and not all(map(_is_compacted, files.paths))
+def _files_by_day(rides: DataFrame) -> dict[date, list[str]]:
+    days = defaultdict(list)
+    for path in rides.inputFiles():
+        days[day_of_file(path)].append(path)
+    return dict(days)
+
+
+def _fragmented_days(
+    rides: DataFrame, files: dict[date, list[str]], file_bytes: int
+) -> dict[date, _Target]:
+    """The days that have new files and would fit in fewer. Only those with new files are opened."""
+    changed = [
+        day for day, paths in files.items() if len(paths) > 1 and not all(map(_is_compacted, paths))
+    ]
+    sizes = (
+        rides.where(process_date().isin(changed))
+        .groupBy(process_date().alias("day"), "file.file_name", "file.file_size")
+        .count()
+        .groupBy("day")
+        .agg(F.ceil(F.sum("file_size") / file_bytes), F.sum("count"))
+    )
+    targets = {day: _Target(needed, rows) for day, needed, rows in sizes.collect()}
+    return {day: target for day, target in targets.items() if target.files < len(files[day])}
 
 
-def _rewrite(rides: DataFrame, due: dict[date, int], folder: str) -> None:
-    """Write each due day as its number of files, one task per file.
+def _rewrite(rides: DataFrame, due: dict[date, _Target], folder: str) -> DataFrame:
+    """Write each due day as its number of files, one task per file, and read them back.
 
     Rows are dealt out by their place in the old files, which is the same in a retried task and
     spreads even identical rows evenly.
     """
-    first_tasks = accumulate(due.values(), initial=0)
-    plan = local_frame(
-        rides.sparkSession,
-        zip(due, due.values(), first_tasks),
-        "day date, files int, first_task int",
-    )
-    task = F.col("first_task") + F.pmod(F.hash("file.file_path", "file.row_index"), F.col("files"))
+    spark, files = rides.sparkSession, [target.files for target in due.values()]
+    first_tasks = accumulate(files, initial=0)
+    plan = local_frame(spark, zip(due, files, first_tasks), "day date, files int, first_task int")
+    task = F.col("first_task") + F.pmod(F.hash("file.file_name", "file.row_index"), F.col("files"))
     (
         rides.where(process_date().isin(*due))
         .join(broadcast_if_small(plan, len(due)), process_date() == F.col("day"))
         .select(*rides.drop("file").columns, task.alias("task"))
-        .repartitionById(sum(due.values()), "task")
+        .repartitionById(sum(files), "task")
         .drop("task")
         .write.partitionBy(*PROCESS_DAY)
         .parquet(folder)
     )
+    return read_parquet(spark, folder, SILVER_SCHEMA)

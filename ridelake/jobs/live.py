@@ -2,7 +2,8 @@
 
 Each job continues from its checkpoint and counts every message once. It stops when it has caught
 up, unless ``every`` gives a trigger interval. Jobs that append write plain Parquet; jobs that keep
-rows current write a ``VersionedTable``.
+rows current write a ``VersionedTable``. A message is in time if it arrives within ``max_delay``
+seconds of its pickup; ``delay_tradeoff`` shows what each choice of that would miss.
 """
 
 import logging
@@ -33,15 +34,21 @@ from ridelake.streaming.sinks import (
     stream_parquet_sink,
     stream_upsert_sink,
 )
+from ridelake.streaming.windows import MAX_DELAY_SECONDS
 
 log = logging.getLogger(__name__)
 
 
 def live_revenue(
-    spark: SparkSession, topic: Topic, gold: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    gold: str,
+    checkpoint: str,
+    max_delay: int = MAX_DELAY_SECONDS,
+    every: str | None = None,
 ) -> list[BatchReport]:
     """Append each hour of pickup time to gold once, when no more of its rides can be in time."""
-    hours = windows.live_revenue(event_stream_scan(spark, topic))
+    hours = windows.live_revenue(event_stream_scan(spark, topic), max_delay=max_delay)
     with small_state(spark):
         query = stream_parquet_sink(hours, gold, checkpoint, every=every)
     reports = await_streams(query)
@@ -61,10 +68,15 @@ def live_weekly_revenue(
 
 
 def live_cell_demand(
-    spark: SparkSession, topic: Topic, table: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    checkpoint: str,
+    max_delay: int = MAX_DELAY_SECONDS,
+    every: str | None = None,
 ) -> list[BatchReport]:
     """Keep the last hour's pickups and revenue per cell current, moving every 15 minutes."""
-    demand = windows.live_cell_demand(event_stream_scan(spark, topic))
+    demand = windows.live_cell_demand(event_stream_scan(spark, topic), max_delay=max_delay)
     keys = ["window_start", "cell_x", "cell_y"]
     return await_streams(
         stream_upsert_sink(demand, table, checkpoint, keys, utc_date("window_start"), every=every)
@@ -78,11 +90,12 @@ def live_top_areas(
     board: str,
     checkpoint: str,
     area_kind: str = "district",
+    max_delay: int = MAX_DELAY_SECONDS,
     every: str | None = None,
 ) -> list[BatchReport]:
     """Keep a board of each hour's three busiest areas of one kind."""
     ranked_areas = areas.where(F.col("area_kind") == area_kind)
-    pickups = windows.live_area_pickups(event_stream_scan(spark, topic), ranked_areas)
+    pickups = windows.live_area_pickups(event_stream_scan(spark, topic), ranked_areas, max_delay)
     keys, day = ["window_start", "area_id", "area_name"], utc_date("window_start")
     with small_state(spark):
         query = stream_upsert_sink(
@@ -92,18 +105,28 @@ def live_top_areas(
 
 
 def live_busy_spells(
-    spark: SparkSession, topic: Topic, table: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    checkpoint: str,
+    max_delay: int = MAX_DELAY_SECONDS,
+    every: str | None = None,
 ) -> list[BatchReport]:
     """Append each unbroken spell of pickups in a cell once, when it has ended."""
-    spells = windows.live_busy_spells(event_stream_scan(spark, topic))
+    spells = windows.live_busy_spells(event_stream_scan(spark, topic), max_delay=max_delay)
     return await_streams(stream_parquet_sink(spells, table, checkpoint, every=every))
 
 
 def live_arrival_lag(
-    spark: SparkSession, topic: Topic, table: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    table: str,
+    checkpoint: str,
+    max_delay: int = MAX_DELAY_SECONDS,
+    every: str | None = None,
 ) -> list[BatchReport]:
     """Keep the feed's volume and punctuality per hour of arrival current."""
-    health = windows.live_arrival_lag(event_stream_scan(spark, topic))
+    health = windows.live_arrival_lag(event_stream_scan(spark, topic), max_delay=max_delay)
     day = utc_date("window_start")
     with small_state(spark):
         query = stream_upsert_sink(health, table, checkpoint, ["window_start"], day, every=every)

@@ -48,11 +48,12 @@ def double_charged_rides(rides: DataFrame, max_seconds: int = 60) -> DataFrame:
     """
     trip = ["fare_amount", *COORDINATES]
     usable = rides.where(has_text("key") & is_finite("fare_amount") & valid_trip())
-    charges = (
+    charges, _ = materialize(
         timed(_possibly_repeated(usable, trip))
         .select(*trip, "key", F.unix_seconds("pickup_time").alias("second"))
         .distinct()
-        .withColumn("slot", F.floor(F.col("second") / (max_seconds + 1)))
+        .withColumn("slot", F.floor(F.col("second") / (max_seconds + 1))),
+        "charges",
     )
     earlier = charges.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
     later = charges.withColumnsRenamed({"key": "later_key", "second": "later_second"})

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the call site of every column expression multiplies the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Three days of ride keys do not fit on the heap, so stream state is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,6 +38,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the earlier values back afterwards."""

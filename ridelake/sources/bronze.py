@@ -15,7 +15,7 @@ _OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
 # A separator made of Unicode non-characters, so that the reader hands over whole lines.
 _WHOLE_LINES = {**_OPTIONS, "sep": "\uffff\ufffe", "quote": ""}
 
-LINES_PER_FILE = 1_000_000
+LINES_PER_FILE = 250_000
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: StructType = RIDE_SCHEMA) -> DataFrame:
@@ -99,9 +99,10 @@ def _typed(schema: StructType) -> list[Column]:
 
 def _file_name() -> Column:
     """The name of the file that a row comes from; for a restored file, its original name."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    # The original name is escaped twice: as a partition value, and again as part of a URI.
     folder = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]++)/piece=", 1)
-    # The name is escaped twice: as a partition value, and again as part of a URI.
-    name = folder
-    for _ in range(2):
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.nullif(name, F.lit("")), "_metadata.file_name")
+    return unescaped(F.coalesce(F.nullif(unescaped(folder), F.lit("")), "_metadata.file_name"))

@@ -2,7 +2,8 @@
 
 Compaction leaves the landed files where they are. It writes large files under ``_compaction`` and
 publishes a manifest that says which landed files they replace. A plain Parquet read skips that
-folder and sees the landed files; the functions here see the same rows in fewer files.
+folder and sees the landed files; the functions here see the same rows in fewer files. Once all
+readers use them, a retention policy may expire the ``superseded_files``.
 """
 
 from datetime import date
@@ -32,6 +33,18 @@ def relative_file(uri: str) -> str:
     return uri[uri.rindex(f"{PROCESS_DAY[0]}=") :]
 
 
+def day_of_file(uri: str) -> date:
+    """The processing day whose folder holds a data file."""
+    folders = relative_file(uri).split("/")[: len(PROCESS_DAY)]
+    return date(*(int(folder.partition("=")[2]) for folder in folders))
+
+
+def superseded_files(spark: SparkSession, table: str) -> list[str]:
+    """The landed files whose rows are now read from compacted ones."""
+    days = compaction_manifest(spark, table).read().values()
+    return [f"{table}/{name}" for day in days for name in day["replaces"]]
+
+
 def read_silver(
     spark: SparkSession,
     table: str,
@@ -44,22 +57,22 @@ def read_silver(
     Without a schema the files give it. ``with_file`` adds each row's ``_metadata`` as ``file``.
     """
     extra = {"file": F.col("_metadata")} if with_file else {}
-    landed = _read_landed(spark, table, schema, day)
     compacted = {
         date.fromisoformat(name): entry
         for name, entry in compaction_manifest(spark, table).read().items()
         if day is None or name == day.isoformat()
     }
     if not compacted:
-        return landed.withColumns(extra)
-    replaced = {name for entry in compacted.values() for name in entry["replaces"]}
-    small = [f"{table}/{name}" for name in set(map(relative_file, landed.inputFiles())) - replaced]
+        return _read_landed(spark, table, schema, day).withColumns(extra)
     root = compacted_root(table)
-    large = [day_folder(f"{root}/run={entry['run']}", done) for done, entry in compacted.items()]
-    rows = read_parquet(spark, large, landed.schema, basePath=root).withColumns(extra)
-    if not small:
-        return rows
-    return rows.union(read_parquet(spark, small, landed.schema, basePath=table).withColumns(extra))
+    folders = [day_folder(f"{root}/run={entry['run']}", done) for done, entry in compacted.items()]
+    large = read_parquet(spark, folders, schema, basePath=root).drop("run")
+    landed = set(map(relative_file, _read_landed(spark, table, large.schema, day).inputFiles()))
+    newer = landed.difference(*(entry["replaces"] for entry in compacted.values()))
+    if not newer:
+        return large.withColumns(extra)
+    small = read_parquet(spark, [f"{table}/{name}" for name in newer], large.schema, basePath=table)
+    return large.withColumns(extra).union(small.withColumns(extra))
 
 
 def partition_scan(spark: SparkSession, table: str, day: date) -> DataFrame:

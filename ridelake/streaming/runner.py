@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from ridelake.session import using_settings
+from ridelake.session import is_local, using_settings
 from ridelake.sources import storage
 
 log = logging.getLogger(__name__)
@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 _POLL_SECONDS = 5
 _REPORTS_KEPT = 10_000
 _CORES_PER_SMALL_STATE = 32
+_LEAST_CLUSTER_PARTITIONS = 200
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
@@ -91,11 +92,14 @@ def await_streams(*queries: StreamingQuery) -> list[BatchReport]:
 
 def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, object]:
     """The settings that suit these streams, less those that the session has chosen itself."""
+    cores = spark.sparkContext.defaultParallelism
+    # Every state partition commits files in every batch, so one per core is enough. But a
+    # checkpoint keeps their number for good, and a cluster may still be short of executors.
+    partitions = cores if is_local(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
     defaults = {
+        "spark.sql.shuffle.partitions": partitions,
         # Sessions are merged before the shuffle, so a hot key does not send its rows to one task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
-        # Every state partition commits files in every batch, and Spark never merges them.
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
     }
     if storage.is_mounted(spark, checkpoint):
         # There the default manager starts several processes for each file that it commits.

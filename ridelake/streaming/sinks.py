@@ -22,7 +22,8 @@ def claim_output(rows: DataFrame, path: str, checkpoint: str) -> None:
     so its first batches would be taken for ones already stored, and lost without a word.
     """
     spark = rows.sparkSession
-    if not storage.exists(spark, checkpoint) and set(storage.list_names(spark, path)) - {_SCHEMA}:
+    is_new = not storage.exists(spark, f"{checkpoint}/metadata")
+    if is_new and set(storage.list_names(spark, path)) - {_SCHEMA}:
         raise FileExistsError(f"{path} was not written from the checkpoint {checkpoint}")
     declared = storage.Manifest(spark, f"{path}/{_SCHEMA}")
     if declared.read() != rows.schema.jsonValue():

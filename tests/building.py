@@ -177,5 +177,8 @@ class Stage:
         return VersionedTable(self.spark, self.table).read()
 
     def _append(self, name: str, table: pa.Table) -> None:
+        """Add a file in one step, so that a running stream never sees it half written."""
         (self.folder / name).mkdir(exist_ok=True)
-        pq.write_table(table, self.folder / name / f"{next(self._files):04d}.parquet")
+        draft = self.folder / f"{next(self._files):04d}.parquet"
+        pq.write_table(table, draft)
+        draft.rename(self.folder / name / draft.name)

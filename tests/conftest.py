@@ -17,8 +17,9 @@ SETTINGS = {
     # Not UTC, so that a result that depends on the session's zone is caught.
     "spark.sql.session.timeZone": "Pacific/Auckland",
     # Tests run many tiny jobs, so start-up costs matter and peak speed does not.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
 }

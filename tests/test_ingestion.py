@@ -13,6 +13,7 @@ from ridelake.schema import AREA_SCHEMA, FILTER_SCHEMA, MESSAGE_SCHEMA
 from ridelake.sources.silver import read_silver
 from ridelake.sources.topic import FileTopic
 from ridelake.sources.versioned import VersionedTable
+from ridelake.streaming.sinks import stream_parquet_sink
 from tests.building import DAY, NOON, area, at, frame_of, message, ride, silver_of
 from tests.comparing import assert_rows, values_of
 
@@ -31,9 +32,22 @@ def test_each_message_lands_once_across_restarts_and_crashes(stage):
     assert Path(stage.table, "process_year=2025/process_month=2/process_day=3").is_dir()
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_messages(spark, stage):
+    rides = ingestion.event_stream_scan(spark, stage.topic)
+    query = stream_parquet_sink(rides, stage.table, stage.checkpoint, every="100 milliseconds")
+    try:
+        for key in "ab":
+            stage.send(NOON, ride(key))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values_of(stage.appended(), "key") == ["a", "b"]
+
+
 def test_a_new_checkpoint_is_refused_on_a_table_with_data(spark, stage):
     stage.send(NOON, ride())
     stage.run(ingestion.ingest_rides, *MARCH)
+    Path(stage.path("other")).mkdir()
     with pytest.raises(FileExistsError):
         ingestion.ingest_rides(spark, stage.topic, stage.table, stage.path("other"), *MARCH)
 
@@ -89,11 +103,11 @@ def test_backfill_reads_a_few_files_at_a_time_and_none_twice(spark, stage):
     stage.write_csv("one.csv", ride("a"), ride("b"))
     stage.write_csv("two.csv")
     assert backfill() == [0, 2]
-    stage.write_csv("three.csv", ride("c"))
+    stage.write_csv("third + 10%.csv", ride("c"))
     assert backfill() == [1]
     assert_rows(
         stage.appended().select("file_name", "key"),
-        [("one.csv", "a"), ("one.csv", "b"), ("three.csv", "c")],
+        [("one.csv", "a"), ("one.csv", "b"), ("third + 10%.csv", "c")],
     )
 
 

@@ -1,13 +1,14 @@
 """Compaction and reorganisation change files, and never rows."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from ridelake.jobs import ingestion, layout
 from ridelake.schema import PROCESS_DAY
 from ridelake.sources.lake import batch_append_sink
-from ridelake.sources.silver import partition_scan, read_silver
+from ridelake.sources.silver import partition_scan, read_silver, superseded_files
 from tests.building import DAY, NOON, city_rides, landed, ride, silver_of
 from tests.comparing import assert_rows, rows_of, values_of
 from tests.odd_rows import ODD_RIDES
@@ -36,12 +37,14 @@ def test_a_large_day_becomes_several_files(spark, stage):
 
 
 @pytest.mark.parametrize("consumer", [ingestion.ingest_rides, ingestion.ingest_rides_by_batch])
-def test_a_consumer_can_go_on_after_compaction(spark, stage, consumer):
+def test_a_consumer_can_go_on_after_compaction_and_expiry(spark, stage, consumer):
     for landed_so_far, key in enumerate("abc", start=1):
         stage.send(NOON, ride(key))
         stage.run(consumer, "2025", "2026")
         assert read_silver(spark, stage.table).count() == landed_so_far
         layout.compact_silver(spark, stage.table)
+        for path in superseded_files(spark, stage.table):
+            Path(path).unlink(missing_ok=True)
     silver = read_silver(spark, stage.table)
     assert values_of(silver, "key") == ["a", "b", "c"]
     assert len(silver.inputFiles()) == 1
