@@ -19,7 +19,7 @@ def demand_forecast(
     areas: DataFrame,
     first_day: date,
     horizon_days: int = 14,
-    history_weeks: int = 104,
+    history_weeks: int = 156,
 ) -> DataFrame:
     """Per area and day from ``first_day``: the forecast, the actual pickups and last week's.
 

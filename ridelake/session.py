@@ -1,10 +1,14 @@
-"""Building a Spark session, and changing its settings for the length of one step."""
+"""Building a Spark session, and running steps under other settings or side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -43,6 +47,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task keep a file open for each of a few partitions, so that it need not sort its rows.
+
+    The setting stays, as a stream's sink looks it up for every batch. An earlier choice is kept.
+    """
+    spark.conf.set(_OPEN_FILES, spark.conf.get(_OPEN_FILES, "16"))
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the earlier values back afterwards."""
@@ -57,3 +69,14 @@ def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Itera
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, step: Callable, items: Iterable, at_once: int = 6) -> list:
+    """The step's result for each item, in order. The steps stay in the caller's job group."""
+    in_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(at_once) as pool:
+        results = [pool.submit(in_job_group(step), item) for item in items]
+        try:
+            return [result.result() for result in results]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -5,10 +5,12 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from ridelake.jobs import learning as jobs
 from ridelake.models import anomalies, forecast, hotspots, kernels
-from ridelake.models.estimator import with_fare_features
+from ridelake.models.estimator import FareRecipe, fare_error, train_fare_models
+from ridelake.models.features import with_fare_features
 from ridelake.operators.filters import sample_by_key
 from ridelake.plans import exploration, learning, live
 from ridelake.schema import RIDE_FIELDS
@@ -109,7 +111,8 @@ def test_hotspots_are_settled_and_beat_the_busiest_cells(spark, dataset):
     places = pickups[["pickup_longitude", "pickup_latitude"]].to_numpy()
     found = learning.pickup_hotspots(spark, dataset).toPandas().sort_values("hotspot")
     centres = found[["centre_longitude", "centre_latitude"]].to_numpy()
-    assert list(found.hotspot) == list(range(1, 13)) and centres.tolist() == sorted(centres.tolist())
+    assert list(found.hotspot) == list(range(1, 13))
+    assert centres.tolist() == sorted(centres.tolist())
 
     nearest, km = distances(centres).argmin(axis=1), distances(centres).min(axis=1)
     for number, row in enumerate(found.itertuples()):
@@ -130,7 +133,8 @@ def test_the_linear_model_is_the_least_squares_fit(spark, dataset):
     table = ask(
         dataset,
         f"""SELECT 1 AS intercept, distance_km, passenger_count AS passengers,
-            hour(pickup_time) NOT BETWEEN 6 AND 19 AS night, isodow(pickup_time) > 5 AS weekend, fare
+            hour(pickup_time) NOT BETWEEN 6 AND 19 AS night, isodow(pickup_time) > 5 AS weekend,
+            fare
         {PRICED_TRIPS} AND party_ok""",
     ).astype(float)
     weights, (squares,), *_ = np.linalg.lstsq(table.iloc[:, :-1], table.fare)
@@ -192,12 +196,32 @@ def test_tuning_finds_and_saves_the_model_that_suits_the_tariff(spark, stage):
     report = jobs.tune_fare_model(silver_of(spark, rides), stage.path("model"), stage.table)
     trials = sorted(report.collect())
     assert [trial.mae for trial in trials] == sorted(trial.mae for trial in trials)
-    assert (trials[0].family, trials[0].features, trials[0].is_best) == ("robust", "full", True)
+    best, *_ = trials
+    assert (best.features, best.half_life_days, best.is_best) == ("full", 60, True)
+    # The tariff is linear, so trees have nothing to correct and can only tie with the robust fit.
+    errors = {trial.family: trial.mae for trial in reversed(trials)}
+    assert errors["robust"] == pytest.approx(best.mae, abs=0.01)
+    assert errors["least_squares"] > best.mae + 1
     unseen = silver_of(spark, city_rides(500, seed=9)).where("pickup_datetime > '2024-06'")
     estimates = PipelineModel.load(stage.path("model")).transform(with_fare_features(unseen))
     assert error_of(estimates.select("fare_amount", "estimated_fare").toPandas()) < 0.5
 
 
+def test_a_tree_learns_a_toll_that_no_formula_can_express(spark, stage):
+    def with_toll(seed: int):
+        rides = silver_of(spark, city_rides(5000, seed, days=60))
+        toll = 8 * F.col("dropoff_longitude").between(-73.92, -73.83).cast("int")
+        return with_fare_features(rides.withColumn("fare_amount", F.col("fare_amount") + toll))
+
+    formula, tree = train_fare_models(with_toll(0), FareRecipe("robust"), FareRecipe("tree"))
+    tree.save(stage.path("model"))
+    by_formula, by_tree = (
+        model.transform(with_toll(1)).agg(F.avg(fare_error())).first()[0]
+        for model in (formula, PipelineModel.load(stage.path("model")))
+    )
+    assert by_tree < by_formula / 2
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, dataset):
     counts = ask(
         dataset,
