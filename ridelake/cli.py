@@ -75,6 +75,7 @@ COMMANDS: dict[str, Callable] = {
     "bronze-to-gold": flows.bronze_to_gold,
     "report": report_day,
     "report-all-days": reporting.revenue_report_all_days,
+    "report-stale-days": reporting.report_stale_days,
     "by-time": reporting.consolidate_by_time,
     "by-location": reporting.consolidate_by_location,
     "star-schema": reporting.ride_star_schema,

@@ -71,12 +71,13 @@ def revenue_of_totals() -> Column:
     return F.col("fare_cents") / 100 + F.col("fare_rest")
 
 
-def measures_of_totals() -> list[Column]:
+@cache
+def measures_of_totals() -> tuple[Column, ...]:
     """``MEASURES`` worked out from one row of ``TOTALS``."""
     revenue = revenue_of_totals()
-    return [
+    return (
         F.col("rides").alias("total_rides"),
         revenue.alias("total_revenue"),
         F.try_divide(revenue, "fares").alias("avg_ticket"),
         F.try_divide("passengers", "passenger_counts").alias("avg_passenger"),
-    ]
+    )

@@ -29,9 +29,10 @@ def date_text(text: ColumnOrName = "pickup_datetime") -> Column:
     return F.substring(F.ltrim(text), 1, 10)
 
 
-def ride_date(text: ColumnOrName = "pickup_datetime") -> Column:
+@cache
+def ride_date(column: str = "pickup_datetime") -> Column:
     """The real ``yyyy-MM-dd`` date that starts the text after leading spaces, else null."""
-    return F.when(as_column(text).rlike(rf"^ *+{_DATE}"), date_text(text).try_cast("date"))
+    return F.when(F.col(column).rlike(rf"^ *+{_DATE}"), date_text(column).try_cast("date"))
 
 
 @cache

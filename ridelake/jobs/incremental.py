@@ -1,7 +1,8 @@
 """Gold tables kept current load by load, without reading earlier loads again.
 
 The tables hold values that merge exactly: sums and counts, minima and maxima, never averages. Each
-load has an id, recorded in the same step as its rows, so a retried load counts once.
+load has an id, recorded in the same step as its rows, so a retried load counts once. A load writes
+only the rows that it changes, as a part of its own, and a key's latest row is its current one.
 """
 
 from collections.abc import Sequence
@@ -12,19 +13,24 @@ from pyspark.sql import functions as F
 from ridelake.functions.measures import measures_of_totals, summed_totals
 from ridelake.operators.revenue import daily_totals, weekly_totals
 from ridelake.operators.star import cell_visits
+from ridelake.relational import greatest_per_key
 from ridelake.sources.versioned import VersionedTable
 
+# With this many parts, the next load folds the table into one.
+MAX_PARTS = 32
+
 
 def refresh_daily_gold(rides: DataFrame, gold: str, load: str) -> bool:
     """Add a load of rides to daily gold, rewriting only the ride dates that it touches."""
-    return _merge_load(daily_totals(rides), gold, load, "ride_date", summed_totals(), by_key=True)
+    return _merge_load(daily_totals(rides), gold, load, "ride_date", summed_totals())
 
 
 def read_daily_gold(spark: SparkSession, gold: str) -> DataFrame:
     """The measures per ride date, and whether the latest load ``refreshed`` it."""
     table = VersionedTable(spark, gold)
     refreshed = F.col("last_load") == len(table.loads)
-    return table.read().select("ride_date", *measures_of_totals(), refreshed.alias("refreshed"))
+    days = _current(table, "ride_date")
+    return days.select("ride_date", *measures_of_totals(), refreshed.alias("refreshed"))
 
 
 def merge_weekly_gold(rides: DataFrame, gold: str, load: str) -> bool:
@@ -34,7 +40,8 @@ def merge_weekly_gold(rides: DataFrame, gold: str, load: str) -> bool:
 
 def read_weekly_gold(spark: SparkSession, gold: str) -> DataFrame:
     """The measures per ISO week, and how many ``loads`` held rides of it."""
-    return VersionedTable(spark, gold).read().select("iso_week", *measures_of_totals(), "loads")
+    weeks = _current(VersionedTable(spark, gold), "iso_week")
+    return weeks.select("iso_week", *measures_of_totals(), "loads")
 
 
 def upsert_location_dimension(rides: DataFrame, dimension: str, load: str) -> bool:
@@ -55,34 +62,40 @@ def read_location_dimension(spark: SparkSession, dimension: str) -> DataFrame:
         .when(F.col("last_load") == len(table.loads), "updated")
         .otherwise("kept")
     )
-    return table.read().select(
+    return _current(table, "location").select(
         "location", "first_date", "last_date", "visits", outcome.alias("outcome")
     )
 
 
+def _current(table: VersionedTable, key: str) -> DataFrame:
+    rows = table.read()
+    if len(table.parts) <= 1:
+        return rows
+    return greatest_per_key(rows, key, ["last_load", *rows.drop(key, "last_load").columns])
+
+
 def _merge_load(
-    summary: DataFrame,
-    path: str,
-    load: str,
-    key: str,
-    merged: Sequence[Column],
-    by_key: bool = False,
+    summary: DataFrame, path: str, load: str, key: str, merged: Sequence[Column]
 ) -> bool:
-    """Merge a load's summary into the table, one part per key if ``by_key``; false if known."""
+    """Merge a load's summary into the table; false if that load has been merged before."""
     table = VersionedTable(summary.sparkSession, path)
+    if load in table.loads:
+        return False
     number = F.lit(len(table.loads) + 1)
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(changes)
-            .groupBy(key)
-            .agg(
-                *merged,
-                F.sum("loads").cast("int").alias("loads"),
-                F.min("first_load").alias("first_load"),
-                F.max("last_load").alias("last_load"),
-            )
-        )
-
     changes = summary.withColumns({"loads": F.lit(1), "first_load": number, "last_load": number})
-    return table.merge(changes, combine, F.col(key) if by_key else None, load)
+    rows = (
+        _current(table.create(changes.schema), key)
+        .unionByName(changes)
+        .groupBy(key)
+        .agg(
+            *merged,
+            F.sum("loads").cast("int").alias("loads"),
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
+        )
+    )
+    if len(table.parts) < MAX_PARTS:
+        table.put(load, rows.where(F.col("last_load") == number), load=load)
+    else:
+        table.put(load, rows, instead_of=table.parts, load=load)
+    return True

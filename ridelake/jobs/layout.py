@@ -17,7 +17,7 @@ from ridelake.jobs.reporting import IntegrityError
 from ridelake.operators.filters import parse_date_range
 from ridelake.relational import broadcast_if_small, local_frame
 from ridelake.schema import PROCESS_DAY, RIDE_FIELDS, SILVER_SCHEMA, struct_of
-from ridelake.sources.lake import read_parquet, store
+from ridelake.sources.lake import read_parquet, store, write_unshuffled
 from ridelake.sources.silver import (
     compacted_root,
     compaction_manifest,
@@ -157,13 +157,11 @@ def _rewrite(rides: DataFrame, due: dict[date, _Target], folder: str) -> DataFra
     first_tasks = accumulate(files, initial=0)
     plan = local_frame(spark, zip(due, files, first_tasks), "day date, files int, first_task int")
     task = F.col("first_task") + F.pmod(F.hash("file.file_name", "file.row_index"), F.col("files"))
-    (
+    dealt = (
         rides.where(process_date().isin(*due))
         .join(broadcast_if_small(plan, len(due)), process_date() == F.col("day"))
         .select(*rides.drop("file").columns, task.alias("task"))
         .repartitionById(sum(files), "task")
-        .drop("task")
-        .write.partitionBy(*PROCESS_DAY)
-        .parquet(folder)
     )
+    write_unshuffled(dealt.drop("task"), folder, PROCESS_DAY)
     return read_parquet(spark, folder, SILVER_SCHEMA)

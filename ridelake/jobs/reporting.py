@@ -1,16 +1,22 @@
 """From silver to gold: the revenue reports, the consolidated tables and the star schema."""
 
+import logging
 from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridelake.functions.times import process_date
 from ridelake.operators import revenue, sketches, star
 from ridelake.operators.quality import clean_rides
-from ridelake.schema import PROCESS_DAY
-from ridelake.sources.lake import partition_overwrite_sink, read_parquet, store
+from ridelake.schema import PROCESS_DAY, REPORT_SCHEMA
+from ridelake.sources import storage
+from ridelake.sources.lake import partition_overwrite_sink, read_parquet, store, write_unshuffled
 from ridelake.sources.silver import partition_scan
 
+log = logging.getLogger(__name__)
+
 
 class MissingDayError(LookupError):
     """Silver has no rides for the processing day."""
@@ -41,6 +47,27 @@ def revenue_report_all_days(silver: DataFrame, gold: str) -> DataFrame:
     return store(ranked, gold, PROCESS_DAY, sort_by=["revenue_rank"], mode="overwrite_partitions")
 
 
+def read_revenue_reports(spark: SparkSession, gold: str) -> DataFrame:
+    """The ranked weeks of all processing days that have been reported."""
+    return read_parquet(spark, gold, REPORT_SCHEMA)
+
+
+def report_stale_days(silver: DataFrame, gold: str) -> list[date]:
+    """Report the processing days that gold lacks or that have gained rides since, and name them.
+
+    It takes no date, so it can run on a schedule. The other days are only counted, which reads none
+    of their columns.
+    """
+    storage.make_folder(silver.sparkSession, gold)
+    reports, day = read_revenue_reports(silver.sparkSession, gold), process_date().alias("day")
+    reported = reports.groupBy(day).agg(F.sum("total_rides"))
+    stale = sorted(row.day for row in silver.groupBy(day).count().subtract(reported).collect())
+    if stale:
+        revenue_report_all_days(silver.where(process_date().isin(stale)), gold)
+    log.info("reported %d days that were missing or out of date", len(stale))
+    return stale
+
+
 def consolidate_by_time(
     rides: DataFrame, gold: str, grain: Literal["hour", "day"] = "hour"
 ) -> DataFrame:
@@ -68,7 +95,7 @@ def ride_star_schema(silver: DataFrame, gold: str, mode: str = "errorifexists")
     """
     clean, _ = clean_rides(silver)
     facts = star.ride_facts(clean)
-    facts.write.partitionBy("pickup_year").mode(mode).parquet(f"{gold}/fact_rides")
+    write_unshuffled(facts, f"{gold}/fact_rides", ["pickup_year"], mode)
     facts = read_parquet(silver.sparkSession, f"{gold}/fact_rides", facts.schema)
     model = star.Star(
         facts,

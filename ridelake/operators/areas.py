@@ -1,11 +1,12 @@
 """Matching rides with many boxes at once: named areas and consumers' filters."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.geo import ENDS, SERVICE_AREA, Box, Point, point
+from ridelake.functions.geo import ENDS, SERVICE_AREA, Box, point
 from ridelake.functions.measures import money_mean, money_sum
 from ridelake.functions.times import exact_date
 from ridelake.functions.values import surely
@@ -21,18 +22,14 @@ def join_boxes(rides: DataFrame, boxes: DataFrame, ends: Sequence[str] = ENDS) -
     A box whose edges are null holds everything. Boxes are listed under the map tiles they cover,
     so this is an equi-join in which a ride meets only the boxes near it. ``rides`` may be a stream.
     """
-    box = Box.of_row()
-    west, south = _tile((box.min_longitude, box.min_latitude))
-    east, north = _tile((box.max_longitude, box.max_latitude), missing=_TILES_PER_SIDE)
+    (west, south), (east, north) = _tile("min"), _tile("max", missing=_TILES_PER_SIDE)
     cover = (
         boxes.withColumn("tile_x", F.explode(F.sequence(west, east)))
         .withColumn("tile_y", F.explode(F.sequence(south, north)))
         .select(*boxes.columns, _tile_number(F.col("tile_x"), F.col("tile_y")).alias("tile"))
     )
-    tiles = {f"{end}_tile": _tile_number(*_tile(point(end))) for end in ends}
-    inside = {
-        f"{end}_inside": box.min_longitude.isNull() | surely(box.holds(point(end))) for end in ends
-    }
+    tiles = {f"{end}_tile": _tile_number(*_tile(end)) for end in ends}
+    inside = {f"{end}_inside": _in_box_of_row(end) for end in ends}
     # Both ends may lead to the same box. The first end that is inside it makes the match.
     matching_tile = F.coalesce(*(F.when(F.col(hit), F.col(at)) for hit, at in zip(inside, tiles)))
     return (
@@ -90,16 +87,26 @@ def route_rides(rides: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
-def _tile(place: Point, missing: int = 0) -> tuple[Column, Column]:
-    """The point's tile. Anything beyond the service area falls in the tiles at its rim."""
+@cache
+def _in_box_of_row(end: str) -> Column:
+    return F.isnull("min_longitude") | surely(Box.of_row().holds(point(end)))
+
+
+@cache
+def _tile(place: str, missing: int = 0) -> tuple[Column, Column]:
+    """The tile of a ride's end, or of a box's ``min`` or ``max`` corner.
+
+    Anything beyond the service area falls in the tiles at its rim.
+    """
 
     def index(degrees: Column, low: float, high: float) -> Column:
         position = F.coalesce((degrees - low) / (high - low) * _TILES_PER_SIDE, F.lit(missing))
         return F.least(F.greatest(position, F.lit(0)), F.lit(_TILES_PER_SIDE)).cast("int")
 
+    longitude, latitude = point(place)
     return (
-        index(place[0], SERVICE_AREA.min_longitude, SERVICE_AREA.max_longitude),
-        index(place[1], SERVICE_AREA.min_latitude, SERVICE_AREA.max_latitude),
+        index(longitude, SERVICE_AREA.min_longitude, SERVICE_AREA.max_longitude),
+        index(latitude, SERVICE_AREA.min_latitude, SERVICE_AREA.max_latitude),
     )
 
 

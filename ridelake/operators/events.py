@@ -50,16 +50,10 @@ def event_decode(
     only its own field null. A number in quotes is mistyped unless it is NaN or an infinity, which
     JSON cannot write otherwise, or ``lenient`` is set.
     """
-    texts = as_text(schema)
-    # Only the few payloads that are not plainly sound are parsed a second time, with full checks.
-    parsed = (
-        events.withColumn("parsed", leading_object("payload", texts if lenient else schema))
-        .withColumn("plain", is_whole_payload("parsed", "payload"))
-        .withColumn("checked", F.when(~F.col("plain"), json_object("payload", texts)))
-        .withColumn("well_formed", F.col("plain") | F.isnotnull("checked"))
-    )
+    for name, step in _parsing_steps(schema, lenient):
+        events = events.withColumn(name, step)
     fields = {field.name: _decoded(field, lenient) for field in schema}
-    decoded = with_columns_once(parsed, **fields, well_formed=F.col("well_formed"))
+    decoded = with_columns_once(events, **fields, well_formed=F.col("well_formed"))
     return decoded.drop("parsed", "plain", "checked")
 
 
@@ -84,6 +78,18 @@ def decode_both_feeds(messages: DataFrame, events: DataFrame) -> DataFrame:
     return decoded.select("feed", "seen_at", *RIDE_FIELDS)
 
 
+@cache
+def _parsing_steps(schema: StructType, lenient: bool) -> tuple[tuple[str, Column], ...]:
+    """Only the few payloads that are not plainly sound are parsed again, with full checks."""
+    texts = as_text(schema)
+    return (
+        ("parsed", leading_object("payload", texts if lenient else schema)),
+        ("plain", is_whole_payload("parsed", "payload")),
+        ("checked", F.when(~F.col("plain"), json_object("payload", texts))),
+        ("well_formed", F.col("plain") | F.isnotnull("checked")),
+    )
+
+
 @cache
 def _decoded(field: StructField, lenient: bool) -> Column:
     value = F.when(F.col("well_formed"), F.col("parsed")[field.name])

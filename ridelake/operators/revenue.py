@@ -188,5 +188,5 @@ def top_cells_by_week(rides: DataFrame, places: int = 5) -> DataFrame:
 
 
 def _totals_by_date_text(rides: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Totals with ``pickup_datetime`` cut to its date, which is then parsed per day, not per ride."""
+    """Totals with ``pickup_datetime`` cut to its date, so that it is parsed once per day."""
     return rides.groupBy(*within, times.date_text().alias("pickup_datetime")).agg(*ride_totals())

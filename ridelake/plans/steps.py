@@ -126,11 +126,11 @@ def rides_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold for all days, after 2025-02-03 alone was restated without its invalid rides."""
     rides, gold = load_silver(spark, data_dir), scratch_folder(spark, "restated-gold")
-    schema = reporting.revenue_report_all_days(rides, gold).schema
+    reporting.revenue_report_all_days(rides, gold)
     valid = quality.validate_rides(rides.where(process_date() == REPORT_DAY)).where("is_valid")
     restated = revenue.ranked_weekly_revenue(valid, "calendar_year")
     lake.partition_overwrite_sink(restated, gold, REPORT_DAY)
-    return lake.read_parquet(spark, gold, schema)
+    return reporting.read_revenue_reports(spark, gold)
 
 
 def _archived_topic(spark: SparkSession, data_dir: str, runs: int) -> DataFrame:

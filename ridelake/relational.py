@@ -49,8 +49,9 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     column would be parsed again for each test. It cannot push through a generator, and this one
     yields exactly one row per row. Filters on the other columns still reach the scan.
     """
-    others = [name for name in frame.columns if name not in columns]
-    return frame.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    names = ", ".join(f"`{name}`" for name in columns)
+    generated = f"inline(array(struct({names})))"
+    return frame.withColumns(columns).selectExpr(f"* EXCEPT ({names})", generated)
 
 
 def greatest_per_key(frame: DataFrame, key: str, order: Sequence[str], *also: Column) -> DataFrame:

@@ -40,6 +40,15 @@ COORDINATES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "drop
 # The partition columns of silver and gold: the day on which a row landed.
 PROCESS_DAY = ("process_year", "process_month", "process_day")
 SILVER_SCHEMA = StructType([*RIDE_SCHEMA, *struct_of(**dict.fromkeys(PROCESS_DAY, IntegerType()))])
+REPORT_SCHEMA = struct_of(
+    **dict.fromkeys(PROCESS_DAY, IntegerType()),
+    week_of_year=StringType(),
+    total_rides=LongType(),
+    total_revenue=DoubleType(),
+    avg_ticket=DoubleType(),
+    avg_passenger=DoubleType(),
+    revenue_rank=IntegerType(),
+)
 
 LINE_SCHEMA = struct_of(file_name=StringType(), line_no=LongType(), line_text=StringType())
 

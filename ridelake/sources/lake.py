@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.schema import PROCESS_DAY
-from ridelake.session import using_settings
+from ridelake.session import allow_unsorted_writes, using_settings
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -64,25 +64,33 @@ def write_table(
     sort_by: Sequence[str] = (),
     mode: str = "errorifexists",
 ) -> None:
-    """Write a table in few files per partition; a hot partition is split over several tasks.
-
-    ``mode`` is one of Spark's save modes, or ``overwrite_partitions`` to replace only the
-    partitions that get rows.
-    """
+    """Write a table in few files per partition; a hot partition is split over several tasks."""
     if partition_by:
         frame = frame.hint("rebalance", *partition_by)
     if sort_by:
         frame = frame.sortWithinPartitions(*partition_by, *sort_by)
+    # A small table in many folders costs by the file, so its tasks must not be merged into one.
+    spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with using_settings(frame.sparkSession, spread if partition_by else {}):
+        write_unshuffled(frame, path, partition_by, mode)
+
+
+def write_unshuffled(
+    frame: DataFrame, path: str, partition_by: Sequence[str], mode: str = "errorifexists"
+) -> None:
+    """Write rows from the tasks that hold them, without a shuffle.
+
+    ``mode`` is one of Spark's save modes, or ``overwrite_partitions`` to replace only the
+    partitions that get rows.
+    """
     dynamic = mode == "overwrite_partitions"
-    writer = (
+    allow_unsorted_writes(frame.sparkSession)
+    (
         frame.write.partitionBy(*partition_by)
         .mode("overwrite" if dynamic else mode)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        .parquet(path)
     )
-    # A small table in many folders costs by the file, so its tasks must not be merged into one.
-    spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    with using_settings(frame.sparkSession, spread if partition_by else {}):
-        writer.parquet(path)
 
 
 def day_folder(table: str, day: date) -> str:
@@ -109,12 +117,7 @@ def batch_append_sink(
     the same batch again replaces those folders, so a retry adds no rows.
     """
     if batch_id is None:
-        frame.write.partitionBy(*partition_by).mode("append").parquet(path)
-        return
-    (
-        frame.withColumn("batch_id", F.lit(batch_id))
-        .write.partitionBy(*partition_by, "batch_id")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(path)
-    )
+        write_unshuffled(frame, path, partition_by, "append")
+    else:
+        batch = frame.withColumn("batch_id", F.lit(batch_id))
+        write_unshuffled(batch, path, [*partition_by, "batch_id"], "overwrite_partitions")

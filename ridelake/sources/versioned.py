@@ -53,44 +53,36 @@ class VersionedTable:
             self._publish(schema, {})
         return self
 
-    def put(self, part: str, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
-        """Add or replace one part and, in the same step, retire the parts in ``instead_of``."""
+    def put(
+        self, part: str, rows: DataFrame, instead_of: Collection[str] = (), load: str | None = None
+    ) -> None:
+        """In one step: add or replace a part, retire those in ``instead_of``, and record a load."""
         folder = self._new_folder()
         write_table(rows, f"{self._path}/{folder}")
-        self._publish(rows.schema, {part: folder}, retired=instead_of)
+        self._publish(rows.schema, {part: folder}, instead_of, [] if load is None else [load])
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         part_of: Column | None = None,
-        load: str | None = None,
-    ) -> bool:
+    ) -> None:
         """Rewrite the parts that ``changes`` touch as ``combine(their stored rows, changes)``.
 
         ``part_of`` names a row's part with a date, a month or the like; without it the table is
-        one part. A ``load`` id is recorded with the update, and offering it again does nothing.
-        Returns whether the changes were taken.
+        one part.
         """
-        if load in self._state["loads"]:
-            return False
-        self.create(changes.schema)
-        folder = self._new_folder()
         if part_of is None:
-            merged = combine(self.read(), changes)
-            write_table(merged, f"{self._path}/{folder}")
-            written = {_WHOLE_TABLE: folder}
-        else:
-            part = F.coalesce(part_of.cast("string"), F.lit("none")).alias("part")
-            with cached(changes):
-                touched = [row.part for row in changes.select(part).distinct().collect()]
-                if not touched and load is None:
-                    return True
+            self.put(_WHOLE_TABLE, combine(self.read(), changes))
+            return
+        folder = self._new_folder()
+        part = F.coalesce(part_of.cast("string"), F.lit("none")).alias("part")
+        with cached(changes):
+            touched = [row.part for row in changes.select(part).distinct().collect()]
+            if touched:
                 merged = combine(self.read(touched), changes)
                 write_table(merged.select("*", part), f"{self._path}/{folder}", ["part"])
-            written = {name: f"{folder}/part={name}" for name in touched}
-        self._publish(merged.schema, written, loads=[] if load is None else [load])
-        return True
+                self._publish(merged.schema, {name: f"{folder}/part={name}" for name in touched})
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need, for a retention policy to expire."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ridelake.session import allow_unsorted_writes
 from ridelake.sources import storage
 from ridelake.sources.lake import read_parquet
 from ridelake.sources.versioned import VersionedTable
@@ -47,6 +48,7 @@ def stream_parquet_sink(
 ) -> StreamingQuery:
     """Append the stream to a Parquet table. Its log hides the files of failed batches."""
     claim_output(stream, path, checkpoint)
+    allow_unsorted_writes(stream.sparkSession)
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     return stream_resume(stream.sparkSession, writer, checkpoint, every)
 

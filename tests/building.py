@@ -129,7 +129,7 @@ def write_dataset(folder: Path, base: Path | None = None, **rows: list[dict]) ->
 
 
 class Stage:
-    """A topic, a feed and a bronze folder to fill, and places for one job's table and checkpoint."""
+    """A topic, a feed and a bronze folder to fill, and one job's table and checkpoint."""
 
     def __init__(self, spark: SparkSession, folder: Path):
         self.spark, self.folder = spark, folder

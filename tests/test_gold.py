@@ -1,7 +1,6 @@
 """Reruns, retries and failures of the jobs that write gold."""
 
-from datetime import timedelta
-from pathlib import Path
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +33,16 @@ def test_a_report_replaces_only_its_own_day_even_with_nothing(spark, stage):
     assert_rows(gold(), [(3, 2)])
 
 
+def test_only_days_that_gained_rides_are_reported_again(spark, stage):
+    rides = [ride("a"), landed(ride("b"), NEXT_DAY)]
+    assert reporting.report_stale_days(silver_of(spark, rides), stage.table) == [DAY, NEXT_DAY]
+    grown = silver_of(spark, [*rides, ride("after the report")])
+    assert reporting.report_stale_days(grown, stage.table) == [DAY]
+    assert reporting.report_stale_days(grown, stage.table) == []
+    gold = reporting.read_revenue_reports(spark, stage.table)
+    assert_rows(gold.select("process_day", "total_rides"), [(3, 2), (4, 1)])
+
+
 def test_catching_up_replaces_the_given_days_and_keeps_the_others(spark, stage):
     reporting.revenue_report_all_days(silver_of(spark, [landed(ride(), NEXT_DAY)]), stage.table)
     for _ in range(2):
@@ -53,20 +62,38 @@ def test_the_cell_size_is_an_argument(spark, stage):
 
 
 def test_a_refresh_rewrites_only_the_dates_it_touches_and_counts_once(spark, stage):
-    def files(day: str) -> list[str]:
-        return VersionedTable(spark, stage.table).read([day]).inputFiles()
-
     first = silver_of(spark, [ride("a", "2024-01-01"), ride("b", "2024-01-02")])
     late = silver_of(spark, [ride("c", "2024-01-02", fare_amount=20.0)])
     incremental.refresh_daily_gold(first, stage.table, "first")
-    untouched = files("2024-01-01")
+    files_before = set(stage.current().inputFiles())
     assert incremental.refresh_daily_gold(late, stage.table, "late")
     assert not incremental.refresh_daily_gold(late, stage.table, "late")
-    assert files("2024-01-01") == untouched
+    files_after = set(stage.current().inputFiles())
+    assert files_before < files_after
+    written = spark.read.parquet(*(files_after - files_before))
+    assert values_of(written, "ride_date") == [date(2024, 1, 2)]
     gold = incremental.read_daily_gold(spark, stage.table)
     assert_rows(gold.select("avg_ticket", "refreshed"), [(10.0, False), (15.0, True)])
 
 
+def test_folding_keeps_every_cell_and_remembers_every_load(spark, stage, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_PARTS", 2)
+    for load, latitude in (("one", 40.0), ("two", 40.5), ("three", 41.0), ("one", 40.0)):
+        rides = silver_of(spark, [ride(pickup_latitude=latitude)])
+        incremental.upsert_location_dimension(rides, stage.table, load)
+    assert len(VersionedTable(spark, stage.table).parts) == 1
+    cells = incremental.read_location_dimension(spark, stage.table)
+    assert_rows(
+        cells.select("location", "visits", "outcome"),
+        [
+            ("-7399_4000", 1, "kept"),
+            ("-7399_4050", 1, "kept"),
+            ("-7399_4100", 1, "inserted"),
+            ("-7397_4077", 3, "updated"),
+        ],
+    )
+
+
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, stage):
     def gold():
         weeks = incremental.read_weekly_gold(spark, stage.table)
@@ -122,4 +149,3 @@ def test_a_day_passes_the_gate_with_exactly_a_tenth_of_bad_rows(spark, stage):
     gate = cleaning.daily_quality_gate(silver_of(spark, rides), stage.table)
     assert gate.failed_days == [NEXT_DAY]
     assert gate.report.count() == 2
-    assert Path(stage.table, "_SUCCESS").exists()

@@ -47,7 +47,8 @@ def test_filters_reach_the_scan(explain):
 
 
 def test_a_filter_on_decoded_fields_does_not_parse_again(explain):
-    assert explain("delay_tradeoff").count("from_json") == explain("event_decode").count("from_json")
+    filtered, unfiltered = explain("delay_tradeoff"), explain("event_decode")
+    assert filtered.count("from_json") == unfiltered.count("from_json")
 
 
 def test_a_range_of_ride_dates_prunes_months(spark, stage, explain):
