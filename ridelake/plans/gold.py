@@ -26,14 +26,6 @@ def revenue_report_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.revenue_report_all_days(load_silver(spark, data_dir), gold)
 
 
-def report_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as reported up to 2025-02-03 and then caught up, with the rows that this wrote."""
-    gold, silver = scratch_folder(spark, "stale-reports"), load_silver(spark, data_dir)
-    reporting.revenue_report_all_days(silver.where(process_date() <= REPORT_DAY), gold)
-    caught_up = process_date().isin(reporting.report_stale_days(silver, gold))
-    return reporting.read_revenue_reports(spark, gold).withColumn("caught_up", caught_up)
-
-
 def rides_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and revenue per pickup date and hour."""
     gold = scratch_folder(spark, "rides-by-hour")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import process_date
-from ridelake.jobs import ingestion, publishing, reporting
-from ridelake.operators import events, filters, quality, revenue
+from ridelake.jobs import ingestion, publishing
+from ridelake.operators import events, filters, revenue
 from ridelake.plans.inputs import Replay, bronze_files, silver_by_day
 from ridelake.plans.settings import REPLAY_DAY, REPORT_DAY
 from ridelake.schema import MESSAGE_ID, PROCESS_DAY, RIDE_FIELDS
@@ -123,16 +122,6 @@ def rides_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.rides_by_time(load_silver(spark, data_dir), "day")
 
 
-def partition_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold for all days, after 2025-02-03 alone was restated without its invalid rides."""
-    rides, gold = load_silver(spark, data_dir), scratch_folder(spark, "restated-gold")
-    reporting.revenue_report_all_days(rides, gold)
-    valid = quality.validate_rides(rides.where(process_date() == REPORT_DAY)).where("is_valid")
-    restated = revenue.ranked_weekly_revenue(valid, "calendar_year")
-    lake.partition_overwrite_sink(restated, gold, REPORT_DAY)
-    return reporting.read_revenue_reports(spark, gold)
-
-
 def _archived_topic(spark: SparkSession, data_dir: str, runs: int) -> DataFrame:
     run = Replay(spark, data_dir, "archive", instalments=runs)
     for topic in run:

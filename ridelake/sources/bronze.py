@@ -75,12 +75,15 @@ def restore_csv_files(lines: DataFrame, path: str, lines_per_file: int = LINES_P
     """
     piece = ["file_name", "piece"]
     lines = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
+    # Readers skip blank lines before they look for the header, so a blank one is put in quotes.
+    header = F.col("header.line_text")
+    visible = F.when(has_text(header), header).otherwise(F.format_string('"%s"', header))
     headers = (
         lines.groupBy(*piece)
         .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
         .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
-        .where(F.col("header.line_no") < F.col("first.line_no"))
-        .select(*piece, "header.*")
+        .where((F.col("header.line_no") < F.col("first.line_no")) | ~has_text(header))
+        .select(*piece, "header.line_no", visible.alias("line_text"))
     )
     (
         lines.unionByName(headers)

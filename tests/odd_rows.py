@@ -99,6 +99,7 @@ _LINES = (
     f"#hash and back\\slash,4.5,{_SOUND}",
     *(f" padded ,{fare},{_SOUND}" for fare in (" 4.5 ", "+.5e1", "NaN", "-Infinity", "12d", " ")),
 )
+_FILES = {"odd 100% a+b=c.csv": _LINES, "blank header.csv": (" ", f"first ride,4.5,{_SOUND}")}
 
 _FILTERS = (
     (-1, "2025-03-10", "2025-03-10", -1, "BOTH"),
@@ -121,8 +122,9 @@ ODD_TABLES = {
         event('{"key": "cut'),
     ],
     "bronze_lines": [
-        {"file_name": "odd 100% a+b=c.csv", "line_no": 7 + 3 * number, "line_text": text}
-        for number, text in enumerate(_LINES)
+        {"file_name": name, "line_no": 7 + 3 * number, "line_text": text}
+        for name, lines in _FILES.items()
+        for number, text in enumerate(lines)
     ],
     "ride_areas": [
         area(-1, -180, 180, -90, 90),

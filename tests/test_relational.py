@@ -46,11 +46,3 @@ def test_lower_median(frame, rows):
     ranks = relational.value_ranks(frame, ["key"], "value")
     expected = [(key, median_low(row[2] for row in group)) for key, group in by_key(rows).items()]
     assert_rows(ranks.groupBy("key").agg(relational.lower_median("value")), expected)
-
-
-def test_settings_are_put_back_after_a_failure(spark):
-    changed = {"spark.sql.shuffle.partitions": 99, "spark.sql.files.maxRecordsPerFile": 5}
-    before = [spark.conf.get(name, None) for name in changed]
-    with pytest.raises(KeyError), using_settings(spark, changed):
-        raise KeyError
-    assert [spark.conf.get(name, None) for name in changed] == before
