@@ -129,6 +129,29 @@ _OPTIONS: dict[object, dict] = {
     DataFrame: {"metavar": "TABLE"},
 }
 
+# What the options that several commands share stand for.
+_MEANINGS = {
+    "bronze": "folder of CSV files",
+    "topic": "where the topic is",
+    "feed": "folder of the labelled feed",
+    "silver": "table of landed rides",
+    "rides": "table of rides",
+    "areas": "table of named boxes",
+    "gold": "table to write",
+    "table": "table to write",
+    "model": "folder of the saved model",
+    "checkpoint": "folder in which the job keeps its progress; pass the same one to resume",
+    "start": "first pickup date to keep, as yyyy-MM-dd",
+    "end": "last pickup date to keep, as yyyy-MM-dd",
+    "date_mode": "calendar keeps the last day in full; lexical compares text and leaves it out",
+    "as_of": "processing day to store the rides under, if not today",
+    "side": "which end must lie in the box: pickup, dropoff, either or both",
+    "load": "name of this load; one that has been merged before is skipped",
+    "max_delay": "seconds after its pickup within which a message is in time",
+    "every": 'keep running, with a micro-batch at this interval, such as "1 minute"',
+    "mode": "what to do if the output exists, as a Spark save mode",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
@@ -178,11 +201,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     form = {"choices": get_args(kind)} if get_origin(kind) is Literal else _OPTIONS.get(kind)
     if form is None:
         return
+    about = _MEANINGS.get(parameter.name, "")
     if parameter.default is inspect.Parameter.empty:
         form = {**form, "required": True}
     elif parameter.default is not None:
-        form = {**form, "default": parameter.default, "help": "default: %(default)s"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **form)
+        form, about = {**form, "default": parameter.default}, f"{about} (default: %(default)s)"
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", help=about, **form)
     if kind is Topic:
-        command.add_argument("--topic-name", default=RIDE_TOPIC, help="default: %(default)s")
+        command.add_argument("--topic-name", default=RIDE_TOPIC, help="(default: %(default)s)")
         command.add_argument("--batch-limit", type=int, help="messages or files per micro-batch")

@@ -12,17 +12,21 @@ from ridelake.functions.values import finite, whole_passengers
 from ridelake.operators.filters import timed
 from ridelake.operators.quality import plausible_fare
 from ridelake.relational import with_previous
-from ridelake.schema import NUMBER_FIELDS, RIDE_FIELDS, TEXT_FIELDS
+from ridelake.schema import NUMBER_FIELDS, TEXT_FIELDS
 
 
 def profile_rides(rides: DataFrame) -> DataFrame:
     """One row per ride field: nulls, non-finite and exact distinct values, extremes and spread."""
-    summary = rides.agg(F.array(*map(_summary, RIDE_FIELDS)).alias("fields"))
-    numbers = _distinct_counts(rides, {name: finite(name) for name in NUMBER_FIELDS})
-    texts = _distinct_counts(rides, {name: F.col(name) for name in TEXT_FIELDS})
+
+    def profile(values: dict[str, Column]) -> DataFrame:
+        summary = rides.agg(F.array(*map(_summary, values)).alias("fields"))
+        distinct = _distinct_counts(rides, values)
+        return summary.select(F.inline("fields")).join(distinct, "column_name", "left")
+
+    # Aggregates over text cannot be compiled, so the numbers are kept apart from them.
     return (
-        summary.select(F.inline("fields"))
-        .join(numbers.union(texts), "column_name", "left")
+        profile({name: finite(name) for name in NUMBER_FIELDS})
+        .union(profile({name: F.col(name) for name in TEXT_FIELDS}))
         .fillna(0, ["distinct_values"])
         .select(
             *("column_name", "row_count", "null_count", "non_finite", "distinct_values"),

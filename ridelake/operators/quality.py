@@ -71,9 +71,9 @@ def clean_rides(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Of a key's valid rows the latest to land wins, then the greatest, so order never matters.
     """
-    tagged = validate_rides(silver)
+    invalid = reduce(or_, ride_rules().values())
     latest = greatest_per_key(
-        tagged.where("is_valid"),
+        silver.where(~invalid),
         "key",
         [*PROCESS_DAY, "fare_amount", "pickup_datetime", *COORDINATES, "passenger_count"],
     )
@@ -83,7 +83,7 @@ def clean_rides(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
         *typed_measurements(),
         process_date().alias("process_date"),
     )
-    return clean, tagged.where(~F.col("is_valid")).drop("is_valid")
+    return clean, validate_rides(silver.where(invalid)).drop("is_valid")
 
 
 def standardise_rides(rides: DataFrame) -> DataFrame:

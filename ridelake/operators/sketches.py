@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import ROUTE, cell_columns, route_columns, valid_point, valid_trip
-from ridelake.functions.times import process_date
+from ridelake.functions.times import iso_week, process_date, ride_date, week_start
 from ridelake.functions.values import has_text
 from ridelake.operators.fares import priced
-from ridelake.operators.revenue import week_key
 
 # 2**14 registers: at most 16 kB a sketch, and a standard error under 1%.
 _HLL_LOG_REGISTERS = 14
@@ -21,13 +20,14 @@ _MERGE_GROUPS = 512
 def key_sketches(silver: DataFrame) -> DataFrame:
     """Per processing day and ISO week: the exact row count and a HyperLogLog sketch of the keys."""
     return (
-        week_key(silver.where(has_text("key")))
-        .select(process_date().alias("process_date"), "iso_week", F.xxhash64("key").alias("key"))
-        .groupBy("process_date", "iso_week")
+        silver.where(has_text("key"))
+        .withColumn("key", F.xxhash64("key"))
+        .groupBy(process_date().alias("process_date"), week_start(ride_date()).alias("monday"))
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg("key", _HLL_LOG_REGISTERS).alias("keys"),
         )
+        .select("process_date", iso_week("monday").alias("iso_week"), "row_count", "keys")
     )
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ridelake import relational
-from ridelake.operators.regions import connected_components
+from ridelake.operators.regions import connected_components, dense_pickup_regions
 from ridelake.operators.sharing import shareable_rides
 from ridelake.plans import learning, reports
 from ridelake.plans.catalogue import all_plans
@@ -62,13 +62,14 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(
     assert_matches_sql(result, equivalent_sql(name), awkward_dataset)
 
 
-def test_regions_match_a_flood_fill(spark, crowd):
+def flood_filled_regions(dataset: str, one_in: int = 10_000) -> list[tuple]:
     counts = ask(
-        crowd,
+        dataset,
         """SELECT floor(round(pickup_longitude * 1e6) / 2000)::INT,
-            floor(round(pickup_latitude * 1e6) / 2000)::INT, count(*)
-        FROM {{silver}} WHERE pickup_ok GROUP BY ALL HAVING count(*) >= 3""",
+            floor(round(pickup_latitude * 1e6) / 2000)::INT, count(*) AS pickups
+        FROM {{silver}} WHERE pickup_ok GROUP BY ALL""",
     )
+    counts = counts[counts.pickups >= max(3, counts.pickups.sum() / one_in)]
     dense = {(x, y): pickups for x, y, pickups in counts.itertuples(index=False)}
     expected, unseen = [], set(dense)
     while unseen:
@@ -80,10 +81,21 @@ def test_regions_match_a_flood_fill(spark, crowd):
             region += touching
         totals = (len(region), sum(dense[square] for square in region))
         expected += [(*square, dense[square], *region[0], *totals) for square in region]
+    return expected
+
+
+def test_regions_match_a_flood_fill(spark, crowd):
+    expected = flood_filled_regions(crowd)
     assert max(row[5] for row in expected) > 20
     assert_rows(reports.dense_pickup_regions(spark, crowd), expected)
 
 
+def test_a_square_needs_its_share_of_all_pickups(spark, crowd):
+    expected = flood_filled_regions(crowd, one_in=300)
+    assert 0 < len(expected) < len(flood_filled_regions(crowd))
+    assert_rows(dense_pickup_regions(load_silver(spark, crowd), one_in=300), expected)
+
+
 def test_components_of_a_long_shuffled_chain(spark):
     nodes = random.Random(0).sample(range(200), 200)
     links = [*zip(nodes, nodes[1:]), (500, 501)]
