@@ -10,10 +10,13 @@ from ridelake.functions.measures import money_sum
 from ridelake.functions.times import process_date
 from ridelake.functions.values import finite, has_text, is_finite
 from ridelake.operators.filters import timed
-from ridelake.relational import fits_broadcast
+from ridelake.relational import broadcast_if_small, fits_broadcast
 from ridelake.schema import COORDINATES, RIDE_FIELDS
 from ridelake.sources.scratch import materialize
 
+# A group of more rows than this is kept out of shuffles.
+HOT_ROWS = 1_000_000
+
 
 def repeated_key_report(silver: DataFrame) -> DataFrame:
     """For each key with several rows: copies, distinct versions, days and the revenue they add."""
@@ -73,11 +76,15 @@ def _possibly_repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """At least every row that shares ``columns`` with another one.
 
     Most rows are alone, and counting eight-byte hashes finds that out far more cheaply than
-    shuffling the rows. If too many hashes repeat to broadcast them, all rows go on.
+    shuffling the rows. If too many hashes repeat to broadcast them, the rows are shuffled once to
+    meet them, except those of the few hot hashes, which would overload a task.
     """
     fingerprint = F.xxhash64(*columns)
+    matches = fingerprint == F.col("fingerprint")
     counts = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    repeated, size = materialize(counts.where(F.col("count") > 1).drop("count"), "repeated")
-    if not fits_broadcast(size, row_bytes=16):
-        return rows
-    return rows.join(F.broadcast(repeated), fingerprint == F.col("fingerprint"), "left_semi")
+    repeated, size = materialize(counts.where(F.col("count") > 1), "repeated")
+    if fits_broadcast(size, row_bytes=16):
+        return rows.join(F.broadcast(repeated), matches, "left_semi")
+    hot = broadcast_if_small(repeated.where(F.col("count") > HOT_ROWS), row_bytes=16)
+    others = rows.join(hot, matches, "left_anti").join(repeated.hint("merge"), matches, "left_semi")
+    return rows.join(hot, matches, "left_semi").union(others)

@@ -1,15 +1,14 @@
 """Where a taxi ends up in the long run: PageRank over the flows between cells.
 
-The rides are reduced to one row per route, and each step of the walk is a join of the routes with
-the scores. The service area has at most 201 x 201 cells, which bounds the vector of scores that is
-broadcast for a step and gathered after it.
+The rides are reduced to one row per route, and each step of the walk is an aggregate over the
+routes. The service area has at most 201 x 201 cells, which bounds the vector of scores that is sent
+out for a step and gathered after it.
 """
 
 import math
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,13 +69,10 @@ def _numbered_routes(routes: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _received(links: DataFrame, sent: np.ndarray) -> np.ndarray:
     """What each cell receives when every ride carries what its origin has ``sent``."""
-    vector = pa.table({"origin": np.arange(len(sent)), "sent": sent})
-    received = (
-        links.join(F.broadcast(links.sparkSession.createDataFrame(vector)), "origin")
-        .groupBy("destination")
-        .agg(F.sum(F.col("sent") * F.col("rides")))
-        .toArrow()
-    )
+    # Spark folds the text into one array constant, so a step needs no join and no new code.
+    vector = F.split(F.lit(",".join(map(repr, sent.tolist()))), ",").cast("array<double>")
+    carried = F.get(vector, F.col("origin").cast("int")) * F.col("rides")
+    received = links.groupBy("destination").agg(F.sum(carried).alias("received")).toArrow()
     return np.bincount(*(column.to_numpy() for column in received.columns), minlength=len(sent))
 
 
@@ -86,7 +82,7 @@ def _fixed_point(
     """The vector that ``step`` leaves unchanged, given that a step shrinks errors by ``shrink``.
 
     Plain repetition could need over a hundred passes over the routes. Anderson mixing starts each
-    step from the blend of earlier results whose changes cancel best, and needs about twenty.
+    step from the blend of earlier results whose changes cancel best, and needs about thirty.
     """
     results, changes = [], []
     for _ in range(2 * math.ceil(math.log(tolerance * (1 - shrink) / 2, shrink))):

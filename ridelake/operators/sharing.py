@@ -68,7 +68,8 @@ def shareable_rides(rides: DataFrame, reach: Reach = Reach(), crowd: int = 1000)
         points.groupBy("block").count().where(F.col("count") > crowd).select("block"), "crowds"
     )
     if crowds:
-        shared = _search_with_crowds(points, broadcast_if_small(crowded, crowds), reach, crowd)
+        crowded = broadcast_if_small(crowded, crowds, row_bytes=16)
+        shared = _search_with_crowds(points, crowded, reach, crowd)
     else:
         shared = _with_partner(_blocks_in_reach(points, reach), points, "block", reach)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ridelake import relational
+from ridelake.operators import duplicates
 from ridelake.operators.regions import connected_components, dense_pickup_regions
 from ridelake.operators.sharing import shareable_rides
 from ridelake.plans import learning, reports
@@ -58,6 +59,7 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(
     spark, awkward_dataset, monkeypatch, name
 ):
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(duplicates, "HOT_ROWS", 10)
     result = all_plans()[name](spark, awkward_dataset)
     assert_matches_sql(result, equivalent_sql(name), awkward_dataset)
 
