@@ -10,7 +10,13 @@ from ridelake.relational import broadcast_if_small
 from ridelake.schema import RIDE_SCHEMA, as_text
 from ridelake.sources.scratch import materialize
 
-_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
+_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "recursiveFileLookup": "true",
+    # When the parser skips an unwanted field, it misses the end of "" and shifts the later ones.
+    "columnPruning": "false",
+}
 
 # A separator made of Unicode non-characters, so that the reader hands over whole lines.
 _WHOLE_LINES = {**_OPTIONS, "sep": "\uffff\ufffe", "quote": ""}

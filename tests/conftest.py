@@ -10,7 +10,8 @@ from tests.building import Stage, write_dataset
 from tests.odd_rows import ODD_TABLES
 
 SETTINGS = {
-    "spark.master": "local[*]",
+    # A failed task is tried a second time, as it would be on a cluster.
+    "spark.master": "local[*,2]",
     "spark.default.parallelism": "4",
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "3",
