@@ -179,6 +179,16 @@ def test_streamed_fares_are_estimated_better_than_by_distance_alone(spark, datas
     assert error_of(estimates) <= 0.9 * error_of_the_line(stored, streamed)
 
 
+@pytest.mark.parametrize("copies", [40, 1000])
+def test_a_meter_with_its_clock_in_the_future_does_not_take_over_the_model(spark, copies):
+    rides = city_rides(2000, days=60)
+    reset = {**rides[0], "pickup_datetime": "2038-01-19 03:14:07 UTC"}
+    training = with_fare_features(silver_of(spark, rides + [reset] * copies))
+    (model,) = train_fare_models(training, FareRecipe())
+    unseen = with_fare_features(silver_of(spark, city_rides(500, seed=1, days=60)))
+    assert model.transform(unseen).agg(F.avg(fare_error())).first()[0] < 1
+
+
 def test_a_scoring_checkpoint_refuses_another_model(spark, stage):
     for name in ("first", "second"):
         jobs.train_fare_estimator(silver_of(spark, [ride()]), stage.path(name))
