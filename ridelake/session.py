@@ -49,6 +49,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with other SQL settings, so that the caller's own stay as they are."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
 def allow_unsorted_writes(spark: SparkSession) -> None:
     """Let a task keep a file open for each of a few partitions, so that it need not sort its rows.
 

@@ -6,32 +6,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for the path, and the path in the form that it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether the path is a folder of the operating system, not one in HDFS or an object store."""
-    files, _ = _locate(spark, path)
+    files, _ = locate(spark, path)
     return files.getUri().getScheme() == "file"
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     files.mkdirs(location)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if the folder is missing."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
@@ -60,7 +61,7 @@ class Manifest:
                 step //= 2
         if not self._edition:
             return {}
-        files, location = _locate(self._spark, self._path(self._edition))
+        files, location = locate(self._spark, self._path(self._edition))
         stream = files.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -69,13 +70,13 @@ class Manifest:
 
     def publish(self, content: dict) -> None:
         """Make ``content`` the edition that follows the one last read."""
-        files, draft = _locate(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
+        files, draft = locate(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
         stream = files.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        _, target = _locate(self._spark, self._path(self._edition + 1))
+        _, target = locate(self._spark, self._path(self._edition + 1))
         if files.exists(target) or not files.rename(draft, target):
             raise FileExistsError(f"another writer has changed {self._folder}")
         self._edition += 1
