@@ -193,7 +193,8 @@ def _window_classes(
         right, left = rightwards.classes(passages.min_words - before), leftwards.classes(before + 1)
         window = leads - before
         picked = (window >= 0) & (window < counts)
-        classes[(offsets[:-1] + window)[picked]] = (right * len(leads) + left)[picked]
+        numbers = (before * len(leads) + right) * len(leads) + left
+        classes[(offsets[:-1] + window)[picked]] = numbers[picked]
     return classes
 
 
