@@ -10,9 +10,9 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def text_or_empty(text: Column | str) -> Column:
-    """The text, with null read as empty."""
+    """The text, with null read as empty and broken UTF-8 as replacement characters."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(text.cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
 def lower_ascii(text: Column) -> Column:

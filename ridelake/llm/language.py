@@ -196,7 +196,7 @@ def identify_language(model: LanguageModel, text: Column | str) -> Column:
         return pa.StructArray.from_arrays([names, chances.max(axis=1)], ["lang", "score"])
 
     text = text_or_empty(text)
-    return F.when(text.rlike(r"\p{L}"), identify(F.make_valid_utf8(text))).otherwise(undetermined)
+    return F.when(text.rlike(r"\p{L}"), identify(text)).otherwise(undetermined)
 
 
 def _softmax(margins: np.ndarray) -> np.ndarray:

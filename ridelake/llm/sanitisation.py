@@ -144,7 +144,7 @@ def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in blocks:
             words = Words(pc.ascii_lower(block["text"]), _WORD_BYTES)
-            ladders = [policy.ladder(word.decode(errors="replace")) for word in words.vocabulary()]
+            ladders = [policy.ladder(word.decode()) for word in words.vocabulary()]
             ladders = pa.array(ladders, pa.list_(pa.string()))
             terms = ladders.values.dictionary_encode()
             used = pa.ListArray.from_arrays(ladders.offsets, terms.indices).take(words.ids())
