@@ -15,19 +15,14 @@ _SCHEMA = "area_id bigint, day int, forecast_pickups double, last_week_pickups d
 
 
 def demand_forecast(
-    rides: DataFrame,
-    areas: DataFrame,
-    first_day: date,
-    horizon_days: int = 14,
-    history_weeks: int = 156,
+    rides: DataFrame, areas: DataFrame, first_day: date, horizon_days: int = 14
 ) -> DataFrame:
     """Per area and day from ``first_day``: the forecast, the actual pickups and last week's.
 
-    Only earlier ride dates are learned from. Spark counts the pickups, and each area's series of at
-    most ``history_weeks`` weeks is fitted in a task of its own.
+    All earlier ride dates are learned from, and no others. Spark counts the pickups, and each
+    area's series, of one row per day, is fitted in a task of its own.
     """
-    span = (first_day - timedelta(weeks=history_weeks), first_day + timedelta(horizon_days - 1))
-    relevant = dated(rides).where(F.col("ride_date").between(*span))
+    relevant = dated(rides).where(F.col("ride_date") < first_day + timedelta(horizon_days))
     daily, _ = materialize(
         join_boxes(relevant, areas.select("area_id", *Box._fields), ["pickup"])
         .groupBy("area_id", F.datediff("ride_date", F.lit(first_day)).alias("day"))
@@ -37,7 +32,7 @@ def demand_forecast(
     forecasts = (
         daily.where(F.col("day") < 0)
         .groupBy("area_id")
-        .applyInPandas(lambda days: forecast_area(days, history_weeks, horizon_days), _SCHEMA)
+        .applyInPandas(lambda days: forecast_area(days, horizon_days), _SCHEMA)
     )
     days = F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))).alias("day")
     return (

@@ -6,7 +6,6 @@ squares for a first guess, then in Spark on those of 50 m squares, and last on t
 from such a start usually takes a single pass.
 """
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +16,6 @@ from ridelake.functions.geo import CELL_MICRODEGREES, KM_PER_DEGREE, cell_column
 from ridelake.relational import local_frame
 from ridelake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _PLACE = ["pickup_longitude", "pickup_latitude"]
 # Sides of squares in microdegrees. The service area holds at most 401 x 401 coarse ones.
 _COARSE, _FINE = CELL_MICRODEGREES // 2, CELL_MICRODEGREES // 20
@@ -104,8 +101,7 @@ def _settle(
             centres = found.means
         else:
             return found
-    log.warning("the centres were still moving after %d passes", _MAX_STEPS)
-    return found
+    raise ArithmeticError(f"the centres were still moving after {_MAX_STEPS} passes")
 
 
 def _squared_km(centres: np.ndarray) -> Column:

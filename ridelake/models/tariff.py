@@ -7,8 +7,6 @@ again, by their distance from the line so far. This follows Park and Klabjan, "A
 iterative disaggregate algorithm with proven optimality in machine learning" (2016).
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +16,16 @@ from ridelake.operators.fares import measured, priced
 from ridelake.operators.filters import dated
 from ridelake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # Bins are this wide near zero and grow in proportion, so even absurd fares add few of them.
-_BIN_WIDTHS = (0.03, 0.015, 0.005, 0.002)
+_BIN_WIDTHS = (0.03, 0.015, 0.005, 0.002, 0.001)
 _LINE_SCHEMA = "month date, rides bigint, base_fare double, per_km double, least_error double"
 
 
 def robust_tariff_fit(rides: DataFrame, min_rides: int = 20, tolerance: float = 0.01) -> DataFrame:
     """Per ride month, a line whose mean absolute error is within ``tolerance`` of the least.
 
-    The calendar bounds the lines that are broadcast, at one per month.
+    It raises if the finest bins do not prove that. The calendar bounds the lines that are
+    broadcast, at one per month.
     """
     trips = measured(dated(priced(rides))).select(
         F.trunc("ride_date", "month").alias("month"), "distance_km", "fare_amount"
@@ -45,7 +42,7 @@ def robust_tariff_fit(rides: DataFrame, min_rides: int = 20, tolerance: float =
             break
         pending = trips.join(F.broadcast(unproven), "month")
     else:
-        log.warning("some months' lines could not be proven to be within %g of the best", tolerance)
+        raise ArithmeticError(f"some lines are not provably within {tolerance} of the best")
     return fits.select(
         month_label("month").alias("ride_month"), "rides", "base_fare", "per_km", "mean_abs_error"
     )

@@ -1,6 +1,6 @@
 """Sketches, samples and models against exact answers and held-out rides."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -8,15 +8,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ridelake.jobs import learning as jobs
-from ridelake.models import anomalies, forecast, hotspots, kernels
+from ridelake.models import anomalies, estimator, forecast, hotspots, kernels, tariff
 from ridelake.models.estimator import FareRecipe, fare_error, train_fare_models
 from ridelake.models.features import with_fare_features
 from ridelake.operators.filters import sample_by_key
 from ridelake.plans import exploration, learning, live
-from ridelake.schema import RIDE_FIELDS
+from ridelake.plans.equivalent_sql import with_shared_sql
+from ridelake.schema import AREA_SCHEMA, RIDE_FIELDS
 from ridelake.sources.dataset import load_silver, load_table
-from tests.building import NOON, area, city_rides, message, ride, silver_of, write_dataset
-from tests.comparing import ask, assert_rows, rows_of, values_of
+from tests.building import NOON, area, city_rides, frame_of, message, ride, silver_of, write_dataset
+from tests.comparing import ask, assert_matches_sql, assert_rows, rows_of, values_of
 from tests.odd_rows import ODD_RIDES, ODD_TABLES
 
 KM = np.array([84.3, 111.2])
@@ -171,6 +172,39 @@ def test_later_fares_are_estimated_better_than_by_distance_alone(spark, dataset)
     assert error_of(estimates) <= 0.9 * error_of_the_line(trips[~later], trips[later])
 
 
+def test_every_later_ride_gets_one_estimate(spark, built):
+    later = """SELECT key, pickup_time, fare_amount FROM {{silver}}
+        WHERE pickup_time >= '2024-12-01' AND trip_ok"""
+    estimates = learning.fare_estimator(spark, built).drop("estimated_fare")
+    assert_matches_sql(estimates, with_shared_sql(later), built)
+
+
+def test_a_robust_fit_goes_on_until_it_settles_and_a_plain_one_takes_one_pass(spark, monkeypatch):
+    def estimates(family: str) -> np.ndarray:
+        (model,) = train_fare_models(featured, FareRecipe(family))
+        return model.transform(featured).toArrow()["estimated_fare"].to_numpy()
+
+    rides = city_rides(1500)
+    rides[::5] = [{**row, "fare_amount": row["fare_amount"] * 3} for row in rides[::5]]
+    featured = with_fare_features(silver_of(spark, rides))
+    settled = estimates("robust")
+    monkeypatch.setattr(estimator, "_TOLERANCE", 1e-4)
+    assert np.abs(estimates("robust") - settled).mean() < 0.02
+    monkeypatch.setattr(estimator, "_MAX_PASSES", 1)
+    assert np.isfinite(estimates("least_squares")).all()
+    with pytest.raises(ArithmeticError, match="still moving"):
+        estimates("robust")
+
+
+def test_searches_that_do_not_reach_their_bound_raise(spark, built, monkeypatch):
+    monkeypatch.setattr(hotspots, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="still moving"):
+        hotspots.pickup_hotspots(load_silver(spark, built))
+    monkeypatch.setattr(tariff, "_BIN_WIDTHS", (2.0,))
+    with pytest.raises(ArithmeticError, match="not provably"):
+        tariff.robust_tariff_fit(load_silver(spark, built))
+
+
 def test_streamed_fares_are_estimated_better_than_by_distance_alone(spark, dataset):
     statement = f"SELECT distance_km, fare {PRICED_TRIPS}"
     stored, streamed = ask(dataset, statement), ask(dataset, statement.replace("silver", "topic"))
@@ -250,6 +284,28 @@ def test_the_forecast_beats_repeating_the_last_week(spark, dataset):
     assert own < repeated
 
 
+def test_five_years_are_forecast_well_despite_clocks_that_were_reset(spark):
+    first_day, chance = date(2025, 2, 17), np.random.default_rng(0)
+    days = [first_day + timedelta(ahead) for ahead in range(-5 * 365, 14)]
+    dates = np.repeat(days, [chance.poisson(4 + 2 * day.weekday()) for day in days])
+    rides = [ride(when=str(day)) for day in [*dates, *["1970-01-01"] * 500, "0001-01-01"]]
+    areas = frame_of(spark, [area(1, -74, -73.9, 40.7, 40.8)], AREA_SCHEMA)
+    found = forecast.demand_forecast(silver_of(spark, rides), areas, first_day).toPandas()
+    own, repeated = (
+        ((found[guess] - found.actual_pickups) ** 2).mean()
+        for guess in ("forecast_pickups", "last_week_pickups")
+    )
+    assert own < repeated
+
+
+def test_a_history_keeps_every_pickup_and_no_empty_decades():
+    days = np.array([-700_000, -20_000, *range(-2100, 0, 2)])
+    history = kernels.weekly_history(days, np.ones(len(days)))
+    assert (history.sum(), len(history)) == (len(days), 2 + 300)
+    long_ago = kernels.weekly_history(np.array([-20_000]), np.array([9]))
+    assert not kernels.forecast_week(long_ago, 2).any()
+
+
 def test_the_forecast_does_not_look_at_the_days_it_is_for(spark, built):
     def forecasts(rides):
         result = forecast.demand_forecast(rides, areas, date(2025, 2, 3))
