@@ -1,5 +1,6 @@
 """Ride dates, pickup times and calendar keys. All are UTC, whatever the session's time zone."""
 
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column
@@ -86,6 +87,19 @@ def process_date() -> Column:
     return F.make_date(*PROCESS_DAY)
 
 
+def processed_on(day: date) -> Column:
+    """Whether a row landed on that day. Unlike a test of ``process_date``, it reaches the scan."""
+    year, month, day_of_month = map(F.col, PROCESS_DAY)
+    return (year == day.year) & (month == day.month) & (day_of_month == day.day)
+
+
+def processed_before(day: date) -> Column:
+    """Whether a row landed before that day, in a form that reaches the scan."""
+    year, month, day_of_month = map(F.col, PROCESS_DAY)
+    earlier_in_year = (month < day.month) | (month == day.month) & (day_of_month < day.day)
+    return (year < day.year) | (year == day.year) & earlier_in_year
+
+
 def iso_weekday(day: ColumnOrName) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

@@ -59,7 +59,10 @@ def date_range_filter(
     """
     if mode == "calendar":
         first, last = parse_date_range(start, end)
-        days = with_columns_once(rides, filter_day=ride_date(column))
+        # A rough test of the bare text comes first, because that one reaches the scan.
+        text, beyond = F.col(column), str(last)[:-1] + chr(ord(str(last)[-1]) + 1)
+        near = rides.where((text >= str(first)) & (text < beyond) | text.startswith(" "))
+        days = with_columns_once(near, filter_day=ride_date(column))
         return days.where(F.col("filter_day").between(first, last)).drop("filter_day")
     if mode == "lexical":
         if not start or not end:

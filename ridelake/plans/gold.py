@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.functions.times import process_date
+from ridelake.functions.times import processed_before
 from ridelake.jobs import incremental, layout, reporting
 from ridelake.operators import star
 from ridelake.operators.events import event_decode
@@ -41,7 +41,7 @@ def rides_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold as built before 2025-03-05 and then refreshed with the rows that landed since."""
     gold, silver = scratch_folder(spark, "daily-gold"), load_silver(spark, data_dir)
-    is_new = process_date() >= date(2025, 3, 5)
+    is_new = ~processed_before(date(2025, 3, 5))
     incremental.refresh_daily_gold(silver.where(~is_new), gold, load="initial")
     incremental.refresh_daily_gold(silver.where(is_new), gold, load="2025-03-05")
     return incremental.read_daily_gold(spark, gold)

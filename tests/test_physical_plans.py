@@ -5,9 +5,11 @@ import re
 import pytest
 
 from ridelake import relational
+from ridelake.functions.times import process_date, processed_before, processed_on
 from ridelake.jobs import layout
 from ridelake.plans.catalogue import all_plans
-from tests.building import ride, silver_of
+from ridelake.sources.dataset import load_silver
+from tests.building import DAY, ride, silver_of
 
 
 @pytest.fixture
@@ -46,6 +48,22 @@ def test_filters_reach_the_scan(explain):
     assert re.search(r"PushedFilters: .*\(topic,taxi-fares\)", explain("event_decode"))
 
 
+def test_a_range_of_whole_days_reaches_the_scan(explain):
+    pushed = r"PushedFilters: .*OrEqual\(pickup_datetime,\d.*LessThan\(pickup_datetime,\d"
+    assert re.search(pushed, explain("date_range_filter"))
+
+
+def test_loads_by_processing_day_reach_the_scan(spark, samples, explain):
+    silver = load_silver(spark, str(samples / "sf0.001"))
+    for pushable, plain in (
+        (processed_on(DAY), process_date() == DAY),
+        (processed_before(DAY), process_date() < DAY),
+        (~processed_before(DAY), process_date() >= DAY),
+    ):
+        assert re.search(r"PushedFilters: .*\(process_year,2025\)", explain(silver.where(pushable)))
+        assert silver.where(pushable != plain).isEmpty()
+
+
 def test_a_filter_on_decoded_fields_does_not_parse_again(explain):
     filtered, unfiltered = explain("delay_tradeoff"), explain("event_decode")
     assert filtered.count("from_json") == unfiltered.count("from_json")
