@@ -2,9 +2,10 @@
 
 import json
 import os
-from array import array
+import string
+from collections.abc import Iterable
 from copy import copy
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,99 +14,140 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ridelake.llm.blocks import BLOCK_ROWS, cut_bytes, flat_bytes
+from ridelake.llm.blocks import cut_bytes, flat_bytes, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
+_WORDS_PER_CALL = 512
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The first UTF-8 bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_WIDE_SPACE_LEADS = bytes([0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but faster.
 
-    A byte-level tokenizer never joins a word to what stands before its leading space. Texts are cut
-    there, and each distinct word is encoded once. Other tokenizers get whole texts.
+    A byte-level tokenizer never joins a word to the punctuation after it, or to what stands before
+    its leading space. Texts are cut there, and each distinct word is encoded once. Other tokenizers
+    get whole texts.
     """
 
     def __init__(self, path: str | None = None):
         """Read a tokenizer file; by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         definition = file.read_text(encoding="utf-8")
-        self._memory = SimpleNamespace(value={"definition": definition, "words": {}})
+        self._memory = SimpleNamespace(value=SimpleNamespace(definition=definition))
         settings = json.loads(definition)
-        self._word_leads = _word_leads(settings)
+        self._by_words = _encodes_by_words(settings)
+        special = [token["content"].encode() for token in settings["added_tokens"]]
+        not_leading = _WIDE_SPACE_LEADS + bytes(token[0] for token in special)
+        self._word_leads = _marking(range(ord(" ") + 1, 256), but=not_leading)
+        self._word_stops = _marking(string.punctuation.encode(), but=b"".join(special))
         added = (token["id"] + 1 for token in settings["added_tokens"])
         self.vocabulary_size = max([len(settings["model"]["vocab"]), *added])
 
     def for_tasks(self, spark: SparkSession) -> "Encoder":
         """A copy whose memory is a broadcast, which a worker keeps from one task to the next."""
         shared = copy(self)
-        definition = self._memory.value["definition"]
-        shared._memory = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        unloaded = SimpleNamespace(definition=self._memory.value.definition)
+        shared._memory = spark.sparkContext.broadcast(unloaded)
         return shared
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id``, and the texts' offsets."""
+        ids, offsets = self._by_word(texts) if self._by_words else self._whole(texts)
+        if end_id is None:
+            return ids, offsets
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokenizer, texts = self._loaded().tokenizer, texts.fill_null("").to_pylist()
+        ids = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain(*ids), TOKEN), offsets_of([len(each) for each in ids])
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[self._word_leads[data[spaces + 1]]]] = True
+        is_cut = self._boundaries(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary), pa.large_binary())
-        id_bytes, word_offsets = flat_bytes(encoded.take(words.indices))
-        ids = id_bytes.view(np.uint32)
-        offsets = word_offsets[np.searchsorted(cuts, offsets)] // ids.itemsize
-        if end_id is None:
-            return ids, offsets
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        id_bytes, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        return id_bytes.view(TOKEN), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
+
+    def _boundaries(self, data: np.ndarray) -> np.ndarray:
+        """Marks the places, between bytes, that no token spans whatever stands around them."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        before, after = data[:-1], data[1:]
+        leads = self._word_leads.take(after)
+        line_starts = (before == ord("\n")) & leads
+        is_cut[:-2] = line_starts | (before == ord(" ")) & leads
+        is_cut[1:-1] |= line_starts | _LETTERS.take(before) & self._word_stops.take(after)
+        return is_cut
 
-    def _ids_of(self, distinct_words: pa.Array) -> list[bytes]:
-        known = self._memory.value["words"]
-        if len(known) > _REMEMBERED_WORDS:
+    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes, from memory as far as it has them."""
+        memory = self._loaded()
+        if len(memory.words) > _REMEMBERED_WORDS:
             # Common words turn up early, so the older half is the one worth keeping.
-            known = self._memory.value["words"] = dict(islice(known.items(), len(known) // 2))
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), BLOCK_ROWS):
-            places = missing[first : first + BLOCK_ROWS]
-            texts = [words[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer().encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    known[words[place]] = found[place]
-        return found
-
-    def _tokenizer(self) -> Tokenizer:
+            memory.words = dict(islice(memory.words.items(), _REMEMBERED_WORDS // 2))
+        words = distinct_words.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(memory.words.get, words), object)
+        missing = np.flatnonzero(~found.astype(bool))
+        for first in range(0, len(missing), _WORDS_PER_CALL):
+            some = missing[first : first + _WORDS_PER_CALL]
+            found[some] = self._ids_of_new(distinct_words.take(some))
+        learned = zip(words[missing], found[missing])
+        memory.words.update(pair for pair in learned if len(pair[0]) <= _LONGEST_REMEMBERED)
+        return pa.array(found, pa.large_binary())
+
+    def _ids_of_new(self, words: pa.Array) -> np.ndarray:
+        """Encode words in one call, run together where that is safe, and part their ids again."""
+        memory = self._loaded()
+        data, offsets = flat_bytes(words)
+        runs_on = self._boundaries(data)[offsets] & (np.diff(offsets, append=0) > 1) & (offsets > 0)
+        runs = cut_bytes(data, offsets[~runs_on]).cast(pa.string()).to_pylist()
+        [encoding] = memory.tokenizer.encode_batch_fast(
+            [runs], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoding.ids, TOKEN)
+        firsts = np.searchsorted(offsets_of(memory.token_bytes[ids]), offsets)
+        return cut_bytes(ids, firsts * TOKEN.itemsize).to_numpy(zero_copy_only=False)
+
+    def _loaded(self) -> SimpleNamespace:
+        """This process's tokenizer, the bytes of text that each id stands for, and known words."""
         memory = self._memory.value
-        if "tokenizer" not in memory:
+        if not hasattr(memory, "words"):
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            memory["tokenizer"] = Tokenizer.from_str(memory["definition"])
-            memory["tokenizer"].no_truncation()
-            memory["tokenizer"].no_padding()
-        return memory["tokenizer"]
+            memory.tokenizer = tokenizer = Tokenizer.from_str(memory.definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+            for number, token in tokenizer.get_added_tokens_decoder().items():
+                sizes[number] = len(token.content.encode())
+            memory.token_bytes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
+            memory.words = {}
+        return memory
 
 
-def _word_leads(settings: dict) -> np.ndarray:
-    """Marks the bytes that, following a space, make it safe to cut a text before that space."""
+def _encodes_by_words(settings: dict) -> bool:
+    """Whether a tokenizer splits texts by the usual byte-level pattern, and by nothing else."""
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    by_words = (
+    model = settings["model"]
+    return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not settings["model"].get("dropout")
-        and not any(token["lstrip"] or token["rstrip"] for token in added)
-        and not any(" " in token["content"] for token in added)
+        and sum(len(token) == 1 for token in model["vocab"]) >= 256
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(token["content"].split() == [token["content"]] for token in added)
     )
-    leads = (np.arange(256) > ord(" ")) & by_words
-    leads[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return leads
+
+
+def _marking(values: Iterable[int], but: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), [value for value in values if value not in but])
