@@ -1,7 +1,8 @@
 """A positional inverted index of a corpus, searched for phrases with built-in functions alone.
 
 Every task writes a segment for its own documents, with each term's postings side by side. Building
-needs no shuffle, and the list of a very common word is spread over all segments.
+needs no shuffle, and the list of a very common word is spread over all segments. A term's id is its
+64-bit hash, so the segments need no common dictionary either.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,16 +11,24 @@ from pyspark.sql import functions as F
 from ridelake.llm.corpus import lower_ascii, only_ids
 from ridelake.llm.tables import Table, Workspace
 
-# Digits, lower-case letters and every character beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Everything in ASCII but digits and lower-case letters.
+_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Posted after a document's last word, so that its position is the document's length.
 _END = ""
-_POSTING_SCHEMA = "term string, doc_id long, position int"
+_POSTING_SCHEMA = "term long, doc_id long, position int"
+# Without dictionaries, this version of Parquet stores numbers as the gaps between them.
+_GAP_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def index_terms(text: Column) -> Column:
     """The words of a text, with A-Z in lower case."""
-    return F.regexp_extract_all(lower_ascii(text), F.lit(_WORD), 0)
+    return F.array_remove(F.split(lower_ascii(text), _SEPARATORS), "")
+
+
+def _term_rows(rows: DataFrame, terms: Column, place: str) -> DataFrame:
+    """A row for each of the terms, with its id as ``term`` and its number from 0 as ``place``."""
+    each = rows.select("*", F.posexplode(terms).alias(place, "term"))
+    return each.withColumn("term", F.xxhash64("term"))
 
 
 class PositionalIndex:
@@ -32,14 +41,14 @@ class PositionalIndex:
     def build(cls, texts: DataFrame, path: str) -> "PositionalIndex":
         """Index every word of ``doc_id, text`` rows in a new folder."""
         terms = F.array_append(index_terms(F.col("text")), _END)
-        postings = texts.select("doc_id", F.posexplode(terms).alias("position", "term"))
-        # A single integer key is sorted by radix, several times faster than the terms themselves.
-        postings.sortWithinPartitions(F.hash("term")).write.parquet(path, compression="zstd")
+        postings = _term_rows(texts, terms, "position").select("term", "doc_id", "position")
+        segments = postings.sortWithinPartitions("term")
+        segments.write.options(**_GAP_ENCODING).parquet(path, compression="zstd")
         return cls(texts.sparkSession, path)
 
     def lengths(self) -> DataFrame:
         """``doc_id`` and ``n_words`` of every indexed document."""
-        ends = self.postings.where(F.col("term") == _END)
+        ends = self.postings.where(F.col("term") == F.xxhash64(F.lit(_END)))
         return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, work: Workspace, slop: int = 0) -> DataFrame:
@@ -79,8 +88,8 @@ class PositionalIndex:
 
     def _rank_by_rarity(self, phrases: DataFrame, work: Workspace) -> tuple[Table, Table]:
         """Each phrase's terms with their ``rarity`` in it, from 1; and the distinct terms."""
-        each_term = F.posexplode("terms").alias("offset", "term")
-        terms = phrases.select("phrase_id", F.size("terms").alias("length"), each_term)
+        measured = phrases.select("phrase_id", "terms", F.size("terms").alias("length"))
+        terms = _term_rows(measured, F.col("terms"), "offset").drop("terms")
         vocabulary = work.table(terms.select("term").distinct(), "vocabulary")
         frequencies = self._postings_of(vocabulary).groupBy("term").count()
         # A term that the corpus lacks has no count and comes first, which ends its phrase's search.
