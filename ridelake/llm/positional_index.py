@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.corpus import lower_ascii, only_ids
 from ridelake.llm.tables import Table, Workspace
+from ridelake.relational import broadcast_if_small
 
 # Everything in ASCII but digits and lower-case letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -94,7 +95,7 @@ class PositionalIndex:
         frequencies = self._postings_of(vocabulary).groupBy("term").count()
         # A term that the corpus lacks has no count and comes first, which ends its phrase's search.
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        ranked = terms.join(frequencies, "term", "left")
+        ranked = terms.join(broadcast_if_small(frequencies, vocabulary.count), "term", "left")
         ranked = ranked.withColumn("rarity", F.row_number().over(by_rarity)).drop("count")
         return work.table(ranked, "ranked-terms"), vocabulary
 
