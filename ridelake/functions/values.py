@@ -25,6 +25,11 @@ def surely(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def place_in_task() -> Column:
+    """The row's number, from 0, among those that its task reads."""
+    return F.monotonically_increasing_id() % 2**33
+
+
 def has_text(text: ColumnOrName) -> Column:
     """Whether the text holds anything but spaces; null for null."""
     return F.trim(text) != ""

@@ -24,7 +24,7 @@ from ridelake.operators.filters import (
     processing_date_stamp,
 )
 from ridelake.relational import cached
-from ridelake.schema import MESSAGE_ID, PROCESS_DAY, RIDE_EVENT, RIDE_FIELDS
+from ridelake.schema import MESSAGE_ID, PROCESS_DAY, RIDE_EVENT, RIDE_FIELDS, ride_fields
 from ridelake.sources import storage
 from ridelake.sources.bronze import csv_stream_typed
 from ridelake.sources.feed import stream_feed
@@ -36,9 +36,9 @@ from ridelake.streaming.sinks import claim_output, stream_batch_sink, stream_par
 log = logging.getLogger(__name__)
 
 
-def event_stream_scan(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The topic's messages as a stream, each with its ride fields decoded."""
-    return event_decode(topic.stream(spark))
+def event_stream_scan(spark: SparkSession, topic: Topic, *fields: str) -> DataFrame:
+    """The topic's messages as a stream, with the named ride fields decoded, or else all."""
+    return event_decode(topic.stream(spark), ride_fields(*fields))
 
 
 def ingest_rides(
@@ -195,6 +195,7 @@ def stream_backfill(
 ) -> list[BatchReport]:
     """Feed stored CSV files into silver a few at a time, each file once, and stop when drained."""
     rides = processing_date_stamp(csv_stream_typed(spark, bronze, files_per_batch), as_of)
+    rides = rides.observe("rides", F.count("*").alias("rows"))
     return await_streams(stream_parquet_sink(rides, silver, checkpoint, PROCESS_DAY))
 
 

@@ -4,6 +4,11 @@ Each job continues from its checkpoint and counts every message once. It stops w
 up, unless ``every`` gives a trigger interval. Jobs that append write plain Parquet; jobs that keep
 rows current write a ``VersionedTable``. A message is in time if it arrives within ``max_delay``
 seconds of its pickup; ``delay_tradeoff`` shows what each choice of that would miss.
+
+Most of these jobs rely on reading messages in their order of arrival. ``disorder`` is by how many
+seconds a message may have arrived before one that an earlier batch has read; results wait that much
+longer. A batch limit takes files or partitions regardless of arrival, so it is refused unless a
+disorder is stated. A job that meets more disorder than it allows for raises, and does not resume.
 """
 
 import logging
@@ -12,21 +17,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import utc_date
+from ridelake.functions.times import DAY_SECONDS, utc_date
 from ridelake.jobs.ingestion import event_stream_scan
 from ridelake.operators.fares import fare_alerts, usual_fares
 from ridelake.operators.filters import processing_date_stamp
 from ridelake.operators.revenue import week_key, weekly_revenue
 from ridelake.relational import local_frame
-from ridelake.schema import MESSAGE_ID, PROCESS_DAY
+from ridelake.schema import COORDINATES, MESSAGE_ID, PROCESS_DAY
 from ridelake.sources import storage
-from ridelake.sources.feed import stream_feed
+from ridelake.sources.feed import read_feed, stream_feed
 from ridelake.sources.lake import batch_append_sink
 from ridelake.sources.topic import Topic
 from ridelake.sources.versioned import VersionedTable
-from ridelake.streaming import cleaning, windows
+from ridelake.streaming import cleaning, matching, windows
 from ridelake.streaming.corrections import CorrectionTracker, fare_changes, keyed_fares
-from ridelake.streaming.matching import CLOCK_SCHEMA, match_feeds
+from ridelake.streaming.matching import CLOCK_SCHEMA
 from ridelake.streaming.runner import BatchReport, await_streams, small_state
 from ridelake.streaming.sinks import (
     claim_output,
@@ -38,6 +43,9 @@ from ridelake.streaming.windows import MAX_DELAY_SECONDS
 
 log = logging.getLogger(__name__)
 
+_REVENUE_FIELDS = ("fare_amount", "pickup_datetime", "passenger_count")
+_PICKUP_FIELDS = ("pickup_datetime", "pickup_longitude", "pickup_latitude")
+
 
 def live_revenue(
     spark: SparkSession,
@@ -45,15 +53,15 @@ def live_revenue(
     gold: str,
     checkpoint: str,
     max_delay: int = MAX_DELAY_SECONDS,
+    disorder: int | None = None,
     every: str | None = None,
 ) -> list[BatchReport]:
     """Append each hour of pickup time to gold once, when no more of its rides can be in time."""
-    hours = windows.live_revenue(event_stream_scan(spark, topic), max_delay=max_delay)
-    with small_state(spark):
-        query = stream_parquet_sink(hours, gold, checkpoint, every=every)
-    reports = await_streams(query)
-    set_aside = sum(report.observed.get("set_aside", 0) for report in reports)
-    log.info("%d messages were untimed, early or late, and were set aside", set_aside)
+    disorder = _allowed_disorder(topic, disorder)
+    messages = event_stream_scan(spark, topic, *_REVENUE_FIELDS)
+    hours = windows.live_revenue(messages, max_delay=max_delay, disorder=disorder)
+    reports = await_streams(stream_parquet_sink(small_state(hours), gold, checkpoint, every=every))
+    log.info("%d untimed, early or late messages were set aside", reports.totals["set_aside"])
     return reports
 
 
@@ -61,10 +69,9 @@ def live_weekly_revenue(
     spark: SparkSession, topic: Topic, gold: str, checkpoint: str, every: str | None = None
 ) -> list[BatchReport]:
     """Keep revenue per ISO week current. State is one row a week, so no ride is ever too late."""
-    weeks = weekly_revenue(week_key(event_stream_scan(spark, topic)), ["iso_week"])
-    with small_state(spark):
-        query = stream_upsert_sink(weeks, gold, checkpoint, ["iso_week"], every=every)
-    return await_streams(query)
+    messages = event_stream_scan(spark, topic, *_REVENUE_FIELDS)
+    weeks = small_state(weekly_revenue(week_key(messages), ["iso_week"]))
+    return await_streams(stream_upsert_sink(weeks, gold, checkpoint, ["iso_week"], every=every))
 
 
 def live_cell_demand(
@@ -73,10 +80,13 @@ def live_cell_demand(
     table: str,
     checkpoint: str,
     max_delay: int = MAX_DELAY_SECONDS,
+    disorder: int | None = None,
     every: str | None = None,
 ) -> list[BatchReport]:
     """Keep the last hour's pickups and revenue per cell current, moving every 15 minutes."""
-    demand = windows.live_cell_demand(event_stream_scan(spark, topic), max_delay=max_delay)
+    disorder = _allowed_disorder(topic, disorder)
+    messages = event_stream_scan(spark, topic, "fare_amount", *_PICKUP_FIELDS)
+    demand = windows.live_cell_demand(messages, max_delay=max_delay, disorder=disorder)
     keys = ["window_start", "cell_x", "cell_y"]
     return await_streams(
         stream_upsert_sink(demand, table, checkpoint, keys, utc_date("window_start"), every=every)
@@ -91,17 +101,18 @@ def live_top_areas(
     checkpoint: str,
     area_kind: str = "district",
     max_delay: int = MAX_DELAY_SECONDS,
+    disorder: int | None = None,
     every: str | None = None,
 ) -> list[BatchReport]:
     """Keep a board of each hour's three busiest areas of one kind."""
+    disorder = _allowed_disorder(topic, disorder)
+    messages = event_stream_scan(spark, topic, *_PICKUP_FIELDS)
     ranked_areas = areas.where(F.col("area_kind") == area_kind)
-    pickups = windows.live_area_pickups(event_stream_scan(spark, topic), ranked_areas, max_delay)
+    pickups = small_state(windows.live_area_pickups(messages, ranked_areas, max_delay, disorder))
     keys, day = ["window_start", "area_id", "area_name"], utc_date("window_start")
-    with small_state(spark):
-        query = stream_upsert_sink(
-            pickups, board, checkpoint, keys, day, finish=windows.leaderboard, every=every
-        )
-    return await_streams(query)
+    return await_streams(
+        stream_upsert_sink(pickups, board, checkpoint, keys, day, windows.leaderboard, every)
+    )
 
 
 def live_busy_spells(
@@ -110,10 +121,13 @@ def live_busy_spells(
     table: str,
     checkpoint: str,
     max_delay: int = MAX_DELAY_SECONDS,
+    disorder: int | None = None,
     every: str | None = None,
 ) -> list[BatchReport]:
     """Append each unbroken spell of pickups in a cell once, when it has ended."""
-    spells = windows.live_busy_spells(event_stream_scan(spark, topic), max_delay=max_delay)
+    disorder = _allowed_disorder(topic, disorder)
+    messages = event_stream_scan(spark, topic, "fare_amount", *_PICKUP_FIELDS)
+    spells = windows.live_busy_spells(messages, max_delay=max_delay, disorder=disorder)
     return await_streams(stream_parquet_sink(spells, table, checkpoint, every=every))
 
 
@@ -123,14 +137,15 @@ def live_arrival_lag(
     table: str,
     checkpoint: str,
     max_delay: int = MAX_DELAY_SECONDS,
+    disorder: int | None = None,
     every: str | None = None,
 ) -> list[BatchReport]:
     """Keep the feed's volume and punctuality per hour of arrival current."""
-    health = windows.live_arrival_lag(event_stream_scan(spark, topic), max_delay=max_delay)
-    day = utc_date("window_start")
-    with small_state(spark):
-        query = stream_upsert_sink(health, table, checkpoint, ["window_start"], day, every=every)
-    return await_streams(query)
+    disorder = _allowed_disorder(topic, disorder, usually=DAY_SECONDS)
+    messages = event_stream_scan(spark, topic, "pickup_datetime")
+    health = small_state(windows.live_arrival_lag(messages, max_delay, disorder))
+    keys, day = ["window_start"], utc_date("window_start")
+    return await_streams(stream_upsert_sink(health, table, checkpoint, keys, day, every=every))
 
 
 def clean_ride_stream(
@@ -139,10 +154,12 @@ def clean_ride_stream(
     silver: str,
     rejected: str,
     checkpoint: str,
+    disorder: int | None = None,
     every: str | None = None,
 ) -> list[BatchReport]:
     """Append valid rides to silver without their later copies, and rejected messages apart."""
-    clean, refused = cleaning.clean_ride_stream(event_stream_scan(spark, topic))
+    disorder = _allowed_disorder(topic, disorder)
+    clean, refused = cleaning.clean_ride_stream(event_stream_scan(spark, topic), disorder=disorder)
     clean = processing_date_stamp(clean, utc_date("arrived_at"))
     claim_output(clean, silver, f"{checkpoint}/clean")
 
@@ -162,17 +179,27 @@ def live_feed_match(
     table: str,
     checkpoint: str,
     complete_until: datetime | None = None,
+    disorder: int | None = None,
     every: str | None = None,
 ) -> list[BatchReport]:
     """Append, for each ride of the labelled feed, whether the topic has it with the same fare.
 
     The last unmatched events wait for later rows on both streams. ``complete_until`` vouches that
-    nothing earlier than that is still to come, and settles them once the job has caught up.
+    nothing earlier than that is still to come, and settles them once the job has caught up. The
+    keys that are busiest on the first run are spread over tasks, for as long as the checkpoint
+    lasts.
     """
+    disorder = _allowed_disorder(topic, disorder, usually=matching.DISORDER_SECONDS)
+    events, spread = stream_feed(spark, feed), storage.Manifest(spark, f"{checkpoint}/hot_keys")
+    if not spread.read():
+        busiest = matching.busiest_keys(read_feed(spark, feed))
+        spread.publish({"keys": [*matching.FILLER_KEYS, *busiest]})
     clock_folder = f"{checkpoint}/clock"
     storage.make_folder(spark, clock_folder)
     clock = spark.readStream.schema(CLOCK_SCHEMA).parquet(clock_folder)
-    matches = match_feeds(stream_feed(spark, feed), topic.stream(spark), clock)
+    matches = matching.match_feeds(
+        events, topic.stream(spark), clock, disorder=disorder, hot_keys=spread.read()["keys"]
+    )
 
     def run() -> list[BatchReport]:
         return await_streams(stream_parquet_sink(matches, table, f"{checkpoint}/join", every=every))
@@ -201,17 +228,30 @@ def live_fare_alerts(
     usual = VersionedTable(spark, f"{checkpoint}/usual_fares")
     if not usual.parts:
         usual.put("all", usual_fares(silver))
-    flagged = fare_alerts(event_stream_scan(spark, topic), usual.read()).select(
+    messages = event_stream_scan(spark, topic, "key", "fare_amount", *COORDINATES)
+    flagged = fare_alerts(messages, usual.read()).select(
         *MESSAGE_ID, "key", "fare_amount", "km_band", "usual_fare"
     )
     return await_streams(stream_parquet_sink(flagged, alerts, f"{checkpoint}/stream", every=every))
 
 
 def live_fare_corrections(
-    spark: SparkSession, topic: Topic, changes: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    changes: str,
+    checkpoint: str,
+    disorder: int | None = None,
+    every: str | None = None,
 ) -> list[BatchReport]:
     """Append a change record whenever a key comes again within 72 hours with another fare."""
-    fares = keyed_fares(event_stream_scan(spark, topic))
+    disorder = _allowed_disorder(topic, disorder)
+    fares = keyed_fares(event_stream_scan(spark, topic, "key", "fare_amount"))
     claim_output(fare_changes(fares, fares), changes, f"{checkpoint}/stream")
-    tracker = CorrectionTracker(spark, changes, f"{checkpoint}/last_fares")
+    tracker = CorrectionTracker(spark, changes, f"{checkpoint}/last_fares", disorder=disorder)
     return await_streams(stream_batch_sink(fares, tracker, f"{checkpoint}/stream", every))
+
+
+def _allowed_disorder(topic: Topic, stated: int | None, usually: int = 0) -> int:
+    if stated is None and topic.is_limited:
+        raise ValueError("a batch limit reads messages out of order: state a disorder in seconds")
+    return usually if stated is None else stated

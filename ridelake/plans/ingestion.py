@@ -9,7 +9,7 @@ from ridelake.jobs import ingestion, keyed
 from ridelake.operators import audit, events, lateness
 from ridelake.plans.inputs import Replay
 from ridelake.plans.settings import CITY_CENTRE, REPLAY_DAY
-from ridelake.schema import RIDE_EVENT
+from ridelake.schema import RIDE_EVENT, ride_fields
 from ridelake.sources.dataset import load_ride_topic, load_silver, load_table
 from ridelake.sources.silver import read_silver
 
@@ -103,7 +103,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides and revenue that a live report would miss for each delay that it could wait."""
-    return lateness.delay_tradeoff(events.event_decode(load_ride_topic(spark, data_dir)))
+    needed = ride_fields("fare_amount", "pickup_datetime")
+    return lateness.delay_tradeoff(events.event_decode(load_ride_topic(spark, data_dir), needed))
 
 
 def decode_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from ridelake.functions.values import ColumnOrName
 
 BROADCAST_BYTES = 64 * 2**20
+_MOST_PUSHED_KEYS = 200
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -67,6 +68,19 @@ def greatest_per_key(frame: DataFrame, key: str, order: Sequence[str], *also: Co
     )
 
 
+def with_keys_of(table: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+    """The table's rows whose ``key`` is in a batch of at most that many rows.
+
+    A few keys go to the scan, which skips the rest of a sorted file. More are broadcast if they
+    fit, so the table is shuffled only for a batch that is large itself.
+    """
+    keys = batch.select("key").distinct()
+    if batch_rows <= _MOST_PUSHED_KEYS:
+        return table.where(F.col("key").isin([row.key for row in keys.collect()]))
+    found = table.join(broadcast_if_small(keys, batch_rows), "key", "left_semi")
+    return found.select(*table.columns)
+
+
 def with_previous(
     frame: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -84,6 +84,11 @@ FILTER_SCHEMA = struct_of(
 )
 
 
+def ride_fields(*names: str) -> StructType:
+    """The part of the ride schema that has these fields; all of it if none is named."""
+    return StructType([RIDE_SCHEMA[name] for name in names or RIDE_FIELDS])
+
+
 def as_text(schema: StructType) -> StructType:
     """The same fields, all typed as strings."""
     return struct_of(**dict.fromkeys(schema.names, StringType()))

@@ -1,15 +1,17 @@
 """Building a Spark session, and running steps under other settings or side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# A task keeps a file open for each of a few partitions, so that it need not sort its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 DEFAULT_SETTINGS = {
+    **UNSORTED_WRITES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -41,7 +43,11 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; the master and sizes come from ``spark-submit``."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    # Spark would otherwise start one listing task for each partition folder.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, tasks))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,35 +56,34 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    """A copy of the session with other SQL settings, so that the caller's own stay as they are."""
+    """A session with these SQL settings: a copy, unless the caller's own has them already."""
+    if all(spark.conf.get(name, None) == str(value) for name, value in settings.items()):
+        return spark
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for name, value in settings.items():
         session.conf.set(name, str(value))
     return session
 
 
-def allow_unsorted_writes(spark: SparkSession) -> None:
-    """Let a task keep a file open for each of a few partitions, so that it need not sort its rows.
+def with_settings(frame: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows or stream, to be computed under settings that no other query gets to see."""
+    session = session_with(frame.sparkSession, settings)
+    return frame if session is frame.sparkSession else _frame_of(session, frame._jdf.logicalPlan())
 
-    The setting stays, as a stream's sink looks it up for every batch. An earlier choice is kept.
-    """
-    spark.conf.set(_OPEN_FILES, spark.conf.get(_OPEN_FILES, "16"))
-
-
-@contextmanager
-def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the earlier values back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+
+def unchosen(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
+    """The defaults for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def first_row_of_each_task(frame: DataFrame) -> DataFrame:
+    """The half of a limit that runs in the tasks, each of which stops reading after one row."""
+    return _frame_of(frame.sparkSession, frame.limit(1)._jdf.logicalPlan().child())
+
+
+def _frame_of(spark: SparkSession, plan: object) -> DataFrame:
+    dataset = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(dataset.ofRows(spark._jsparkSession, plan), spark)
 
 
 def side_by_side(spark: SparkSession, step: Callable, items: Iterable, at_once: int = 6) -> list:

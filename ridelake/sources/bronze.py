@@ -1,44 +1,55 @@
-"""Bronze: CSV files with a header and one ride per line."""
+"""Bronze: CSV files with a header and one ride per line.
+
+All readers share one rule. A file's first line is its header, whatever it holds, and every later
+line is a ride unless it is empty or only spaces. Spark's CSV reader would skip more than that, so
+the files are read as text and split by ``csv_fields``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.functions.csv_text import csv_fields, csv_value
-from ridelake.functions.values import has_text
+from ridelake.functions.values import has_text, place_in_task
 from ridelake.relational import broadcast_if_small
-from ridelake.schema import RIDE_SCHEMA, as_text
+from ridelake.schema import RIDE_SCHEMA
+from ridelake.session import first_row_of_each_task, session_with
 from ridelake.sources.scratch import materialize
 
-_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "recursiveFileLookup": "true",
-    # When the parser skips an unwanted field, it misses the end of "" and shifts the later ones.
-    "columnPruning": "false",
-}
-
-# A separator made of Unicode non-characters, so that the reader hands over whole lines.
-_WHOLE_LINES = {**_OPTIONS, "sep": "\uffff\ufffe", "quote": ""}
-
 LINES_PER_FILE = 250_000
 
+# No task reads from two files, so the first row of a task that starts a file is its header.
+_UNMIXED_TASKS = {
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+}
+_TASK_PER_FILE = {**_UNMIXED_TASKS, "spark.sql.files.maxPartitionBytes": "1t"}
+# Streams refuse to number rows, as a retry may reorder them. The lines of a file keep their order.
+_NUMBERED_STREAM = {**_UNMIXED_TASKS, "spark.sql.streaming.unsupportedOperationCheck": "false"}
+
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: StructType = RIDE_SCHEMA) -> DataFrame:
     """Read CSV files with a declared schema, skipping each file's header and blank lines.
 
     Fields bind by position. Empty, missing and unreadable ones are null; surplus ones are dropped.
     """
-    return spark.read.options(**_OPTIONS).csv(path, as_text(schema)).select(*_typed(schema))
+    return _ride_lines(_text(spark, path, _UNMIXED_TASKS)).select(*_typed(schema))
 
 
 def csv_stream_typed(
     spark: SparkSession, path: str, files_per_batch: int, schema: StructType = RIDE_SCHEMA
 ) -> DataFrame:
     """``csv_scan_typed`` as a stream of a few files at a time, with each row's ``file_name``."""
-    reader = spark.readStream.options(**_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    text = reader.csv(path, as_text(schema))
-    return text.select(_file_name().alias("file_name"), *_typed(schema))
+    reader = session_with(spark, _NUMBERED_STREAM).readStream
+    text = reader.option("maxFilesPerTrigger", files_per_batch).text(path, recursiveFileLookup=True)
+    return _ride_lines(text).select(_file_name().alias("file_name"), *_typed(schema))
+
+
+def csv_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` with the names in its ``header``, from reading one line of it."""
+    lines = _text(spark, path, _TASK_PER_FILE).select("_metadata.file_path", "value")
+    first_lines = first_row_of_each_task(lines)
+    return first_lines.select("file_path", csv_fields("value")).toDF("file", "header")
 
 
 def csv_scan_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -47,27 +58,17 @@ def csv_scan_raw(spark: SparkSession, path: str) -> DataFrame:
     Nothing is trimmed or converted. An empty field is ``''`` and a field that a short line lacks
     is null. A name that repeats in a header takes its last field.
     """
-    file = F.col("_metadata.file_path").alias("file")
-    first_lines = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & has_text("value"))
-        .select(file, "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file")
-        .agg(F.min_by("value", "position").alias("line"))
-        .select("file", csv_fields("line").alias("header"))
-    )
     names = F.array_distinct("header")
     places = F.transform(
         names, lambda name: F.size("header") - F.array_position(F.reverse("header"), name)
     )
-    headers, files = materialize(
-        first_lines.select("file", names.alias("names"), places.cast("array<int>").alias("places")),
-        "csv-headers",
+    layouts = csv_headers(spark, path).select(
+        "file", names.alias("names"), places.cast("array<int>").alias("places")
     )
-    lines = spark.read.options(**_WHOLE_LINES).csv(path, "line string")
+    headers, files = materialize(layouts, "csv-headers")
     values = F.transform("places", lambda place: F.get("fields", place))
     return (
-        lines.select(file, csv_fields("line").alias("fields"))
+        _ride_lines(_text(spark, path, _UNMIXED_TASKS))
         .join(broadcast_if_small(headers, files, row_bytes=512), "file")
         .select(F.map_from_arrays("names", values).alias("record"))
     )
@@ -81,15 +82,12 @@ def restore_csv_files(lines: DataFrame, path: str, lines_per_file: int = LINES_P
     """
     piece = ["file_name", "piece"]
     lines = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
-    # Readers skip blank lines before they look for the header, so a blank one is put in quotes.
-    header = F.col("header.line_text")
-    visible = F.when(has_text(header), header).otherwise(F.format_string('"%s"', header))
     headers = (
         lines.groupBy(*piece)
         .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
         .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
-        .where((F.col("header.line_no") < F.col("first.line_no")) | ~has_text(header))
-        .select(*piece, "header.line_no", visible.alias("line_text"))
+        .where(F.col("header.line_no") < F.col("first.line_no"))
+        .select(*piece, "header.line_no", "header.line_text")
     )
     (
         lines.unionByName(headers)
@@ -102,8 +100,26 @@ def restore_csv_files(lines: DataFrame, path: str, lines_per_file: int = LINES_P
     )
 
 
+def _text(spark: SparkSession, path: str, splitting: dict[str, object]) -> DataFrame:
+    """The files' lines. A scan is split by the settings of the session that opened it."""
+    return session_with(spark, splitting).read.text(path, recursiveFileLookup=True)
+
+
+def _ride_lines(text: DataFrame) -> DataFrame:
+    """The ``file`` and the ``fields`` of every line that is neither a header nor blank."""
+    is_header = (place_in_task() == 0) & (F.col("_metadata.file_block_start") == 0)
+    return (
+        text.select("_metadata.file_path", "value", is_header.alias("is_header"))
+        .where(~F.col("is_header") & has_text("value"))
+        .select(F.col("file_path").alias("file"), csv_fields("value").alias("fields"))
+    )
+
+
 def _typed(schema: StructType) -> list[Column]:
-    return [csv_value(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+    return [
+        csv_value(F.get("fields", place), field.dataType).alias(field.name)
+        for place, field in enumerate(schema)
+    ]
 
 
 def _file_name() -> Column:
@@ -113,5 +129,6 @@ def _file_name() -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     # The original name is escaped twice: as a partition value, and again as part of a URI.
-    folder = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]++)/piece=", 1)
-    return unescaped(F.coalesce(F.nullif(unescaped(folder), F.lit("")), "_metadata.file_name"))
+    folder = F.regexp_extract("file", r"/file_name=([^/]++)/piece=", 1)
+    own_name = F.substring_index("file", "/", -1)
+    return unescaped(F.coalesce(F.nullif(unescaped(folder), F.lit("")), own_name))

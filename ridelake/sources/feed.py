@@ -20,6 +20,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The events as a stream."""
+    """The events as a stream, each with its ``position`` in its file."""
     storage.make_folder(spark, path)
-    return spark.readStream.schema(EVENT_SCHEMA).parquet(path)
+    events = spark.readStream.schema(EVENT_SCHEMA).parquet(path)
+    return events.withColumn("position", F.col("_metadata.row_index"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.schema import PROCESS_DAY
-from ridelake.session import allow_unsorted_writes, using_settings
+from ridelake.session import UNSORTED_WRITES, unchosen, with_settings
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -28,12 +28,9 @@ def read_parquet(
     if not paths:
         return empty_frame(spark, schema)
     reader = spark.read.options(**options)
-    # Spark would otherwise start one listing task for each partition folder.
-    tasks = spark.sparkContext.defaultParallelism
-    with using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        if schema is None:
-            return reader.parquet(*paths)
-        return reader.schema(schema).parquet(*paths).select(*schema.names)
+    if schema is None:
+        return reader.parquet(*paths)
+    return reader.schema(schema).parquet(*paths).select(*schema.names)
 
 
 def write_counted(frame: DataFrame, path: str, mode: str = "errorifexists") -> int:
@@ -66,13 +63,12 @@ def write_table(
 ) -> None:
     """Write a table in few files per partition; a hot partition is split over several tasks."""
     if partition_by:
-        frame = frame.hint("rebalance", *partition_by)
+        # A small table in many folders costs by the file, so its tasks must not be merged into one.
+        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+        frame = with_settings(frame.hint("rebalance", *partition_by), spread)
     if sort_by:
         frame = frame.sortWithinPartitions(*partition_by, *sort_by)
-    # A small table in many folders costs by the file, so its tasks must not be merged into one.
-    spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    with using_settings(frame.sparkSession, spread if partition_by else {}):
-        write_unshuffled(frame, path, partition_by, mode)
+    write_unshuffled(frame, path, partition_by, mode)
 
 
 def write_unshuffled(
@@ -84,7 +80,8 @@ def write_unshuffled(
     partitions that get rows.
     """
     dynamic = mode == "overwrite_partitions"
-    allow_unsorted_writes(frame.sparkSession)
+    if partition_by:
+        frame = with_settings(frame, unchosen(frame.sparkSession, UNSORTED_WRITES))
     (
         frame.write.partitionBy(*partition_by)
         .mode("overwrite" if dynamic else mode)

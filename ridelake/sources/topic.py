@@ -2,15 +2,18 @@
 
 import time
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.functions.values import place_in_task
+from ridelake.relational import broadcast_if_small, cached, local_frame
 from ridelake.schema import MESSAGE_SCHEMA, RIDE_TOPIC
 from ridelake.sources import storage
-from ridelake.sources.lake import read_parquet, write_counted
+from ridelake.sources.lake import read_parquet
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,10 @@ class Receipt:
 class Topic(Protocol):
     """A topic of messages with the columns of ``MESSAGE_SCHEMA``."""
 
+    @property
+    def is_limited(self) -> bool:
+        """Whether a micro-batch takes only some of the waiting messages, not always the oldest."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest that the checkpoint has not seen."""
 
@@ -38,43 +45,70 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic in a Parquet folder. The folder may hold other topics too; names match exactly."""
+    """A topic in a Parquet folder. The folder may hold other topics too; names match exactly.
+
+    Each publication adds a folder of its own. A topic takes one publisher at a time.
+    """
 
     path: str
     name: str = RIDE_TOPIC
     partitions: int = 8
     files_per_batch: int | None = None
 
+    @property
+    def is_limited(self) -> bool:
+        return bool(self.files_per_batch)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages of the topic so far."""
-        return read_parquet(spark, self.path, MESSAGE_SCHEMA).where(F.col("topic") == self.name)
+        messages = read_parquet(spark, self.path, MESSAGE_SCHEMA, recursiveFileLookup="true")
+        return messages.where(F.col("topic") == self.name)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         storage.make_folder(spark, self.path)
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path).where(F.col("topic") == self.name)
 
     def publish(self, events: DataFrame) -> Receipt:
-        spark = events.sparkSession
-        first_offset = self._next_offset(spark)
-        # Each task numbers its own messages, so offsets rise with gaps and need no shuffle.
-        messages = events.select(
-            F.lit(self.name).alias("topic"),
-            F.pmod(F.spark_partition_id(), self.partitions).cast("long").alias("partition_no"),
-            (first_offset + F.monotonically_increasing_id()).alias("msg_offset"),
-            F.current_timestamp().alias("arrived_at"),
-            F.lit(None).cast("binary").alias("msg_key"),
-            F.col("payload").cast("binary"),
-        )
-        to_send = write_counted(messages, self.path, mode="append")
-        return _receipt(to_send, self.read(spark).where(F.col("msg_offset") >= first_offset))
-
-    def _next_offset(self, spark: SparkSession) -> int:
+        spark, folder = events.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
+        task = F.spark_partition_id().alias("task")
+        with cached(events.select(F.col("payload").cast("binary"))) as payloads:
+            sizes = dict(payloads.select(task).groupBy("task").count().collect())
+            starts = self._reserve_offsets(spark, sizes)
+            numbered = payloads.select("payload", task, place_in_task().alias("place"))
+            numbered.join(broadcast_if_small(starts, len(sizes)), "task").select(
+                F.lit(self.name).alias("topic"),
+                "partition_no",
+                (F.col("first_offset") + F.col("place")).alias("msg_offset"),
+                F.current_timestamp().alias("arrived_at"),
+                F.lit(None).cast("binary").alias("msg_key"),
+                "payload",
+            ).write.parquet(folder)
+        return _receipt(sum(sizes.values()), read_parquet(spark, folder, MESSAGE_SCHEMA))
+
+    def _reserve_offsets(self, spark: SparkSession, sizes: dict[int, int]) -> DataFrame:
+        """Give each task a partition, and the next offsets there for its number of messages.
+
+        They are recorded first, so a publication that fails leaves a gap and no offset is reused.
+        """
+        ledger = storage.Manifest(spark, f"{self.path}/_offsets/{self.name}")
+        recorded = ledger.read()
+        following = Counter(dict(recorded["next"] if recorded else self._offsets_in_log(spark)))
+        starts = []
+        for task, messages in sorted(sizes.items()):
+            partition = task % self.partitions
+            starts.append((task, partition, following[partition]))
+            following[partition] += messages
+        ledger.publish({"next": sorted(following.items())})
+        return local_frame(spark, starts, "task int, partition_no long, first_offset long")
+
+    def _offsets_in_log(self, spark: SparkSession) -> list[tuple[int, int]]:
+        """Each partition's next offset in a folder that was filled by others, like an archive."""
         if not storage.exists(spark, self.path):
-            return 0
-        return self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
+            return []
+        return self.read(spark).groupBy("partition_no").agg(F.max("msg_offset") + 1).collect()
 
 
 @dataclass(frozen=True)
@@ -85,6 +119,10 @@ class KafkaTopic:
     name: str = RIDE_TOPIC
     messages_per_batch: int | None = None
 
+    @property
+    def is_limited(self) -> bool:
+        return bool(self.messages_per_batch)
+
     def stream_options(self) -> dict[str, str]:
         """The source options of a consumer."""
         options = {**self._connection(), "subscribe": self.name, "startingOffsets": "earliest"}
@@ -96,16 +134,11 @@ class KafkaTopic:
         return kafka_messages(spark.readStream.load(format="kafka", **self.stream_options()))
 
     def publish(self, events: DataFrame) -> Receipt:
-        # A header marks this publication's messages, so that other producers' are not counted.
-        mark = F.struct(F.lit("publication").alias("key"), F.lit(uuid.uuid4().bytes).alias("value"))
+        publication, seen = uuid.uuid4().bytes, Observation()
         clock_skew_seconds = 60
         since_ms = int((time.time() - clock_skew_seconds) * 1000)
-        seen = Observation()
-        (
-            events.observe(seen, F.count("*").alias("rows"))
-            .select(F.col("payload").alias("value"), F.array(mark).alias("headers"))
-            .write.save(format="kafka", topic=self.name, **self._connection())
-        )
+        records = kafka_records(events.observe(seen, F.count("*").alias("rows")), publication)
+        records.write.save(format="kafka", topic=self.name, **self._connection())
         recent = events.sparkSession.read.load(
             format="kafka",
             subscribe=self.name,
@@ -114,13 +147,24 @@ class KafkaTopic:
             startingOffsetsByTimestampStrategy="latest",
             **self._connection(),
         )
-        ours = recent.where(F.array_contains("headers", mark))
-        return _receipt(seen.get["rows"], kafka_messages(ours))
+        return kafka_receipt(recent, publication, seen.get["rows"])
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers}
 
 
+def kafka_records(events: DataFrame, publication: bytes) -> DataFrame:
+    """Rows for Spark's Kafka sink, with a header that says which publication they belong to."""
+    headers = F.array(_header_of(publication))
+    return events.select(F.col("payload").cast("binary").alias("value"), headers.alias("headers"))
+
+
+def kafka_receipt(records: DataFrame, publication: bytes, to_send: int) -> Receipt:
+    """The receipt for a publication, from rows of Spark's Kafka source that may hold others too."""
+    ours = records.where(F.array_contains("headers", _header_of(publication)))
+    return _receipt(to_send, kafka_messages(ours))
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the names and types of ``MESSAGE_SCHEMA``."""
     return records.select(
@@ -143,6 +187,10 @@ def open_topic(location: str, name: str = RIDE_TOPIC, batch_limit: int | None =
     return FileTopic(location, name, files_per_batch=batch_limit)
 
 
+def _header_of(publication: bytes) -> Column:
+    return F.struct(F.lit("publication").alias("key"), F.lit(publication).alias("value"))
+
+
 def _receipt(to_send: int, delivered: DataFrame) -> Receipt:
     counts = delivered.groupBy("topic", "partition_no").count().collect()
     return Receipt(to_send, {(topic, partition): count for topic, partition, count in counts})

@@ -1,7 +1,7 @@
 """Parquet tables that are updated in place while others read them."""
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ class VersionedTable:
         self._spark = spark
         self._path = path
         self._manifest = storage.Manifest(spark, f"{path}/_manifest")
-        self._state = {"parts": {}, "loads": [], "schema": None, **self._manifest.read()}
+        unwritten = {"parts": {}, "loads": [], "notes": {}, "schema": None}
+        self._state = unwritten | self._manifest.read()
 
     @property
     def parts(self) -> list[str]:
@@ -38,6 +39,11 @@ class VersionedTable:
         """The ids of the loads merged so far, oldest first."""
         return list(self._state["loads"])
 
+    @property
+    def notes(self) -> dict:
+        """What the writer recorded together with its parts, such as how far it has come."""
+        return dict(self._state["notes"])
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of those named parts that exist."""
         if self._state["schema"] is None:
@@ -57,9 +63,15 @@ class VersionedTable:
         self, part: str, rows: DataFrame, instead_of: Collection[str] = (), load: str | None = None
     ) -> None:
         """In one step: add or replace a part, retire those in ``instead_of``, and record a load."""
-        folder = self._new_folder()
-        write_table(rows, f"{self._path}/{folder}")
-        self._publish(rows.schema, {part: folder}, instead_of, [] if load is None else [load])
+        loads = [] if load is None else [load]
+        self._publish(rows.schema, {part: self._written(rows)}, instead_of, loads)
+
+    def put_all(
+        self, parts: Mapping[str, DataFrame], instead_of: Collection[str], notes: dict
+    ) -> None:
+        """Like ``put``, for several parts of one schema and with new ``notes``."""
+        written = {part: self._written(rows) for part, rows in parts.items()}
+        self._publish(next(iter(parts.values())).schema, written, instead_of, notes=notes)
 
     def merge(
         self,
@@ -93,17 +105,24 @@ class VersionedTable:
     def _new_folder(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
+    def _written(self, rows: DataFrame) -> str:
+        folder = self._new_folder()
+        write_table(rows, f"{self._path}/{folder}")
+        return folder
+
     def _publish(
         self,
         schema: StructType,
         written: dict[str, str],
         retired: Collection[str] = (),
         loads: Sequence[str] = (),
+        notes: dict | None = None,
     ) -> None:
         kept = {name: at for name, at in self._state["parts"].items() if name not in retired}
         state = {
             "parts": {**kept, **written},
             "loads": [*self._state["loads"], *loads],
+            "notes": notes or self._state["notes"],
             "schema": schema.jsonValue(),
         }
         self._manifest.publish(state)

@@ -10,14 +10,18 @@ from ridelake.schema import ARRIVAL_ORDER, NUMBER_FIELDS
 
 ACCEPT_SECONDS = 72 * HOUR_SECONDS
 
+_OVERTAKEN = "the first copy of a ride was read after a later one was stored; state a disorder"
+
 
 def clean_ride_stream(
-    messages: DataFrame, accept_seconds: int = ACCEPT_SECONDS
+    messages: DataFrame, accept_seconds: int = ACCEPT_SECONDS, disorder: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Split decoded messages into typed first copies of valid rides, and rejected messages.
 
     A message must arrive within ``accept_seconds`` of its pickup, which is also how long a ride is
-    remembered. The clean stream has to be written in update mode; it emits each ride once.
+    remembered, plus ``disorder``. The clean stream has to be written in update mode; it emits each
+    ride once. If a ride's first copy is read a batch after another, it fails, unless ``disorder``
+    allows for that: then the copy that was read first stands.
     """
     lag = F.col("lag")
     rules = {**ride_rules(), "arrived_early": lag < 0, "arrived_late": lag > accept_seconds}
@@ -26,12 +30,13 @@ def clean_ride_stream(
         *ARRIVAL_ORDER, F.col("broken_rules").alias("reason"), "payload"
     )
     # A row exactly on the watermark counts as late, hence the extra second.
-    memory = f"{accept_seconds + 1} seconds"
-    first = _first_copies(tagged.where("is_valid").withWatermark("pickup_time", memory))
+    memory = f"{accept_seconds + disorder + 1} seconds"
+    accepted = tagged.where("is_valid").withWatermark("pickup_time", memory)
+    first = _first_copies(accepted, in_order=not disorder)
     return first.select("key", "pickup_time", *typed_measurements(), "arrived_at"), rejected
 
 
-def _first_copies(accepted: DataFrame) -> DataFrame:
+def _first_copies(accepted: DataFrame, in_order: bool) -> DataFrame:
     """The first message of each key and pickup time.
 
     ``dropDuplicates`` would keep any one of the copies within a micro-batch, and shuffle them all.
@@ -39,13 +44,16 @@ def _first_copies(accepted: DataFrame) -> DataFrame:
     a copy touches it, so only rides that a single batch has touched are passed on. The timestamp
     that tells batches apart is stored in the checkpoint, and is the same in a retry.
     """
+    overtaken = F.lit(in_order) & (F.col("first.batch_time") > F.col("first_batch"))
+    is_new = F.col("first_batch") == F.col("last_batch")
     return (
         accepted.withColumn("batch_time", F.current_timestamp())
         .groupBy("pickup_time", "key")
         .agg(
-            F.min(F.struct(*ARRIVAL_ORDER, *NUMBER_FIELDS)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.min(F.struct(*ARRIVAL_ORDER, "batch_time", *NUMBER_FIELDS)).alias("first"),
+            F.min("batch_time").alias("first_batch"),
+            F.max("batch_time").alias("last_batch"),
         )
-        .where("is_new")
+        .where(F.when(overtaken, F.raise_error(_OVERTAKEN)).otherwise(is_new))
         .select("key", "pickup_time", "first.*")
     )

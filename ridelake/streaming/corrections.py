@@ -1,17 +1,26 @@
 """Noticing when a ride comes again with a different fare."""
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import HOUR_SECONDS, seconds_between
+from ridelake.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between
 from ridelake.functions.values import has_text, is_finite
-from ridelake.relational import cached, fits_broadcast, greatest_per_key, with_previous
+from ridelake.relational import cached, greatest_per_key, with_keys_of, with_previous
 from ridelake.schema import ARRIVAL_ORDER, MESSAGE_ID
 from ridelake.sources.lake import batch_append_sink
 from ridelake.sources.versioned import VersionedTable
+from ridelake.streaming.runner import DisorderError
 
 MEMORY_SECONDS = 72 * HOUR_SECONDS
 
+# Fares are kept this much longer than needed, so that a straggler still finds its predecessor.
+_GRACE_SECONDS = DAY_SECONDS
+_WAITING = "waiting"
+_OUT_OF_ORDER = "a message was read after later ones; rebuild the table with a greater disorder"
+
 
 def keyed_fares(messages: DataFrame) -> DataFrame:
     """The decoded messages that have a key and a finite fare, cut down to what is compared."""
@@ -22,7 +31,10 @@ def keyed_fares(messages: DataFrame) -> DataFrame:
 def fare_changes(
     fares: DataFrame, remembered: DataFrame, memory_seconds: int = MEMORY_SECONDS
 ) -> DataFrame:
-    """The ``fares`` that differ from their key's one before, which may be a ``remembered`` one."""
+    """The ``fares`` that differ from their key's one before, which may be a ``remembered`` one.
+
+    It fails on a fare that precedes a remembered one, whose change has been reported wrongly.
+    """
     history = remembered.withColumn("is_new", F.lit(False)).unionByName(
         fares.withColumn("is_new", F.lit(True))
     )
@@ -30,56 +42,91 @@ def fare_changes(
         history,
         keys=[F.xxhash64("key"), "key"],
         order=ARRIVAL_ORDER,
-        columns=["arrived_at", "fare_amount"],
+        columns=["arrived_at", "fare_amount", "is_new"],
     )
+    overtaken = F.col("previous.is_new") & ~F.col("is_new")
+    is_new = F.when(overtaken, F.raise_error(_OUT_OF_ORDER)).otherwise(F.col("is_new"))
     recent = seconds_between("previous.arrived_at", "arrived_at") <= memory_seconds
     old_fare, new_fare = F.col("previous.fare_amount"), F.col("fare_amount")
-    return linked.where(F.col("is_new") & recent & (old_fare != new_fare)).select(
+    return linked.where(is_new & recent & (old_fare != new_fare)).select(
         *MESSAGE_ID, "key", "arrived_at", old_fare.alias("old_fare"), new_fare.alias("new_fare")
     )
 
 
+class _Part(NamedTuple):
+    """Remembered fares: the last batch that went into them, and how many did."""
+
+    batch_id: int
+    batches: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.batch_id}_{self.batches}"
+
+
 class CorrectionTracker:
     """Appends the fare changes of each micro-batch of ``keyed_fares`` to a table.
 
     Spark's per-key state would run Python for every key and send a hot key to one task. The last
-    fares are kept in a table instead, one part per batch, named after the batch and its last
-    arrival. A batch reads only the parts of earlier ones, so a retry gives the same changes, and a
-    part is retired once nothing in it is recent enough to compare with.
+    fares are kept in a table instead, sorted by key. Each batch adds a part, and parts of equally
+    many batches are folded into one, dropping what is too old. A million batches leave 20 parts at
+    most. A message waits until one has been read that arrived ``disorder`` seconds after it.
     """
 
     def __init__(
-        self, spark: SparkSession, changes: str, memory: str, memory_seconds: int = MEMORY_SECONDS
+        self,
+        spark: SparkSession,
+        changes: str,
+        memory: str,
+        memory_seconds: int = MEMORY_SECONDS,
+        disorder: int = 0,
     ):
         self._changes = changes
         self._memory = VersionedTable(spark, memory)
-        self._memory_seconds = memory_seconds
+        self._memory_seconds, self._disorder = memory_seconds, disorder
 
     def __call__(self, fares: DataFrame, batch_id: int) -> None:
-        arrival = F.unix_seconds("arrived_at")
-        with cached(fares):
-            rows, first, last = fares.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+        done = self._memory.create(fares.schema).notes
+        # Changes are stored before the memory, so a batch that it knows has nothing left to do.
+        if batch_id <= done.get("batch_id", -1):
+            return
+        arrival, settled = F.unix_seconds("arrived_at"), done.get("settled", -math.inf)
+        with cached(fares.union(self._memory.read([_WAITING]))) as unsettled:
+            rows, first, last = unsettled.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
             if not rows:
                 return
-            remembered = self._memory.create(fares.schema).read(self._parts_for(batch_id, first))
-            if fits_broadcast(rows, row_bytes=16):
-                keys = F.broadcast(fares.select(F.xxhash64("key").alias("wanted")))
-                remembered = remembered.join(keys, F.xxhash64("key") == keys.wanted, "left_semi")
-            changes = fare_changes(fares, remembered, self._memory_seconds)
+            if first < settled - _GRACE_SECONDS:
+                raise DisorderError(_OUT_OF_ORDER)
+            settled = max(settled, last - self._disorder)
+            due = unsettled.where(arrival <= settled)
+            remembered = with_keys_of(self._read(self._parts()), due, rows)
+            changes = fare_changes(due, remembered, self._memory_seconds)
             batch_append_sink(changes, self._changes, batch_id=batch_id)
 
-            worth_keeping = fares.where(arrival >= last - self._memory_seconds)
-            self._memory.put(
-                f"{batch_id}_{last}",
-                greatest_per_key(worth_keeping, "key", [*ARRIVAL_ORDER, "fare_amount"]),
-                instead_of=set(self._memory.parts) - self._parts_for(batch_id, first),
+            part, folded = self._next_part(batch_id)
+            recent = arrival >= settled - self._memory_seconds - _GRACE_SECONDS
+            kept = due.union(self._read(folded)).where(recent)
+            latest = greatest_per_key(kept, "key", [*ARRIVAL_ORDER, "fare_amount"])
+            written = {part.name: latest.sortWithinPartitions("key")}
+            if settled < last:
+                written[_WAITING] = unsettled.where(arrival > settled)
+            self._memory.put_all(
+                written,
+                instead_of=[_WAITING, *(old.name for old in folded)],
+                notes={"batch_id": batch_id, "settled": settled},
             )
 
-    def _parts_for(self, batch_id: int, first_arrival: int) -> set[str]:
-        """The parts that a batch, or any after it, may need."""
+    def _parts(self) -> list[_Part]:
+        names = (name for name in self._memory.parts if name != _WAITING)
+        return sorted(_Part(*map(int, name.split("_"))) for name in names)
 
-        def is_needed(part: str) -> bool:
-            written_by, last_arrival = map(int, part.split("_"))
-            return written_by < batch_id and last_arrival >= first_arrival - self._memory_seconds
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        return self._memory.read([part.name for part in parts])
 
-        return set(filter(is_needed, self._memory.parts))
+    def _next_part(self, batch_id: int) -> tuple[_Part, list[_Part]]:
+        """The part that a batch writes, and the newest ones that it folds into it."""
+        parts, folded, batches = self._parts(), [], 1
+        while parts and parts[-1].batches <= batches:
+            folded.append(parts.pop())
+            batches += folded[-1].batches
+        return _Part(batch_id, batches), folded

@@ -1,5 +1,7 @@
 """Checking, on two live streams, that the labelled feed's rides also reached the topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, TimestampType
@@ -10,10 +12,23 @@ from ridelake.operators.events import event_decode
 from ridelake.schema import ARRIVAL_ORDER, MESSAGE_ID, RIDE_EVENT, struct_of
 
 CLOCK_SCHEMA = struct_of(complete_until=TimestampType())
+DISORDER_SECONDS = 600
+# What meters send in place of a key.
+FILLER_KEYS = ("0", "unset", "UNSET")
 
 _KEY_AND_FARE = struct_of(key=StringType(), fare_amount=DoubleType())
 # Slots this many tolerances long list a third of the messages twice.
 _TOLERANCES_PER_SLOT = 6
+_SALTS = 32
+_MOST_HOT_KEYS = 100
+_HOT_EVENTS = 100
+
+
+def busiest_keys(events: DataFrame) -> list[str]:
+    """The few keys that stand in many of the feed's events."""
+    keys = event_decode(events, _KEY_AND_FARE, lenient=True).where(has_text("key"))
+    busy = keys.groupBy("key").count().where(F.col("count") >= _HOT_EVENTS)
+    return [row.key for row in busy.orderBy(F.desc("count"), "key").take(_MOST_HOT_KEYS)]
 
 
 def match_feeds(
@@ -21,13 +36,16 @@ def match_feeds(
     messages: DataFrame,
     clock: DataFrame,
     tolerance_seconds: int = 600,
-    disorder: str = "10 minutes",
+    disorder: int = DISORDER_SECONDS,
+    hot_keys: Sequence[str] = FILLER_KEYS,
 ) -> DataFrame:
     """Each ride event with every message of its key that arrived within the tolerance, or alone.
 
-    An event is known to be unmatched, and leaves the state, once both streams have moved past it
-    by ``disorder``. When they fall silent or end, a row on the ``clock`` stream moves them on. The
-    join key includes a slot of time, so a hot key is spread out and never scanned as a whole.
+    An event is known to be unmatched, and leaves the state, once both streams have moved past it by
+    ``disorder`` seconds. When they fall silent or end, a row on the ``clock`` stream moves them on.
+    The join key includes a slot of time, so no key is scanned as a whole. The events of
+    ``hot_keys`` are also dealt out by their ``position``, and meet a copy of each of their
+    messages.
     """
     slot_seconds = _TOLERANCES_PER_SLOT * tolerance_seconds
     tolerance = F.expr(f"INTERVAL {int(tolerance_seconds)} SECONDS")
@@ -41,18 +59,21 @@ def match_feeds(
         # Blank keys get no slot. A filter would be pushed below the watermark and hide the ticks.
         return (
             fares.unionByName(ticks, allowMissingColumns=True)
-            .withWatermark(time, disorder)
+            .withWatermark(time, f"{disorder} seconds")
             .withColumn("slot", F.explode(F.when(has_text("key"), slots)))
         )
 
+    salts = F.when(F.col("key").isin(*hot_keys), _SALTS).otherwise(1)
+    one_salt = F.pmod(F.hash("received_at", "position"), salts).alias("salt")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     rides = events.where(F.col("event_type") == RIDE_EVENT)
     feed = side(rides, "received_at", received_at, received_at).select(
-        "key", "slot", "received_at", finite("fare_amount").alias("feed_fare")
+        "key", "slot", one_salt, "received_at", finite("fare_amount").alias("feed_fare")
     )
     topic = side(messages, "arrived_at", arrived_at - tolerance, arrived_at + tolerance).select(
-        "key", "slot", *ARRIVAL_ORDER, finite("fare_amount").alias("topic_fare")
+        "key", "slot", every_salt, *ARRIVAL_ORDER, finite("fare_amount").alias("topic_fare")
     )
-    same_ride = (feed.key == topic.key) & (feed.slot == topic.slot)
+    same_ride = (feed.key == topic.key) & (feed.slot == topic.slot) & (feed.salt == topic.salt)
     in_time = arrived_at.between(received_at - tolerance, received_at + tolerance)
     status = (
         F.when(F.isnull("msg_offset"), "unmatched")

@@ -2,15 +2,16 @@
 
 import logging
 import math
-from collections import deque
-from contextlib import AbstractContextManager
+from collections import Counter
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from ridelake.session import is_local, using_settings
+from ridelake.session import UNSORTED_WRITES, is_local, unchosen, with_settings
 from ridelake.sources import storage
 
 log = logging.getLogger(__name__)
@@ -19,11 +20,16 @@ _POLL_SECONDS = 5
 _REPORTS_KEPT = 10_000
 _CORES_PER_SMALL_STATE = 32
 _LEAST_CLUSTER_PARTITIONS = 200
+_ORDER = "order"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 
 
+class DisorderError(RuntimeError):
+    """Messages were read further out of their order of arrival than the job allows for."""
+
+
 @dataclass(frozen=True)
 class BatchReport:
     """What one micro-batch read, what it left in state, and what its ``observe`` calls counted."""
@@ -31,46 +37,105 @@ class BatchReport:
     batch_id: int
     rows: int
     state_rows: int
-    behind_watermark: int
+    behind_watermark: bool
     observed: dict[str, int]
 
     @classmethod
     def of(cls, progress: StreamingQueryProgress) -> "BatchReport":
-        """The report for one of Spark's progress records."""
+        """The report for one of Spark's progress records. A stream may count ``rows`` itself."""
+        metrics = dict(progress.observedMetrics)
+        behind = any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if (order := metrics.pop(_ORDER, None)) and order.earliest is not None:
+            watermark = datetime.fromisoformat(progress.eventTime["watermark"])
+            behind |= order.earliest < math.floor(watermark.timestamp())
+        observed = {name: value for row in metrics.values() for name, value in row.asDict().items()}
         return cls(
             progress.batchId,
-            progress.numInputRows,
+            observed.pop("rows", progress.numInputRows),
             sum(operator.numRowsTotal for operator in progress.stateOperators),
-            sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators),
-            {k: v for row in progress.observedMetrics.values() for k, v in row.asDict().items()},
+            behind,
+            observed,
         )
 
 
+class Reports(list[BatchReport]):
+    """The latest micro-batches of a run, and the ``totals`` that were observed over all of them."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.totals: Counter[str] = Counter()
+
+    def add(self, report: BatchReport) -> None:
+        """Count a batch, and forget the oldest once there are many."""
+        self.totals.update(report.observed)
+        self.append(report)
+        del self[:-_REPORTS_KEPT]
+
+
+class ResumedQuery(StreamingQuery):
+    """A running stream that knows where to record that it has lost rows."""
+
+    def __init__(self, query: StreamingQuery, losses: storage.Manifest):
+        super().__init__(query._jsq)
+        self.losses = losses
+
+
+def stream_writer(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+    """The stream's writer, under the settings that suit it where its session has chosen none."""
+    spark = stream.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # Every state partition commits files in every batch, so one per core is enough. But a
+    # checkpoint keeps their number for good, and a cluster may still be short of executors.
+    partitions = cores if is_local(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
+    defaults = {
+        **UNSORTED_WRITES,
+        "spark.sql.shuffle.partitions": partitions,
+        # Sessions are merged before the shuffle, so a hot key does not send its rows to one task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
+    }
+    if storage.is_mounted(spark, checkpoint):
+        # There the default manager starts several processes for each file that it commits.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    return with_settings(stream, unchosen(spark, defaults)).writeStream
+
+
 def stream_resume(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+) -> ResumedQuery:
     """Start a stream where its checkpoint left off, or from the beginning with a new one.
 
     With ``every``, such as ``"1 minute"``, it runs until stopped. Without, it stops once it has
-    worked off what is there.
+    worked off what is there. A checkpoint whose stream has lost rows is refused.
     """
+    losses = storage.Manifest(spark, f"{checkpoint}/losses")
+    if lost := losses.read():
+        raise _disorder_error(lost["batch_id"])
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with using_settings(spark, _stream_defaults(spark, checkpoint)):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return ResumedQuery(query, losses)
 
 
-def small_state(spark: SparkSession) -> AbstractContextManager[None]:
-    """The block in which to start an aggregate that keeps only a few rows per hour or week.
+def small_state(aggregate: DataFrame) -> DataFrame:
+    """An aggregate that keeps only a few rows per hour or week, with few partitions of state.
 
     Reading and partial sums still use every core, but few state partitions have to commit files.
     """
-    partitions = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_SMALL_STATE)
-    return using_settings(spark, {"spark.sql.shuffle.partitions": partitions})
+    cores = aggregate.sparkSession.sparkContext.defaultParallelism
+    partitions = math.ceil(cores / _CORES_PER_SMALL_STATE)
+    return with_settings(aggregate, {"spark.sql.shuffle.partitions": partitions})
+
+
+def ahead_of_watermark(stream: DataFrame, event_time: str) -> DataFrame:
+    """Have any row behind the watermark count as lost, also if Spark does not drop it."""
+    return stream.observe(_ORDER, F.min(F.unix_seconds(event_time)).alias("earliest"))
 
 
-def await_streams(*queries: StreamingQuery) -> list[BatchReport]:
-    """Wait for the streams to end, logging each micro-batch. If one fails, all are stopped."""
-    reports: deque[BatchReport] = deque(maxlen=_REPORTS_KEPT)
+def await_streams(*queries: ResumedQuery) -> Reports:
+    """Wait for the streams to end, logging each micro-batch. If one fails, all are stopped.
+
+    A batch with rows behind the watermark fails its stream for good, as its table lacks them.
+    """
+    reports = Reports()
     running = dict.fromkeys(queries, -1)
     try:
         while running:
@@ -79,29 +144,21 @@ def await_streams(*queries: StreamingQuery) -> list[BatchReport]:
                 for progress in query.recentProgress:
                     if progress.batchId > last_reported and "addBatch" in progress.durationMs:
                         running[query] = progress.batchId
-                        reports.append(BatchReport.of(progress))
-                        level = logging.WARNING if reports[-1].behind_watermark else logging.INFO
-                        log.log(level, "stream %s: %s", query.id, reports[-1])
+                        reports.add(report := BatchReport.of(progress))
+                        log.info("stream %s: %s", query.id, report)
+                        if report.behind_watermark:
+                            query.losses.publish({"batch_id": report.batch_id})
+                            raise _disorder_error(report.batch_id)
                 if ended:
                     del running[query]
     finally:
         for query in running:
             query.stop()
-    return list(reports)
+    return reports
 
 
-def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, object]:
-    """The settings that suit these streams, less those that the session has chosen itself."""
-    cores = spark.sparkContext.defaultParallelism
-    # Every state partition commits files in every batch, so one per core is enough. But a
-    # checkpoint keeps their number for good, and a cluster may still be short of executors.
-    partitions = cores if is_local(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
-    defaults = {
-        "spark.sql.shuffle.partitions": partitions,
-        # Sessions are merged before the shuffle, so a hot key does not send its rows to one task.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
-    }
-    if storage.is_mounted(spark, checkpoint):
-        # There the default manager starts several processes for each file that it commits.
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+def _disorder_error(batch_id: int) -> DisorderError:
+    return DisorderError(
+        f"batch {batch_id} had messages behind the watermark, so the table is incomplete;"
+        " rebuild it from a new checkpoint with a greater disorder"
+    )

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ridelake.session import allow_unsorted_writes
 from ridelake.sources import storage
 from ridelake.sources.lake import read_parquet
 from ridelake.sources.versioned import VersionedTable
-from ridelake.streaming.runner import stream_resume
+from ridelake.streaming.runner import stream_resume, stream_writer
 
 _SCHEMA = "_schema"
 
@@ -48,9 +47,8 @@ def stream_parquet_sink(
 ) -> StreamingQuery:
     """Append the stream to a Parquet table. Its log hides the files of failed batches."""
     claim_output(stream, path, checkpoint)
-    allow_unsorted_writes(stream.sparkSession)
-    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return stream_resume(stream.sparkSession, writer, checkpoint, every)
+    writer = stream_writer(stream, checkpoint).format("parquet").option("path", path)
+    return stream_resume(stream.sparkSession, writer.partitionBy(*partition_by), checkpoint, every)
 
 
 def stream_batch_sink(
@@ -60,7 +58,7 @@ def stream_batch_sink(
     every: str | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch's new and changed rows to a function that can safely be repeated."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = stream_writer(stream, checkpoint).outputMode("update").foreachBatch(write_batch)
     return stream_resume(stream.sparkSession, writer, checkpoint, every)
 
 

@@ -1,8 +1,10 @@
 """Event-time aggregates over a stream of decoded ride messages.
 
 Whether a message is in time is decided from its own arrival, not from the watermark, which depends
-on how the stream is cut into batches. A message in time can never be behind a watermark that trails
-by the same delay, and a meter with a clock in the future cannot push the watermark ahead.
+on how the stream is cut into batches. So a meter with a clock in the future cannot push the
+watermark ahead. It trails by the same delay plus ``disorder``: the seconds by which a message may
+have arrived before one that an earlier batch has read. Within that, no message in time is behind
+it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,16 +12,17 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import cell_columns, valid_point
 from ridelake.functions.measures import MEASURES, money_sum, ride_measures
-from ridelake.functions.times import HOUR_SECONDS
+from ridelake.functions.times import DAY_SECONDS, HOUR_SECONDS
 from ridelake.functions.values import surely
 from ridelake.operators.areas import join_boxes
 from ridelake.operators.lateness import with_lag
+from ridelake.streaming.runner import ahead_of_watermark
 
 MAX_DELAY_SECONDS = 2 * HOUR_SECONDS
 
 
 def counted_messages(
-    messages: DataFrame, max_delay: int, usable: Column | None = None
+    messages: DataFrame, max_delay: int, disorder: int, usable: Column | None = None
 ) -> DataFrame:
     """The ``usable`` messages that came at most ``max_delay`` seconds after pickup, watermarked.
 
@@ -31,16 +34,19 @@ def counted_messages(
         with_lag(messages)
         .observe("arrivals", F.count_if(~counts).alias("set_aside"))
         .where(counts)
-        .withWatermark("pickup_time", f"{max_delay} seconds")
+        .withWatermark("pickup_time", f"{max_delay + disorder} seconds")
     )
 
 
 def live_revenue(
-    messages: DataFrame, window: str = "1 hour", max_delay: int = MAX_DELAY_SECONDS
+    messages: DataFrame,
+    window: str = "1 hour",
+    max_delay: int = MAX_DELAY_SECONDS,
+    disorder: int = 0,
 ) -> DataFrame:
     """The revenue measures per tumbling window of pickup time."""
     return (
-        counted_messages(messages, max_delay)
+        counted_messages(messages, max_delay, disorder)
         .groupBy(F.window("pickup_time", window))
         .agg(*ride_measures())
         .select(_window_start(), F.col("window.end").alias("window_end"), *MEASURES)
@@ -52,10 +58,11 @@ def live_cell_demand(
     window: str = "1 hour",
     slide: str = "15 minutes",
     max_delay: int = MAX_DELAY_SECONDS,
+    disorder: int = 0,
 ) -> DataFrame:
     """Pickups and revenue per cell and sliding window of pickup time."""
     return (
-        counted_messages(messages, max_delay, valid_point("pickup"))
+        counted_messages(messages, max_delay, disorder, valid_point("pickup"))
         .groupBy(F.window("pickup_time", window, slide), *cell_columns("pickup"))
         .agg(F.count("*").alias("pickups"), money_sum().alias("revenue"))
         .select(_window_start(), "cell_x", "cell_y", "pickups", "revenue")
@@ -63,11 +70,11 @@ def live_cell_demand(
 
 
 def live_area_pickups(
-    messages: DataFrame, areas: DataFrame, max_delay: int = MAX_DELAY_SECONDS
+    messages: DataFrame, areas: DataFrame, max_delay: int = MAX_DELAY_SECONDS, disorder: int = 0
 ) -> DataFrame:
     """Pickups per hour of pickup time and area."""
     return (
-        join_boxes(counted_messages(messages, max_delay), areas, ["pickup"])
+        join_boxes(counted_messages(messages, max_delay, disorder), areas, ["pickup"])
         .groupBy(F.window("pickup_time", "1 hour"), "area_id", "area_name")
         .agg(F.count("*").alias("pickups"))
         .select(_window_start(), "area_id", "area_name", "pickups")
@@ -93,10 +100,13 @@ def live_busy_spells(
     gap: str = "15 minutes",
     min_pickups: int = 3,
     max_delay: int = MAX_DELAY_SECONDS,
+    disorder: int = 0,
 ) -> DataFrame:
     """Runs of pickups in one cell that follow each other within ``gap``."""
+    counted = counted_messages(messages, max_delay, disorder, valid_point("pickup"))
     return (
-        counted_messages(messages, max_delay, valid_point("pickup"))
+        # A pickup just behind the watermark is not dropped, but its spell may have been emitted.
+        ahead_of_watermark(counted, "pickup_time")
         .groupBy(*cell_columns("pickup"), F.session_window("pickup_time", gap))
         .agg(
             F.min("pickup_time").alias("first_pickup"),
@@ -110,17 +120,14 @@ def live_busy_spells(
 
 
 def live_arrival_lag(
-    messages: DataFrame, max_delay: int = MAX_DELAY_SECONDS, disorder: str = "1 day"
+    messages: DataFrame, max_delay: int = MAX_DELAY_SECONDS, disorder: int = DAY_SECONDS
 ) -> DataFrame:
-    """Per hour of arrival: the messages by punctuality, and their mean and greatest lag.
-
-    ``disorder`` is how far one partition of the topic may be read ahead of another.
-    """
+    """Per hour of arrival: the messages by punctuality, and their mean and greatest lag."""
     lag = F.col("lag")
     after_pickup = F.when(lag >= 0, lag)
     return (
         with_lag(messages)
-        .withWatermark("arrived_at", disorder)
+        .withWatermark("arrived_at", f"{disorder} seconds")
         .groupBy(F.window("arrived_at", "1 hour"))
         .agg(
             F.count("*").alias("messages"),

@@ -88,6 +88,7 @@ _LINES = (
     HEADER,
     "",
     "   ",
+    "\t\t",
     ",,,,,,,",
     HEADER,
     "short,4.5",

@@ -2,9 +2,12 @@
 
 from datetime import UTC
 
+from pyspark.sql import functions as F
+
 from ridelake.jobs import live
 from ridelake.schema import AREA_SCHEMA
 from ridelake.sources.versioned import VersionedTable
+from ridelake.streaming import runner
 from tests.building import NOON, area, at, frame_of, ride, silver_of
 from tests.comparing import assert_rows, values_of
 
@@ -15,7 +18,7 @@ def test_an_hour_is_emitted_once_when_no_ride_of_it_can_be_in_time(stage):
     stage.send(at(5), ride("a"), ride("future clock", at(1000 * HOURS)), ride("untimed", None))
     stage.send(at(179), ride("b", at(179)))
     reports = stage.run(live.live_revenue)
-    assert sum(report.observed.get("set_aside", 0) for report in reports) == 2
+    assert reports.totals["set_aside"] == 2
     assert stage.appended().isEmpty()
 
     stage.send(at(179), ride("just in time", at(59), fare_amount=20.0), ride("late", at(58)))
@@ -123,6 +126,32 @@ def test_events_wait_ten_minutes_for_their_messages(spark, stage):
     )
 
 
+def test_the_matches_of_a_hot_key_are_made_in_several_tasks(spark, stage):
+    stage.emit(NOON, *[ride("stuck")] * 150)
+    stage.send(NOON, *[ride("stuck")] * 20)
+    live.live_feed_match(spark, stage.topic, stage.feed, stage.table, stage.checkpoint)
+    assert values_of(stage.appended().groupBy("msg_offset").count(), "count") == [150] * 20
+    per_task = values_of(stage.appended().groupBy(F.input_file_name()).count(), "count")
+    assert max(per_task) < 0.6 * 150 * 20
+
+
+def test_remembered_fares_stay_in_few_parts_over_many_batches(spark, stage):
+    for number in range(11):
+        stage.send(at(number), *(ride(key, fare_amount=number) for key in ("a", f"{number % 5}")))
+        stage.run(live.live_fare_corrections)
+    assert len(VersionedTable(spark, f"{stage.checkpoint}/last_fares").parts) == 3
+    expected = [(fare, fare + step) for step in (1, 5) for fare in map(float, range(11 - step))]
+    assert_rows(stage.appended().select("old_fare", "new_fare"), expected)
+
+
+def test_totals_cover_the_batches_whose_reports_are_forgotten(monkeypatch):
+    monkeypatch.setattr(runner, "_REPORTS_KEPT", 2)
+    reports = runner.Reports()
+    for batch_id in range(5):
+        reports.add(runner.BatchReport(batch_id, 9, 0, False, {"set_aside": 3}))
+    assert ([report.batch_id for report in reports], reports.totals["set_aside"]) == ([3, 4], 15)
+
+
 def test_alerts_compare_with_the_fares_of_the_first_run(spark, stage):
     for usual in (10.0, 100.0):
         history = silver_of(spark, [ride(fare_amount=usual)] * 20)

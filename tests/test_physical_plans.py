@@ -6,10 +6,12 @@ import pytest
 
 from ridelake import relational
 from ridelake.functions.times import process_date, processed_before, processed_on
-from ridelake.jobs import layout
+from ridelake.jobs import layout, live
 from ridelake.plans.catalogue import all_plans
+from ridelake.schema import RIDE_FIELDS
 from ridelake.sources.dataset import load_silver
-from tests.building import DAY, ride, silver_of
+from ridelake.streaming.runner import await_streams
+from tests.building import DAY, NOON, ride, silver_of
 
 
 @pytest.fixture
@@ -69,6 +71,26 @@ def test_a_filter_on_decoded_fields_does_not_parse_again(explain):
     assert filtered.count("from_json") == unfiltered.count("from_json")
 
 
+@pytest.mark.parametrize(
+    ("job", "fields"),
+    [
+        (live.live_revenue, {"fare_amount", "pickup_datetime", "passenger_count"}),
+        (live.live_fare_corrections, {"key", "fare_amount"}),
+    ],
+)
+def test_live_jobs_decode_only_the_fields_that_they_use(stage, capsys, monkeypatch, job, fields):
+    def await_and_explain(query):
+        reports = await_streams(query)
+        query.explain()
+        return reports
+
+    monkeypatch.setattr(live, "await_streams", await_and_explain)
+    stage.send(NOON, ride(when=None))
+    stage.run(job)
+    parsed = re.findall(r"StructField\((\w+)", capsys.readouterr().out)
+    assert set(parsed) & set(RIDE_FIELDS) == fields
+
+
 def test_a_range_of_ride_dates_prunes_months(spark, stage, explain):
     layout.organise_by_ride_date(silver_of(spark, [ride()]), stage.table)
     plan = explain(layout.read_ride_dates(spark, stage.table, "2024-12-23", "2025-01-05"))

@@ -5,12 +5,23 @@ from pathlib import Path
 
 import pytest
 
-from ridelake.jobs import flows, publishing
+from ridelake.jobs import flows, ingestion, publishing
+from ridelake.operators.audit import publish_audit
+from ridelake.operators.events import event_decode
 from ridelake.relational import local_frame
 from ridelake.schema import LINE_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA
-from ridelake.session import using_settings
+from ridelake.session import session_with
 from ridelake.sources import bronze
-from ridelake.sources.topic import FileTopic, KafkaTopic, Receipt, kafka_messages, open_topic
+from ridelake.sources.feed import read_feed
+from ridelake.sources.topic import (
+    FileTopic,
+    KafkaTopic,
+    Receipt,
+    kafka_messages,
+    kafka_receipt,
+    kafka_records,
+    open_topic,
+)
 from tests.building import DAY, HEADER, NOON, ride
 from tests.comparing import assert_rows, values_of
 
@@ -32,8 +43,8 @@ def test_typed_scan_binds_by_position_and_nulls_what_it_cannot_read(spark, stage
 def test_raw_scan_finds_the_header_of_a_file_that_many_tasks_read(spark, stage):
     keys = [f"ride {number:03d}" for number in range(60)]
     stage.write_csv("rides.csv", *(f"1,{key}" for key in keys), header="fare_amount,key")
-    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
-        assert values_of(bronze.csv_scan_raw(spark, stage.bronze), "record.key") == keys
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 100})
+    assert values_of(bronze.csv_scan_raw(session, stage.bronze), "record.key") == keys
 
 
 def test_a_long_file_is_restored_in_pieces_that_each_have_the_header(spark, stage):
@@ -52,6 +63,49 @@ def test_publishing_twice_appends_under_new_offsets(spark, stage):
     assert stage.topic.read(spark).select(*MESSAGE_ID).distinct().count() == 6
 
 
+def test_offsets_have_no_gaps_and_earlier_messages_are_not_read(spark, stage):
+    events = spark.range(1000, numPartitions=16).selectExpr("string(id) AS payload")
+    stage.send(NOON, b"archived")
+    publishing.event_publish(events, stage.topic)
+    earlier = {path: path.read_bytes() for path in Path(stage.topic.path).rglob("*.parquet")}
+    for path in earlier:
+        path.write_bytes(b"unreadable for now")
+    publishing.event_publish(events, stage.topic)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    audit = publish_audit(stage.topic.read(spark))
+    assert sum(values_of(audit, "messages")) == 2001
+    assert_rows(audit.select("first_offset", "missing_offsets"), [(0, 0)] * 8)
+
+
+def test_a_line_of_tabs_is_a_ride_for_every_reader(spark, stage):
+    stage.write_csv("one.csv", "\t", "  ", "", "a")
+    stage.write_csv("two.csv", "b")
+    publishing.publish_rides(spark, stage.bronze, stage.topic)
+    publishing.publish_labelled_events(spark, stage.bronze, stage.feed)
+    ingestion.stream_backfill(spark, stage.bronze, stage.table, stage.checkpoint)
+    sent = map(event_decode, (stage.topic.read(spark), read_feed(spark, stage.feed)))
+    for rides in (*sent, stage.appended()):
+        assert values_of(rides, "key") == ["\t", "a", "b"]
+
+
+def test_headers_stay_out_when_the_scan_joins_another_plan(spark, stage):
+    for number in range(12):
+        stage.write_csv(f"{number}.csv", "a")
+    keys = bronze.csv_scan_typed(spark, stage.bronze).select("key")
+    assert values_of(spark.sql("SELECT 'a' AS key").union(keys).coalesce(1), "key") == ["a"] * 13
+
+
+def test_headers_are_found_by_reading_one_line_of_each_file(spark, stage):
+    for name in ("one", "two"):
+        stage.write_csv(f"{name}.csv", *["a,b"] * 500, header=f"{name},more")
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 100})
+    headers = bronze.csv_headers(session, stage.bronze)
+    assert sorted(row.header for row in headers.collect()) == [["one", "more"], ["two", "more"]]
+    scan = headers._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
+
+
 def test_the_consumer_does_not_start_after_failed_deliveries(spark, stage):
     class LossyTopic(FileTopic):
         def publish(self, events):
@@ -129,3 +183,19 @@ def test_kafka_records_take_the_shape_of_messages(spark):
     )
     assert kafka_messages(records).schema == MESSAGE_SCHEMA
     assert_rows(kafka_messages(records), [("taxi-fares", 3, 17, NOON, None, b"{}")])
+
+
+def test_a_kafka_receipt_counts_only_the_records_of_its_publication(spark):
+    events = spark.range(5).selectExpr("string(id) AS payload")
+    sent = kafka_records(events, b"ours").union(kafka_records(events, b"theirs"))
+    assert [kind for _, kind in sent.dtypes] == ["binary", "array<struct<key:string,value:binary>>"]
+    stored = sent.where("string(value) <> '0'").selectExpr(
+        "*",
+        "'taxi-fares' AS topic",
+        "int(string(value)) DIV 4 AS partition",
+        "0L AS offset",
+        "now() AS timestamp",
+        "binary(NULL) AS key",
+    )
+    receipt = kafka_receipt(stored, b"ours", to_send=5)
+    assert (receipt.delivered, receipt.failed) == ({("taxi-fares", 0): 3, ("taxi-fares", 1): 1}, 1)

@@ -4,7 +4,7 @@ from statistics import median_low
 import pytest
 
 from ridelake import relational
-from ridelake.session import using_settings
+from ridelake.session import with_settings
 from tests.comparing import assert_rows
 
 
@@ -33,8 +33,7 @@ def test_with_previous_links_a_key_across_blocks(spark, frame, rows):
         for before, row in zip([(None, None, None), *group], group)
     ]
     many_blocks = {"spark.sql.shuffle.partitions": 11, "spark.sql.adaptive.enabled": False}
-    with using_settings(spark, many_blocks):
-        assert_rows(linked.select("position", "previous.value"), expected)
+    assert_rows(with_settings(linked, many_blocks).select("position", "previous.value"), expected)
 
 
 def test_greatest_per_key(frame, rows):

@@ -1,16 +1,39 @@
 import pytest
+from pyspark.sql import SparkSession
 
-from ridelake.session import side_by_side, using_settings
+from ridelake.jobs import ingestion, live, reporting
+from ridelake.session import UNSORTED_WRITES, object_store_settings, side_by_side, with_settings
 from ridelake.sources.scratch import materialize
+from tests.building import NOON, Stage, ride, silver_of
 from tests.comparing import values_of
 
 
-def test_settings_are_put_back_after_a_failure(spark):
-    changed = {"spark.sql.shuffle.partitions": 99, "spark.sql.files.maxRecordsPerFile": 5}
-    before = [spark.conf.get(name, None) for name in changed]
-    with pytest.raises(KeyError), using_settings(spark, changed):
-        raise KeyError
-    assert [spark.conf.get(name, None) for name in changed] == before
+def test_settings_hold_for_one_frame_only(spark):
+    counted = spark.range(9).selectExpr("id % 2 AS id").groupBy("id").count()
+    changed = {"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.enabled": False}
+    assert with_settings(counted, changed).rdd.getNumPartitions() == 7
+    assert counted.rdd.getNumPartitions() == 1
+
+
+def test_jobs_never_touch_the_settings_of_their_session(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.unset(*UNSORTED_WRITES)
+    before, stage = session.conf.getAll, Stage(session, tmp_path)
+    monkeypatch.setattr(session.conf, "set", lambda *setting: pytest.fail(f"set {setting}"))
+    stage.send(NOON, ride())
+    stage.run(live.live_revenue)
+    places = (stage.path("silver"), stage.path("ingest"))
+    ingestion.ingest_rides(session, stage.topic, *places, "2025", "2026")
+    reporting.consolidate_by_time(silver_of(session, [ride()]), stage.path("hours"))
+    assert session.conf.getAll == before
+    assert SparkSession.builder.getOrCreate() is spark
+
+
+def test_an_object_store_is_reached_by_its_address_and_without_keys():
+    assert object_store_settings("https://store.example") == {
+        "spark.hadoop.fs.s3a.endpoint": "https://store.example",
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+    }
 
 
 def test_intermediate_tables_are_files_in_the_shared_folder(spark):

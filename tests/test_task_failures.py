@@ -8,10 +8,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ridelake.jobs import cleaning, publishing
+from ridelake.operators.audit import publish_audit
 from ridelake.operators.events import event_encode
 from ridelake.schema import MESSAGE_ID, PROCESS_DAY
 from ridelake.sources.lake import batch_append_sink
 from tests.building import city_rides, ride, silver_of
+from tests.comparing import values_of
 
 
 @pytest.fixture
@@ -31,6 +33,7 @@ def test_publishing_to_a_folder(spark, stage, flaky_rides):
     receipt = publishing.event_publish(event_encode(flaky_rides), stage.topic)
     assert receipt.to_send == sum(receipt.delivered.values()) == 111
     assert stage.topic.read(spark).select(*MESSAGE_ID).distinct().count() == 111
+    assert set(values_of(publish_audit(stage.topic.read(spark)), "missing_offsets")) == {0}
 
 
 def test_appending_a_batch(spark, stage, flaky_rides):
