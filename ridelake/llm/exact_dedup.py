@@ -18,7 +18,7 @@ from ridelake.llm.skew import spread_join, with_group_totals
 from ridelake.llm.tables import Table, Workspace, lasting_table
 from ridelake.session import session_with
 from ridelake.sources import storage
-from ridelake.streaming.runner import await_streams, stream_resume
+from ridelake.streaming.runner import await_streams, stream_resume, stream_writer
 
 _STORE = "spark.sql.streaming.stateStore"
 _DISK_BACKED_STATE = {
@@ -84,7 +84,7 @@ class StreamingDeduplicator:
         reader = spark.readStream.schema(self._schema).options(**limit)
         documents = reader.parquet(_streamable(spark, self._source))
         digests = documents.select(self._digest, self._doc_id, self._locator)
-        landing = digests.writeStream.format("parquet").option("path", landed)
+        landing = stream_writer(digests, self._folder).format("parquet").option("path", landed)
         await_streams(stream_resume(spark, landing, f"{self._folder}/reading"))
 
         arrivals = spark.readStream.schema(_ARRIVAL_SCHEMA).options(**limit).parquet(landed)
@@ -93,7 +93,7 @@ class StreamingDeduplicator:
         state = arrivals.select("digest", entry.alias("first")).groupBy("digest")
         updates = state.agg(F.min("first").alias("first"))
         both = updates.unionByName(arrivals, allowMissingColumns=True)
-        judging = both.writeStream.outputMode("update").foreachBatch(self._judge)
+        judging = stream_writer(both, self._folder).outputMode("update").foreachBatch(self._judge)
         await_streams(stream_resume(spark, judging, f"{self._folder}/state"))
 
     def verdicts(self) -> DataFrame:
