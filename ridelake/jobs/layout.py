@@ -2,28 +2,33 @@
 
 import logging
 import uuid
-from collections import defaultdict
 from datetime import date
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from ridelake.functions.measures import money_sum
 from ridelake.functions.times import month_label, process_date, ride_date
 from ridelake.jobs.reporting import IntegrityError
-from ridelake.operators.filters import parse_date_range
+from ridelake.operators.filters import parse_date_range, processing_date_stamp
 from ridelake.relational import broadcast_if_small, local_frame
 from ridelake.schema import PROCESS_DAY, RIDE_FIELDS, SILVER_SCHEMA, struct_of
-from ridelake.sources.lake import read_parquet, store, write_unshuffled
+from ridelake.session import side_by_side
+from ridelake.sources import storage
+from ridelake.sources.lake import read_parquet, store, write_table, write_unshuffled
 from ridelake.sources.silver import (
-    compacted_root,
+    Compaction,
+    compacted_folder,
     compaction_manifest,
+    compactions,
     day_of_file,
+    file_name,
     read_silver,
-    relative_file,
+    replaced_files,
+    replaced_folder,
 )
 
 log = logging.getLogger(__name__)
@@ -45,30 +50,33 @@ def compact_silver(
 ) -> dict[date, tuple[int, int]]:
     """Rewrite each fragmented day into files of about ``file_bytes``; compact days are not read.
 
-    The new files take over in one step, and only after their rows have been counted. Files that a
-    consumer adds meanwhile stay in the table. Returns each day's file counts before and after.
+    A day's new files take over in one step, and only after their rows have been counted. Files that
+    a consumer adds meanwhile stay in the table. Returns each day's file counts before and after.
     """
-    if not read_silver(spark, silver).inputFiles():
+    if storage.input_files(read_silver(spark, silver)).isEmpty():
         return {}
-    manifest = compaction_manifest(spark, silver)
-    entries = manifest.read()
     rides = read_silver(spark, silver, schema=None, with_file=True)
-    before = after = _files_by_day(rides)
-    due = _fragmented_days(rides, before, file_bytes)
+    days = _files_by_day(rides)
+    before = after = {day: files for day, files, _ in days}
+    changed = {day: files for day, files, landed in days if landed and files > 1}
+    due = _fragmented_days(rides, changed, file_bytes)
     if due:
         run = f"r{uuid.uuid4().hex}"
-        written = _rewrite(rides, due, f"{compacted_root(silver)}/run={run}")
+        written = _rewrite(rides, due, compacted_folder(silver, run))
         stored = dict(written.groupBy(process_date()).count().collect())
         if stored != {day: target.rows for day, target in due.items()}:
             raise IntegrityError(f"the compacted files do not hold the rows of {silver}")
-        for day in due:
-            landed = [relative_file(path) for path in before[day] if not _is_compacted(path)]
-            earlier = entries.get(day.isoformat(), {}).get("replaces", [])
-            entries[day.isoformat()] = {"run": run, "replaces": earlier + landed}
-        manifest.publish(entries)
-        after = before | _files_by_day(written)
+        _list_replaced(rides, silver, list(due), run)
+        after = before | {day: files for day, files, _ in _files_by_day(written)}
+
+        def take_over(day: date) -> None:
+            manifest = compaction_manifest(spark, silver, day)
+            manifest.read()
+            manifest.publish(Compaction(run, after[day])._asdict())
+
+        side_by_side(spark, take_over, due)
     log.info("compacted %d of %d days", len(due), len(before))
-    return {day: (len(before[day]), len(after[day])) for day in before}
+    return {day: (before[day], after[day]) for day in before}
 
 
 def compaction_report(
@@ -118,33 +126,43 @@ def read_ride_dates(spark: SparkSession, table: str, start: str, end: str) -> Da
     )
 
 
-def _is_compacted(path: str) -> bool:
-    return compacted_root("") in path
+def _is_landed() -> Column:
+    return ~F.col("uri").contains(compacted_folder("", ""))
+
 
+def _files_by_day(rides: DataFrame) -> list[tuple[date, int, int]]:
+    """Each day with its number of files, and how many of those have not been compacted."""
+    by_day = storage.input_files(rides).groupBy(day_of_file(file_name("uri")))
+    return by_day.agg(F.count("*"), F.count_if(_is_landed())).collect()
 
-def _files_by_day(rides: DataFrame) -> dict[date, list[str]]:
-    days = defaultdict(list)
-    for path in rides.inputFiles():
-        days[day_of_file(path)].append(path)
-    return dict(days)
+
+def _list_replaced(rides: DataFrame, silver: str, days: list[date], run: str) -> None:
+    """Write the names of the files that a run replaces, with those replaced by earlier runs."""
+    spark = rides.sparkSession
+    earlier = {day: done for day, done in compactions(spark, silver).items() if day in days}
+    names = (
+        storage.input_files(rides)
+        .where(_is_landed())
+        .select(file_name("uri"))
+        .union(replaced_files(spark, silver, earlier))
+    )
+    by_day = processing_date_stamp(names, day_of_file("name")).where(process_date().isin(days))
+    write_table(by_day, replaced_folder(silver, run), PROCESS_DAY)
 
 
 def _fragmented_days(
-    rides: DataFrame, files: dict[date, list[str]], file_bytes: int
+    rides: DataFrame, files: dict[date, int], file_bytes: int
 ) -> dict[date, _Target]:
-    """The days that have new files and would fit in fewer. Only those with new files are opened."""
-    changed = [
-        day for day, paths in files.items() if len(paths) > 1 and not all(map(_is_compacted, paths))
-    ]
+    """Of the days with these numbers of files, those that fit in fewer. No others are opened."""
     sizes = (
-        rides.where(process_date().isin(changed))
+        rides.where(process_date().isin(list(files)))
         .groupBy(process_date().alias("day"), "file.file_name", "file.file_size")
         .count()
         .groupBy("day")
         .agg(F.ceil(F.sum("file_size") / file_bytes), F.sum("count"))
     )
     targets = {day: _Target(needed, rows) for day, needed, rows in sizes.collect()}
-    return {day: target for day, target in targets.items() if target.files < len(files[day])}
+    return {day: target for day, target in targets.items() if target.files < files[day]}
 
 
 def _rewrite(rides: DataFrame, due: dict[date, _Target], folder: str) -> DataFrame:

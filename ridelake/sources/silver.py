@@ -1,48 +1,78 @@
 """Reading silver: rides partitioned by processing day, some days perhaps compacted.
 
-Compaction leaves the landed files where they are. It writes large files under ``_compaction`` and
-publishes a manifest that says which landed files they replace. A plain Parquet read skips that
-folder and sees the landed files; the functions here see the same rows in fewer files. Once all
-readers use them, a retention policy may expire the ``superseded_files``.
+Compaction leaves the landed files where they are. It writes large files under ``_compaction``, with
+a Parquet list of the landed files that they replace, and names both in that day's own manifest. A
+plain Parquet read skips that folder and sees the landed files; the functions here see the same rows
+in fewer files. Once all readers use them, a retention policy may expire the ``superseded_files``.
 """
 
 from datetime import date
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ridelake.functions.times import process_date
-from ridelake.schema import PROCESS_DAY, SILVER_SCHEMA
+from ridelake.schema import PROCESS_DAY, SILVER_SCHEMA, struct_of
 from ridelake.sources import storage
 from ridelake.sources.lake import day_folder, empty_frame, read_parquet
 
+_FILE_LIST = struct_of(name=StringType())
 
-def compaction_manifest(spark: SparkSession, table: str) -> storage.Manifest:
-    """Maps each compacted day to the ``run`` that wrote it and the files it ``replaces``."""
-    return storage.Manifest(spark, f"{table}/_compaction/manifest")
 
+class Compaction(NamedTuple):
+    """The run that last compacted a day, and the number of files that it left."""
 
-def compacted_root(table: str) -> str:
-    """The folder that holds one ``run=<id>`` folder per compaction."""
-    return f"{table}/_compaction/data"
+    run: str
+    files: int
 
 
-def relative_file(uri: str) -> str:
+def compaction_manifest(spark: SparkSession, table: str, day: date) -> storage.Manifest:
+    """Where one day's ``Compaction`` is recorded."""
+    return storage.Manifest(spark, f"{table}/_compaction/days/{day}")
+
+
+def compactions(spark: SparkSession, table: str, day: date | None = None) -> dict[date, Compaction]:
+    """All compacted days; or the given one, if it is, from its own manifest alone."""
+    names = [str(day)] if day else storage.list_names(spark, f"{table}/_compaction/days")
+    days = map(date.fromisoformat, names)
+    entries = {each: compaction_manifest(spark, table, each).read() for each in days}
+    return {each: Compaction(**entry) for each, entry in entries.items() if entry}
+
+
+def compacted_folder(table: str, run: str) -> str:
+    """Where a run keeps its large files, partitioned by processing day."""
+    return f"{table}/_compaction/data/run={run}"
+
+
+def replaced_folder(table: str, run: str) -> str:
+    """Where a run keeps the ``name`` of every file that it replaces, by processing day."""
+    return f"{table}/_compaction/replaced/{run}"
+
+
+def file_name(uri: Column | str) -> Column:
     """A data file's path from its first partition folder on."""
-    return uri[uri.rindex(f"{PROCESS_DAY[0]}=") :]
+    first_folder = f"{PROCESS_DAY[0]}="
+    return F.concat(F.lit(first_folder), F.substring_index(uri, first_folder, -1)).alias("name")
 
 
-def day_of_file(uri: str) -> date:
+def day_of_file(name: Column | str) -> Column:
     """The processing day whose folder holds a data file."""
-    folders = relative_file(uri).split("/")[: len(PROCESS_DAY)]
-    return date(*(int(folder.partition("=")[2]) for folder in folders))
+    return F.make_date(*(F.regexp_extract(name, rf"{unit}=(\d+)", 1) for unit in PROCESS_DAY))
+
+
+def superseded_files(spark: SparkSession, table: str) -> DataFrame:
+    """The ``path`` of every landed file whose rows are now read from compacted ones."""
+    replaced = replaced_files(spark, table, compactions(spark, table))
+    return replaced.select(F.concat(F.lit(f"{table}/"), "name").alias("path"))
 
 
-def superseded_files(spark: SparkSession, table: str) -> list[str]:
-    """The landed files whose rows are now read from compacted ones."""
-    days = compaction_manifest(spark, table).read().values()
-    return [f"{table}/{name}" for day in days for name in day["replaces"]]
+def replaced_files(spark: SparkSession, table: str, compacted: dict[date, Compaction]) -> DataFrame:
+    """The ``name`` of every landed file that these compactions replace."""
+    lists = [day_folder(replaced_folder(table, run), day) for day, (run, _) in compacted.items()]
+    return read_parquet(spark, lists, _FILE_LIST)
 
 
 def read_silver(
@@ -57,21 +87,22 @@ def read_silver(
     Without a schema the files give it. ``with_file`` adds each row's ``_metadata`` as ``file``.
     """
     extra = {"file": F.col("_metadata")} if with_file else {}
-    compacted = {
-        date.fromisoformat(name): entry
-        for name, entry in compaction_manifest(spark, table).read().items()
-        if day is None or name == day.isoformat()
-    }
+    compacted = compactions(spark, table, day)
     if not compacted:
         return _read_landed(spark, table, schema, day).withColumns(extra)
-    root = compacted_root(table)
-    folders = [day_folder(f"{root}/run={entry['run']}", done) for done, entry in compacted.items()]
-    large = read_parquet(spark, folders, schema, basePath=root).drop("run")
-    landed = set(map(relative_file, _read_landed(spark, table, large.schema, day).inputFiles()))
-    newer = landed.difference(*(entry["replaces"] for entry in compacted.values()))
-    if not newer:
+    folders = [day_folder(compacted_folder(table, run), of) for of, (run, _) in compacted.items()]
+    large = read_parquet(spark, folders, schema, basePath=f"{table}/_compaction/data").drop("run")
+    landed = storage.input_files(_read_landed(spark, table, large.schema, day))
+    # Only the files that no compaction has replaced are named one by one.
+    newer = (
+        landed.select(file_name("uri"))
+        .where(day_of_file("name") == day if day else F.lit(True))
+        .join(replaced_files(spark, table, compacted), "name", "anti")
+    )
+    paths = [f"{table}/{unquote(file.name)}" for file in newer.collect()]
+    if not paths:
         return large.withColumns(extra)
-    small = read_parquet(spark, [f"{table}/{name}" for name in newer], large.schema, basePath=table)
+    small = read_parquet(spark, paths, large.schema, basePath=table)
     return large.withColumns(extra).union(small.withColumns(extra))
 
 

@@ -3,7 +3,7 @@
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -38,6 +38,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def input_files(frame: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind a frame, as a table that is not brought into Python."""
+    spark = frame.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(frame._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 class Manifest:
     """A small JSON document that readers see change in one step, or not at all.
 

@@ -43,7 +43,7 @@ def test_a_consumer_can_go_on_after_compaction_and_expiry(spark, stage, consumer
         stage.run(consumer, "2025", "2026")
         assert read_silver(spark, stage.table).count() == landed_so_far
         layout.compact_silver(spark, stage.table)
-        for path in superseded_files(spark, stage.table):
+        for path in values_of(superseded_files(spark, stage.table), "path"):
             Path(path).unlink(missing_ok=True)
     silver = read_silver(spark, stage.table)
     assert values_of(silver, "key") == ["a", "b", "c"]
@@ -68,6 +68,18 @@ def test_a_day_is_read_from_its_own_files_only(spark, stage):
     assert all("process_day=3/" in path for path in day.inputFiles())
 
 
+def test_a_compacted_day_is_read_from_its_own_manifest_only(spark, stage):
+    other_day = DAY + timedelta(days=1)
+    for key in "ab":
+        rides = silver_of(spark, [ride(key), landed(ride("other"), other_day)])
+        batch_append_sink(rides, stage.table, PROCESS_DAY)
+    layout.compact_silver(spark, stage.table)
+    batch_append_sink(silver_of(spark, [ride("later")]), stage.table, PROCESS_DAY)
+    [manifest] = Path(stage.table).glob(f"_compaction/days/{other_day}/*.json")
+    manifest.write_text("spoiled for the test")
+    assert values_of(partition_scan(spark, stage.table, DAY), "key") == ["a", "b", "later"]
+
+
 def test_rides_without_a_date_survive_reorganisation(spark, stage):
     rides = [ride("first", "2024-01-31"), ride("next", "2024-02-01 23:59"), ride("none", None)]
     assert layout.organise_by_ride_date(silver_of(spark, rides), stage.table) == 3
