@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import valid_trip
@@ -16,6 +16,7 @@ from ridelake.sources.scratch import materialize
 
 # A group of more rows than this is kept out of shuffles.
 HOT_ROWS = 1_000_000
+BLOCK_ROWS = 256
 
 
 def repeated_key_report(silver: DataFrame) -> DataFrame:
@@ -58,11 +59,9 @@ def double_charged_rides(rides: DataFrame, max_seconds: int = 60) -> DataFrame:
         .withColumn("slot", F.floor(F.col("second") / (max_seconds + 1))),
         "charges",
     )
-    earlier = charges.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-    later = charges.withColumnsRenamed({"key": "later_key", "second": "later_second"})
     apart = F.col("later_second") - F.col("second")
     return (
-        earlier.join(later, [*trip, "slot"])
+        pairs_in_blocks(charges, [*trip, "slot"])
         .where(apart.between(0, max_seconds) & (F.col("key") != F.col("later_key")))
         .groupBy(
             F.least("key", "later_key").alias("key_a"),
@@ -72,6 +71,28 @@ def double_charged_rides(rides: DataFrame, max_seconds: int = 60) -> DataFrame:
     )
 
 
+def pairs_in_blocks(charges: DataFrame, group: list[str]) -> DataFrame:
+    """Each charge with every one of its ``group``, in its own ``slot`` and in the next.
+
+    A crowded group is cut into blocks of later charges, each of which meets all earlier ones.
+    """
+    sizes = charges.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    crowded = broadcast_if_small(*materialize(sizes.where(F.col("blocks") > 1), "crowded"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    # A stated number of tasks, as few bytes can make many pairs and must not be merged into one.
+    tasks = int(charges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, block: Column) -> DataFrame:
+        blocked = side.join(crowded, group, "left").withColumn("block", block).drop("blocks")
+        return blocked.repartition(tasks, *group, "block")
+
+    in_both_slots = charges.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+    earlier = dealt(in_both_slots, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    later = dealt(charges, F.pmod(F.xxhash64("key", "second"), blocks))
+    later = later.withColumnsRenamed({"key": "later_key", "second": "later_second"})
+    return earlier.join(later.hint("merge"), [*group, "block"])
+
+
 def _possibly_repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """At least every row that shares ``columns`` with another one.
 

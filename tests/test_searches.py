@@ -1,9 +1,11 @@
 """The searches and graph algorithms against brute force, in crowds and with odd rows."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake import relational
 from ridelake.operators import duplicates
@@ -13,8 +15,8 @@ from ridelake.plans import learning, reports
 from ridelake.plans.catalogue import all_plans
 from ridelake.plans.equivalent_sql import equivalent_sql
 from ridelake.sources.dataset import load_silver
-from tests.building import city_rides, write_dataset
-from tests.comparing import ask, assert_matches_sql, assert_rows
+from tests.building import at, city_rides, ride, silver_of, write_dataset
+from tests.comparing import ask, assert_matches_sql, assert_rows, values_of
 from tests.odd_rows import ODD_RIDES
 
 
@@ -86,6 +88,18 @@ def flood_filled_regions(dataset: str, one_in: int = 10_000) -> list[tuple]:
     return expected
 
 
+def test_the_pairs_of_one_crowded_trip_are_made_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "BLOCK_ROWS", 10)
+    rides = [ride(f"{number:03d}", at(number % 2)) for number in range(200)]
+    expected = [(f"{a:03d}", f"{b:03d}", (b - a) % 2 * 60) for a, b in combinations(range(200), 2)]
+    assert sorted(duplicates.double_charged_rides(silver_of(spark, rides)).collect()) == expected
+
+    charges = spark.range(200).selectExpr("id DIV 200 AS slot", "id AS key", "0 AS second")
+    pairs = duplicates.pairs_in_blocks(charges, ["slot"])
+    per_task = values_of(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 200 * 200 and max(per_task) < 0.6 * sum(per_task)
+
+
 def test_regions_match_a_flood_fill(spark, crowd):
     expected = flood_filled_regions(crowd)
     assert max(row[5] for row in expected) > 20
