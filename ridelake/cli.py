@@ -24,8 +24,10 @@ from ridelake.jobs import (
     layout,
     learning,
     live,
+    net_revenue,
     publishing,
     reporting,
+    warehouse,
 )
 from ridelake.operators.filters import parse_date
 from ridelake.plans.catalogue import all_plans
@@ -73,6 +75,7 @@ COMMANDS: dict[str, Callable] = {
     "backfill": ingestion.stream_backfill,
     "publish-then-ingest": flows.publish_then_ingest,
     "bronze-to-gold": flows.bronze_to_gold,
+    "bronze-to-star": warehouse.bronze_to_star,
     "report": report_day,
     "report-all-days": reporting.revenue_report_all_days,
     "report-stale-days": reporting.report_stale_days,
@@ -93,6 +96,8 @@ COMMANDS: dict[str, Callable] = {
     "sample": cleaning.exploration_sample,
     "live-revenue": live.live_revenue,
     "live-weekly-revenue": live.live_weekly_revenue,
+    "start-net-revenue": net_revenue.start_net_revenue,
+    "live-net-revenue": net_revenue.live_net_revenue,
     "live-clean": live.clean_ride_stream,
     "live-cell-demand": live.live_cell_demand,
     "live-top-areas": live.live_top_areas,
@@ -135,6 +140,7 @@ _MEANINGS = {
     "topic": "where the topic is",
     "feed": "folder of the labelled feed",
     "silver": "table of landed rides",
+    "keyed_silver": "table with the current ride of each key",
     "rides": "table of rides",
     "areas": "table of named boxes",
     "gold": "table to write",
@@ -148,6 +154,7 @@ _MEANINGS = {
     "side": "which end must lie in the box: pickup, dropoff, either or both",
     "load": "name of this load; one that has been merged before is skipped",
     "max_delay": "seconds after its pickup within which a message is in time",
+    "disorder": "seconds by which messages may be read out of their order of arrival",
     "every": 'keep running, with a micro-batch at this interval, such as "1 minute"',
     "mode": "what to do if the output exists, as a Spark save mode",
 }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.times import process_date, utc_date
 from ridelake.functions.values import has_text
 from ridelake.jobs.ingestion import event_stream_scan
-from ridelake.relational import fits_broadcast, greatest_per_key
+from ridelake.relational import fits_broadcast, greatest_per_key, with_keys_of
 from ridelake.schema import ARRIVAL_ORDER, MESSAGE_SCHEMA, RIDE_FIELDS
 from ridelake.sources.topic import Topic
 from ridelake.sources.versioned import VersionedTable
@@ -43,15 +43,28 @@ def create_keyed_silver(silver: DataFrame, table: str) -> None:
 
 def upsert_messages(messages: DataFrame, table: VersionedTable, max_parts: int = 32) -> None:
     """Merge a batch of decoded messages into the table. A message replaces its key's whole row."""
-    rows = messages.where(has_text("key")).withColumns(
-        {"process_date": utc_date("arrived_at"), "in_silver": F.lit(False)}
-    )
     number = max(map(int, _change_parts(table)), default=0) + 1
-    table.put(str(number), _newest(rows))
+    table.put(str(number), _newest_messages(messages))
     if len(table.parts) > max_parts:
         _fold(table)
 
 
+def replacements(messages: DataFrame, table: VersionedTable) -> DataFrame:
+    """The rides that a batch would add, with a ``sign`` of 1, and remove, with one of -1."""
+    sent = _newest_messages(messages)
+    stored = _newest(with_keys_of(table.read(), messages, messages.count()))
+    ride, old, new = F.struct(*_NEWEST), F.col("old"), F.col("new")
+    moves = F.explode(F.create_map(F.lit(1), new, F.lit(-1), old)).alias("sign", "ride")
+    return (
+        sent.select("key", ride.alias("new"))
+        .join(stored.select("key", ride.alias("old")), "key", "left")
+        .where(old.isNull() | (new > old))
+        .select(moves)
+        .where(F.isnotnull("ride"))
+        .select("sign", "ride.*")
+    )
+
+
 def upsert_from_topic(
     spark: SparkSession, topic: Topic, table: str, checkpoint: str, every: str | None = None
 ) -> list[BatchReport]:
@@ -80,6 +93,11 @@ def _newest(rows: DataFrame) -> DataFrame:
     return greatest_per_key(rows, "key", _NEWEST, F.bool_or("in_silver").alias("in_silver"))
 
 
+def _newest_messages(messages: DataFrame) -> DataFrame:
+    stamps = {"process_date": utc_date("arrived_at"), "in_silver": F.lit(False)}
+    return _newest(messages.where(has_text("key")).withColumns(stamps))
+
+
 def _change_parts(table: VersionedTable) -> list[str]:
     return [name for name in table.parts if name != _BASE]
 

@@ -5,14 +5,20 @@ from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelake.functions.times import process_date
-from ridelake.operators import revenue, sketches, star
+from ridelake.operators import audit, revenue, sketches, star
 from ridelake.operators.quality import clean_rides
 from ridelake.schema import PROCESS_DAY, REPORT_SCHEMA
 from ridelake.sources import storage
-from ridelake.sources.lake import partition_overwrite_sink, read_parquet, store, write_unshuffled
+from ridelake.sources.lake import (
+    partition_overwrite_sink,
+    read_parquet,
+    store,
+    write_table,
+    write_unshuffled,
+)
+from ridelake.sources.scratch import materialize
 from ridelake.sources.silver import partition_scan
 
 log = logging.getLogger(__name__)
@@ -53,19 +59,23 @@ def read_revenue_reports(spark: SparkSession, gold: str) -> DataFrame:
 
 
 def report_stale_days(silver: DataFrame, gold: str) -> list[date]:
-    """Report the processing days that gold lacks or that have gained rides since, and name them.
+    """Repair the processing days of gold that no longer add up to silver, and name them.
 
-    It takes no date, so it can run on a schedule. The other days are only counted, which reads none
-    of their columns.
+    Days that gold lacks or has wrong are reported again, and days that silver lacks are emptied.
+    It takes no date, so it can run on a schedule. Silver, which must be whole, is read once.
     """
-    storage.make_folder(silver.sparkSession, gold)
-    reports, day = read_revenue_reports(silver.sparkSession, gold), process_date().alias("day")
-    reported = reports.groupBy(day).agg(F.sum("total_rides"))
-    stale = sorted(row.day for row in silver.groupBy(day).count().subtract(reported).collect())
-    if stale:
-        revenue_report_all_days(silver.where(process_date().isin(stale)), gold)
-    log.info("reported %d days that were missing or out of date", len(stale))
-    return stale
+    spark = silver.sparkSession
+    storage.make_folder(spark, gold)
+    ranked = revenue.ranked_weekly_revenue(silver, "calendar_year", within=PROCESS_DAY)
+    fresh, _ = materialize(ranked, "fresh-reports")
+    in_silver = dict(audit.stale_days(read_revenue_reports(spark, gold), fresh).collect())
+    if any(in_silver.values()):
+        due = fresh.where(process_date().isin(*in_silver))
+        write_table(due, gold, PROCESS_DAY, sort_by=["revenue_rank"], mode="overwrite_partitions")
+    for day in (day for day, has_rides in in_silver.items() if not has_rides):
+        partition_overwrite_sink(fresh.drop(*PROCESS_DAY).limit(0), gold, day)
+    log.info("repaired %d days that were missing, out of date or gone", len(in_silver))
+    return sorted(in_silver)
 
 
 def consolidate_by_time(
@@ -89,14 +99,19 @@ def store_key_sketches(silver: DataFrame, table: str) -> DataFrame:
 
 
 def ride_star_schema(silver: DataFrame, gold: str, mode: str = "errorifexists") -> star.Star:
-    """Write the fact table and both dimensions under ``gold``, and check that they fit together.
+    """Write the facts and both dimensions under ``gold``, and check that they fit together."""
+    clean, _ = clean_rides(silver)
+    return store_star(clean, gold, mode)
+
+
+def store_star(clean: DataFrame, gold: str, mode: str = "errorifexists") -> star.Star:
+    """``ride_star_schema`` for rides that are clean already.
 
     Facts are partitioned by year, which is coarse enough to need no shuffle of its own.
     """
-    clean, _ = clean_rides(silver)
     facts = star.ride_facts(clean)
     write_unshuffled(facts, f"{gold}/fact_rides", ["pickup_year"], mode)
-    facts = read_parquet(silver.sparkSession, f"{gold}/fact_rides", facts.schema)
+    facts = read_parquet(clean.sparkSession, f"{gold}/fact_rides", facts.schema)
     model = star.Star(
         facts,
         store(star.date_dimension(facts), f"{gold}/dim_date", mode=mode),

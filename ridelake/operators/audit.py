@@ -1,13 +1,14 @@
-"""Audits of the raw stages: the CSV lines, the event log and the step between bronze and silver."""
+"""Audits of the CSV lines, the event log, and the steps from bronze to silver and on to gold."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.csv_text import csv_fields, csv_value
 from ridelake.functions.json_text import is_as_declared, json_members, last_of_each_name
+from ridelake.functions.times import process_date
 from ridelake.functions.values import has_text
 from ridelake.relational import broadcast_if_small, with_columns_once
-from ridelake.schema import NUMBER_FIELDS, RIDE_FIELDS, RIDE_SCHEMA, TEXT_FIELDS
+from ridelake.schema import NUMBER_FIELDS, PROCESS_DAY, RIDE_FIELDS, RIDE_SCHEMA, TEXT_FIELDS
 from ridelake.sources.scratch import materialize
 
 
@@ -95,27 +96,27 @@ def ride_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_csv_lines(lines: DataFrame) -> DataFrame:
-    """Add each ride line's typed fields and the first ``reason`` to refuse it; null if sound."""
-
-    def text(name: str) -> Column:
-        return F.get("fields", RIDE_FIELDS.index(name))
-
-    typed = (
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """``ride_lines`` with their ``fields`` as written, and as the typed columns of a ride."""
+    return (
         ride_lines(lines)
         .withColumn("fields", csv_fields("line_text"))
-        .withColumns({f.name: csv_value(text(f.name), f.dataType) for f in RIDE_SCHEMA})
+        .withColumns({f.name: csv_value(_field_text(f.name), f.dataType) for f in RIDE_SCHEMA})
     )
+
+
+def check_csv_lines(lines: DataFrame) -> DataFrame:
+    """Add each ride line's typed fields and the first ``reason`` to refuse it; null if sound."""
     bad_number = F.lit(False)
     for name in NUMBER_FIELDS:
-        bad_number |= F.isnull(name) & (text(name) != "")
+        bad_number |= F.isnull(name) & (_field_text(name) != "")
     reason = (
         F.when(F.col("line_text") == F.col("header"), "repeated_header")
         .when(F.size("fields") < len(RIDE_FIELDS), "too_few_fields")
         .when(F.size("fields") > len(RIDE_FIELDS), "too_many_fields")
         .when(bad_number, "bad_number")
     )
-    return with_columns_once(typed, reason=reason).drop("fields", "header")
+    return with_columns_once(typed_lines(lines), reason=reason).drop("fields", "header")
 
 
 def bronze_silver_reconciliation(lines: DataFrame, silver: DataFrame) -> DataFrame:
@@ -141,3 +142,38 @@ def bronze_silver_reconciliation(lines: DataFrame, silver: DataFrame) -> DataFra
         .where(bronze_rows != silver_rows)
         .select("key", bronze_rows, silver_rows, status.alias("status"), "first_file")
     )
+
+
+def stale_days(reported: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each processing ``day`` whose weekly reports differ, and whether it is ``in_fresh``.
+
+    Rides must be equal, revenue to the cent, and averages but for rounding. A week that was
+    reported in several rows counts as their sum, and its averages must lie between theirs.
+    """
+    week, averages = [*PROCESS_DAY, "week_of_year"], ("avg_ticket", "avg_passenger")
+    summed = reported.groupBy(*week).agg(
+        F.sum("total_rides").alias("rides"),
+        F.array_repeat(F.sum("total_revenue"), 2).alias("total_revenue_range"),
+        *(F.array(F.min(name), F.max(name)).alias(f"{name}_range") for name in averages),
+    )
+
+    def agrees(name: str, margin: float) -> Column:
+        value, ends = F.col(name), F.col(f"{name}_range")
+        slack = margin + 1e-12 * F.abs(value)
+        within = value.between(ends[0] - slack, ends[1] + slack)
+        return F.coalesce(within, value.eqNullSafe(ends[0]))
+
+    holds = F.col("rides").eqNullSafe(F.col("total_rides")) & agrees("total_revenue", 0.005)
+    for name in averages:
+        holds &= agrees(name, 1e-9)
+    return (
+        fresh.join(summed, week, "full")
+        .groupBy(process_date().alias("day"))
+        .agg(F.bool_and(holds).alias("holds"), (F.count("total_rides") > 0).alias("in_fresh"))
+        .where(~F.col("holds"))
+        .drop("holds")
+    )
+
+
+def _field_text(name: str) -> Column:
+    return F.get("fields", RIDE_FIELDS.index(name))

@@ -1,6 +1,6 @@
 """The validation rules for rides, and cleaning and standardising by them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -86,11 +86,11 @@ def clean_rides(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, tagged.where(~F.col("is_valid")).drop("is_valid")
 
 
-def standardise_rides(rides: DataFrame) -> DataFrame:
+def standardise_rides(rides: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Repair what can be repaired in each row and null what cannot. No row is dropped.
 
     Keys are trimmed, times are read in all their forms, and a point that is only valid with its
-    coordinates exchanged is put right and marked as ``swapped``.
+    coordinates exchanged is put right and marked as ``swapped``. The columns in ``keep`` stay too.
     """
     places, swaps = [], []
     for end in ENDS:
@@ -108,4 +108,5 @@ def standardise_rides(rides: DataFrame) -> DataFrame:
         *places,
         whole_passengers().alias("passenger_count"),
         reduce(or_, swaps).alias("swapped"),
+        *keep,
     )

@@ -4,13 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.functions.times import processed_before
+from ridelake.functions.times import process_date, processed_before
 from ridelake.jobs import incremental, layout, reporting
 from ridelake.operators import star
 from ridelake.operators.events import event_decode
 from ridelake.plans.inputs import silver_by_day
 from ridelake.plans.settings import REPORT_DAY
-from ridelake.sources.dataset import load_ride_topic, load_silver
+from ridelake.schema import PROCESS_DAY
+from ridelake.sources.dataset import load_ride_topic, load_silver, load_table
+from ridelake.sources.lake import write_table
 from ridelake.sources.scratch import scratch_folder
 
 
@@ -26,6 +28,15 @@ def revenue_report_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.revenue_report_all_days(load_silver(spark, data_dir), gold)
 
 
+def report_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded gold after its stale days were repaired, with the rows that this wrote."""
+    gold = scratch_folder(spark, "stale-reports")
+    write_table(load_table(spark, data_dir, "gold_reports"), gold, PROCESS_DAY)
+    repaired = reporting.report_stale_days(load_silver(spark, data_dir), gold)
+    reports = reporting.read_revenue_reports(spark, gold)
+    return reports.withColumn("caught_up", process_date().isin(repaired))
+
+
 def rides_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and revenue per pickup date and hour."""
     gold = scratch_folder(spark, "rides-by-hour")

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.jobs import learning, live
+from ridelake.jobs import learning, live, net_revenue
 from ridelake.plans.inputs import Replay
 from ridelake.schema import PROCESS_DAY
 from ridelake.sources.dataset import load_silver, load_table
@@ -31,6 +31,16 @@ def live_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.current()
 
 
+def live_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue over silver and the topic, counting only the latest version of each ride."""
+    run = Replay(spark, data_dir, "net-revenue", instalments=3)
+    keyed_silver = f"{run.folder}/keyed"
+    net_revenue.start_net_revenue(load_silver(spark, data_dir), keyed_silver, run.table)
+    for topic in run:
+        net_revenue.live_net_revenue(spark, topic, keyed_silver, run.table, run.checkpoint)
+    return net_revenue.read_net_revenue(spark, run.table)
+
+
 def clean_ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each valid ride that arrived in time, typed."""
     run = Replay(spark, data_dir, "clean-stream")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.measures import ride_measures
 from ridelake.functions.times import process_date
-from ridelake.jobs import flows, ingestion, publishing
+from ridelake.jobs import flows, ingestion, publishing, warehouse
 from ridelake.operators.events import event_decode
 from ridelake.plans.inputs import bronze_files
 from ridelake.plans.settings import REPLAY_DAY
@@ -81,6 +81,13 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take all bronze rides to the star schema, and account for each of them by pickup date."""
+    lake = scratch_folder(spark, "bronze-to-star")
+    lines = load_table(spark, data_dir, "bronze_lines")
+    return warehouse.bronze_to_star(lines, f"{lake}/silver", f"{lake}/rejected", f"{lake}/gold")
+
+
 def stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze files into silver, at most a third of them at a time, and show silver."""
     lake = scratch_folder(spark, "backfill")

@@ -12,6 +12,7 @@ TABLES = {
     "silver_rides": schema.SILVER_SCHEMA,
     "ride_areas": schema.AREA_SCHEMA,
     "consumer_filters": schema.FILTER_SCHEMA,
+    "gold_reports": schema.REPORT_SCHEMA,
 }
 
 

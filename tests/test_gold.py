@@ -149,3 +149,25 @@ def test_a_day_passes_the_gate_with_exactly_a_tenth_of_bad_rows(spark, stage):
     gate = cleaning.daily_quality_gate(silver_of(spark, rides), stage.table)
     assert gate.failed_days == [NEXT_DAY]
     assert gate.report.count() == 2
+
+
+@pytest.mark.parametrize(
+    "changed",
+    [
+        [ride("a", fare_amount=10.01), ride("b")],
+        [ride("a", "2025-03-17"), ride("b")],
+        [ride("a", passenger_count=2.0), ride("b")],
+        [ride("a", fare_amount=20.0), ride("b", fare_amount=None)],
+        [],
+    ],
+    ids=["a cent more", "another week", "more passengers", "same sum of fewer fares", "day gone"],
+)
+def test_a_day_that_no_longer_adds_up_is_found_and_repaired(spark, stage, changed):
+    untouched = landed(ride("c"), NEXT_DAY)
+    before = silver_of(spark, [ride("a"), ride("b"), untouched])
+    reporting.revenue_report_all_days(before, stage.table)
+    silver = silver_of(spark, [*changed, untouched])
+    assert reporting.report_stale_days(silver, stage.table) == [DAY]
+    expected = reporting.revenue_report_all_days(silver, stage.path("expected"))
+    assert_rows(reporting.read_revenue_reports(spark, stage.table), rows_of(expected))
+    assert reporting.report_stale_days(silver, stage.table) == []
