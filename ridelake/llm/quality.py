@@ -40,7 +40,8 @@ _GROUPED_BYTES = {byte: kind for kind, group in enumerate(_BYTE_GROUPS, 1) for b
 _KIND_OF_BYTE = np.array([_GROUPED_BYTES.get(byte, 0) for byte in range(256)])
 _WORD_LENGTHS = 14
 _WORD_BUCKETS = 64
-FEATURES = _BYTE_KINDS + _WORD_LENGTHS + _WORD_BUCKETS + 3
+_REPETITIONS = 3
+FEATURES = _BYTE_KINDS + _WORD_LENGTHS + _WORD_BUCKETS + _REPETITIONS + 1
 
 
 class Bags(NamedTuple):
@@ -59,7 +60,7 @@ def passage_bags(texts: pa.Array) -> Bags:
     """Cut each text into equal passages of at most ``PASSAGE_BYTES``, and describe every one.
 
     A passage is described by its shares of kinds of bytes, of word lengths, of hashed words and of
-    word pairs that the text has used before, and by its size. An empty text is one empty passage.
+    words that repeat earlier ones, and by its size. An empty text is one empty passage.
     """
     words = Words(pc.ascii_lower(texts))
     data, sizes = flat_bytes(texts)[0], np.diff(words.offsets)
@@ -80,14 +81,14 @@ def passage_bags(texts: pa.Array) -> Bags:
         shares(of_byte, _KIND_OF_BYTE.take(data), _BYTE_KINDS),
         shares(of_word, lengths, _WORD_LENGTHS),
         shares(of_word, (hashes % _WORD_BUCKETS).astype(np.int64), _WORD_BUCKETS),
-        shares(of_word, _repeats_a_pair(hashes, words.firsts), 2),
+        shares(of_word, _repetitions(hashes, words.firsts), _REPETITIONS),
         np.diff(bounds)[:, None] / PASSAGE_BYTES,
     ]
     return Bags(np.sqrt(np.hstack(features, dtype=np.float32)), offsets)
 
 
-def _repeats_a_pair(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Marks the words that, with the word before them, stand earlier in the same text too."""
+def _repetitions(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """2 for a word that equals the one before it, 1 if its text has had that pair, else 0."""
     text = owners(firsts)
     seconds = np.flatnonzero(text[1:] == text[:-1]) + 1
     pairs = gram_hashes(hashes, 2)[seconds - 1] + text[seconds].astype(np.uint64)
@@ -95,6 +96,7 @@ def _repeats_a_pair(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     repeats = np.zeros(len(hashes), np.int64)
     repeats[seconds] = 1
     repeats[np.minimum.reduceat(seconds[order], run_starts(pairs[order]))] = 0
+    repeats[seconds[hashes[seconds] == hashes[seconds - 1]]] = 2
     return repeats
 
 
