@@ -1,134 +1,220 @@
-"""Grouping near duplicates by an exact Jaccard join with multiple global orders.
+"""An exact Jaccard join of documents, filtered by multiple global orders.
 
 As in Rong et al. (2013), documents meet in one bucket for each token of their prefix under the
 first order. A candidate pair must share a prefix token under every other order as well. Only the
-pairs in the intersection of those filters are verified, on the words themselves.
+pairs in the intersection of those filters are verified, on the words themselves. Documents with the
+same set are stood for by one of them, and large buckets are worked through in tiles.
 
-Only groups are wanted, so two documents that are connected already are not compared:
-
-1. Documents with the same set are stood for by one of them.
-2. The members of a bucket are compared with its most central one. That connects most of a family of
-   near copies with one comparison each.
-3. Members outside their bucket's main group are compared with all members of other groups, in tiles
-   of bounded size. So no link that would join two groups is missed.
+Words are separated by ASCII white space, with A-Z in lower case. A text of fewer words than a
+shingle is one shingle. A text that is null or has no words has none and links with nothing. A
+similarity exactly at the threshold links. Rows without an id are left out, and of rows that share
+one the greatest text counts. No rows give no rows.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.blocks import map_blocks
+from ridelake.llm.blocks import map_documents
 from ridelake.llm.components import connected_components
 from ridelake.llm.corpus import keyed_texts, only_ids, without_ids
 from ridelake.llm.shingles import Similarity, further_prefixes, leading_prefixes, learn_orders
 from ridelake.llm.skew import rows_of_repeated_keys, spread_join, with_group_totals
 from ridelake.llm.tables import Table, Workspace, lasting_table
+from ridelake.relational import local_frame
+
+_LINK_SCHEMA = "low long, high long, n_shared long, n_union long"
+
+
+@dataclass(frozen=True)
+class Filtering:
+    """Settings that affect the cost of a join and never its result.
+
+    Shingles are counted in ``frequency_cells`` counters, of which each task holds a copy. More of
+    them tell rarer boilerplate apart. A tile compares about ``tile_rows`` members with as many.
+    """
+
+    orders: int = 3
+    frequency_cells: int = 2**22
+    tile_rows: int = 512
+
+    def __post_init__(self):
+        if self.orders < 2 or min(self.frequency_cells, self.tile_rows) < 1:
+            raise ValueError(f"at least two orders, and positive sizes, are needed: {self}")
+
+
+class Joined(NamedTuple):
+    """The whole join, without the pairs among documents that have the same set.
+
+    ``members`` has ``doc_id``, ``n_shingles`` and ``representative_id``, the least id with that
+    set. ``links`` has every linked pair of representatives as ``low, high, n_shared, n_union``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    filtering: Filtering = Filtering(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> Joined:
+    """All links between different sets. Their number is the square of a family of near copies."""
+    with Workspace(docs.sparkSession, "jaccard-join") as work:
+        join = _Join(keyed_texts(docs, id_col, text_col), similarity, filtering, work)
+        ungrouped = local_frame(docs.sparkSession, [], "node long, component long")
+        links = join.links_among(work.table(join.pairs_across(ungrouped), "pairs"))
+        members = join.members.toDF("doc_id", "n_shingles", "representative_id")
+        return Joined(lasting_table(members, "sets").rows, lasting_table(links.rows, "links").rows)
 
 
 def jaccard_components(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
+    filtering: Filtering = Filtering(),
     *,
-    orders: int = 3,
-    frequency_cells: int = 2**22,
-    tile_rows: int = 512,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id reached by links, per document.
 
-    Words are separated by ASCII white space, with A-Z in lower case. A text of fewer words than a
-    shingle is one shingle. A text that is null or has no words has none and links with nothing.
-    A similarity exactly at the threshold links. Rows without an id are left out, and of rows that
-    share one the greatest text counts. No rows give no rows.
-
-    ``orders``, ``frequency_cells`` and ``tile_rows`` affect the cost and never the result.
+    These are the components of ``jaccard_join``, found without comparing documents that are
+    connected already. The members of a bucket are first compared with its most central one, which
+    connects most of a family with one comparison each. Then all pairs across groups are compared.
     """
-    if orders < 2:
-        raise ValueError("at least two orders are needed")
-    texts = keyed_texts(docs, id_col, text_col)
     with Workspace(docs.sparkSession, "jaccard-join") as work:
-        learned = learn_orders(texts, similarity, frequency_cells)
-        sets = work.table(leading_prefixes(texts, similarity, learned), "sets").rows
-        stood_for = with_group_totals(
-            sets.drop("prefix"), ["digest"], ["doc_id"], node=(F.min, "doc_id")
-        )
-        members = work.table(stood_for.drop("digest"), "members").rows
-        postings = _shared_postings(sets, members, work)
-
-        contested = only_ids(texts, work.table(postings.select("doc_id").distinct(), "ids"))
-        described = further_prefixes(contested, similarity, learned, orders - 1)
-        verifier = _Verifier(work.table(described, "contested").rows, similarity, orders - 1, work)
-
-        tried = work.table(_pairs_with_centres(postings, similarity), "central-pairs")
-        groups = connected_components(verifier.links_among(tried).rows, work)
-        untried = _pairs_across_groups(postings, groups, similarity, tile_rows, work)
-        untried = untried.join(tried.rows, ["low", "high"], "anti")
-        bridges = verifier.links_among(work.table(untried, "remaining-pairs"))
+        join = _Join(keyed_texts(docs, id_col, text_col), similarity, filtering, work)
+        tried = work.table(join.pairs_with_centres(), "central-pairs")
+        groups = connected_components(join.links_among(tried).rows.select("low", "high"), work)
+        untried = join.pairs_across(groups).join(tried.rows, ["low", "high"], "anti")
+        bridges = join.links_among(work.table(untried, "remaining-pairs"))
         if bridges.count:
-            groups = connected_components(groups.union(bridges.rows), work)
-
-        linked = F.when(F.col("size") > 0, F.coalesce("component", "node"))
-        result = spread_join(members, groups, ["node"], ["doc_id"], "left").select(
+            groups = connected_components(groups.union(bridges.rows.select("low", "high")), work)
+        result = spread_join(join.members, groups, ["node"], ["doc_id"], "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
-            F.coalesce(linked, "doc_id").alias("component_id"),
+            F.coalesce("component", "node").alias("component_id"),
         )
         return lasting_table(result, "jaccard-components").rows
 
 
-def _shared_postings(sets: DataFrame, members: DataFrame, work: Workspace) -> DataFrame:
-    """A row for every distinct set and prefix token that another set's prefix holds too."""
-    copies = members.where(F.col("node") != F.col("doc_id")).select("doc_id")
-    postings = without_ids(sets, work.table(copies, "copies")).select(
-        "doc_id", "size", F.posexplode("prefix").alias("position", "token")
-    )
-    shared = rows_of_repeated_keys(postings, "token", ["doc_id"], work)
-    centrality = F.sum("members").over(Window.partitionBy("doc_id"))
-    return work.table(shared.withColumn("centrality", centrality).drop("members"), "postings").rows
+class _Join:
+    """The tables of one join. ``members`` has each document's ``size`` and the ``node`` for it."""
+
+    def __init__(
+        self, texts: DataFrame, similarity: Similarity, filtering: Filtering, work: Workspace
+    ):
+        self._similarity, self._filtering, self._work = similarity, filtering, work
+        orders = learn_orders(texts, similarity, filtering.frequency_cells)
+        sets = work.table(leading_prefixes(texts, similarity, orders), "sets").rows
+        equal = with_group_totals(sets, ["digest"], ["doc_id"], least=(F.min, "doc_id"))
+        node = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
+        self.members = work.table(equal.select("doc_id", "size", node.alias("node")), "nodes").rows
+        self._postings = work.table(self._shared_postings(sets), "postings").rows
+        ids = work.table(self._postings.select("entry.doc_id").distinct(), "contested-ids")
+        described = further_prefixes(only_ids(texts, ids), similarity, orders, filtering.orders - 1)
+        self._contested = work.table(described, "contested").rows
+
+    def pairs_with_centres(self) -> DataFrame:
+        """Each member with the one of its bucket that shares most. Families mostly agree on it."""
+        centre = F.max(F.struct("centrality", "entry"))["entry"]
+        centres = self._postings.groupBy("token").agg(centre.alias("rival"))
+        return self._plausible_pairs(spread_join(self._postings, centres, ["token"], ["entry"]))
+
+    def pairs_across(self, groups: DataFrame) -> DataFrame:
+        """The pairs that share a bucket but not a group.
+
+        One of the two is a stray, outside the bucket's main group, so only strays meet all members.
+        """
+        node, group = F.col("entry.doc_id"), F.coalesce("component", "node").alias("group")
+        placed = self._postings.withColumn("node", node).join(groups, "node", "left")
+        placed = placed.select("token", "entry", group)
+        buckets = self._work.table(_bucket_sizes(placed), "buckets").rows
+        mixed = buckets.where("strays > 0")
+        in_mixed = spread_join(placed, mixed, ["token"], ["entry"], sizes=buckets)
+        members = self._work.table(in_mixed, "mixed-buckets").rows
+        strays = members.where(F.col("group") != F.col("main"))
+
+        def tiles(total: str) -> Column:
+            return F.ceil(F.col(total) / self._filtering.tile_rows)
+
+        def own(total: str) -> Column:
+            return F.pmod(F.xxhash64("entry"), tiles(total))
+
+        def every(total: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), tiles(total) - 1))
+
+        tile = ["token", "tile_row", "tile_column"]
+        rows = strays.select("token", own("strays"), every("members"), "entry", "group")
+        columns = members.select("token", every("strays"), own("members"), "entry", "group")
+        # A shuffle join, so that the tiles of a bucket go to different tasks.
+        rivals = columns.toDF(*tile, "rival", "rival_group").hint("merge")
+        met = rows.toDF(*tile, "entry", "group").join(rivals, tile)
+        return self._plausible_pairs(met.where(F.col("group") != F.col("rival_group")))
 
+    def links_among(self, pairs: Table) -> Table:
+        """Put pairs through the prefix filters of the further orders, then the exact test."""
+        if pairs.count:
+            own, others, further = F.col("prefixes"), F.col("other"), self._filtering.orders - 1
+            meets = reduce(and_, (F.arrays_overlap(own[i], others[i]) for i in range(further)))
+            passing = self._with_both(pairs, "prefixes").where(meets)
+            pairs = self._work.table(passing.select("low", "high"), "candidates")
+        if not pairs.count:
+            return Table(local_frame(pairs.rows.sparkSession, [], _LINK_SCHEMA), 0)
+        linked = _exactly_similar(self._with_both(pairs, "text"), self._similarity)
+        return self._work.table(linked, "links")
+
+    def _shared_postings(self, sets: DataFrame) -> DataFrame:
+        """A row for every distinct set and prefix token that another set's prefix holds too."""
+        copies = self.members.where(F.col("node") != F.col("doc_id")).select("doc_id")
+        postings = without_ids(sets, self._work.table(copies, "copies")).select(
+            "doc_id", "size", F.posexplode("prefix").alias("position", "token")
+        )
+        return rows_of_repeated_keys(postings, "token", ["doc_id"], self._work).select(
+            "token",
+            F.struct("doc_id", "size", "position").alias("entry"),
+            F.sum("members").over(Window.partitionBy("doc_id")).alias("centrality"),
+        )
 
-def _entry() -> Column:
-    return F.struct("doc_id", "size", "position")
+    def _plausible_pairs(self, met: DataFrame) -> DataFrame:
+        """The distinct pairs of ``entry`` and ``rival`` with enough shingles from their token on.
+
+        A linked pair always passes in the bucket of its first common token.
+        """
+        part, whole = self._similarity.ratio
+        a, b = F.col("entry"), F.col("rival")
+        most_overlap = F.least(a["size"] - a["position"], b["size"] - b["position"])
+        ids = a["doc_id"], b["doc_id"]
+        return (
+            met.where(ids[0] != ids[1])
+            .where((part + whole) * most_overlap >= part * (a["size"] + b["size"]))
+            .select(F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))
+            .distinct()
+        )
 
+    def _with_both(self, pairs: Table, column: str) -> DataFrame:
+        """Add a column of the high document under its own name, and of the low one as ``other``."""
+        ids = pairs.rows.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
+        values = only_ids(self._contested.select("doc_id", column), self._work.table(ids, "ids"))
+        joined = pairs.rows
+        for side, name in (("low", "other"), ("high", column)):
+            sizes = pairs.rows.groupBy(side).agg(F.count("*").alias("members"))
+            lookup = values.toDF(side, name)
+            joined = spread_join(joined, lookup, [side], ["low", "high"], sizes=sizes)
+        return joined.select("low", "high", column, "other")
 
-def _plausible_pairs(met: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of entries ``a`` and ``b`` with enough shingles from their common one on.
 
-    A linked pair always passes in the bucket of its first common token.
-    """
-    part, whole = similarity.ratio
-    a, b = F.col("a"), F.col("b")
-    most_overlap = F.least(a["size"] - a["position"], b["size"] - b["position"])
-    ids = a["doc_id"], b["doc_id"]
+def _bucket_sizes(placed: DataFrame) -> DataFrame:
+    """Each token's ``members``, its largest or ``main`` group, and the ``strays`` outside that."""
     return (
-        met.where(ids[0] != ids[1])
-        .where((part + whole) * most_overlap >= part * (a["size"] + b["size"]))
-        .select(F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))
-        .distinct()
-    )
-
-
-def _pairs_with_centres(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member with the one of its bucket that shares most. A family mostly agrees on that."""
-    centre = F.max(F.struct("centrality", _entry().alias("entry")))["entry"]
-    centres = postings.groupBy("token").agg(centre.alias("a"))
-    entries = postings.select("token", _entry().alias("b"))
-    return _plausible_pairs(spread_join(entries, centres, ["token"], ["b"]), similarity)
-
-
-def _pairs_across_groups(
-    postings: DataFrame, groups: DataFrame, similarity: Similarity, tile_rows: int, work: Workspace
-) -> DataFrame:
-    """The pairs that share a bucket but not a group. One of them is outside the main group."""
-    placed = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "token", F.coalesce("component", "doc_id").alias("group"), _entry().alias("entry")
-    )
-    buckets = (
         placed.groupBy("token", "group")
         .count()
         .groupBy("token")
@@ -138,67 +224,16 @@ def _pairs_across_groups(
             F.max(F.struct("count", "group"))["group"].alias("main"),
         )
     )
-    buckets = work.table(buckets, "buckets").rows
-    in_mixed = spread_join(placed, buckets.where("strays > 0"), ["token"], ["entry"], sizes=buckets)
-    rivals = work.table(in_mixed, "rivals").rows
-
-    def own_tile(total: str) -> Column:
-        return F.pmod(F.xxhash64("entry"), F.ceil(F.col(total) / tile_rows))
-
-    def every_tile(total: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(total) / tile_rows) - 1))
-
-    strays = rivals.where(F.col("group") != F.col("main"))
-    rows = strays.select("token", own_tile("strays"), every_tile("members"), "entry", "group")
-    columns = rivals.select("token", every_tile("strays"), own_tile("members"), "entry", "group")
-    tile = ["token", "tile_row", "tile_column"]
-    rows, columns = rows.toDF(*tile, "a", "group_a"), columns.toDF(*tile, "b", "group_b")
-    # A shuffle join, so that the tiles of a bucket go to different tasks.
-    met = rows.join(columns.hint("merge"), tile)
-    return _plausible_pairs(met.where(F.col("group_a") != F.col("group_b")), similarity)
-
-
-class _Verifier:
-    """Puts pairs through the prefix filters of the further orders, then the exact test."""
-
-    def __init__(self, documents: DataFrame, similarity: Similarity, orders: int, work: Workspace):
-        self._documents, self._similarity, self._work = documents, similarity, work
-        own, others = F.col("prefixes"), F.col("other")
-        overlaps = (F.arrays_overlap(own[order], others[order]) for order in range(orders))
-        self._meets_in_every_order = reduce(and_, overlaps)
-
-    def links_among(self, pairs: Table) -> Table:
-        """The pairs that reach the threshold."""
-        if pairs.count:
-            passing = self._with_both(pairs, "prefixes").where(self._meets_in_every_order)
-            pairs = self._work.table(passing.select("low", "high"), "candidates")
-        if pairs.count:
-            linked = _exactly_similar(self._with_both(pairs, "text"), self._similarity)
-            pairs = self._work.table(linked, "links")
-        return pairs
-
-    def _with_both(self, pairs: Table, column: str) -> DataFrame:
-        """Add a column of the high document under its own name, and of the low one as ``other``."""
-        ids = pairs.rows.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
-        values = only_ids(self._documents.select("doc_id", column), self._work.table(ids, "ids"))
-        joined = pairs.rows
-        for side, name in (("low", "other"), ("high", column)):
-            sizes = pairs.rows.groupBy(side).agg(F.count("*").alias("members"))
-            lookup = values.toDF(side, name)
-            joined = spread_join(joined, lookup, [side], ["low", "high"], sizes=sizes)
-        return joined
 
 
 def _exactly_similar(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     part, whole = similarity.ratio
 
-    def links(text: str, other: str) -> bool:
+    def verify(low: int, high: int, text: str, other: str) -> Iterator[tuple]:
         own, others = similarity.shingles(text), similarity.shingles(other)
-        return (part + whole) * len(own & others) >= part * (len(own) + len(others))
-
-    def verify(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block in blocks:
-            linked = list(map(links, block["text"].to_pylist(), block["other"].to_pylist()))
-            yield [block["low"].filter(linked), block["high"].filter(linked)]
+        shared = len(own & others)
+        union = len(own) + len(others) - shared
+        if whole * shared >= part * union:
+            yield low, high, shared, union
 
-    return map_blocks(pairs, verify, "low long, high long")
+    return map_documents(pairs, verify, _LINK_SCHEMA)

@@ -1,5 +1,6 @@
 """Intermediate tables that outlive executors, and are removed once an operator has its result."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from ridelake.sources import storage
 from ridelake.sources.lake import write_counted
 from ridelake.sources.scratch import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -52,4 +55,5 @@ class Workspace:
         """Compute the rows once, which also cuts their lineage."""
         path = self.path(label)
         count = write_counted(frame, path)
+        log.info("%d rows of %s", count, label)
         return Table(self._spark.read.schema(frame.schema).parquet(path), count)

@@ -8,21 +8,33 @@ from itertools import combinations
 import pytest
 
 from ridelake.llm import jaccard_join
-from ridelake.llm.jaccard_join import jaccard_components
+from ridelake.llm.jaccard_join import Filtering, jaccard_components
 from ridelake.llm.shingles import Similarity
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, documents, edited, numbered, prose
 
+SMALL_TILES = Filtering(frequency_cells=4096, tile_rows=4)
 
-def brute_force(texts, width, threshold):
-    """The size of each text's set and its component."""
+
+def shingle_sets(texts, width):
     worded = [re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), t)) for t in texts]
     sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width, 0) + 1)} for w in worded]
-    sets = [own - {()} for own in sets]
-    components = list(range(len(texts)))
-    for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and Fraction(len(a & b), len(a | b)) >= Fraction(str(threshold)):
-            low, high = sorted((components[i], components[j]))
-            components = [low if own == high else own for own in components]
+    return [own - {()} for own in sets]
+
+
+def all_links(sets, threshold):
+    return [
+        (i, j, len(a & b), len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if a and Fraction(len(a & b), len(a | b)) >= Fraction(str(threshold))
+    ]
+
+
+def brute_force(texts, width, threshold):
+    """The size of each text's set and its component."""
+    sets, components = shingle_sets(texts, width), list(range(len(texts)))
+    for i, j, *_ in all_links(sets, threshold):
+        low, high = sorted((components[i], components[j]))
+        components = [low if own == high else own for own in components]
     return list(zip(map(len, sets), components))
 
 
@@ -43,12 +55,20 @@ def families() -> list[str]:
 @pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8)])
 def test_components_are_those_of_all_pairs(spark, width, threshold):
     texts = families()
-    found = jaccard_components(
-        numbered(spark, texts), Similarity(width, threshold), frequency_cells=4096, tile_rows=4
-    )
+    found = jaccard_components(numbered(spark, texts), Similarity(width, threshold), SMALL_TILES)
     assert [row[1:] for row in by_id(found).values()] == brute_force(texts, width, threshold)
 
 
+def test_the_join_has_every_link_between_different_sets(spark):
+    texts = [*families(), "", ""]
+    sets = shingle_sets(texts, 2)
+    standing = [sets.index(own) if own else place for place, own in enumerate(sets)]
+    joined = jaccard_join.jaccard_join(numbered(spark, texts), Similarity(2, 0.85), SMALL_TILES)
+    assert [row.representative_id for row in by_id(joined.members).values()] == standing
+    expected = [link for link in all_links(sets, 0.85) if set(link[:2]) <= set(standing)]
+    assert sorted(joined.links.collect()) == expected
+
+
 def test_odd_rows_and_a_tie_at_the_threshold(spark):
     words = prose(1, 12).split()
     rows = [(10, " ".join(words)), (11, " ".join(words[:11])), (12, " ".join(words[2:]))]
@@ -68,13 +88,14 @@ def test_a_large_family_needs_few_comparisons(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard_join, "_exactly_similar", counting)
     texts = [edited(prose(0, 300), seed, 1) for seed in range(600)] + [prose(1, 50)] * 600
-    found = by_id(jaccard_components(numbered(spark, texts), frequency_cells=2**16))
+    found = by_id(jaccard_components(numbered(spark, texts)))
     assert [row.component_id for row in found.values()] == [0] * 600 + [600] * 600
     assert sum(compared) < 5 * 600
 
 
 def test_no_rows_give_no_rows(spark):
-    assert jaccard_components(documents(spark, []), frequency_cells=64).collect() == []
+    assert jaccard_components(documents(spark, [])).collect() == []
+    assert [part.collect() for part in jaccard_join.jaccard_join(documents(spark, []))] == [[], []]
 
 
 def test_a_threshold_of_nothing_is_refused():
