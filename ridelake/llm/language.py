@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.blocks import block_slices, flat_bytes, offsets_of, owners, run_starts
+from ridelake.llm.blocks import BLOCK_BYTES, block_slices, flat_bytes, owners, run_starts
 from ridelake.llm.corpus import text_or_empty
 from ridelake.llm.counters import count_cells
 from ridelake.llm.sampling import SampleBound, labelled_sample
@@ -77,18 +77,32 @@ def gram_counts(texts: pa.Array) -> Vectors:
     framed = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
     letters = flat_bytes(framed)[0].tobytes().decode().encode("utf-32-le")
     letters = np.frombuffer(letters, np.uint32)
-    text = owners(offsets_of(pc.utf8_length(framed).to_numpy())).astype(np.uint32) << _FEATURE_BITS
+    marks = np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS
+    text = np.repeat(marks, pc.utf8_length(framed).to_numpy())
+    if len(texts) == 1:
+        # A text alone may be very long, and is counted a stretch at a time.
+        stretches = range(0, len(letters), BLOCK_BYTES)
+        keys = (_gram_keys(letters[first:], text[first:], BLOCK_BYTES) for first in stretches)
+        totals = sum(np.bincount(some, minlength=FEATURES) for some in keys)
+        keys, counts = np.flatnonzero(totals), totals[totals > 0]
+    else:
+        keys = np.sort(_gram_keys(letters, text, len(letters)))
+        starts = run_starts(keys)
+        keys, counts = keys[starts], np.diff(starts, append=len(keys))
+    offsets = np.searchsorted(keys >> _FEATURE_BITS, np.arange(len(texts) + 1))
+    return Vectors(keys % FEATURES, counts, offsets)
+
+
+def _gram_keys(letters: np.ndarray, text: np.ndarray, starts: int) -> np.ndarray:
+    """The mark of its text plus its feature, for every n-gram that begins in the first letters."""
+    letters, text = letters[: starts + LONGEST_GRAM], text[: starts + LONGEST_GRAM]
     hashes, keys = np.ones(len(letters) + 1, np.uint32), []
     for last in range(LONGEST_GRAM):
         hashes = (hashes[:-1] + letters[last:]) * 0x9E3779B1
         hashes = (hashes ^ (hashes >> 15)) * 0x85EBCA6B
-        within_text = text[last:] == text[: len(hashes)]
-        keys.append((text[last:] | (hashes >> (32 - _FEATURE_BITS)))[within_text])
-    keys = np.sort(np.concatenate(keys))
-    starts = run_starts(keys)
-    keys, counts = keys[starts], np.diff(starts, append=len(keys))
-    offsets = np.searchsorted(keys >> _FEATURE_BITS, np.arange(len(texts) + 1))
-    return Vectors(keys % FEATURES, counts, offsets)
+        within_text = (text[last:] == text[: len(hashes)])[:starts]
+        keys.append((text[last:] | (hashes >> (32 - _FEATURE_BITS)))[:starts][within_text])
+    return np.concatenate(keys)
 
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> Vectors:
