@@ -10,7 +10,7 @@ from ridelake.llm.tables import Workspace
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """``node`` and ``component``, the least node it reaches, for the ends of two-column links.
 
-    Every round is written to ``work``. Their number grows with the logarithm of a component's
+    Every step is written to ``work``. Their number grows with the logarithm of a component's
     size, and the links of a hub are spread over tasks. Links of a node with itself are ignored.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelake.llm.corpus import lower_ascii, row_texts, text_or_empty
 from ridelake.llm.skew import spread_join, with_group_totals
@@ -50,7 +51,8 @@ class StreamingDeduplicator:
 
     State, progress and verdicts are kept in ``folder``; a new instance carries on from there.
     Texts are equal if their bytes are, after ``normalise``. A null text is empty. Every row counts
-    as a document, also if its id is null or repeated.
+    as a document, also if its id is null or repeated. ``schema`` gives the two columns other types
+    than long and string.
     """
 
     def __init__(
@@ -61,12 +63,13 @@ class StreamingDeduplicator:
         *,
         id_col: str = "doc_id",
         text_col: str = "text",
+        schema: StructType | None = None,
         normalise: Callable[[Column], Column] = lower_ascii,
         digest: Callable[[Column], Column] = _sha256,
     ):
         self._spark, self._source, self._folder = spark, source, folder
-        self._schema = f"`{id_col}` long, `{text_col}` string"
-        self._doc_id = F.col(id_col).alias("doc_id")
+        self._schema = schema or f"`{id_col}` long, `{text_col}` string"
+        self._doc_id = F.col(id_col).cast("long").alias("doc_id")
         self._text, self._normalise = text_or_empty(text_col), normalise
         self._digest = digest(normalise(self._text)).cast("string").alias("digest")
         self._locator = F.struct(
@@ -171,8 +174,12 @@ class StreamingDeduplicator:
         return found.withColumn("text", self._normalise(F.col("text")))
 
 
-def exact_duplicates_in(spark: SparkSession, source: str, **options) -> DataFrame:
+def exact_duplicates_in(
+    spark: SparkSession, source: str, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
     """``StreamingDeduplicator.groups`` for a Parquet table as it is now, from new state."""
+    schema = spark.read.parquet(source).select(id_col, text_col).schema
+    options |= {"id_col": id_col, "text_col": text_col, "schema": schema}
     with Workspace(spark, "exact-dedup") as work:
         deduplicator = StreamingDeduplicator(spark, source, work.path("stream"), **options)
         deduplicator.catch_up()
