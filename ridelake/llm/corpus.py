@@ -61,11 +61,16 @@ def _join_ids(docs: DataFrame, ids: Table, how: str) -> DataFrame:
     return docs.join(ids.join_side(), docs["doc_id"] == ids.rows["doc_id"], how)
 
 
-def with_findings(texts: DataFrame, findings: Table, key: str, name: str) -> DataFrame:
-    """Add each text's findings as a sorted array of their other columns; null if it has none.
+def by_text(findings: DataFrame, key: str, name: str) -> DataFrame:
+    """Each text's findings as a sorted array of their other columns.
 
     Findings are parts of their text, so an array is never much larger than the row that gets it.
     """
-    finding = F.struct(*(column for column in findings.rows.columns if column != key))
-    per_text = findings.rows.groupBy(key).agg(F.sort_array(F.collect_list(finding)).alias(name))
+    finding = F.struct(*(column for column in findings.columns if column != key))
+    return findings.groupBy(key).agg(F.sort_array(F.collect_list(finding)).alias(name))
+
+
+def with_findings(texts: DataFrame, findings: Table, key: str, name: str) -> DataFrame:
+    """Add to each text its findings of fixed width, ``by_text``; null if it has none."""
+    per_text = by_text(findings.rows, key, name)
     return texts.join(broadcast_if_small(per_text, findings.count, row_bytes=128), key, "left")

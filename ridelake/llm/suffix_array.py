@@ -32,9 +32,9 @@ from ridelake.llm.blocks import (
     run_starts,
     without_spans,
 )
-from ridelake.llm.corpus import keyed_texts, only_ids, with_findings
+from ridelake.llm.corpus import by_text, keyed_texts, only_ids, with_findings
 from ridelake.llm.skew import rows_of_repeated_keys, with_group_totals
-from ridelake.llm.tables import Table, Workspace, lasting_table
+from ridelake.llm.tables import Workspace, lasting_table
 
 # A suffix was picked by the ``windows`` windows that start from word ``start`` on. Its seed begins
 # ``lead`` words after ``start``.
@@ -85,8 +85,8 @@ def remove_repeated_passages(
     place = ["doc_id", "start"]
     with Workspace(docs.sparkSession, "suffix-array") as work:
         suffixes = work.table(_sparse_suffixes(texts, passages), "suffixes").rows
-        shared = work.table(rows_of_repeated_keys(suffixes, "seed", place, work), "shared")
-        holders = only_ids(texts, work.table(shared.rows.select("doc_id").distinct(), "ids"))
+        shared = work.table(rows_of_repeated_keys(suffixes, "seed", place, work), "shared").rows
+        holders = only_ids(texts, work.table(shared.select("doc_id").distinct(), "ids"))
         part = F.pmod(F.xxhash64(*place), F.ceil(F.col("members") / bucket_rows))
         buckets = _with_words(holders, shared, passages).repartition(F.col("seed"), part)
         found = work.table(_compare(buckets.sortWithinPartitions("seed"), passages), "found").rows
@@ -125,7 +125,7 @@ def _sparse_suffixes(texts: DataFrame, passages: Passages) -> DataFrame:
     return map_blocks(texts, select, _SUFFIX_SCHEMA)
 
 
-def _with_words(texts: DataFrame, suffixes: Table, passages: Passages) -> DataFrame:
+def _with_words(texts: DataFrame, suffixes: DataFrame, passages: Passages) -> DataFrame:
     """Add to each suffix the ``text`` that its windows cover."""
     fields = ["start", "windows", "lead", "seed", "members"]
 
@@ -142,7 +142,7 @@ def _with_words(texts: DataFrame, suffixes: Table, passages: Passages) -> DataFr
                 columns = [wanted.field(name)[some] for name in fields]
                 yield [block["doc_id"].take(row[some]), *columns, [data[a:b] for a, b in spans]]
 
-    documents = with_findings(texts, suffixes, "doc_id", "suffixes").dropna(subset="suffixes")
+    documents = texts.join(by_text(suffixes, "doc_id", "suffixes").hint("merge"), "doc_id")
     return map_blocks(documents, fetch, f"{_SUFFIX_SCHEMA}, members long, text binary")
 
 
