@@ -67,8 +67,12 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
 
 def with_settings(frame: DataFrame, settings: Mapping[str, object]) -> DataFrame:
     """The same rows or stream, to be computed under settings that no other query gets to see."""
-    session = session_with(frame.sparkSession, settings)
-    return frame if session is frame.sparkSession else _frame_of(session, frame._jdf.logicalPlan())
+    return in_session(frame, session_with(frame.sparkSession, settings))
+
+
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows or stream as a frame of that session."""
+    return frame if spark is frame.sparkSession else _frame_of(spark, frame._jdf.logicalPlan())
 
 
 def unchosen(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:

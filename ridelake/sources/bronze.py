@@ -102,7 +102,8 @@ def restore_csv_files(lines: DataFrame, path: str, lines_per_file: int = LINES_P
 
 def _text(spark: SparkSession, path: str, splitting: dict[str, object]) -> DataFrame:
     """The files' lines. A scan is split by the settings of the session that opened it."""
-    return session_with(spark, splitting).read.text(path, recursiveFileLookup=True)
+    lines = session_with(spark, splitting).read.text(path, recursiveFileLookup=True)
+    return in_session(lines, spark)
 
 
 def _ride_lines(text: DataFrame) -> DataFrame:

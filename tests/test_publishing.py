@@ -93,7 +93,9 @@ def test_headers_stay_out_when_the_scan_joins_another_plan(spark, stage):
     for number in range(12):
         stage.write_csv(f"{number}.csv", "a")
     keys = bronze.csv_scan_typed(spark, stage.bronze).select("key")
-    assert values_of(spark.sql("SELECT 'a' AS key").union(keys).coalesce(1), "key") == ["a"] * 13
+    keys.createOrReplaceTempView("bronze_keys")
+    together = spark.sql("SELECT 'a' AS key UNION ALL FROM bronze_keys").coalesce(1)
+    assert values_of(together, "key") == ["a"] * 13
 
 
 def test_headers_are_found_by_reading_one_line_of_each_file(spark, stage):
