@@ -13,7 +13,7 @@ from ridelake.functions.csv_text import csv_fields, csv_value
 from ridelake.functions.values import has_text, place_in_task
 from ridelake.relational import broadcast_if_small
 from ridelake.schema import RIDE_SCHEMA
-from ridelake.session import first_row_of_each_task, session_with
+from ridelake.session import first_row_of_each_task, in_session, session_with
 from ridelake.sources.scratch import materialize
 
 LINES_PER_FILE = 250_000
