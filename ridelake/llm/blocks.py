@@ -4,6 +4,8 @@ A block holds about a megabyte of whole texts, or one longer text. A task's memo
 its longest document and not the size of its partition.
 """
 
+import ctypes
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import islice
@@ -45,6 +47,7 @@ def map_blocks(
         blocks = (batch[rows] for batch in batches for rows in block_slices(batch["text"]))
         for columns in kernel(blocks):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -64,6 +67,13 @@ def map_documents(
     return map_blocks(frame, run, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would keep it from the next job."""
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -29,6 +29,7 @@ _DISK_BACKED_STATE = {
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STORE}.rocksdb.allowFAllocate": "false",
+    f"{_STORE}.unloadOnCommit": "true",
 }
 _LOCATOR = "struct<file: string, row: long>"
 _ARRIVAL_SCHEMA = f"digest string, doc_id long, locator {_LOCATOR}"

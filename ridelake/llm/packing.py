@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.blocks import map_blocks
 from ridelake.llm.corpus import text_or_empty
+from ridelake.llm.tables import SMALL_BATCHES
 from ridelake.llm.tokens import TOKEN, Encoder
+from ridelake.session import with_settings
 
 SEQUENCE_SCHEMA = """
     sequence_id long, n_tokens long, n_loss_tokens long, token_ids binary,
@@ -116,7 +118,8 @@ def pack_examples(
         text_or_empty(text_col).alias("text"),
     )
     # A task's sequences are committed together, so a retry cannot mix two ways of packing them.
-    map_blocks(columns, pack, SEQUENCE_SCHEMA).write.parquet(path, compression="zstd")
+    sequences = with_settings(map_blocks(columns, pack, SEQUENCE_SCHEMA), SMALL_BATCHES)
+    sequences.write.parquet(path, compression="zstd")
     return examples.sparkSession.read.schema(SEQUENCE_SCHEMA).parquet(path)
 
 

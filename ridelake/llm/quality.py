@@ -22,6 +22,7 @@ from ridelake.llm.blocks import (
     gram_hashes,
     offsets_of,
     owners,
+    release_memory,
     run_starts,
 )
 from ridelake.llm.corpus import text_or_empty
@@ -184,14 +185,22 @@ def train_quality_model(
     random = np.random.default_rng(seed)
     model = QualityModel.untrained(random)
     if sample.num_rows:
-        texts = sample["text"].combine_chunks()
-        parts = [passage_bags(texts[rows]) for rows in block_slices(texts)]
-        offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
-        bags = Bags(np.vstack([part.features for part in parts]), offsets)
-        _descend(model, bags, sample["label"].to_numpy(), steps, random)
+        _descend(model, _sample_bags(sample["text"]), sample["label"].to_numpy(), steps, random)
+    del sample
+    release_memory()
     return model
 
 
+def _sample_bags(texts: pa.ChunkedArray) -> Bags:
+    """The bags of a whole sample, in half precision."""
+    features, counts = [], []
+    for rows in block_slices(texts):
+        bags = passage_bags(texts[rows].combine_chunks())
+        features.append(bags.features.astype(np.float16))
+        counts.append(np.diff(bags.offsets))
+    return Bags(np.vstack(features), offsets_of(np.concatenate(counts)))
+
+
 def _descend(
     model: QualityModel, bags: Bags, labels: np.ndarray, steps: int, random: np.random.Generator
 ) -> None:

@@ -6,12 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.relational import broadcast_if_small
+from ridelake.session import in_session, session_with
 from ridelake.sources import storage
 from ridelake.sources.lake import write_counted
 from ridelake.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Both sides keep the memory of the largest batch that the JVM has handed to a Python worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -34,7 +38,7 @@ class Workspace:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as a ``with`` block."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
+        self._spark, self._writer = spark, session_with(spark, SMALL_BATCHES)
         self._folder = scratch_folder(spark, label)
         self._paths = 0
 
@@ -54,6 +58,6 @@ class Workspace:
     def table(self, frame: DataFrame, label: str) -> Table:
         """Compute the rows once, which also cuts their lineage."""
         path = self.path(label)
-        count = write_counted(frame, path)
+        count = write_counted(in_session(frame, self._writer), path)
         log.info("%d rows of %s", count, label)
         return Table(self._spark.read.schema(frame.schema).parquet(path), count)
