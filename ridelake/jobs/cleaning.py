@@ -4,7 +4,7 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridelake.operators import quality
@@ -49,9 +49,11 @@ def clean_silver(
     silver: DataFrame, clean: str, rejected: str, mode: str = "errorifexists"
 ) -> CleaningCounts:
     """Write one typed row per valid key, and the invalid rows unchanged with their broken rules."""
-    kept, invalid = quality.clean_rides(silver)
+    kept, _ = quality.clean_rides(silver)
+    seen = Observation()
+    _, invalid = quality.clean_rides(silver.observe(seen, F.count("*").alias("rows")))
     written = write_counted(kept, clean, mode), write_counted(invalid, rejected, mode)
-    counts = CleaningCounts(*written, dropped_repeats=silver.count() - sum(written))
+    counts = CleaningCounts(*written, dropped_repeats=seen.get["rows"] - sum(written))
     log.info("%d clean rides, %d rejected rows, %d dropped repeats", *counts)
     return counts
 

@@ -1,5 +1,6 @@
 """The event log: a topic in Kafka, or in a Parquet folder with the same columns."""
 
+import json
 import time
 import uuid
 from collections import Counter
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.values import place_in_task
-from ridelake.relational import broadcast_if_small, cached, local_frame
+from ridelake.relational import cached
 from ridelake.schema import MESSAGE_SCHEMA, RIDE_TOPIC
 from ridelake.sources import storage
 from ridelake.sources.lake import read_parquet
@@ -73,36 +74,35 @@ class FileTopic:
 
     def publish(self, events: DataFrame) -> Receipt:
         spark, folder = events.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
-        task = F.spark_partition_id().alias("task")
+        task = F.spark_partition_id()
         with cached(events.select(F.col("payload").cast("binary"))) as payloads:
-            sizes = dict(payloads.select(task).groupBy("task").count().collect())
-            starts = self._reserve_offsets(spark, sizes)
-            numbered = payloads.select("payload", task, place_in_task().alias("place"))
-            numbered.join(broadcast_if_small(starts, len(sizes)), "task").select(
+            sizes = dict(payloads.select(task.alias("task")).groupBy("task").count().collect())
+            first_offsets = json.dumps(self._reserve_offsets(spark, sizes))
+            first_offset = F.from_json(F.lit(first_offsets), "array<long>")[task]
+            payloads.select(
                 F.lit(self.name).alias("topic"),
-                "partition_no",
-                (F.col("first_offset") + F.col("place")).alias("msg_offset"),
+                (task % self.partitions).cast("long").alias("partition_no"),
+                (first_offset + place_in_task()).alias("msg_offset"),
                 F.current_timestamp().alias("arrived_at"),
                 F.lit(None).cast("binary").alias("msg_key"),
                 "payload",
             ).write.parquet(folder)
         return _receipt(sum(sizes.values()), read_parquet(spark, folder, MESSAGE_SCHEMA))
 
-    def _reserve_offsets(self, spark: SparkSession, sizes: dict[int, int]) -> DataFrame:
-        """Give each task a partition, and the next offsets there for its number of messages.
+    def _reserve_offsets(self, spark: SparkSession, sizes: dict[int, int]) -> list[int]:
+        """For each task, the first of the offsets that its messages get in its partition.
 
         They are recorded first, so a publication that fails leaves a gap and no offset is reused.
         """
         ledger = storage.Manifest(spark, f"{self.path}/_offsets/{self.name}")
         recorded = ledger.read()
         following = Counter(dict(recorded["next"] if recorded else self._offsets_in_log(spark)))
-        starts = []
-        for task, messages in sorted(sizes.items()):
-            partition = task % self.partitions
-            starts.append((task, partition, following[partition]))
-            following[partition] += messages
+        first_offsets = []
+        for task in range(max(sizes, default=-1) + 1):
+            first_offsets.append(following[task % self.partitions])
+            following[task % self.partitions] += sizes.get(task, 0)
         ledger.publish({"next": sorted(following.items())})
-        return local_frame(spark, starts, "task int, partition_no long, first_offset long")
+        return first_offsets
 
     def _offsets_in_log(self, spark: SparkSession) -> list[tuple[int, int]]:
         """Each partition's next offset in a folder that was filled by others, like an archive."""
