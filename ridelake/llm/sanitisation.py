@@ -12,7 +12,7 @@ none.
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -138,21 +138,29 @@ def _revealing_terms(texts: DataFrame, policy: Policy, work: Workspace) -> DataF
     )
 
 
+def _term_ids(terms: Iterable[str]) -> np.ndarray:
+    """Terms are counted, shuffled and broadcast as their 64-bit hashes."""
+    hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, terms))
+    return np.fromiter(hashes, np.uint64).view(np.int64)
+
+
 def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
     """For every word and broader term, the number of documents ``with_term`` or a narrower one."""
 
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in blocks:
             words = Words(pc.ascii_lower(block["text"]), _WORD_BYTES)
-            ladders = [policy.ladder(word.decode()) for word in words.vocabulary()]
-            ladders = pa.array(ladders, pa.list_(pa.string()))
-            terms = ladders.values.dictionary_encode()
-            used = pa.ListArray.from_arrays(ladders.offsets, terms.indices).take(words.ids())
+            rungs, ends = [], [0]
+            for word in words.vocabulary():
+                rungs += policy.ladder(word.decode())
+                ends.append(len(rungs))
+            terms, numbers = np.unique(_term_ids(rungs), return_inverse=True)
+            used = pa.ListArray.from_arrays(ends, numbers).take(words.ids())
             rows = owners(words.firsts)[used.value_parent_indices().to_numpy()]
-            pairs = distinct(used.values.to_numpy().astype(np.int64) * len(block) + rows)
-            yield [terms.dictionary, np.bincount(pairs // len(block))]
+            pairs = distinct(used.values.to_numpy() * len(block) + rows)
+            yield [terms, np.bincount(pairs // len(block))]
 
-    counted = map_blocks(texts.select("text"), count, "term string, with_term long")
+    counted = map_blocks(texts.select("text"), count, "term long, with_term long")
     return counted.groupBy("term").agg(F.sum("with_term").alias("with_term"))
 
 
@@ -170,9 +178,9 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
             terms = (term for word in around for term in policy.ladder(word[0]))
             nearby[canonical_value(text, entity)].update(terms)
         for value, terms in nearby.items():
-            yield row_key, xxhash.xxh3_128_digest(value.encode()), sorted(terms)
+            yield row_key, xxhash.xxh3_128_digest(value.encode()), _term_ids(sorted(terms))
 
-    schema = "row_key long, entity binary, terms array<string>"
+    schema = "row_key long, entity binary, terms array<long>"
     return map_documents(texts.select("row_key", "text"), mentions, schema)
 
 
@@ -186,11 +194,12 @@ def _plain_words(text: str, entities: list[Span]) -> list[re.Match]:
     return [word for place, word in enumerate(words) if place not in taken]
 
 
-def _generalised(text: str, entities: list[Span], revealing: set[str], policy: Policy) -> list:
+def _generalised(text: str, entities: list[Span], revealing: set[int], policy: Policy) -> list:
     """A span for every occurrence of a revealing word, with the narrowest term that is safe."""
-    spans = []
-    for word in _plain_words(text, entities):
-        if word[0] in revealing:
-            safe = (term for term in policy.ladder(word[0]) if term not in revealing)
+    spans, words = [], _plain_words(text, entities)
+    for word, word_id in zip(words, _term_ids(word[0] for word in words).tolist()):
+        if word_id in revealing:
+            ladder = policy.ladder(word[0])
+            safe = (term for term, own in zip(ladder, _term_ids(ladder)) if own not in revealing)
             spans.append(("term", *word.span(), next(safe, REMOVED)))
     return spans
