@@ -155,6 +155,7 @@ _MEANINGS = {
     "load": "name of this load; one that has been merged before is skipped",
     "max_delay": "seconds after its pickup within which a message is in time",
     "disorder": "seconds by which messages may be read out of their order of arrival",
+    "any_copy": "keep the copy of a ride that is read first, even if another had arrived before it",
     "every": 'keep running, with a micro-batch at this interval, such as "1 minute"',
     "mode": "what to do if the output exists, as a Spark save mode",
 }

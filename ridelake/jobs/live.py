@@ -155,11 +155,13 @@ def clean_ride_stream(
     rejected: str,
     checkpoint: str,
     disorder: int | None = None,
+    any_copy: bool = False,
     every: str | None = None,
 ) -> list[BatchReport]:
     """Append valid rides to silver without their later copies, and rejected messages apart."""
     disorder = _allowed_disorder(topic, disorder)
-    clean, refused = cleaning.clean_ride_stream(event_stream_scan(spark, topic), disorder=disorder)
+    messages = event_stream_scan(spark, topic)
+    clean, refused = cleaning.clean_ride_stream(messages, disorder=disorder, any_copy=any_copy)
     clean = processing_date_stamp(clean, utc_date("arrived_at"))
     claim_output(clean, silver, f"{checkpoint}/clean")
 

@@ -10,18 +10,21 @@ from ridelake.schema import ARRIVAL_ORDER, NUMBER_FIELDS
 
 ACCEPT_SECONDS = 72 * HOUR_SECONDS
 
-_OVERTAKEN = "the first copy of a ride was read after a later one was stored; state a disorder"
+_OVERTAKEN = "the first copy of a ride was read after a later one was stored; see any_copy"
 
 
 def clean_ride_stream(
-    messages: DataFrame, accept_seconds: int = ACCEPT_SECONDS, disorder: int = 0
+    messages: DataFrame,
+    accept_seconds: int = ACCEPT_SECONDS,
+    disorder: int = 0,
+    any_copy: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Split decoded messages into typed first copies of valid rides, and rejected messages.
 
     A message must arrive within ``accept_seconds`` of its pickup, which is also how long a ride is
     remembered, plus ``disorder``. The clean stream has to be written in update mode; it emits each
-    ride once. If a ride's first copy is read a batch after another, it fails, unless ``disorder``
-    allows for that: then the copy that was read first stands.
+    ride once. If a ride's first copy is read a batch after another, it fails, unless ``any_copy``
+    lets the stored one stand.
     """
     lag = F.col("lag")
     rules = {**ride_rules(), "arrived_early": lag < 0, "arrived_late": lag > accept_seconds}
@@ -32,7 +35,7 @@ def clean_ride_stream(
     # A row exactly on the watermark counts as late, hence the extra second.
     memory = f"{accept_seconds + disorder + 1} seconds"
     accepted = tagged.where("is_valid").withWatermark("pickup_time", memory)
-    first = _first_copies(accepted, in_order=not disorder)
+    first = _first_copies(accepted, in_order=not any_copy)
     return first.select("key", "pickup_time", *typed_measurements(), "arrived_at"), rejected
 
 

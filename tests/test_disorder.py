@@ -80,3 +80,11 @@ def test_a_message_that_precedes_a_stored_one_of_its_key_fails_the_job(stage, jo
     stage.send(at(1), ride("a", fare_amount=5.0))
     with pytest.raises(StreamingQueryException, match="was read after"):
         run(stage, job, "table", None, None)
+
+
+def test_the_copy_that_was_read_first_can_be_left_to_stand(spark, stage):
+    for minute, passengers in ((2, 2), (1, 1)):
+        stage.send(at(minute), ride("a", passenger_count=passengers))
+        places = (stage.table, stage.path("rejected"), stage.checkpoint)
+        live.clean_ride_stream(spark, stage.topic, *places, any_copy=True)
+    assert rows_of(stage.appended().select("passenger_count")) == [(2,)]
