@@ -42,9 +42,9 @@ def quality_model_for(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return train_quality_model(docs.select("doc_id", "text").join(known, "doc_id"))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2048 ids, and say where each piece of them lies."""
-    path = scratch_folder(docs.sparkSession, "sequences")
+def packed_pieces(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Write sequences of 2048 ids, by default as scratch data, and say where each piece lies."""
+    path = path or scratch_folder(docs.sparkSession, "sequences")
     sequences = pack_examples(docs, path, Encoder(), end_id=1, fill_gaps_from=16)
 
     def described(piece: Column) -> Column:
