@@ -6,6 +6,8 @@ columns as they were. They read a null text as empty, leave out rows without a `
 at most one row of an id: that with the greatest text. No documents give no rows at any stage.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ridelake.llm.jaccard_join import jaccard_components
 from ridelake.llm.quality import assess_quality
 from ridelake.llm.shingles import Similarity
 from ridelake.llm.tables import Workspace, lasting_table
+from ridelake.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +49,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return _without(docs, found.documents, F.col("contaminated"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 ids, and return a row for each piece."""
-    return plans.packed_pieces(docs)
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Pack every row into sequences of 2048 ids at ``output``, and return a row for each piece."""
+    return plans.packed_pieces(docs, output)
 
 
 STAGES = [
@@ -60,15 +63,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Take the folder's ``documents`` through the stages, with Parquet tables between them."""
-    *filters, (last_name, last_stage) = STAGES
+    *filters, (_, last_stage) = STAGES
     docs = plans.load(spark, sf_dir)
     with Workspace(spark, "corpus-pipeline") as work:
         for name, stage in filters:
             docs = work.table(stage(spark, docs, sf_dir), name).rows
-        return lasting_table(last_stage(spark, docs, sf_dir), last_name).rows
+        return last_stage(spark, docs, sf_dir, output)
 
 
 def _without(docs: DataFrame, decisions: DataFrame, rejected: Column) -> DataFrame:
     return without_ids(docs, lasting_table(decisions.where(rejected).select("doc_id"), "rejected"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet table for the packed sequences")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
