@@ -23,11 +23,19 @@ from pyspark.sql import functions as F
 from ridelake.llm.blocks import map_documents
 from ridelake.llm.components import connected_components
 from ridelake.llm.corpus import keyed_texts, only_ids, without_ids
-from ridelake.llm.shingles import Similarity, further_prefixes, leading_prefixes, learn_orders
+from ridelake.llm.shingles import (
+    PARITY_WORDS,
+    Similarity,
+    further_prefixes,
+    leading_prefixes,
+    learn_orders,
+)
 from ridelake.llm.skew import rows_of_repeated_keys, spread_join, with_group_totals
 from ridelake.llm.tables import Table, Workspace, lasting_table
 from ridelake.relational import local_frame
 
+# The members of larger buckets carry their parity, which rules out most pairs as they meet.
+_CROWD = 16
 _LINK_SCHEMA = "low long, high long, n_shared long, n_union long"
 
 
@@ -134,13 +142,7 @@ class _Join:
 
         One of the two is a stray, outside the bucket's main group, so only strays meet all members.
         """
-        node, group = F.col("entry.doc_id"), F.coalesce("component", "node").alias("group")
-        placed = self._postings.withColumn("node", node).join(groups, "node", "left")
-        placed = placed.select("token", "entry", group)
-        buckets = self._work.table(_bucket_sizes(placed), "buckets").rows
-        mixed = buckets.where("strays > 0")
-        in_mixed = spread_join(placed, mixed, ["token"], ["entry"], sizes=buckets)
-        members = self._work.table(in_mixed, "mixed-buckets").rows
+        members = self._work.table(self._in_mixed_buckets(groups), "mixed-buckets").rows
         strays = members.where(F.col("group") != F.col("main"))
 
         def tiles(total: str) -> Column:
@@ -152,13 +154,14 @@ class _Join:
         def every(total: str) -> Column:
             return F.explode(F.sequence(F.lit(0), tiles(total) - 1))
 
-        tile = ["token", "tile_row", "tile_column"]
-        rows = strays.select("token", own("strays"), every("members"), "entry", "group")
-        columns = members.select("token", every("strays"), own("members"), "entry", "group")
+        tile, member = ["token", "tile_row", "tile_column"], ["entry", "group", "parity"]
+        rows = strays.select("token", own("strays"), every("members"), *member)
+        columns = members.select("token", every("strays"), own("members"), *member)
         # A shuffle join, so that the tiles of a bucket go to different tasks.
-        rivals = columns.toDF(*tile, "rival", "rival_group").hint("merge")
-        met = rows.toDF(*tile, "entry", "group").join(rivals, tile)
-        return self._plausible_pairs(met.where(F.col("group") != F.col("rival_group")))
+        rivals = columns.toDF(*tile, "rival", "rival_group", "rival_parity").hint("merge")
+        met = rows.toDF(*tile, *member).join(rivals, tile)
+        across = met.where(F.col("group") != F.col("rival_group"))
+        return self._plausible_pairs(across, least_difference=F.zeroifnull(_differing_bits()))
 
     def links_among(self, pairs: Table) -> Table:
         """Put pairs through the prefix filters of the further orders, then the exact test."""
@@ -182,20 +185,36 @@ class _Join:
             "token",
             F.struct("doc_id", "size", "position").alias("entry"),
             F.sum("members").over(Window.partitionBy("doc_id")).alias("centrality"),
+            (F.col("members") > _CROWD).alias("crowded"),
+        )
+
+    def _in_mixed_buckets(self, groups: DataFrame) -> DataFrame:
+        """The entries, each with its ``group``, of the buckets that hold more than one group."""
+        node, group = F.col("entry.doc_id"), F.coalesce("component", "node").alias("group")
+        placed = self._postings.withColumn("node", node).join(groups, "node", "left")
+        placed = placed.select("token", "entry", group, "node", "crowded")
+        buckets = self._work.table(_bucket_sizes(placed), "buckets").rows
+        parities = self._contested.select(F.col("doc_id").alias("node"), "parity")
+        placed = placed.join(parities, "node").select(
+            "token", "entry", "group", F.when(F.col("crowded"), F.col("parity")).alias("parity")
         )
+        mixed = buckets.where("strays > 0")
+        return spread_join(placed, mixed, ["token"], ["entry"], sizes=buckets)
 
-    def _plausible_pairs(self, met: DataFrame) -> DataFrame:
+    def _plausible_pairs(self, met: DataFrame, least_difference: Column | int = 0) -> DataFrame:
         """The distinct pairs of ``entry`` and ``rival`` with enough shingles from their token on.
 
-        A linked pair always passes in the bucket of its first common token.
+        A linked pair always passes in the bucket of its first common token. ``least_difference`` is
+        a number of shingles that are known to be in only one of the two.
         """
         part, whole = self._similarity.ratio
         a, b = F.col("entry"), F.col("rival")
         most_overlap = F.least(a["size"] - a["position"], b["size"] - b["position"])
-        ids = a["doc_id"], b["doc_id"]
+        ids, total = (a["doc_id"], b["doc_id"]), a["size"] + b["size"]
         return (
             met.where(ids[0] != ids[1])
-            .where((part + whole) * most_overlap >= part * (a["size"] + b["size"]))
+            .where((part + whole) * most_overlap >= part * total)
+            .where((whole - part) * total >= (part + whole) * least_difference)
             .select(F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))
             .distinct()
         )
@@ -212,6 +231,11 @@ class _Join:
         return joined.select("low", "high", column, "other")
 
 
+def _differing_bits() -> Column:
+    own, rival = F.col("parity"), F.col("rival_parity")
+    return sum(F.bit_count(own[i].bitwiseXOR(rival[i])).cast("long") for i in range(PARITY_WORDS))
+
+
 def _bucket_sizes(placed: DataFrame) -> DataFrame:
     """Each token's ``members``, its largest or ``main`` group, and the ``strays`` outside that."""
     return (

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from ridelake.llm.blocks import Words, distinct, gram_hashes, map_blocks, offsets_of, scramble
 from ridelake.llm.counters import count_cells
 
+PARITY_WORDS = 16
+
 _LENGTH_BITS = 6
 _HASH_BITS = 64 - _LENGTH_BITS
 
@@ -114,18 +116,27 @@ def leading_prefixes(texts: DataFrame, similarity: Similarity, orders: GlobalOrd
 def further_prefixes(
     texts: DataFrame, similarity: Similarity, orders: GlobalOrders, count: int
 ) -> DataFrame:
-    """The texts with their ``prefixes`` under the orders from 1 to ``count``.
+    """The texts with their ``prefixes`` under the orders from 1 to ``count``, and their ``parity``.
 
-    Their tokens are cut to 32 bits, which can let a pair pass a filter but never makes one fail.
+    The tokens are cut to 32 bits, which can let a pair pass a filter but never makes one fail.
+    Every shingle flips one bit of the parity, so two sets differ in at least as many shingles as
+    bits.
     """
 
     def prefixes(tokens: np.ndarray, length: int) -> list[np.ndarray]:
         return [orders.prefix(tokens, length, i + 1).astype(np.int32) for i in range(count)]
 
+    def parity(tokens: np.ndarray) -> np.ndarray:
+        bits = 64 * PARITY_WORDS
+        flips = np.bincount((tokens % bits).astype(np.int64), minlength=bits)
+        return np.packbits(flips % 2).view(np.int64)
+
     def describe(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in blocks:
             sets = token_sets(block["text"], similarity.words)
             lengths = similarity.prefix_lengths([len(tokens) for tokens in sets])
-            yield [block["doc_id"], block["text"], list(map(prefixes, sets, lengths))]
+            filters = list(map(prefixes, sets, lengths)), list(map(parity, sets))
+            yield [block["doc_id"], block["text"], *filters]
 
-    return map_blocks(texts, describe, "doc_id long, text string, prefixes array<array<int>>")
+    schema = "doc_id long, text string, prefixes array<array<int>>, parity array<long>"
+    return map_blocks(texts, describe, schema)

@@ -79,14 +79,27 @@ def test_odd_rows_and_a_tie_at_the_threshold(spark):
     assert [found[i].n_shingles for i in (1, 2, 3, 4, 6, 10, 11)] == [0, 0, 0, 1, 219_998, 10, 9]
 
 
-def test_a_large_family_needs_few_comparisons(spark, monkeypatch):
-    compared, verify = [], jaccard_join._exactly_similar
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each verification gets."""
+    counts, verify = [], jaccard_join._exactly_similar
 
     def counting(pairs, similarity):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, similarity)
 
     monkeypatch.setattr(jaccard_join, "_exactly_similar", counting)
+    return counts
+
+
+def test_a_family_just_below_the_threshold_is_not_verified_pair_by_pair(spark, compared):
+    texts = [edited(prose(0, 200), seed, 3) for seed in range(200)]
+    found = by_id(jaccard_components(numbered(spark, texts)))
+    assert [row[1:] for row in found.values()] == brute_force(texts, 5, 0.8)
+    assert sum(compared) < 5 * 200
+
+
+def test_a_large_family_needs_few_comparisons(spark, compared):
     texts = [edited(prose(0, 300), seed, 1) for seed in range(600)] + [prose(1, 50)] * 600
     found = by_id(jaccard_components(numbered(spark, texts)))
     assert [row.component_id for row in found.values()] == [0] * 600 + [600] * 600
