@@ -18,15 +18,16 @@ from ridelake.llm.exact_dedup import exact_duplicates
 from ridelake.llm.jaccard_join import jaccard_components
 from ridelake.llm.quality import assess_quality
 from ridelake.llm.shingles import Similarity
-from ridelake.llm.tables import Workspace, lasting_table
-from ridelake.session import build_session
+from ridelake.llm.tables import SMALL_BATCHES, Workspace, lasting_table
+from ridelake.session import build_session, with_settings
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score 0.3 or more. If none of them has a label, all stay."""
     docs = one_row_per_id(docs)
     model = plans.quality_model_for(docs, plans.load(spark, sf_dir, "labels"))
-    return docs.where(assess_quality(model, "text")["score"] >= plans.LEAST_QUALITY)
+    kept = docs.where(assess_quality(model, "text")["score"] >= plans.LEAST_QUALITY)
+    return with_settings(kept, SMALL_BATCHES)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
