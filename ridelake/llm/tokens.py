@@ -70,18 +70,23 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
-        is_cut = self._boundaries(data)
+        is_cut = self._boundaries(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
         id_bytes, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return id_bytes.view(TOKEN), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
-    def _boundaries(self, data: np.ndarray) -> np.ndarray:
-        """Marks the places, between bytes, that no token spans whatever stands around them."""
+    def _boundaries(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Marks the places, between bytes, that no token spans whatever stands around them.
+
+        White space is split differently before a word than at the end of a text, so the first byte
+        of a text, at one of the ``offsets``, is no word to the text before it.
+        """
         is_cut = np.zeros(len(data) + 1, bool)
         before, after = data[:-1], data[1:]
         leads = self._word_leads.take(after)
+        leads[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
         line_starts = (before == ord("\n")) & leads
         is_cut[:-2] = line_starts | (before == ord(" ")) & leads
         is_cut[1:-1] |= line_starts | _LETTERS.take(before) & self._word_stops.take(after)
@@ -107,7 +112,7 @@ class Encoder:
         """Encode words in one call, run together where that is safe, and part their ids again."""
         memory = self._loaded()
         data, offsets = flat_bytes(words)
-        runs_on = self._boundaries(data)[offsets] & (np.diff(offsets, append=0) > 1) & (offsets > 0)
+        runs_on = self._boundaries(data, offsets)[offsets] & (offsets > 0)
         runs = cut_bytes(data, offsets[~runs_on]).cast(pa.string()).to_pylist()
         [encoding] = memory.tokenizer.encode_batch_fast(
             [runs], is_pretokenized=True, add_special_tokens=False

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,22 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(encoder, plain_ids, text
     assert found == [plain_ids(text) + [7] for text in texts]
 
 
+@pytest.mark.parametrize("blocks", [1, 400])
+def test_no_id_depends_on_the_neighbouring_texts(plain_ids, blocks):
+    texts = ["".join(text) for size in range(6) for text in product("\n s'.\xa0", repeat=size)]
+    random.Random(blocks).shuffle(texts)
+    encoder = tokens.Encoder()
+    for block in (texts[first::blocks] for first in range(blocks)):
+        ids, offsets = encoder.encode(pa.array(block))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(plain_ids, block))
+
+
+def test_a_word_that_ends_in_blank_lines_is_not_run_into_the_next(plain_ids):
+    texts = [" too", "one\n\n too", "three"]
+    ids, _ = tokens.Encoder().encode(pa.array(texts))
+    assert ids.tolist() == [number for text in texts for number in plain_ids(text)]
+
+
 def test_forgetting_words_changes_no_id(plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 10)
     encoder = tokens.Encoder()
