@@ -4,10 +4,10 @@ A sequence has three capacities: tokens, segments and loss-bearing tokens. It is
 dot-product heuristic of Panigrahy et al. (2011): of the pieces that still fit, take the one whose
 needs point most nearly along the room that is left.
 
-Every task packs pools of its own examples, so nothing is shuffled and no key can be hot.
+Every task packs pools of its own examples, so packing itself shuffles nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from itertools import count, islice
 from typing import NamedTuple
@@ -15,21 +15,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.blocks import map_blocks
+from ridelake.llm.blocks import cut_bytes, flat_bytes, map_blocks, offsets_of
 from ridelake.llm.corpus import text_or_empty
 from ridelake.llm.tables import SMALL_BATCHES
 from ridelake.llm.tokens import TOKEN, Encoder
 from ridelake.session import with_settings
 
 SEQUENCE_SCHEMA = """
-    sequence_id long, n_tokens long, n_loss_tokens long, token_ids binary,
+    sequence_id long, n_tokens long, n_loss_tokens long, token_ids binary, loss_mask binary,
     pieces array<struct<
         doc_id: long, start: long, length: long, doc_tokens: long, offset: long, loss_tokens: long
     >>
 """
+_POOL_TOKENS = 2_000_000
 _EXAMPLES_PER_POOL = 4096
 _SEQUENCES_PER_BATCH = 256
 
@@ -48,11 +49,11 @@ class Limits:
 
 
 class Example(NamedTuple):
-    """An example's ids, of which the first ``prompt_tokens`` bear no loss."""
+    """An example's ids, and for each of them whether it bears loss."""
 
     doc_id: int | None
     ids: np.ndarray
-    prompt_tokens: int
+    loss_mask: np.ndarray
 
 
 class Piece(NamedTuple):
@@ -62,15 +63,20 @@ class Piece(NamedTuple):
     start: int
     length: int
 
+    @property
+    def loss_mask(self) -> np.ndarray:
+        """The piece's part of its example's mask."""
+        return self.example.loss_mask[self.start : self.start + self.length]
+
     @property
     def needs(self) -> tuple[int, int, int]:
         """What the piece takes of each capacity, in the order of ``Limits``."""
-        after_prompt = self.start + self.length - self.example.prompt_tokens
-        return self.length, 1, min(max(after_prompt, 0), self.length)
+        return self.length, 1, int(np.count_nonzero(self.loss_mask))
 
     def cut(self, tokens: int, loss_tokens: int) -> tuple["Piece", "Piece"]:
         """The longest head that fits that room, and the rest."""
-        head = int(min(self.length, tokens, self.length - self.needs[2] + loss_tokens))
+        surplus = np.flatnonzero(self.loss_mask[:tokens])[loss_tokens:]
+        head = int(surplus[0]) if len(surplus) else min(self.length, tokens)
         rest = Piece(self.example, self.start + head, self.length - head)
         return Piece(self.example, self.start, head), rest
 
@@ -84,7 +90,7 @@ def pack_examples(
     pad_id: int = 0,
     limits: Limits = Limits(),
     fill_gaps_from: int | None = None,
-    pool_tokens: int = 2_000_000,
+    pool_tokens: int = _POOL_TOKENS,
     id_col: str = "doc_id",
     text_col: str = "text",
     prompt_col: str | None = None,
@@ -95,13 +101,75 @@ def pack_examples(
     exceeds a limit by itself. With ``fill_gaps_from``, a gap of at least that many tokens that
     nothing fits whole is filled by cutting an example too.
 
-    ``token_ids`` holds ``limits.tokens`` little-endian 32-bit ids, padded with ``pad_id``. Each of
-    the ``pieces`` lies at ``offset`` in the sequence and at ``start`` in its example, and its last
-    ``loss_tokens`` bear loss. Sequence ids are unique but not consecutive.
+    ``token_ids`` holds ``limits.tokens`` little-endian 32-bit ids, padded with ``pad_id``, and
+    ``loss_mask`` a bit for each, lowest bit first. Each of the ``pieces`` lies at ``offset`` in the
+    sequence and at ``start`` in its example. Sequence ids are unique but not consecutive.
 
     Every row is packed, also if its id is null or repeated. Null prompts and texts are empty, so
     such a row is ``end_id`` alone. Ties go to the earlier row. No rows give no sequences.
     """
+    parts = F.array(
+        _part(text_or_empty(prompt_col or F.lit("")), F.lit(False)),
+        _part(text_or_empty(text_col), F.lit(True)),
+    )
+    rows = examples.select(F.col(id_col).cast("long").alias("doc_id"), parts.alias("parts"))
+    return _pack(rows, path, encoder, end_id, pad_id, limits, fill_gaps_from, pool_tokens)
+
+
+def pack_conversations(
+    turns: DataFrame,
+    path: str,
+    encoder: Encoder,
+    *,
+    end_id: int,
+    pad_id: int = 0,
+    limits: Limits = Limits(),
+    fill_gaps_from: int | None = None,
+    pool_tokens: int = _POOL_TOKENS,
+    learned_roles: Sequence[str] = ("assistant",),
+) -> DataFrame:
+    """``pack_examples`` for ``conv_id, turn, role, text`` rows, with ``conv_id`` as ``doc_id``.
+
+    A conversation is one example, and like a document it must fit in a task's memory. Every turn
+    opens with its role, a colon and a line feed. The text of a learned role and the ``end_id``
+    after it bear loss. Any other text ends with a line feed and bears none.
+
+    Every turn is packed, also if it repeats. Turns without a number come first, and ties go by role
+    and text. Null roles and texts are empty. A turn without a ``conv_id`` is an example by itself.
+    No rows give no sequences.
+    """
+
+    def parts_of(turn: Column) -> Column:
+        learned = turn["role"].isin(*learned_roles)
+        opening = F.concat(turn["role"], F.lit(":\n"))
+        text = F.concat(turn["text"], F.when(learned, "").otherwise("\n"))
+        return F.array(_part(opening, F.lit(False)), _part(text, learned))
+
+    turn = F.struct("turn", *(text_or_empty(name).alias(name) for name in ("role", "text")))
+    each = turns.select(F.col("conv_id").cast("long").alias("doc_id"), turn.alias("turn"))
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    together = each.dropna(subset="doc_id").groupBy("doc_id").agg(in_order)
+    alone = each.where(F.col("doc_id").isNull()).select("doc_id", F.array("turn"))
+    parts = F.flatten(F.transform("turns", parts_of))
+    rows = together.union(alone).select("doc_id", parts.alias("parts"))
+    return _pack(rows, path, encoder, end_id, pad_id, limits, fill_gaps_from, pool_tokens)
+
+
+def _part(text: Column, bears_loss: Column) -> Column:
+    return F.struct(text.alias("text"), bears_loss.alias("bears_loss"))
+
+
+def _pack(
+    examples: DataFrame,
+    path: str,
+    encoder: Encoder,
+    end_id: int,
+    pad_id: int,
+    limits: Limits,
+    fill_gaps_from: int | None,
+    pool_tokens: int,
+) -> DataFrame:
+    """Pack rows of a ``doc_id`` and its ``parts``, which are encoded one by one."""
     encoder = encoder.for_tasks(examples.sparkSession)
 
     def pack(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -113,9 +181,10 @@ def pack_examples(
                 yield [list(column) for column in zip(*some)]
 
     columns = examples.select(
-        F.col(id_col).cast("long").alias("doc_id"),
-        text_or_empty(prompt_col or F.lit("")).alias("prompt"),
-        text_or_empty(text_col).alias("text"),
+        "doc_id",
+        F.array_join("parts.text", "").alias("text"),
+        F.transform("parts.text", lambda text: F.octet_length(text)).alias("part_bytes"),
+        "parts.bears_loss",
     )
     # A task's sequences are committed together, so a retry cannot mix two ways of packing them.
     sequences = with_settings(map_blocks(columns, pack, SEQUENCE_SCHEMA), SMALL_BATCHES)
@@ -169,25 +238,32 @@ class _Pool:
         return taken
 
     def _head_for(self, room: np.ndarray, least: int) -> list[Piece]:
-        """Cut the piece that fills most of the room; of equals, the shortest."""
+        """Cut the piece whose needs promise to fill most of the room; of equals, the shortest."""
         tokens, _, loss_tokens = self._needs
         heads = self._waiting * np.minimum(room[0], tokens - loss_tokens + room[2])
         if heads.max() < least:
             return []
         best = int(np.argmin(np.where(heads == heads.max(), tokens, np.inf)))
-        head, self._pieces[best] = self._pieces[best].cut(room[0], room[2])
-        self._needs[:, best] = self._pieces[best].needs
+        head, rest = self._pieces[best].cut(int(room[0]), int(room[2]))
+        if head.length < least:
+            return []
+        self._pieces[best], self._needs[:, best] = rest, rest.needs
         return [head]
 
 
 def _examples(blocks: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Example]:
+    """Each row's ids, with ``end_id`` after every part that bears loss."""
     for block in blocks:
-        prompt_ids, prompt_offsets = encoder.encode(block["prompt"])
-        text_ids, text_offsets = encoder.encode(block["text"], end_id)
-        for row, doc_id in enumerate(block["doc_id"].to_pylist()):
-            prompt = prompt_ids[prompt_offsets[row] : prompt_offsets[row + 1]]
-            text = text_ids[text_offsets[row] : text_offsets[row + 1]]
-            yield Example(doc_id, np.concatenate([prompt, text]), len(prompt))
+        part_offsets = offsets_of(block["part_bytes"].flatten().to_numpy())
+        parts = cut_bytes(flat_bytes(block["text"])[0], part_offsets).cast(pa.large_string())
+        bears_loss = block["bears_loss"].flatten().to_numpy(zero_copy_only=False)
+        ids, offsets = encoder.encode(parts)
+        ids = np.insert(ids, offsets[1:][bears_loss], end_id)
+        lengths = np.diff(offsets) + bears_loss
+        first_parts = offsets_of(block["part_bytes"].value_lengths().to_numpy())
+        cuts = offsets_of(lengths)[first_parts[1:-1]]
+        masks = np.split(np.repeat(bears_loss, lengths), cuts)
+        yield from map(Example, block["doc_id"].to_pylist(), np.split(ids, cuts), masks)
 
 
 def _pools(examples: Iterator[Example], pool_tokens: int) -> Iterator[list[Example]]:
@@ -203,10 +279,13 @@ def _pools(examples: Iterator[Example], pool_tokens: int) -> Iterator[list[Examp
 
 
 def _row(sequence_id: int, pieces: list[Piece], width: int, pad_id: int) -> tuple:
-    ids, placed, offset = np.full(width, pad_id, TOKEN), [], 0
+    ids, mask = np.full(width, pad_id, TOKEN), np.zeros(width, bool)
+    placed, offset = [], 0
     for piece in pieces:
         example, start, length = piece
         ids[offset : offset + length] = example.ids[start : start + length]
+        mask[offset : offset + length] = piece.loss_mask
         placed.append((example.doc_id, start, length, len(example.ids), offset, piece.needs[2]))
         offset += length
-    return sequence_id, offset, sum(piece.needs[2] for piece in pieces), ids.tobytes(), placed
+    bits = np.packbits(mask, bitorder="little").tobytes()
+    return sequence_id, offset, int(np.count_nonzero(mask)), ids.tobytes(), bits, placed

@@ -9,7 +9,7 @@ from ridelake.llm.identifiers import IDENTIFIER_KINDS
 from ridelake.llm.jaccard_join import jaccard_components
 from ridelake.llm.language import identify_language, train_language_model
 from ridelake.llm.line_chunks import remove_repeated_chunks
-from ridelake.llm.packing import pack_examples
+from ridelake.llm.packing import Limits, pack_conversations, pack_examples
 from ridelake.llm.quality import QualityModel, assess_quality, train_quality_model
 from ridelake.llm.sanitisation import sanitise
 from ridelake.llm.shingles import Similarity
@@ -22,7 +22,7 @@ LEAST_QUALITY = 0.3
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a dataset folder keeps ``documents``, ``labels`` or ``benchmark``."""
+    """Where a dataset folder keeps a table, such as ``documents`` or ``benchmark``."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -100,6 +100,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(load(spark, data_dir))
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations in sequences of 2048 ids, of which at most three quarters bear loss."""
+    turns, path = load(spark, data_dir, "conversations"), scratch_folder(spark, "sequences")
+    return pack_conversations(turns, path, Encoder(), end_id=1, limits=Limits(loss_tokens=1536))
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all ids as Arrow files, and describe each document as it is read back from them."""
     folder = scratch_folder(spark, "token-files")

@@ -10,11 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridelake.llm import tokens
-from ridelake.llm.packing import Example, Limits, pack_examples, plan_sequences
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from ridelake.llm.packing import Example, Limits, pack_conversations, pack_examples, plan_sequences
+from ridelake.relational import local_frame
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
 
 FRAGMENTS = [*".|\r \n\t\xa0 \x85\x1c'!1é🙂", "  ", "'s", "the", "<|endoftext|>", " <", "я"]
 
@@ -56,9 +58,10 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     assert tokens.Encoder(path).encode(pa.array([text]))[0].tolist() == expected
 
 
-def examples_of(*shapes: tuple[int, int]) -> list[Example]:
-    """Examples with the given numbers of prompt tokens and of loss-bearing tokens."""
-    return [Example(i, np.zeros(sum(shape)), shape[0]) for i, shape in enumerate(shapes)]
+def examples_of(*shapes: tuple[int, ...]) -> list[Example]:
+    """Examples with the given numbers of prompt tokens and of loss-bearing tokens, in turns."""
+    masks = (np.repeat(np.arange(len(shape)) % 2 == 1, shape) for shape in shapes)
+    return [Example(i, np.zeros(len(mask)), mask) for i, mask in enumerate(masks)]
 
 
 def test_the_dot_product_pairs_examples_whose_needs_complement_each_other():
@@ -68,8 +71,11 @@ def test_the_dot_product_pairs_examples_whose_needs_complement_each_other():
     assert [[piece.example.doc_id for piece in pieces] for pieces in planned] == [[2, 0], [3, 1]]
 
 
+EXCHANGE = (st.integers(0, 40), st.integers(1, 70))
+
+
 @given(
-    st.lists(st.tuples(st.integers(0, 40), st.integers(1, 70)), max_size=25),
+    st.lists(st.tuples(*EXCHANGE) | st.tuples(*EXCHANGE * 3), max_size=25),
     st.builds(Limits, st.integers(1, 32), st.integers(1, 5), st.integers(1, 40)),
     st.none() | st.integers(1, 8),
 )
@@ -83,7 +89,7 @@ def test_every_token_is_placed_once_within_all_limits(shapes, limits, fill_gaps_
         placed += [(p.example.doc_id, p.start + i) for p in pieces for i in range(p.length)]
         losses += used[2]
     assert sorted(placed) == [(i, j) for i, shape in enumerate(shapes) for j in range(sum(shape))]
-    assert losses == sum(loss for _, loss in shapes)
+    assert losses == sum(sum(shape[1::2]) for shape in shapes)
 
 
 def pieces_with_ids(sequences):
@@ -121,6 +127,69 @@ def test_instructions_come_back_whole_with_loss_on_the_answers(spark, encoder, p
     assert sum(row.n_tokens for row in sequences) > 0.97 * 128 * len(sequences)
 
 
+def masked_examples(sequences, limits):
+    """Each example's ``(id, bears loss)`` pairs, from sequences that must keep the limits."""
+    pieces = []
+    for sequence in sequences:
+        mask = np.unpackbits(np.frombuffer(sequence.loss_mask, np.uint8), bitorder="little")
+        assert mask.sum() == mask[: sequence.n_tokens].sum() == sequence.n_loss_tokens
+        assert mask.sum() <= limits.loss_tokens and len(sequence.pieces) <= limits.segments
+        for piece, own in pieces_with_ids([sequence]):
+            pieces.append((piece.start, piece.doc_id, zip(own, mask[piece.offset :].tolist())))
+    examples = defaultdict(list)
+    for _, doc_id, masked in sorted(pieces, key=lambda piece: piece[0]):
+        examples[doc_id] += masked
+    return examples
+
+
+def conversations(spark, turns):
+    frame = local_frame(spark, turns, "conv_id long, turn int, role string, text string")
+    return frame.repartition(3).withColumns(dict.fromkeys(["doc_id", "parts", "turns"], F.lit(0)))
+
+
+def test_only_the_answers_of_a_conversation_bear_loss(spark, encoder, plain_ids, tmp_path):
+    def given_text(*texts):
+        return [(number, 0) for text in texts for number in plain_ids(text)]
+
+    def answer(text):
+        return given_text("assistant:\n") + [(number, 1) for number in plain_ids(text) + [1]]
+
+    # Made-up chat turns.
+    turns = [
+        (1, 3, "assistant", prose(1, 90)),
+        (1, 1, "assistant", "Four."),
+        (1, 2, "user", "Why?"),
+        (1, 0, "user", "Two and two?"),
+        (2, 0, "user", "again"),
+        (2, 0, "user", "again"),
+        (2, 0, "assistant", None),
+        (2, None, None, "Ünnümbered"),
+        (3, 0, "user", LONG_TEXT),
+        (None, 0, "assistant", "Nobody asked."),
+    ]
+    limits, path = Limits(tokens=100, segments=2, loss_tokens=40), str(tmp_path / "chats")
+    packed = pack_conversations(conversations(spark, turns), path, encoder, end_id=1, limits=limits)
+    assert masked_examples(packed.collect(), limits) == {
+        1: [
+            *given_text("user:\n", "Two and two?\n"),
+            *answer("Four."),
+            *given_text("user:\n", "Why?\n"),
+            *answer(prose(1, 90)),
+        ],
+        2: given_text(":\n", "Ünnümbered\n") + answer("") + given_text("user:\n", "again\n") * 2,
+        3: given_text("user:\n", LONG_TEXT + "\n"),
+        None: answer("Nobody asked."),
+    }
+
+
+@pytest.mark.parametrize("count", [0, 50])
+def test_turns_without_a_conversation_are_not_gathered(spark, encoder, plain_ids, tmp_path, count):
+    turns = conversations(spark, [(None, 0, None, None)] * count)
+    packed = pack_conversations(turns, str(tmp_path / "loose"), encoder, end_id=1)
+    found = [(piece.start, own) for piece, own in pieces_with_ids(packed.collect())]
+    assert found == [(0, plain_ids(":\n") + plain_ids("\n"))] * count
+
+
 def test_every_odd_row_is_packed(spark, encoder, plain_ids, tmp_path):
     packed = pack_examples(documents(spark, ODD_ROWS), str(tmp_path / "odd"), encoder, end_id=1)
     found = Counter(
