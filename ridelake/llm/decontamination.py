@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.corpus import keyed_texts, text_or_empty
 from ridelake.llm.positional_index import PositionalIndex, index_terms
+from ridelake.llm.skew import look_up
 from ridelake.llm.tables import Workspace, lasting_table
 
 
@@ -52,7 +53,7 @@ def find_contamination(
         numbered = numbered.withColumn("phrase_id", F.monotonically_increasing_id())
         phrases = work.table(numbered, "phrases").rows
         items = work.table(windows.join(phrases, "terms").drop("terms").distinct(), "items")
-        found = index.search(phrases, work, slop).join(items.join_side(), "phrase_id")
+        found = look_up(index.search(phrases, work, slop), items, "phrase_id", ["doc_id", "start"])
         found = found.select("doc_id", "item_id", "start", "length", "distance")
         matches = lasting_table(found, "benchmark-matches").rows
         lengths = lasting_table(index.lengths(), "document-lengths").rows

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.corpus import lower_ascii, only_ids
+from ridelake.llm.skew import look_up
 from ridelake.llm.tables import Table, Workspace
 from ridelake.relational import broadcast_if_small
 
@@ -64,10 +65,14 @@ class PositionalIndex:
         rare_terms = work.table(rarest_two.select("term").distinct(), "rare-terms")
         rare = work.table(self._postings_of(rare_terms), "rare-postings").rows
 
-        terms, start = ranked.join_side(), (F.col("position") - F.col("offset")).alias("start")
-        starts = rare.join(terms, "term").where("rarity = 1").select("phrase_id", "doc_id", start)
+        def with_terms(starts: DataFrame) -> DataFrame:
+            return look_up(starts, ranked, "phrase_id", ["doc_id", "start"])
+
+        anchors = look_up(rare, ranked, "term", ["doc_id", "position"]).where("rarity = 1")
+        start = (F.col("position") - F.col("offset")).alias("start")
+        starts = anchors.select("phrase_id", "doc_id", start)
         # The second list rules out nearly every start before a common word's list is touched.
-        seconds = starts.join(terms, "phrase_id").where("rarity = least(length, 2)")
+        seconds = with_terms(starts).where("rarity = least(length, 2)")
         likely = _intersect(seconds, rare, slop).select("phrase_id", "doc_id", "start").distinct()
         likely = work.table(likely, "likely-starts").rows
 
@@ -75,7 +80,7 @@ class PositionalIndex:
         nearby = only_ids(self._postings_of(vocabulary), suspects)
         match = ["phrase_id", "doc_id", "start", "length"]
         return (
-            _intersect(likely.join(terms, "phrase_id"), nearby, slop)
+            _intersect(with_terms(likely), nearby, slop)
             .groupBy(*match, "offset")
             .agg(F.min(F.abs("shift")).alias("distance"))
             .groupBy(*match)
@@ -85,7 +90,7 @@ class PositionalIndex:
         )
 
     def _postings_of(self, terms: Table) -> DataFrame:
-        return self.postings.join(terms.join_side(), "term", "semi")
+        return look_up(self.postings, terms, "term", ["doc_id", "position"], "semi")
 
     def _rank_by_rarity(self, phrases: DataFrame, work: Workspace) -> tuple[Table, Table]:
         """Each phrase's terms with their ``rarity`` in it, from 1; and the distinct terms."""

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.tables import Workspace
+from ridelake.llm.tables import Table, Workspace
+from ridelake.relational import fits_broadcast
 
 ROWS_PER_SALT = 256
 MOST_SALTS = 16_384
@@ -47,7 +48,7 @@ def spread_join(
     how: str = "inner",
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table with one row per key, dealing the rows of large keys over many tasks.
+    """Join rows to a table with few rows per key, dealing the rows of large keys over many tasks.
 
     The ``HOT_KEYS`` largest keys are salted by ``identity``, and only their list is broadcast. Any
     other key holds less than one part in ``HOT_KEYS`` of the rows. ``sizes`` has the keys and their
@@ -72,6 +73,15 @@ def spread_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def look_up(
+    rows: DataFrame, table: Table, key: str, identity: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table: by broadcast if its counted size allows it, else by ``spread_join``."""
+    if fits_broadcast(table.count):
+        return rows.join(F.broadcast(table.rows), key, how)
+    return spread_join(rows, table.rows, [key], identity, how)
+
+
 def rows_of_repeated_keys(
     rows: DataFrame, key: str, identity: Sequence[str], work: Workspace
 ) -> DataFrame:

@@ -1,7 +1,11 @@
 """Phrase and proximity search in the positional index, and the contamination rule."""
 
+from pyspark.sql import functions as F
+
+from ridelake import relational
 from ridelake.llm.decontamination import find_contamination
 from ridelake.relational import local_frame
+from ridelake.session import session_with
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, ODD_TEXTS, by_id, documents, numbered, prose
 
 
@@ -59,6 +63,19 @@ def test_odd_rows_and_a_share_exactly_at_the_limit(spark):
     assert [found[i].n_words for i in (1, 2, 3, 6)] == [0, 0, 0, 220_000]
 
 
+def test_a_common_passage_of_a_benchmark_too_large_to_broadcast_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", -1)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    session, passage = session_with(spark, settings), prose(1, 13)
+    texts = [f"{'so ' * (i % 5)}{passage}" for i in range(3000)]
+    matches, _ = find_contamination(numbered(session, texts), benchmark(session, [(7, passage)]))
+    assert sorted(matches.collect()) == [(i, 7, i % 5, 13, 0) for i in range(3000)]
+    assert matches.select(F.input_file_name()).distinct().count() == 3
+
+
 def test_either_table_may_be_empty(spark):
     clean = find_contamination(numbered(spark, ["two words"]), benchmark(spark, []))
     assert clean.documents.collect() == [(0, 2, 0, [], 0, False)]
