@@ -31,6 +31,7 @@ from ridelake.sources import storage
 
 _FILE_SCHEMA = "part int, file string, n_documents long, n_sequences long, n_tokens long"
 _DOCUMENT_SCHEMA = "doc_id long, start long, token_ids binary"
+_RANGE_KEY_LENGTH = 32
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,9 @@ def write_token_files(
         yield from _write_file(batches, address, TaskContext.get().partitionId())
 
     texts = row_texts(docs, id_col, text_col)
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Rows that share an id, or have none, are parted by how they open, which keeps their order.
+    ranges = texts.repartitionByRange("doc_id", F.substring("text", 1, _RANGE_KEY_LENGTH))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     # This window sees one row per task.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = {

@@ -64,6 +64,15 @@ def test_the_file_of_a_failed_attempt_is_not_read(spark, folder, plain_ids):
     assert read_back(spark, folder) == list(laid_out(ROWS, plain_ids))
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_rows_of_one_id_are_written_by_several_tasks(spark, encoder, plain_ids, tmp_path, doc_id):
+    rows = [(doc_id, text) for _, text in ROWS]
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    index = write_token_files(documents(session, rows), str(tmp_path / "t"), encoder, end_id=0)
+    assert index.count() == 3
+    assert read_back(spark, tmp_path / "t") == list(laid_out(rows, plain_ids))
+
+
 def test_an_existing_folder_is_refused(spark, folder, encoder):
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, ROWS), str(folder), encoder, end_id=0)
