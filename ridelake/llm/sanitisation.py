@@ -4,14 +4,13 @@ This follows the information-theoretic model of Sánchez and Batet (2016). The p
 the identifiers that a text holds, and any names that the caller lists. An entity ``c`` carries
 ``IC(c) = -log p(c)`` bits. A term ``t`` discloses ``PMI(c; t) = log p(c, t) / (p(c) p(t))`` of
 them. The probabilities are shares of the documents of the whole corpus, where ``p(c, t)`` counts
-those that have the term near the entity. A word that discloses ``IC(c) / alpha`` or more about an
+those that have both, however far apart. A word that discloses ``IC(c) / alpha`` or more about an
 entity of its document is replaced by its first broader term that does not, or removed if there is
 none.
 """
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -46,20 +45,20 @@ class Policy:
     """What is protected, and how strictly.
 
     With an ``alpha`` of 1, only terms that single an entity out are hidden; higher is stricter.
-    ``near`` is the number of words on either side that occur with an entity, and ``min_support``
-    the number of documents in which they must do so. ``broader_terms`` maps lower-case terms to
-    broader ones. Any other word is generalised to its first three characters, as in ``198*``.
+    ``min_support`` is the number of documents that must hold both a term and the entity. Above 1 it
+    spares chance one-off words, but also every word about an entity that has only one document.
+    ``broader_terms`` maps lower-case terms to broader ones. Any other word is generalised to its
+    first three characters, as in ``198*``.
     """
 
     alpha: float = 1.25
-    near: int = 8
     min_support: int = 1
     names: Sequence[str] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        if self.alpha < 1 or self.near < 0:
-            raise ValueError("alpha must be at least 1, and near must not be negative")
+        if self.alpha < 1:
+            raise ValueError("alpha must be at least 1")
 
     @cached_property
     def _name_pattern(self) -> re.Pattern:
@@ -118,20 +117,25 @@ def _revealing_terms(texts: DataFrame, policy: Policy, work: Workspace) -> DataF
         return too_much & (together >= policy.min_support)
 
     frequencies = work.table(_document_frequencies(texts, policy), "frequencies").rows
-    mentions = with_group_totals(
-        _mentions(texts, policy), ["entity"], ["row_key"], with_entity=(F.sum, F.lit(1))
-    )
-    # Most terms are too common to reach the threshold even if they came with every mention.
+    mentions = work.table(_mentions(texts, policy), "mentions").rows
+    entities = work.table(_entity_groups(mentions), "entities").rows
+    # Most terms are too common to reach the threshold even if they came with every mention. That
+    # bound is loosest for a row's most frequent entity, so it can be applied before any pairing.
+    within_reach = discloses(F.col("with_entity"), F.coalesce("with_term", F.lit(1)))
+    loosest = entities.groupBy("row_key").agg(F.max("with_entity").alias("with_entity"))
     common = frequencies.orderBy(F.desc("with_term"), "term").limit(_COMMON_TERMS)
-    possible = (
-        mentions.select("row_key", "entity", "with_entity", F.explode("terms").alias("term"))
+    uncommon = (
+        mentions.join(loosest, "row_key")
+        .select("row_key", "with_entity", F.explode("terms").alias("term"))
         .join(F.broadcast(common), "term", "left")
-        .where(discloses(F.col("with_entity"), F.coalesce("with_term", F.lit(1))))
+        .where(within_reach)
         .drop("with_term")
     )
-    pairs = with_group_totals(possible, ["entity", "term"], ["row_key"], together=(F.sum, F.lit(1)))
+    counted = spread_join(work.table(uncommon, "terms").rows, frequencies, ["term"], ["row_key"])
+    possible = work.table(counted.where(within_reach).drop("with_entity"), "possible").rows
+    pairs = spread_join(possible, entities, ["row_key"], ["term"]).where(within_reach)
     return (
-        spread_join(work.table(pairs, "pairs").rows, frequencies, ["term"], ["row_key"])
+        with_group_totals(pairs, ["group", "term"], ["row_key"], together=(F.sum, F.lit(1)))
         .where(discloses(F.col("together"), F.col("with_term")))
         .select("row_key", "term")
         .distinct()
@@ -165,25 +169,39 @@ def _document_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each text and entity in it, with the distinct ``terms`` near that entity."""
+    """A row for each text that holds an entity, with its distinct ``entities`` and ``terms``.
+
+    The terms are those that ``_document_frequencies`` counts, also the words within an entity.
+    """
 
     def mentions(row_key: int, text: str) -> Iterator[tuple]:
-        entities = policy.entities(text)
-        words = _plain_words(text, entities) if entities else []
-        starts = [word.start() for word in words]
-        nearby = defaultdict(set)
-        for entity in entities:
-            place = bisect_left(starts, entity.start)
-            around = words[max(place - policy.near, 0) : place + policy.near]
-            terms = (term for word in around for term in policy.ladder(word[0]))
-            nearby[canonical_value(text, entity)].update(terms)
-        for value, terms in nearby.items():
-            yield row_key, xxhash.xxh3_128_digest(value.encode()), _term_ids(sorted(terms))
-
-    schema = "row_key long, entity binary, terms array<long>"
+        if values := {canonical_value(text, entity) for entity in policy.entities(text)}:
+            entities = [xxhash.xxh3_128_digest(value.encode()) for value in sorted(values)]
+            words = set(_WORD.findall(text.encode().lower().decode()))
+            terms = {term for word in words for term in policy.ladder(word)}
+            yield row_key, entities, _term_ids(sorted(terms))
+
+    schema = "row_key long, entities array<binary>, terms array<long>"
     return map_documents(texts.select("row_key", "text"), mentions, schema)
 
 
+def _entity_groups(mentions: DataFrame) -> DataFrame:
+    """``row_key, group`` for the entities of each text, and the number of rows ``with_entity``.
+
+    Entities that stand in just the same rows have the same counts and form one group, named by a
+    hash of those rows. A list of addresses is so paired with its words once, not once per address.
+    """
+    held = mentions.select("row_key", F.explode("entities").alias("entity"))
+    totals = with_group_totals(
+        held.groupBy("row_key", "entity").count(),
+        ["entity"],
+        ["row_key"],
+        with_entity=(F.sum, "count"),
+        group=(F.bit_xor, "row_key"),
+    )
+    return totals.select("row_key", "group", "with_entity").distinct()
+
+
 def _plain_words(text: str, entities: list[Span]) -> list[re.Match]:
     """The words, with A-Z in lower case, that are no part of an entity."""
     words = list(_WORD.finditer(text.encode().lower().decode()))

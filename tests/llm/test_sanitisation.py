@@ -3,6 +3,8 @@
 All addresses, numbers, names and diagnoses here are made up for the tests.
 """
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -72,15 +74,61 @@ BROADER = {"measles": "virus", "mumps": "virus", "virus": "illness", "gout": "il
 
 @pytest.mark.parametrize(("alpha", "diagnosis"), [(1, "measles"), (1.5, "virus"), (2, "illness")])
 def test_terms_are_generalised_just_as_far_as_they_disclose(spark, alpha, diagnosis):
-    policy = Policy(alpha=alpha, near=6, broader_terms=BROADER)
+    policy = Policy(alpha=alpha, broader_terms=BROADER)
     first, *others = (row.text for row in by_id(sanitise(numbered(spark, CLINIC), policy)).values())
     assert first == (
         f"[REMOVED], [EMAIL], has {diagnosis} in 198* near [REMOVED]. "
-        "Far from there lives [REMOVED], aloof"
+        "[REMOVED] [REMOVED] [REMOVED] [REMOVED] [REMOVED], [REMOVED]"
     )
     assert others == CLINIC[1:]
 
 
+@pytest.mark.parametrize("min_support", [1, 2])
+def test_a_surname_goes_however_far_it_stands_from_the_address(spark, min_support):
+    body = "thank you for the letter " * 40
+    letters = [f"Dear Zorvath, {body}{word} bo@example.com" for word in ("now", "too")]
+    texts = letters + [f"Dear reader, {body}"] * 14
+    found = by_id(sanitise(numbered(spark, texts), Policy(min_support=min_support)))
+    one_offs = ["[REMOVED]"] * 2 if min_support == 1 else ["now", "too"]
+    expected = [f"Dear [REMOVED], {body}{word} [EMAIL]" for word in one_offs]
+    assert [row.text for row in found.values()] == expected + texts[2:]
+
+
+def test_hidden_words_are_those_of_a_count_over_whole_documents(spark):
+    draw, rows = random.Random(0), []
+    for doc_id in range(120):
+        people = [draw.randrange(draw.choice([3, 60])) for _ in range(draw.randrange(4))]
+        words = [str(draw.randrange(draw.choice([20, 999]))) for _ in range(40)]
+        words += [f"p{person}" for person in people if draw.random() < 0.5]
+        words += [f"p{person}@example.com" for person in people]
+        rows.append((doc_id, ", ".join(draw.sample(words, len(words)))))
+    rows += rows[:10]
+    held = [(set(re.findall(r"\w+@", text)), set(re.findall(r"\w+", text))) for _, text in rows]
+    alone = Counter(item for entities, terms in held for item in entities | terms)
+    both = Counter((e, term) for entities, terms in held for e in entities for term in terms)
+
+    def discloses(entity, term):
+        information = math.log2(len(rows) / alone[entity])
+        return information + math.log2(both[entity, term] / alone[term]) >= information / 1.25
+
+    def shown(word, entities):
+        if "@" in word:
+            return "[EMAIL]"
+        return "[REMOVED]" if any(discloses(entity, word) for entity in entities) else word
+
+    expected = Counter(
+        (doc_id, ", ".join(shown(word, entities) for word in text.split(", ")))
+        for (doc_id, text), (entities, _) in zip(rows, held)
+    )
+    assert Counter(row[:2] for row in sanitise(documents(spark, rows)).collect()) == expected
+
+
+def test_a_long_list_of_addresses_loses_all_its_names(spark):
+    listing = "".join(f"name{i} box{i}@example.com\n" for i in range(20_000))
+    found = by_id(sanitise(numbered(spark, [listing] * 2 + ["other"] * 14)))
+    assert Counter(found[1].text.splitlines()) == {"[REMOVED] [EMAIL]": 20_000}
+
+
 def test_named_entities_are_revealed_by_what_often_comes_with_them(spark):
     texts = [f"the mayor Ada Quill said {i}" for i in range(300)] + ["the baker said so"] * 600
     found = by_id(sanitise(numbered(spark, texts), Policy(names=["ada quill"], min_support=2)))
