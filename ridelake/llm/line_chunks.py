@@ -1,8 +1,9 @@
 """Removing runs of lines that repeat across a corpus, found by content-defined chunking.
 
-Every line is hashed, and a hash rolls over the last few of those. A chunk ends where the rolling
-hash is divisible by a small number. Boundaries thus depend on the neighbouring lines and not on
-line numbers, so a block that has moved within a page is still cut into the same chunks.
+Every line that is not blank is hashed, and a hash rolls over the last few of those. A chunk ends
+where the rolling hash is divisible by a small number. Boundaries thus depend on the neighbouring
+lines and not on line numbers, so a block that has moved within a page is still cut into the same
+chunks. Blank lines count toward no size, and go or stay with the chunk that they follow.
 
 Only digests are shuffled for all chunks. Those whose digest repeats are fetched and compared by
 their bytes.
@@ -45,15 +46,35 @@ class Chunking:
 
     def chunks(self, lines: list[str]) -> Iterator[tuple[int, int]]:
         """The first line of each chunk and the line after its last. The last chunk may be short."""
-        hashes = [xxhash.xxh3_64_intdigest(line.encode()) for line in lines]
+        filled = [number for number, line in enumerate(lines) if line.strip()]
+        hashes = [xxhash.xxh3_64_intdigest(lines[number].encode()) for number in filled]
         oldest_weight = pow(_BASE, self.window, _MODULUS)
-        rolling = first = 0
-        for end, (entering, leaving) in enumerate(zip(hashes, [0] * self.window + hashes), 1):
+        rolling = first = size = 0
+        for end, entering, leaving in zip(filled[1:], hashes, [0] * self.window + hashes):
             rolling = (rolling * _BASE + entering - leaving * oldest_weight) % _MODULUS
-            at_boundary = rolling % self.divisor == 0 and end - first >= self.min_lines
-            if at_boundary or end - first == self.max_lines or end == len(lines):
+            size += 1
+            at_boundary = rolling % self.divisor == 0 and size >= self.min_lines
+            if at_boundary or size == self.max_lines:
                 yield first, end
-                first = end
+                first, size = end, 0
+        if lines:
+            yield first, len(lines)
+
+    def content(self, lines: list[str], first: int, end: int) -> str | None:
+        """What a chunk is compared by: its lines, without the blank ones at either end.
+
+        A short last chunk is made up to ``min_lines`` with the lines before it. None if the whole
+        text has fewer.
+        """
+        filled = []
+        for number in reversed(range(end)):
+            if number < first and len(filled) >= self.min_lines:
+                break
+            if lines[number].strip():
+                filled.append(number)
+        if len(filled) < self.min_lines:
+            return None
+        return "\n".join(lines[filled[-1] : filled[0] + 1])
 
 
 def remove_repeated_chunks(
@@ -66,10 +87,10 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Each document without the chunks that stand earlier in the corpus too.
 
-    Of equal chunks, the first one of the least ``doc_id`` stays. A chunk with fewer than
-    ``min_lines`` lines that are not blank always stays. Lines end at line feeds. The result has the
-    new ``text``, ``n_lines`` and ``n_removed_lines``, and the ``removed`` chunks as spans of code
-    points in the original text.
+    Of equal chunks, the first one of the least ``doc_id`` stays. A text with fewer than
+    ``min_lines`` lines that are not blank holds no run, and stays. Lines end at line feeds. The
+    result has the new ``text``, ``n_lines`` and ``n_removed_lines``, and the ``removed`` chunks as
+    spans of code points in the original text.
 
     A null text is empty and has no lines. Rows without an id are left out, and of rows that share
     one the greatest text counts. No rows give no rows.
@@ -80,14 +101,14 @@ def remove_repeated_chunks(
     def multi_line_chunks(doc_id: int, text: str) -> Iterator[tuple]:
         lines = _lines(text)
         for first, end in chunking.chunks(lines):
-            if sum(1 for line in lines[first:end] if line.strip()) >= chunking.min_lines:
-                yield doc_id, first, end, "\n".join(lines[first:end])
+            if content := chunking.content(lines, first, end):
+                yield doc_id, first, end, content
 
     with Workspace(docs.sparkSession, "line-chunks") as work:
         chunks = map_documents(texts, multi_line_chunks, _CHUNK_SCHEMA)
         digests = work.table(chunks.withColumn("chunk", digest(F.col("chunk"))), "digests").rows
         suspects = rows_of_repeated_keys(digests, "chunk", place, work).select(place)
-        fetched = _with_bytes(texts, work.table(suspects, "suspects"))
+        fetched = _with_bytes(texts, work.table(suspects, "suspects"), chunking)
         compared = with_group_totals(fetched, ["chunk"], place, original=(F.min, F.struct(*place)))
         later = compared.where(F.struct(*place) != F.col("original")).select(place)
         copies = lasting_table(later, "repeated-chunks")
@@ -99,13 +120,13 @@ def _lines(text: str) -> list[str]:
     return text.removesuffix("\n").split("\n") if text else []
 
 
-def _with_bytes(texts: DataFrame, places: Table) -> DataFrame:
+def _with_bytes(texts: DataFrame, places: Table, chunking: Chunking) -> DataFrame:
     """The chunks at those places, with their content."""
 
     def fetch(doc_id: int, text: str, chunks: list[dict]) -> Iterator[tuple]:
         lines = _lines(text)
         for first, end in map(dict.values, chunks):
-            yield doc_id, first, end, "\n".join(lines[first:end])
+            yield doc_id, first, end, chunking.content(lines, first, end)
 
     documents = with_findings(texts, places, "doc_id", "chunks").dropna(subset="chunks")
     return map_documents(documents, fetch, _CHUNK_SCHEMA)

@@ -1,6 +1,7 @@
 """Content-defined chunks of lines, and the removal of repeated ones."""
 
 import random
+from bisect import bisect_left
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +17,12 @@ def one_by_one(texts):
     seen = set()
     for text in texts:
         lines, with_breaks, kept = text.splitlines(), text.splitlines(keepends=True), ""
+        filled = [number for number, line in enumerate(lines) if line.strip()]
         for first, end in Chunking().chunks(lines):
-            chunk = tuple(lines[first:end])
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
+            start, stop = bisect_left(filled, first), bisect_left(filled, end)
+            run = filled[min(start, stop - 2) : stop] if len(filled) >= 2 else []
+            chunk = tuple(lines[run[0] : run[-1] + 1]) if run else None
+            if chunk not in seen or chunk is None:
                 kept += "".join(with_breaks[first:end])
             seen.add(chunk)
         yield kept
@@ -56,6 +60,24 @@ def test_later_chunks_go_only_if_their_bytes_are_equal(spark, digest):
         assert len(text) - sum(end - start for start, end in row.removed) == len(row.text)
 
 
+def test_a_copied_document_goes_whole_whatever_parts_its_paragraphs(spark):
+    texts = [
+        gap.join(prose(1000 * size + 50 * kind + line, 6) for line in range(size))
+        for kind, gap in enumerate(["\n", "\n\n", "\r\n \t\r\n", "\n" * 40])
+        for size in range(2, 30)
+    ]
+    rows = by_id(remove_repeated_chunks(numbered(spark, texts * 2))).values()
+    assert [row.text for row in rows] == texts + [""] * len(texts)
+
+
+def test_blank_lines_around_a_run_go_with_it_and_a_single_shared_line_stays(spark):
+    run = "\n\n".join(BLOCK[:2])
+    letters = [f"{prose(seed, 5)}\n\n{prose(seed + 50, 5)}\n\nregards" for seed in range(20)]
+    staying = [*letters, "regards", "regards", "\n\n\n", "\n\n\n", run]
+    rows = by_id(remove_repeated_chunks(numbered(spark, [*staying, f"\n{run}\n\n\n"]))).values()
+    assert [row.text for row in rows] == [*staying, ""]
+
+
 def test_odd_rows_stay_and_a_long_text_loses_its_own_repeats(spark):
     repetitive = "\n".join(BLOCK * 1000)
     rows = by_id(remove_repeated_chunks(documents(spark, [*ODD_ROWS, (9, repetitive)])))
