@@ -1,12 +1,11 @@
 """Noticing when a ride comes again with a different fare."""
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between
+from ridelake.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between, time_slot
 from ridelake.functions.values import has_text, is_finite
 from ridelake.relational import cached, greatest_per_key, with_keys_of, with_previous
 from ridelake.schema import ARRIVAL_ORDER, MESSAGE_ID
@@ -53,24 +52,12 @@ def fare_changes(
     )
 
 
-class _Part(NamedTuple):
-    """Remembered fares: the last batch that went into them, and how many did."""
-
-    batch_id: int
-    batches: int
-
-    @property
-    def name(self) -> str:
-        return f"{self.batch_id}_{self.batches}"
-
-
 class CorrectionTracker:
     """Appends the fare changes of each micro-batch of ``keyed_fares`` to a table.
 
     Spark's per-key state would run Python for every key and send a hot key to one task. The last
-    fares are kept in a table instead, sorted by key. Each batch adds a part, and parts of equally
-    many batches are folded into one, dropping what is too old. A million batches leave 20 parts at
-    most. A message waits until one has been read that arrived ``disorder`` seconds after it.
+    fares are kept in a table instead, with one part for each UTC day of arrival that is still
+    remembered. A message waits until one has been read that arrived ``disorder`` seconds after it.
     """
 
     def __init__(
@@ -99,34 +86,29 @@ class CorrectionTracker:
                 raise DisorderError(_OUT_OF_ORDER)
             settled = max(settled, last - self._disorder)
             due = unsettled.where(arrival <= settled)
-            remembered = with_keys_of(self._read(self._parts()), due, rows)
+            days = [name for name in self._memory.parts if name != _WAITING]
+            remembered = with_keys_of(self._memory.read(days), due, rows)
             changes = fare_changes(due, remembered, self._memory_seconds)
             batch_append_sink(changes, self._changes, batch_id=batch_id)
 
-            part, folded = self._next_part(batch_id)
-            recent = arrival >= settled - self._memory_seconds - _GRACE_SECONDS
-            kept = due.union(self._read(folded)).where(recent)
-            latest = greatest_per_key(kept, "key", [*ARRIVAL_ORDER, "fare_amount"])
-            written = {part.name: latest.sortWithinPartitions("key")}
-            if settled < last:
-                written[_WAITING] = unsettled.where(arrival > settled)
-            self._memory.put_all(
-                written,
-                instead_of=[_WAITING, *(old.name for old in folded)],
-                notes={"batch_id": batch_id, "settled": settled},
-            )
-
-    def _parts(self) -> list[_Part]:
-        names = (name for name in self._memory.parts if name != _WAITING)
-        return sorted(_Part(*map(int, name.split("_"))) for name in names)
-
-    def _read(self, parts: list[_Part]) -> DataFrame:
-        return self._memory.read([part.name for part in parts])
-
-    def _next_part(self, batch_id: int) -> tuple[_Part, list[_Part]]:
-        """The part that a batch writes, and the newest ones that it folds into it."""
-        parts, folded, batches = self._parts(), [], 1
-        while parts and parts[-1].batches <= batches:
-            folded.append(parts.pop())
-            batches += folded[-1].batches
-        return _Part(batch_id, batches), folded
+            oldest = settled - self._memory_seconds - _GRACE_SECONDS
+            # The days between the oldest one and the batch's first neither lose nor gain a fare.
+            unchanged = set(map(str, range(int(oldest // DAY_SECONDS) + 1, first // DAY_SECONDS)))
+            replaced = [name for name in days if name not in unchanged]
+            kept = due.union(self._memory.read(replaced)).where(arrival >= oldest)
+            with cached(greatest_per_key(kept, "key", [*ARRIVAL_ORDER, "fare_amount"])) as latest:
+                written = _by_arrival_day(latest)
+                if settled < last:
+                    written[_WAITING] = unsettled.where(arrival > settled)
+                self._memory.put_all(
+                    written,
+                    instead_of=[_WAITING, *replaced],
+                    notes={"batch_id": batch_id, "settled": settled},
+                )
+
+
+def _by_arrival_day(fares: DataFrame) -> dict[str, DataFrame]:
+    """Each UTC day's fares, sorted by key, under the number of that day since 1970."""
+    day = time_slot("arrived_at", DAY_SECONDS).cast("long")
+    numbers = [number for (number,) in fares.select(day).distinct().collect()]
+    return {str(n): fares.where(day == n).sortWithinPartitions("key") for n in numbers}

@@ -139,11 +139,23 @@ def test_remembered_fares_stay_in_few_parts_over_many_batches(spark, stage):
     for number in range(11):
         stage.send(at(number), *(ride(key, fare_amount=number) for key in ("a", f"{number % 5}")))
         stage.run(live.live_fare_corrections)
-    assert len(VersionedTable(spark, f"{stage.checkpoint}/last_fares").parts) == 3
+    assert len(VersionedTable(spark, f"{stage.checkpoint}/last_fares").parts) == 1
     expected = [(fare, fare + step) for step in (1, 5) for fare in map(float, range(11 - step))]
     assert_rows(stage.appended().select("old_fare", "new_fare"), expected)
 
 
+def test_each_remembered_day_of_fares_is_one_part(spark, stage):
+    for batch in ([(0, "a"), (1, "b"), (2, "c"), (3, "d")], [(3, "e"), (4, "b"), (5, "c")]):
+        for day, key in batch:
+            stage.send(at(day * 24 * HOURS), ride(key, fare_amount=day))
+        stage.run(live.live_fare_corrections)
+    memory = VersionedTable(spark, f"{stage.checkpoint}/last_fares")
+    keys = [sorted(values_of(memory.read([part]), "key")) for part in sorted(memory.parts)]
+    assert keys == [["c"], ["d", "e"], ["b"], ["c"]]
+    changes = stage.appended().select("key", "old_fare", "new_fare")
+    assert_rows(changes, [("b", 1.0, 4.0), ("c", 2.0, 5.0)])
+
+
 def test_totals_cover_the_batches_whose_reports_are_forgotten(monkeypatch):
     monkeypatch.setattr(runner, "_REPORTS_KEPT", 2)
     reports = runner.Reports()
