@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -251,6 +252,45 @@ def test_tuning_finds_and_saves_the_model_that_suits_the_tariff(spark, stage):
     assert error_of(estimates.select("fare_amount", "estimated_fare").toPandas()) < 0.5
 
 
+def test_tuning_reads_each_ride_once(spark, stage):
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    read, silver = spark.sparkContext.accumulator(0), silver_of(spark, city_rides(600))
+    rides = silver.mapInArrow(counted, silver.schema)
+    report = jobs.tune_fare_model(rides, stage.path("model"), stage.table)
+    assert values_of(report, "folds") == [3] * 7
+    assert read.value == 600
+
+
+def test_the_passes_of_a_fit_get_blocks_and_not_single_rides(spark, monkeypatch):
+    def counted(batches, **arguments):
+        batches = list(batches)
+        handed_over.add(sum(map(len, batches)))
+        return weighted_products(batches, **arguments)
+
+    handed_over, weighted_products = spark.sparkContext.accumulator(0), kernels.weighted_products
+    monkeypatch.setattr(estimator, "weighted_products", counted)
+    train_fare_models(with_fare_features(silver_of(spark, city_rides(3000))), FareRecipe())
+    assert 0 < handed_over.value < 3000
+
+
+def test_products_summed_over_blocks_are_those_of_all_rows():
+    chance = np.random.default_rng(0)
+    table, rates = chance.random((4503, 5)), chance.random((3, 2))
+    small_errors, weight_numbers = [0.1, np.inf, 0.3], [1, 0, 1]
+    batch = pa.record_batch({"terms": table.tolist()})
+    blocks = kernels.packed_blocks([batch[:1], batch[:0], batch[1:]])
+    (found,) = kernels.weighted_products(blocks, rates, small_errors, weight_numbers)
+    terms, weights = table[:, :3], table[:, 3:][:, weight_numbers]
+    misses = np.abs(terms[:, 2:] - terms[:, :2] @ rates.T)
+    weights = weights * np.minimum(1, small_errors / misses)
+    expected = np.einsum("nr,ni,nj->rij", weights, terms, terms).ravel()
+    assert found["product"].to_numpy() == pytest.approx(expected, rel=1e-12)
+
+
 def test_a_tree_learns_a_toll_that_no_formula_can_express(spark, stage):
     def with_toll(seed: int):
         rides = silver_of(spark, city_rides(5000, seed, days=60))
