@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.times import process_date, utc_date
 from ridelake.functions.values import has_text
 from ridelake.jobs.ingestion import event_stream_scan
-from ridelake.relational import fits_broadcast, greatest_per_key, with_keys_of
+from ridelake.relational import KEY_HASH, fits_broadcast, greatest_per_key, with_keys_of
 from ridelake.schema import ARRIVAL_ORDER, MESSAGE_SCHEMA, RIDE_FIELDS
 from ridelake.sources.topic import Topic
 from ridelake.sources.versioned import VersionedTable
@@ -41,23 +41,34 @@ def create_keyed_silver(silver: DataFrame, table: str) -> None:
     keyed.put(_BASE, _newest(rows))
 
 
-def upsert_messages(messages: DataFrame, table: VersionedTable, max_parts: int = 32) -> None:
-    """Merge a batch of decoded messages into the table. A message replaces its key's whole row."""
+def newest_messages(messages: DataFrame) -> DataFrame:
+    """Each key's newest message in a decoded batch, as a row of the table with its ``KEY_HASH``."""
+    stamps = {"process_date": utc_date("arrived_at"), "in_silver": F.lit(False)}
+    return _newest(messages.where(has_text("key")).withColumns(stamps), keep_hash=True)
+
+
+def upsert_messages(
+    messages: DataFrame, table: VersionedTable, max_parts: int = 32, reduced: bool = False
+) -> None:
+    """Merge a batch of decoded messages into the table. A message replaces its key's whole row.
+
+    ``reduced`` says that the batch has been through ``newest_messages`` already.
+    """
+    sent = messages if reduced else newest_messages(messages)
     number = max(map(int, _change_parts(table)), default=0) + 1
-    table.put(str(number), _newest_messages(messages))
+    table.put(str(number), sent.drop(KEY_HASH))
     if len(table.parts) > max_parts:
         _fold(table)
 
 
-def replacements(messages: DataFrame, table: VersionedTable) -> DataFrame:
-    """The rides that a batch would add, with a ``sign`` of 1, and remove, with one of -1."""
-    sent = _newest_messages(messages)
-    stored = _newest(with_keys_of(table.read(), messages, messages.count()))
+def replacements(sent: DataFrame, sent_rows: int, table: VersionedTable) -> DataFrame:
+    """The rides that ``newest_messages`` would add, with a ``sign`` of 1, and remove, with -1."""
+    stored = _newest(with_keys_of(table.read(), sent, sent_rows, unique=True), keep_hash=True)
     ride, old, new = F.struct(*_NEWEST), F.col("old"), F.col("new")
     moves = F.explode(F.create_map(F.lit(1), new, F.lit(-1), old)).alias("sign", "ride")
     return (
-        sent.select("key", ride.alias("new"))
-        .join(stored.select("key", ride.alias("old")), "key", "left")
+        sent.select(KEY_HASH, "key", ride.alias("new"))
+        .join(stored.select(KEY_HASH, "key", ride.alias("old")), [KEY_HASH, "key"], "left")
         .where(old.isNull() | (new > old))
         .select(moves)
         .where(F.isnotnull("ride"))
@@ -89,13 +100,9 @@ def read_keyed_silver(spark: SparkSession, table: str) -> DataFrame:
     return current.select(*RIDE_FIELDS, "process_date", outcome.alias("outcome"))
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, "key", _NEWEST, F.bool_or("in_silver").alias("in_silver"))
-
-
-def _newest_messages(messages: DataFrame) -> DataFrame:
-    stamps = {"process_date": utc_date("arrived_at"), "in_silver": F.lit(False)}
-    return _newest(messages.where(has_text("key")).withColumns(stamps))
+def _newest(rows: DataFrame, keep_hash: bool = False) -> DataFrame:
+    in_silver = F.bool_or("in_silver").alias("in_silver")
+    return greatest_per_key(rows, "key", _NEWEST, in_silver, keep_hash=keep_hash)
 
 
 def _change_parts(table: VersionedTable) -> list[str]:

@@ -23,6 +23,8 @@ from ridelake.streaming.sinks import stream_batch_sink
 
 # Each batch adds a part with the changes of its dates. With this many, they are folded into one.
 MAX_PARTS = 32
+# A cache keeps all its shuffle partitions. Those of a small batch are joined into fewer files.
+_ROWS_PER_FILE = 100_000
 
 
 def start_net_revenue(silver: DataFrame, keyed_silver: str, gold: str) -> None:
@@ -51,13 +53,14 @@ def live_net_revenue(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merged = {"checkpoint": checkpoint, "batch_id": batch_id}
-        with cached(batch):
+        with cached(keyed.newest_messages(batch)) as sent:
+            rows = sent.count()
             if days.notes != merged:
-                changes = _signed_totals(keyed.replacements(batch, rides))
+                changes = _signed_totals(keyed.replacements(sent, rows, rides))
                 folded = days.parts if len(days.parts) >= MAX_PARTS else []
                 part = str(max(map(int, days.parts)) + 1)
                 days.put_all({part: _summed(changes.union(days.read(folded)))}, folded, merged)
-            keyed.upsert_messages(batch, rides)
+            keyed.upsert_messages(sent.coalesce(1 + rows // _ROWS_PER_FILE), rides, reduced=True)
 
     return await_streams(stream_batch_sink(messages, merge, checkpoint, every))
 

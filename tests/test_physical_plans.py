@@ -6,9 +6,11 @@ import pytest
 
 from ridelake import relational
 from ridelake.functions.times import process_date, processed_before, processed_on
-from ridelake.jobs import layout, live
+from ridelake.jobs import layout, live, net_revenue
 from ridelake.plans.catalogue import all_plans
 from ridelake.schema import RIDE_FIELDS
+from ridelake.session import with_settings
+from ridelake.sources import versioned
 from ridelake.sources.dataset import load_silver
 from ridelake.streaming.runner import await_streams
 from tests.building import DAY, NOON, ride, silver_of
@@ -25,6 +27,14 @@ def explain(spark, samples, capsys):
     return physical_plan
 
 
+def steps_after_caches(plan) -> list[str]:
+    """The steps of a physical plan, without those that filled the caches it reads."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return steps_after_caches(plan.executedPlan())
+    inputs = (plan.children().apply(number) for number in range(plan.children().size()))
+    return [plan.simpleString(100), *(step for one in inputs for step in steps_after_caches(one))]
+
+
 @pytest.mark.parametrize(
     "name", ["event_encode", "event_decode", "decode_both_feeds", "validate_rides", "week_key"]
 )
@@ -91,6 +101,26 @@ def test_live_jobs_decode_only_the_fields_that_they_use(stage, capsys, monkeypat
     assert set(parsed) & set(RIDE_FIELDS) == fields
 
 
+def test_net_revenue_shuffles_a_batch_once_for_both_its_tables(spark, stage, monkeypatch):
+    plans, write_table = [], versioned.write_table
+
+    def plan_and_write(rows, path):
+        unbroadcast = with_settings(rows, {"spark.sql.autoBroadcastJoinThreshold": -1})
+        plans.append(steps_after_caches(unbroadcast._jdf.queryExecution().executedPlan()))
+        write_table(rows, path)
+
+    places = (stage.path("keyed"), stage.table)
+    net_revenue.start_net_revenue(silver_of(spark, [ride("0")]), *places)
+    stage.send(NOON, *(ride(f"{number % 300}") for number in range(400)))
+    monkeypatch.setattr(versioned, "write_table", plan_and_write)
+    (report,) = net_revenue.live_net_revenue(spark, stage.topic, *places, stage.checkpoint)
+
+    gold, keyed = ([step for step in plan if re.match("Exchange .*key#", step)] for plan in plans)
+    # The one shuffle by key that is left brings the stored rides to their messages.
+    assert (report.rows, len(gold), len(keyed)) == (400, 1, 0)
+    assert len(versioned.VersionedTable(spark, places[0]).read(["1"]).inputFiles()) == 1
+
+
 def test_a_range_of_ride_dates_prunes_months(spark, stage, explain):
     layout.organise_by_ride_date(silver_of(spark, [ride()]), stage.table)
     plan = explain(layout.read_ride_dates(spark, stage.table, "2024-12-23", "2025-01-05"))

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ridelake import relational
 from ridelake.jobs import keyed, net_revenue, warehouse
 from ridelake.relational import local_frame
-from ridelake.schema import LINE_SCHEMA
-from tests.building import DAY, HEADER, NOON, at, landed, ride, silver_of
+from ridelake.schema import LINE_SCHEMA, MESSAGE_SCHEMA
+from tests.building import DAY, HEADER, NOON, at, frame_of, landed, message, ride, silver_of
 from tests.comparing import assert_rows
 
 TRIP = "-73.98,40.75,-73.96,40.77"
@@ -86,3 +87,27 @@ def test_a_correction_takes_back_what_its_ride_had_added(spark, stage, monkeypat
     expected.append((None, 1, -2.0, -2.0, 1.0))
     assert_rows(catch_up(), expected)
     assert_rows(catch_up(stage.path("from the start")), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, relational.BROADCAST_BYTES])
+def test_net_revenue_with_blank_keys_and_tied_messages(spark, stage, monkeypatch, broadcast_bytes):
+    places = (stage.path("keyed"), stage.table)
+
+    def deliver(*contents):
+        tied = frame_of(spark, [message(0, content) for content in contents], MESSAGE_SCHEMA)
+        tied.write.mode("append").parquet(stage.topic.path)
+        net_revenue.live_net_revenue(spark, stage.topic, *places, stage.checkpoint)
+        return net_revenue.read_net_revenue(spark, stage.table)
+
+    monkeypatch.setattr(relational, "_MOST_PUSHED_KEYS", 0)
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
+    net_revenue.start_net_revenue(silver_of(spark, [ride("a"), ride("a"), ride(None)]), *places)
+    # The broken payload is made up for the test.
+    assert_rows(deliver(ride(None), ride(" "), None, b"{"), [(NOON.date(), 1, 10.0, 10.0, 1.0)])
+
+    north, unpriced = ride("a", pickup_latitude=41.0), ride("b", fare_amount="NaN")
+    expected = [(NOON.date(), 2, 10.0, 10.0, 1.0)]
+    assert_rows(deliver(north, ride("a", passenger_count=5.0), unpriced, unpriced), expected)
+    assert_rows(deliver(ride("a", passenger_count=6.0), unpriced), expected)
+    current = keyed.read_keyed_silver(spark, places[0]).select("key", "pickup_latitude", "outcome")
+    assert_rows(current, [("a", 41.0, "updated"), ("b", 40.755, "inserted")])
