@@ -6,9 +6,11 @@ rides. The search therefore starts narrow and widens only for the trips that hav
 neighbours yet. Once a radius holds enough, nothing outside it can be nearer.
 """
 
+import math
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import microdegrees, valid_trip
@@ -16,6 +18,7 @@ from ridelake.functions.values import finite
 from ridelake.operators.quality import plausible_fare
 from ridelake.relational import broadcast_if_small
 from ridelake.schema import COORDINATES
+from ridelake.sources.lake import read_parquet
 from ridelake.sources.scratch import materialize
 
 _WIDENING = 2.5
@@ -30,7 +33,10 @@ def similar_ride_fares(rides: DataFrame, neighbours: int = 5, max_gap: int = 50_
     the last neighbour are included.
     """
     trips = rides.where(valid_trip()).withColumns({c: microdegrees(c) for c in COORDINATES})
-    unpriced = trips.where(finite("fare_amount").isNull())
+    unpriced, _ = materialize(
+        trips.where(finite("fare_amount").isNull()).select("key", "pickup_datetime", *COORDINATES),
+        "unpriced",
+    )
     donors, donor_count = materialize(
         trips.where(plausible_fare())
         .groupBy(*COORDINATES)
@@ -41,11 +47,12 @@ def similar_ride_fares(rides: DataFrame, neighbours: int = 5, max_gap: int = 50_
 
     answers, pending, pending_count = [], targets, target_count
     for radius in _radii(targets, target_count, donors, donor_count, max_gap):
-        found, _ = materialize(_nearest(pending, pending_count, donors, radius, neighbours), "near")
+        near, seen = _nearest(pending, pending_count, donors, radius, neighbours), Observation()
         enough = (F.col("neighbours") >= neighbours) | F.lit(radius == max_gap)
+        found, _ = materialize(near.observe(seen, F.count_if(~enough).alias("pending")), "near")
         answers.append(found.where(enough))
         pending = found.where(~enough).select(*COORDINATES)
-        pending_count = pending.count()
+        pending_count = seen.get["pending"]
         if not pending_count:
             break
 
@@ -121,16 +128,23 @@ def _radii(
 
     def sampled(points: DataFrame, count: int, name: str) -> DataFrame:
         fraction = min(1.0, 0.001 + 10_000 / max(count, 1))
-        return points.sample(fraction, seed=0).select(*COORDINATES, F.lit(1 / fraction).alias(name))
-
+        # Grouping has dealt the points over their files by hash, so a few files stand for all.
+        files = sorted(map(unquote, points.inputFiles()))
+        needed = max(1, math.ceil(fraction * len(files)))
+        some = read_parquet(points.sparkSession, files[:needed], points.schema)
+        drawn = some.sample(fraction * len(files) / needed, seed=0)
+        return drawn.select(*COORDINATES, F.lit(1.0).alias(name))
+
+    in_one_cell = F.sum(F.col("targets") * F.col("donors"))
+    share = F.try_divide(in_one_cell, F.sum("targets") * F.sum("donors"))
     pairs = (
         sampled(targets, target_count, "targets")
         .unionByName(sampled(donors, donor_count, "donors"), allowMissingColumns=True)
         .withColumn("radius", F.explode(F.lit(radii)))
         .groupBy("radius", _grid_cell(F.col("radius")))
-        .agg((F.sum("targets") * F.sum("donors")).alias("pairs"))
+        .agg(F.sum("targets").alias("targets"), F.sum("donors").alias("donors"))
         .groupBy("radius")
-        .agg(F.zeroifnull(F.sum("pairs")).alias("pairs"))
+        .agg(F.zeroifnull(share * target_count * donor_count).alias("pairs"))
     )
     affordable = 500_000 + donor_count + 16 * target_count
     start = max((row.radius for row in pairs.collect() if row.pairs <= affordable), default=0)

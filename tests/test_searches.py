@@ -1,5 +1,6 @@
 """The searches and graph algorithms against brute force, in crowds and with odd rows."""
 
+import math
 import random
 from itertools import combinations
 
@@ -8,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake import relational
-from ridelake.operators import duplicates
+from ridelake.operators import duplicates, neighbours
 from ridelake.operators.regions import connected_components, dense_pickup_regions
 from ridelake.operators.sharing import shareable_rides
 from ridelake.plans import learning, reports
 from ridelake.plans.catalogue import all_plans
 from ridelake.plans.equivalent_sql import equivalent_sql
+from ridelake.schema import COORDINATES
 from ridelake.sources.dataset import load_silver
+from ridelake.sources.lake import store
 from tests.building import at, city_rides, ride, silver_of, write_dataset
 from tests.comparing import ask, assert_matches_sql, assert_rows, values_of
 from tests.odd_rows import ODD_RIDES
@@ -45,6 +48,46 @@ def test_nearest_trips_are_exact_when_the_search_has_to_widen(spark, tmp_path):
     assert_matches_sql(filled, equivalent_sql("similar_ride_fares"), dataset)
 
 
+def test_rides_are_read_once_for_their_fares_and_once_for_those_without(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rides = silver_of(spark, [ride(fare_amount=None), *[ride()] * 9])
+    filled = neighbours.similar_ride_fares(rides.mapInArrow(counted, rides.schema))
+    assert_rows(filled.select("neighbours", "estimated_fare"), [(9, 10.0)])
+    assert rows_read.value == 2 * 10
+
+
+def test_the_first_radius_is_chosen_from_a_few_of_the_files(spark, tmp_path):
+    count, folder = 120_000, tmp_path / "100% of the points"
+    spread = [F.pmod(F.hash("id", F.lit(name)), 100_000).alias(name) for name in COORDINATES]
+    points = store(spark.range(count).select(*spread).repartition(8, *COORDINATES), str(folder))
+    _, *others = sorted(folder.glob("*.parquet"))
+    for file in others:
+        # This damage is made up for the test: reading such a file would fail the job.
+        file.write_text("not Parquet")
+    radii = neighbours._radii(points, count, points, count, 50_000)
+    assert (len(others), radii) == (7, [8_000, 20_000, 50_000])
+
+
+def test_every_unpriced_row_is_filled_whatever_its_key(spark):
+    def filled(rides: list[dict]):
+        return neighbours.similar_ride_fares(silver_of(spark, rides)).drop("pickup_datetime")
+
+    unpriced = [ride(None, None, fare_amount=fare) for fare in (None, None, math.nan, math.inf)]
+    unpriced.append(ride("remote", fare_amount=None, pickup_latitude=41.5))
+    unpriced.append(ride("nowhere", fare_amount=None, pickup_latitude=None))
+    priced = [ride(None)] * 4 + [ride(fare_amount=0.0), ride(pickup_latitude=40.757)]
+    priced += [ride(fare_amount=40.0, pickup_latitude=tied) for tied in (40.754, 40.756)]
+    assert_rows(filled(unpriced + priced), [(None, 6, 20.0)] * 4 + [("remote", 0, None)])
+    assert_rows(filled(unpriced), [(None, 0, None)] * 4 + [("remote", 0, None)])
+    assert_rows(filled(priced), [])
+
+
 @pytest.mark.parametrize(
     "name",
     [
