live_fare_corrections: fewer passes over remembered fares

Symptom: Each micro-batch went over the remembered fares again and again: the lookup ran twice, expired days were read only to be dropped, and every kept day was scanned, sorted and written by a job of its own.
Evidence: On 600,000 messages the second batch read 145,267 remembered fares three times, and each batch took nine stages to store five days.
Fix: Cache the lookup's matches, leave expired days unread, and write all days and the waiting messages in one partitioned pass, in the key order that the aggregate already gives. Existing checkpoints stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 487 s, shuffle 1.06 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 122 -> 102 MB; at 6 GB of input CPU 1696 -> 1252 s, shuffle 6.51 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 20.11 -> 14.80 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 741 -> 494 s, shuffle 1.06 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.47 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 122 -> 102 MB.

@@ -57,20 +57,28 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def greatest_per_key(
-    frame: DataFrame, key: str, order: Sequence[str], *also: Column, keep_hash: bool = False
+    frame: DataFrame,
+    key: str,
+    order: Sequence[str],
+    *also: Column,
+    keep_hash: bool = False,
+    in_key_order: bool = False,
 ) -> DataFrame:
     """Each key's greatest row by ``order`` (null lowest, NaN highest), and the aggregates ``also``.
 
     Being an aggregate, it cuts a hot key down to one row per task before the shuffle. Grouping by
     the key's hash first lets the sort compare numbers, where ride keys share long beginnings.
     ``keep_hash`` returns it as ``KEY_HASH``: joined on both, two results need no further shuffle.
+    ``in_key_order`` goes without a hash, so the same sort leaves each task's rows in key order.
     """
+    groups = [key] if in_key_order else [F.xxhash64(key).alias(KEY_HASH), key]
     keys = [KEY_HASH, key] if keep_hash else [key]
-    return (
-        frame.groupBy(F.xxhash64(key).alias(KEY_HASH), key)
+    greatest = (
+        frame.groupBy(*groups)
         .agg(F.max(F.struct(*order)).alias("greatest"), F.struct(*also).alias("also"))
         .select(*keys, "greatest.*", "also.*")
     )
+    return greatest.sortWithinPartitions(key) if in_key_order else greatest
 
 
 def with_keys_of(

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ridelake.relational import cached
 from ridelake.sources import storage
-from ridelake.sources.lake import read_parquet, write_table
+from ridelake.sources.lake import read_parquet, write_table, write_unshuffled
 
 _WHOLE_TABLE = "all"
 
@@ -67,9 +67,16 @@ class VersionedTable:
         self._publish(rows.schema, {part: self._written(rows)}, instead_of, loads)
 
     def put_all(
-        self, parts: Mapping[str, DataFrame], instead_of: Collection[str], notes: dict
+        self, parts: Mapping[str, DataFrame] | DataFrame, instead_of: Collection[str], notes: dict
     ) -> None:
-        """Like ``put``, for several parts of one schema and with new ``notes``."""
+        """Like ``put``, for several parts of one schema and with new ``notes``.
+
+        A single frame names each row's part in a column ``part``, and is written in one pass.
+        """
+        if isinstance(parts, DataFrame):
+            written = self._written_by_part(parts)
+            self._publish(parts.drop("part").schema, written, instead_of, notes=notes)
+            return
         written = {part: self._written(rows) for part, rows in parts.items()}
         self._publish(next(iter(parts.values())).schema, written, instead_of, notes=notes)
 
@@ -110,6 +117,15 @@ class VersionedTable:
         write_table(rows, f"{self._path}/{folder}")
         return folder
 
+    def _written_by_part(self, rows: DataFrame) -> dict[str, str]:
+        folder = self._new_folder()
+        write_unshuffled(rows, f"{self._path}/{folder}", ["part"])
+        return {
+            name.removeprefix("part="): f"{folder}/{name}"
+            for name in storage.list_names(self._spark, f"{self._path}/{folder}")
+            if name.startswith("part=")
+        }
+
     def _publish(
         self,
         schema: StructType,

@@ -87,28 +87,31 @@ class CorrectionTracker:
             settled = max(settled, last - self._disorder)
             due = unsettled.where(arrival <= settled)
             days = [name for name in self._memory.parts if name != _WAITING]
-            remembered = with_keys_of(self._memory.read(days), due, rows)
-            changes = fare_changes(due, remembered, self._memory_seconds)
-            batch_append_sink(changes, self._changes, batch_id=batch_id)
+            # The comparison takes its rows twice, to find their ranges and to shuffle them.
+            with cached(with_keys_of(self._memory.read(days), due, rows)) as remembered:
+                changes = fare_changes(due, remembered, self._memory_seconds)
+                batch_append_sink(changes, self._changes, batch_id=batch_id)
 
             oldest = settled - self._memory_seconds - _GRACE_SECONDS
+            oldest_day = int(oldest // DAY_SECONDS)
             # The days between the oldest one and the batch's first neither lose nor gain a fare.
-            unchanged = set(map(str, range(int(oldest // DAY_SECONDS) + 1, first // DAY_SECONDS)))
+            unchanged = set(map(str, range(oldest_day + 1, first // DAY_SECONDS)))
             replaced = [name for name in days if name not in unchanged]
-            kept = due.union(self._memory.read(replaced)).where(arrival >= oldest)
-            with cached(greatest_per_key(kept, "key", [*ARRIVAL_ORDER, "fare_amount"])) as latest:
-                written = _by_arrival_day(latest)
-                if settled < last:
-                    written[_WAITING] = unsettled.where(arrival > settled)
-                self._memory.put_all(
-                    written,
-                    instead_of=[_WAITING, *replaced],
-                    notes={"batch_id": batch_id, "settled": settled},
-                )
-
-
-def _by_arrival_day(fares: DataFrame) -> dict[str, DataFrame]:
-    """Each UTC day's fares, sorted by key, under the number of that day since 1970."""
-    day = time_slot("arrived_at", DAY_SECONDS).cast("long")
-    numbers = [number for (number,) in fares.select(day).distinct().collect()]
-    return {str(n): fares.where(day == n).sortWithinPartitions("key") for n in numbers}
+            expired = {name for name in days if name.isdigit() and int(name) < oldest_day}
+            carried = self._memory.read([name for name in replaced if name not in expired])
+            kept = due.union(carried).where(arrival >= oldest)
+            order = [*ARRIVAL_ORDER, "fare_amount"]
+            written = _by_arrival_day(greatest_per_key(kept, "key", order, in_key_order=True))
+            if settled < last:
+                waiting = unsettled.where(arrival > settled)
+                written = written.union(waiting.withColumn("part", F.lit(_WAITING)))
+            self._memory.put_all(
+                written,
+                instead_of=[_WAITING, *replaced],
+                notes={"batch_id": batch_id, "settled": settled},
+            )
+
+
+def _by_arrival_day(fares: DataFrame) -> DataFrame:
+    """The fares with their ``part``: the number of their UTC day since 1970."""
+    return fares.withColumn("part", time_slot("arrived_at", DAY_SECONDS).cast("string"))

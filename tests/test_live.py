@@ -2,6 +2,7 @@
 
 from datetime import UTC
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ridelake.jobs import live
@@ -156,6 +157,41 @@ def test_each_remembered_day_of_fares_is_one_part(spark, stage):
     assert_rows(changes, [("b", 1.0, 4.0), ("c", 2.0, 5.0)])
 
 
+def test_remembered_fares_are_read_once_and_written_in_one_pass(spark, stage, monkeypatch):
+    rows_read, read = spark.sparkContext.accumulator(0), VersionedTable.read
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def counted_read(table, parts=None):
+        rows = read(table, parts)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(VersionedTable, "read", counted_read)
+    for batch in ((0, 1, 2), (10, 11, 12)):
+        for day in batch:
+            stage.send(at(day * 24 * HOURS), *(ride(f"{n}-{day % 10}") for n in range(20)))
+        stage.run(live.live_fare_corrections)
+    assert rows_read.value == 3 * 20
+
+    memory = stage.folder / "checkpoint" / "last_fares" / "data"
+    assert len(list(memory.iterdir())) == 2
+    files = [pq.read_table(file)["key"].to_pylist() for file in memory.rglob("*.parquet")]
+    assert sum(map(len, files)) == 6 * 20 and all(keys == sorted(keys) for keys in files)
+
+
+def test_blank_keys_odd_fares_and_copies_give_no_corrections(stage):
+    # The broken payload is made up for the test.
+    unusable = [ride(None), ride(" "), ride(fare_amount=None), ride(fare_amount="NaN"), None, b"{"]
+    for minute, fares in ((0, []), (10, [5, 5]), (20, []), (30, [5, 6, 6]), (40, [6])):
+        keyed = [ride(key, fare_amount=fare) for fare in fares for key in ("a", "", None)]
+        stage.send(at(minute), *unusable, *keyed)
+        stage.run(live.live_fare_corrections, disorder=60)
+    assert_rows(stage.appended().select("key", "old_fare", "new_fare"), [("a", 5.0, 6.0)])
+
+
 def test_totals_cover_the_batches_whose_reports_are_forgotten(monkeypatch):
     monkeypatch.setattr(runner, "_REPORTS_KEPT", 2)
     reports = runner.Reports()
